@@ -1,0 +1,83 @@
+"""Linear models on categorical columns with any number of values.
+
+Values are hashed into a bounded number of weights, so no vocabulary is collected and the model
+stays small. A ridge penalty pulls the weight of a rare value towards zero, which is also what
+null and unseen values get. Rows whose ``label`` is null are predicted but not learned from.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starwright.sources.tables import materialize
+
+_FEWEST_WEIGHTS, _MOST_WEIGHTS = 2**15, 2**20
+_MAX_ITERATIONS = 25
+_TOLERANCE = 1e-4
+# The ridge penalties, in rows: about how many a value needs before half of its effect is believed.
+_REGRESSION_PRIOR_ROWS = 3.0
+_CLASSIFICATION_PRIOR_ROWS = 6.0
+
+
+def with_regression(df: DataFrame, features: Sequence[str], label: Column, name: str) -> DataFrame:
+    """Add the least-squares prediction of ``label``, kept within the range of the known labels."""
+    rows, labels = _hashed(df, features, label)
+    if labels["low"] == labels["high"]:
+        return rows.withColumn(name, F.lit(labels["low"] or 0.0)).select(*df.columns, name)
+    model = LinearRegression(
+        solver="l-bfgs", regParam=_REGRESSION_PRIOR_ROWS / labels["known"], **_settings()
+    ).fit(_training_rows(rows))
+    bounded = F.least(F.greatest("prediction", F.lit(labels["low"])), F.lit(labels["high"]))
+    return model.transform(rows).select(*df.columns, bounded.alias(name))
+
+
+def with_probability(df: DataFrame, features: Sequence[str], label: Column, name: str) -> DataFrame:
+    """Add the probability that the boolean ``label`` is true, by logistic regression."""
+    rows, labels = _hashed(df, features, label)
+    if labels["low"] == labels["high"]:
+        constant = 0.5 if labels["low"] is None else labels["low"]
+        return rows.withColumn(name, F.lit(constant)).select(*df.columns, name)
+    # A row carries at most a quarter of the information here that it does in a regression.
+    model = LogisticRegression(
+        family="binomial", regParam=_CLASSIFICATION_PRIOR_ROWS / 4 / labels["known"], **_settings()
+    ).fit(_training_rows(rows))
+    return model.transform(rows).select(*df.columns, vector_to_array("probability")[1].alias(name))
+
+
+def _hashed(df: DataFrame, features: Sequence[str], label: Column) -> tuple[DataFrame, dict]:
+    """The rows with ``_label`` and ``_features``, and the count and extremes of the known labels."""
+    stored = materialize(
+        df.withColumn("_label", label.cast("double")),
+        known=F.count("_label"),
+        low=F.min("_label"),
+        high=F.max("_label"),
+    )
+    weights = 2 ** (stored.metrics["known"] // 8).bit_length()
+    hasher = FeatureHasher(
+        inputCols=list(features),
+        categoricalCols=list(features),
+        outputCol="_features",
+        numFeatures=min(max(weights, _FEWEST_WEIGHTS), _MOST_WEIGHTS),
+    )
+    return hasher.transform(stored.df), dict(stored.metrics)
+
+
+def _training_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_label").isNotNull()).select("_label", "_features")
+
+
+def _settings() -> dict:
+    return {
+        "featuresCol": "_features",
+        "labelCol": "_label",
+        "standardization": False,
+        "maxIter": _MAX_ITERATIONS,
+        "tol": _TOLERANCE,
+    }
