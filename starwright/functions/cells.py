@@ -44,8 +44,12 @@ def any_present(df: DataFrame, names: Iterable[str]) -> Column:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Give missing values one form, so that they group together and stay out of sums."""
-    floating = [field.name for field in df.schema if isinstance(field.dataType, _FLOATING)]
-    return df.withColumns({name: F.when(~F.isnan(column(name)), column(name)) for name in floating})
+    return df.withColumns({n: F.when(~F.isnan(column(n)), column(n)) for n in _floating_columns(df)})
+
+
+def canonical_numbers(df: DataFrame) -> DataFrame:
+    """:func:`nan_to_null`, and -0.0 as 0.0, for steps that compare cells as bytes or as text."""
+    return nan_to_null(df).withColumns({name: column(name) + F.lit(0).cast("float") for name in _floating_columns(df)})
 
 
 def is_finite(number: Column) -> Column:
@@ -82,3 +86,7 @@ def count_true(conditions: Iterable[Column]) -> Column:
 def sum_or_zero(number: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, or zero if there are none."""
     return F.coalesce(F.sum(number), F.lit(0))
+
+
+def _floating_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, _FLOATING)]

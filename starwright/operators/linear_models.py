@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -35,7 +36,7 @@ def with_regression(df: DataFrame, features: Sequence[str], label: Column, name:
         solver="l-bfgs", regParam=_REGRESSION_PRIOR_ROWS / labels["known"], **_settings()
     ).fit(_training_rows(rows))
     bounded = F.least(F.greatest("prediction", F.lit(labels["low"])), F.lit(labels["high"]))
-    return model.transform(rows).select(*df.columns, bounded.alias(name))
+    return _predict(model, rows).select(*df.columns, bounded.alias(name))
 
 
 def with_probability(df: DataFrame, features: Sequence[str], label: Column, name: str) -> DataFrame:
@@ -48,7 +49,7 @@ def with_probability(df: DataFrame, features: Sequence[str], label: Column, name
     model = LogisticRegression(
         family="binomial", regParam=_CLASSIFICATION_PRIOR_ROWS / 4 / labels["known"], **_settings()
     ).fit(_training_rows(rows))
-    return model.transform(rows).select(*df.columns, vector_to_array("probability")[1].alias(name))
+    return _predict(model, rows).select(*df.columns, vector_to_array("probability")[1].alias(name))
 
 
 def _hashed(df: DataFrame, features: Sequence[str], label: Column) -> tuple[DataFrame, dict]:
@@ -69,6 +70,13 @@ def _hashed(df: DataFrame, features: Sequence[str], label: Column) -> tuple[Data
     return hasher.transform(stored.df), dict(stored.metrics)
 
 
+def _predict(model: Model, rows: DataFrame) -> DataFrame:
+    # A model is shipped to tasks with its training summary, which holds the session. In Spark 4.1 a
+    # session that has observed metrics cannot be serialized, so the unused summary is let go.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model.transform(rows)
+
+
 def _training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("_label").isNotNull()).select("_label", "_features")
 

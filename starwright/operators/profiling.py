@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.functions.cells import (
+    canonical_numbers,
     column,
     is_finite,
     is_missing,
-    nan_to_null,
     sum_or_zero,
     text_columns,
 )
@@ -70,9 +70,8 @@ def missing_shares(df: DataFrame) -> DataFrame:
 
 def cells_as_rows(df: DataFrame, names: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
     """One row per named cell: ``column_name`` and ``cell_value`` as text, null if missing."""
-    filled = nan_to_null(df)
-    cells = [_as_text(filled, name).alias(name) for name in names]
-    return filled.unpivot(list(keep), cells, "column_name", "cell_value")
+    cells = [column(name).cast("string").alias(name) for name in names]
+    return canonical_numbers(df).unpivot(list(keep), cells, "column_name", "cell_value")
 
 
 def value_counts(df: DataFrame, names: Sequence[str], id_column: str | None = None) -> DataFrame:
@@ -238,13 +237,5 @@ def _column_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("column_name"))
 
 
-def _as_text(df: DataFrame, name: str) -> Column:
-    cell = column(name)
-    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
-        # Adding zero turns -0.0 into 0.0; the two are equal but would print differently.
-        cell = cell + 0
-    return cell.cast("string")
-
-
 def _percent(part: str, whole: str, name: str) -> Column:
     return F.try_divide(F.col(part) * 100, F.col(whole)).alias(name)

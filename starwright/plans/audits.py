@@ -166,3 +166,12 @@ def batch_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("batches") > 1)
     )
+
+
+JOBS = (
+    unmatched_batches,
+    load_reconciliation,
+    country_key_check,
+    batch_rule_violations,
+    batch_grain_check,
+)

@@ -113,3 +113,6 @@ def _tally(groups: DataFrame, comparison: str) -> DataFrame:
 def _regroup(groups: DataFrame) -> DataFrame:
     tallies = [name for name in groups.columns if name not in BATCH_CELLS]
     return groups.groupBy(*BATCH_COLUMNS).agg(*(F.sum(name).alias(name) for name in tallies))
+
+
+JOBS = (clean_missing, drop_sparse_columns, dedup_rows, dedup_by_key, duplicate_count)

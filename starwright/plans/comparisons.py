@@ -73,3 +73,12 @@ def _specialization_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("country_name").alias("member"), F.col("specialization").alias("feature"))
         .agg(F.count("*").alias("weight"))
     )
+
+
+JOBS = (
+    country_indicator_correlations,
+    indicator_correlation_matrix,
+    category_association,
+    similar_destinations,
+    destination_segments,
+)

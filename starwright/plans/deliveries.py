@@ -157,3 +157,6 @@ def _stage_country_file(
     cleaned = clean(rows, COUNTRY_COLUMNS, "row_id")
     typed = apply_schema(cleaned.df.select("row_id", *COUNTRY_COLUMNS, COPIES), COUNTRY_FILE_SCHEMA)
     return cleaned.with_rows(typed).store(new_folder(spark), STAGED_COUNTRIES)
+
+
+JOBS = (translate_headers, csv_file_audit, csv_type_inference)

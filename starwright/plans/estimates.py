@@ -77,7 +77,7 @@ def next_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*(students_in(year).alias(f"students_{year}") for year in ACADEMIC_YEARS)),
         errors=F.array(*(sum_or_zero(F.abs(backtest_error(weight))) for weight in TREND_WEIGHTS)),
     )
-    _, weight = min(zip(series.metrics["errors"], TREND_WEIGHTS))
+    _, weight = min(zip((round(error, 6) for error in series.metrics["errors"]), TREND_WEIGHTS))
     return series.df.select(
         "country_name",
         "educational_level",
@@ -107,3 +107,6 @@ def _for_training(label: Column) -> Column:
 def _size_class(number: Column) -> Column:
     """The number's place on a scale of doublings, so that outliers cannot dominate a fit."""
     return F.when(is_positive(number), F.floor(F.log2(number)))
+
+
+JOBS = (batch_size_model, missing_sex_model, next_year_forecast)

@@ -44,3 +44,6 @@ def revision_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric indicators of each revision in the feed; a resent revision counts once."""
     revisions = read_input(spark, data_dir, "country_revisions").select("revision_id", *INDICATORS)
     return with_numeric_indicators(revisions).distinct()
+
+
+JOBS = (country_figures_parse,)

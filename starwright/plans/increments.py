@@ -151,3 +151,6 @@ def merge_revisions(revisions: DataFrame, root: str) -> DataFrame:
         )
         members = merged.df.where(~is_new).unionByName(inserted).withColumn("origin", origin)
         return write_version(members.select(*stored.columns), root, REVISED_COUNTRIES, version).df
+
+
+JOBS = (star_incremental_load, country_dimension_upsert)

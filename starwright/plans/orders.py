@@ -84,3 +84,6 @@ def _stage_orders(spark: SparkSession, data_dir: str, nations: DataFrame) -> Dat
         F.col("o_totalprice").alias("amount"),
     )
     return lookup(orders, measure(customers).derive(placed), {"o_custkey": "c_custkey"})
+
+
+JOBS = (order_star_build,)

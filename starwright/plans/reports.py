@@ -213,3 +213,15 @@ def _totals(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _added_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("batches", "students")]
+
+
+JOBS = (
+    daily_dashboard_refresh,
+    students_by_country_year,
+    students_region_rollup,
+    students_cube,
+    level_by_year_crosstab,
+    female_share_by_specialization,
+    top_specializations_per_country,
+    specialization_trends,
+)

@@ -144,3 +144,6 @@ def known_country_names(spark: SparkSession, data_dir: str) -> SizedTable:
     """The distinct names in the country list and the country groups, as ``country``."""
     names = with_country_groups(read_input(spark, data_dir, "country_stats").select("country"))
     return measure(names).derive(names.dropna().distinct())
+
+
+JOBS = (stage_scholarships, stage_countries)

@@ -260,3 +260,16 @@ def totals_by_member(star: Star) -> DataFrame:
 def _staged_country_members(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_countries(read_input(spark, data_dir, "country_stats"))
     return country_members(with_country_groups(cleaned.df))
+
+
+JOBS = (
+    country_dimension,
+    specialization_dimension,
+    scholarship_fact,
+    fact_trimmed_keys,
+    star_quality_suite,
+    star_report,
+    report_preview,
+    fact_counts_by_sex,
+    ad_hoc_star_query,
+)

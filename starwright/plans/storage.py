@@ -34,3 +34,6 @@ def rebalance_write(
     stored = write_table(records, root, "scholarship_batches", files=files)
     total = F.lit(stored.row_count).cast("bigint")
     return file_row_counts(stored.df, files).withColumn("total_rows", total)
+
+
+JOBS = (surrogate_key, row_tag, rebalance_write)

@@ -147,3 +147,13 @@ def _all_terms(spark: SparkSession, data_dir: str) -> SizedTable:
 def _specialization_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_input(spark, data_dir, "scholarship_batches").dropna(subset=["specialization"])
     return records.groupBy("specialization").agg(F.count("*").alias("row_count"))
+
+
+JOBS = (
+    recode_values,
+    recode_large_dictionary,
+    dictionary_coverage,
+    dictionary_audit,
+    specialization_variant_groups,
+    suggest_translations,
+)

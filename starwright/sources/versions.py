@@ -12,6 +12,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starwright.sources.files import join_path, matching_paths
 from starwright.sources.tables import SizedTable, read_table, table_path, write_table
@@ -41,13 +42,22 @@ def read_snapshot(
 
 
 def read_additions(
-    spark: SparkSession, root: str, name: str, versions: Sequence[int] | None = None
+    spark: SparkSession,
+    root: str,
+    name: str,
+    versions: Sequence[int] | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """The rows of the given versions, or of all finished ones, each with its ``version``."""
+    """The rows of the given versions, or of all finished ones, each with its ``version``.
+
+    With a declared ``schema``, a table that has no version yet reads as empty.
+    """
     if versions is None:
         versions = finished_versions(spark, root, name)
     path = table_path(root, name)
-    if not versions:
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(StructType([*schema, StructField(VERSION, IntegerType())]))
+    elif not versions:
         raise FileNotFoundError(f"no finished version under {path}")
-    folders = [join_path(path, f"{VERSION}={version}") for version in versions]
-    return spark.read.option("basePath", path).parquet(*folders)
+    return reader.parquet(*(join_path(path, f"{VERSION}={version}") for version in versions))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.functions.cells import fingerprint, nan_to_null, sum_or_zero
+from starwright.functions.cells import fingerprint, sum_or_zero
 from starwright.operators.cleaning import drop_empty_rows
 from starwright.operators.csv_tables import parse_by_header
 from starwright.operators.growing_star import GrowingStar
@@ -25,6 +26,10 @@ from starwright.streaming.runner import Feed, first_sightings
 LOADED_ROWS = "loaded_rows"
 MALFORMED_LINES = "malformed_lines"
 
+_PLACE = [T.StructField("file_id", T.StringType()), T.StructField("line_no", T.LongType())]
+_LOADED_SCHEMA = T.StructType([*_PLACE, *BATCH_FILE_SCHEMA])
+_MALFORMED_SCHEMA = T.StructType([*_PLACE, T.StructField("line_text", T.StringType())])
+
 
 def ingest_csv(spark: SparkSession, feed: Feed, headers: SizedTable) -> StreamingQuery:
     """Load each CSV file that arrives into ``loaded_rows``, and ``malformed_lines`` for the rest."""
@@ -42,16 +47,14 @@ def ingest_csv(spark: SparkSession, feed: Feed, headers: SizedTable) -> Streamin
 def ingest_summary(spark: SparkSession, output_root: str) -> DataFrame:
     """Per ingested file: its loaded and malformed rows, rows with a country, and students."""
     finished = finished_versions(spark, output_root, LOADED_ROWS)
-    loaded, malformed = (
-        read_additions(spark, output_root, name, finished).withColumn("loaded", F.lit(name == LOADED_ROWS))
-        for name in (LOADED_ROWS, MALFORMED_LINES)
-    )
+    loaded = read_additions(spark, output_root, LOADED_ROWS, finished, _LOADED_SCHEMA)
+    malformed = read_additions(spark, output_root, MALFORMED_LINES, finished, _MALFORMED_SCHEMA)
     return (
         loaded.unionByName(malformed, allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
-            F.count_if("loaded").alias("loaded_rows"),
-            F.count_if(~F.col("loaded")).alias("malformed_rows"),
+            F.count_if(F.isnull("line_text")).alias("loaded_rows"),
+            F.count("line_text").alias("malformed_rows"),
             F.count("country").alias("rows_with_country"),
             sum_or_zero("student_count").alias("students"),
         )
@@ -61,7 +64,7 @@ def ingest_summary(spark: SparkSession, output_root: str) -> DataFrame:
 def new_batches(spark: SparkSession, feed: Feed) -> DataFrame:
     """The stream of raw batches, each the first time that it arrives; empty records are skipped."""
     records = feed.records(spark, "scholarship_batches").select(*BATCH_COLUMNS)
-    return first_sightings(nan_to_null(drop_empty_rows(records)), BATCH_COLUMNS)
+    return first_sightings(drop_empty_rows(records), BATCH_COLUMNS)
 
 
 def stage_batches(spark: SparkSession, feed: Feed, dictionary: SizedTable) -> StreamingQuery:
@@ -76,7 +79,7 @@ def stage_batches(spark: SparkSession, feed: Feed, dictionary: SizedTable) -> St
 
 def staged_batches(spark: SparkSession, output_root: str) -> DataFrame:
     """The staging table as :func:`stage_batches` has stored it so far."""
-    return read_additions(spark, output_root, STAGED_BATCHES).drop(VERSION)
+    return read_additions(spark, output_root, STAGED_BATCHES, schema=STAGED_BATCH_SCHEMA).drop(VERSION)
 
 
 def load_facts(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.functions.cells import count_true, is_missing, nan_to_null, sum_or_zero
+from starwright.functions.cells import count_true, is_missing, sum_or_zero
 from starwright.operators.lookup import flag_matches
 from starwright.operators.recode import translate_values
 from starwright.plans.inputs import ACADEMIC_YEARS, BATCH_COLUMNS, year_start
@@ -103,7 +103,7 @@ def track_country_latest(spark: SparkSession, feed: Feed) -> StreamingQuery:
         merge_into_snapshot(changes, feed.output_root, COUNTRY_LATEST, number, ["country_name"], newest)
 
     revisions = feed.records(spark, "country_revisions").select("country", *order, *_TRACKED_FIGURES)
-    named = nan_to_null(revisions).where(F.col("country").isNotNull())
+    named = revisions.where(F.col("country").isNotNull())
     return feed.start(first_sightings(named, ["revision_id"]), COUNTRY_LATEST, store)
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from starwright.functions.cells import canonical_numbers
 from starwright.plans.inputs import SCHEMAS
 from starwright.sources.files import join_path
 from starwright.sources.scratch import scratch_scope
@@ -73,7 +74,7 @@ class Feed:
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on one row for each value of ``keys``, the first time that it is seen.
+    """Pass on one row for each value of ``keys``, the first time that it is seen; NaN becomes null.
 
     Streaming deduplication shuffles every row, which would send all copies of a hot row to one
     task. Copies within an Arrow batch are therefore dropped first, where they are read.
@@ -86,7 +87,8 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             first = places.group_by(key_names, use_threads=False).aggregate([("_place", "min")])
             yield batch.take(first["_place_min"].combine_chunks())
 
-    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates(key_names)
+    rows = canonical_numbers(stream)
+    return rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates(key_names)
 
 
 def merge_into_snapshot(
