@@ -22,34 +22,37 @@ from starwright.sources.tables import SizedTable, materialize, write_table
 
 log = logging.getLogger(__name__)
 
-_BYTE_ORDER_MARK = "﻿"
+LOADED, MALFORMED = "loaded", "malformed"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Data lines with a ``malformed`` flag and the wanted cells as text columns."""
+    """Data lines with their ``status``, loaded or malformed, and the wanted cells as text columns."""
 
     lines: DataFrame
     columns: tuple[str, ...]
 
     def rows(self) -> DataFrame:
         """``file_id``, ``line_no`` and the cells of the well-formed lines."""
-        return self.lines.where(~F.col("malformed")).select("file_id", "line_no", *self.columns)
+        loaded = self.lines.where(F.col("status") == LOADED)
+        return loaded.select("file_id", "line_no", *self.columns)
 
     def malformed(self) -> DataFrame:
         """``file_id``, ``line_no`` and ``line_text`` of the other lines."""
-        return self.lines.where("malformed").select("file_id", "line_no", "line_text")
+        malformed = self.lines.where(F.col("status") == MALFORMED)
+        return malformed.select("file_id", "line_no", "line_text")
 
     def store(self, root: str, name: str) -> ParsedLines:
-        """Parse once into a table, with the malformed lines set aside in ``malformed=true``."""
+        """Parse once into a table, with the malformed lines set aside in ``status=malformed``."""
         stored = write_table(
             self.lines,
             root,
             name,
-            partition_by=["malformed"],
-            metrics={"malformed_lines": F.count_if("malformed")},
+            partition_by=["status"],
+            metrics={MALFORMED: F.count_if(F.col("status") == MALFORMED)},
         )
-        set_aside = stored.metrics["malformed_lines"]
+        set_aside = stored.metrics[MALFORMED]
         log.info("%s: %d data lines, %d set aside as malformed", name, stored.row_count, set_aside)
         return ParsedLines(stored.df, self.columns)
 
@@ -217,7 +220,7 @@ def _parsed(data: DataFrame, cells: dict) -> ParsedLines:
         "line_no",
         F.when(~sound, F.col("line_text")).alias("line_text"),
         *(F.when(sound, cell).alias(name) for name, cell in cells.items()),
-        "malformed",
+        F.when(sound, LOADED).otherwise(MALFORMED).alias("status"),
     )
     values = picked.withColumns({name: cell_value(F.col(name)) for name in cells})
     return ParsedLines(values, tuple(cells))

@@ -128,17 +128,17 @@ def batch_rule_violations(
 ) -> DataFrame:
     """Store the translated records split by :func:`batch_rules`, and list each broken rule.
 
-    One write puts every record into either ``passed=true`` or ``passed=false``.
+    One write puts every record into either ``verdict=passed`` or ``verdict=failed``.
     """
     records = read_input(spark, data_dir, "scholarship_batches")
     checked = (
         translate_values(records, read_value_dictionary(spark, data_dir), BATCH_TEXT_COLUMNS)
         .withColumn("broken_rules", broken_rules(batch_rules()))
-        .withColumn("passed", F.size("broken_rules") == 0)
+        .withColumn("verdict", F.when(F.size("broken_rules") == 0, "passed").otherwise("failed"))
     )
     root = output_folder(spark, output_root)
-    stored = write_table(checked, root, CHECKED_BATCHES, partition_by=["passed"]).df
-    return stored.where(~F.col("passed")).select(
+    stored = write_table(checked, root, CHECKED_BATCHES, partition_by=["verdict"]).df
+    return stored.where(F.col("verdict") == "failed").select(
         "record_id",
         F.explode("broken_rules").alias("rule_name"),
         F.size("broken_rules").alias("rules_broken"),

@@ -60,7 +60,7 @@ EDGE_TIMES = [
 ENGLISH_HEADER = ",".join(BATCH_COLUMNS)
 CSV_FILES = {
     1: [
-        "﻿السنة,بلد,scholarship_type,level ,specialization,sex,student_count,remarks",
+        "\ufeffالسنة,بلد,scholarship_type,level ,specialization,sex,student_count,remarks",
         '2015,nor,grant,fel1,law,ذكر,10,"with, comma"',
         '2015,nor,grant,fel1,law,ذكر,10,"other remark"',
         "2015,nor,grant,fel2,law,ذكر,10",

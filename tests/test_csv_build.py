@@ -77,7 +77,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, root):
-    write_file(tmp_path / "in" / "a.csv", '﻿بلد,student_count\nx ," 7"\n"1,5"\n"open\nx,1,2\n')
+    write_file(tmp_path / "in" / "a.csv", '\ufeffبلد,student_count\nx ," 7"\n"1,5"\n"open\nx,1,2\n')
     write_file(tmp_path / "in" / "b.csv", '\nstudent_count,country,بلد\n~20,"say ""hi""",ignored\nNA,NA\n')
     rows = load_batch_files(spark, str(tmp_path / "in"), dictionary(spark, HEADERS), root)
     assert rows_of(rows.select("line_no", "country", "student_count", "sex")) == [
@@ -86,7 +86,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, root):
         (3, 'say "hi"', None, None),
         (4, None, None, None),
     ]
-    set_aside = read_table(spark, root, BATCH_LINES).where("malformed")
+    set_aside = read_table(spark, root, BATCH_LINES).where("status = 'malformed'")
     assert rows_of(set_aside.select("line_no", "line_text")) == [(4, '"open'), (5, "x,1,2")]
 
 

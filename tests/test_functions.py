@@ -10,12 +10,10 @@ from starwright.functions.cells import column, fingerprint, fold_name, is_missin
 from starwright.functions.csv_cells import cell_value, split_line, unquote
 from tests.support import frame
 
-TEXT = F.col("text")
 
-
-def evaluate(spark, expression, texts):
+def evaluate(spark, function, texts):
     table = frame(spark, list(enumerate(texts)), "place int, text string")
-    return [value for _, value in sorted(table.select("place", expression).collect())]
+    return [value for _, value in sorted(table.select("place", function(table.text)).collect())]
 
 
 def test_null_and_nan_are_missing_but_empty_text_is_not(spark):
@@ -36,11 +34,11 @@ def test_fingerprint_tells_where_a_null_is(spark):
 
 
 def test_folding_ignores_only_spaces_and_ascii_case(spark):
-    assert evaluate(spark, fold_name(TEXT), ["  ÜNi Land ", "\tA"]) == ["Üni land", "\ta"]
+    assert evaluate(spark, fold_name, ["  ÜNi Land ", "\tA"]) == ["Üni land", "\ta"]
 
 
 @pytest.mark.parametrize(
-    "expression, expected",
+    "function, expected",
     [
         (
             numbers.parse_number,
@@ -64,8 +62,8 @@ def test_folding_ignores_only_spaces_and_ascii_case(spark):
     ],
     ids=["number", "integer", "figure", "unsigned decimal"],
 )
-def test_number_grammars(spark, expression, expected):
-    assert evaluate(spark, expression(TEXT), list(expected)) == list(expected.values())
+def test_number_grammars(spark, function, expected):
+    assert evaluate(spark, function, list(expected)) == list(expected.values())
 
 
 def test_percentages_round_exact_halves_up(spark):
@@ -92,10 +90,10 @@ def cells_by_hand(line):
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(line) for size in range(8) for line in product('",ع ', repeat=size)]
     lines.append('a,"' + 'long "" cell, ' * 20_000 + '",' + "b," * 5_000)
-    split = evaluate(spark, F.transform(split_line(TEXT), unquote), lines)
+    split = evaluate(spark, lambda line: F.transform(split_line(line), unquote), lines)
     assert split == [cells_by_hand(line) for line in lines]
 
 
 def test_missing_markers_match_whole_cells_quoted_or_not(spark):
     cells = ["NA", '"N/A"', '""', "", "NA ", "na", '"1,5"', '"""NA"""']
-    assert evaluate(spark, cell_value(TEXT), cells) == [None] * 4 + ["NA ", "na", "1,5", '"NA"']
+    assert evaluate(spark, cell_value, cells) == [None] * 4 + ["NA ", "na", "1,5", '"NA"']

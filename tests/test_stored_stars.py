@@ -101,8 +101,8 @@ def test_merging_again_or_merging_older_revisions_changes_nothing(spark, awkward
 def test_every_record_is_stored_as_either_passing_or_failing(spark, awkward_dir, root):
     violations = audits.batch_rule_violations(spark, awkward_dir, root)
     passing, failing = (
-        spark.read.parquet(f"{root}/{audits.CHECKED_BATCHES}/passed={verdict}").select("record_id")
-        for verdict in ("true", "false")
+        spark.read.parquet(f"{root}/{audits.CHECKED_BATCHES}/verdict={verdict}").select("record_id")
+        for verdict in ("passed", "failed")
     )
     records = read_input(spark, awkward_dir, "scholarship_batches").select("record_id")
     assert rows_of(passing.union(failing)) == rows_of(records)
