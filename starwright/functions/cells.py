@@ -14,9 +14,14 @@ from pyspark.sql import types as T
 _FLOATING = (T.FloatType, T.DoubleType)
 
 
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:

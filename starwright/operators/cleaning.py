@@ -13,11 +13,13 @@ from starwright.functions.cells import (
     any_present,
     column,
     columns,
+    fingerprint,
     is_missing,
     nan_to_null,
     sum_or_zero,
 )
-from starwright.sources.tables import SizedTable, write_table
+from starwright.operators.lookup import fits_broadcast, lookup
+from starwright.sources.tables import SizedTable, measure, write_table
 
 log = logging.getLogger(__name__)
 
@@ -136,6 +138,27 @@ def collapse_repeats(
     )
 
 
+def unseen_rows(df: DataFrame, seen: DataFrame, cells: Sequence[str], lowest: str) -> DataFrame:
+    """Each combination of ``cells`` in ``df`` that ``seen`` lacks, once, with its ``lowest`` id.
+
+    ``seen`` is typically all history and ``df`` one delivery. If the delivery's fingerprints are
+    few enough to broadcast, history is only scanned, and just the rows that may match are shuffled.
+    """
+    arrived = nan_to_null(df).select(*columns(cells), column(lowest), F.lit(False).alias("_seen"))
+    earlier = nan_to_null(seen).select(*columns(cells), F.lit(True).alias("_seen"))
+    fingerprints = measure(arrived.select(fingerprint(cells).alias("_fingerprint")))
+    if fits_broadcast(fingerprints):
+        earlier = earlier.withColumn("_fingerprint", fingerprint(cells))
+        earlier = lookup(earlier, fingerprints, "_fingerprint", "left_semi").drop("_fingerprint")
+    return (
+        arrived.unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*columns(cells))
+        .agg(F.min(column(lowest)).alias(lowest), F.max("_seen").alias("_seen"))
+        .where(~F.col("_seen"))
+        .drop("_seen")
+    )
+
+
 def clean(
     df: DataFrame, cells: Sequence[str], id_column: str, percent: float = SPARSE_PERCENT
 ) -> CleanedTable:

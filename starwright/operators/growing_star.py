@@ -57,21 +57,27 @@ class GrowingStar:
     def append(self, load_no: int, staged: DataFrame, listed: Mapping[str, DataFrame]) -> None:
         """Add the facts of ``staged`` and the members that are new; a stored load is left alone.
 
-        ``listed`` holds the members of each listed dimension by table name. A derived dimension
-        gains only values that have a fact. New ids continue from the stored ones. ``staged`` is
-        read several times and should be a stored table.
+        ``listed`` offers members to listed dimensions by table name; after the first load, a
+        dimension may be left out. A derived dimension gains only values that have a fact. New ids
+        continue from the stored ones. ``staged`` is read several times and should be a stored table.
         """
         if self.has_load(load_no):
             return
         earlier = self.finished_loads()
+        dimensions = sorted(self.model.dimensions, key=lambda dimension: dimension.derived)
+        stored_facts, *stored_members = concurrently(
+            self.spark,
+            lambda: self._read(self.model.fact_table, earlier).count() if earlier else 0,
+            *(partial(self._members, dimension, earlier) for dimension in dimensions),
+        )
         with scratch_scope():
             rows = staged
-            for dimension in sorted(self.model.dimensions, key=lambda d: d.derived):
-                offered = (
-                    derived_members(rows, dimension) if dimension.derived else listed[dimension.table]
-                )
-                rows = attach_key(rows, dimension, self._grow(dimension, offered, earlier, load_no))
-            stored_facts = self._read(self.model.fact_table, earlier).count() if earlier else 0
+            for dimension, members in zip(dimensions, stored_members):
+                if dimension.derived:
+                    members = self._grow(dimension, members, derived_members(rows, dimension), load_no)
+                elif members is None or dimension.table in listed:
+                    members = self._grow(dimension, members, listed[dimension.table], load_no)
+                rows = attach_key(rows, dimension, members)
             facts = key_facts(rows, self.model, start=stored_facts)
             write_version(facts, self.root, self.model.fact_table, load_no)
 
@@ -83,27 +89,36 @@ class GrowingStar:
         loads = self.finished_loads()
         if not loads:
             raise IncompleteStarError(f"no finished load under {self.root}")
-
-        def members(name: str) -> SizedTable:
-            return measure(self._read(name, loads).withColumnRenamed(VERSION, f"{name}_load_no"))
-
-        names = [dimension.table for dimension in self.model.dimensions]
-        dimensions = concurrently(self.spark, *(partial(members, name) for name in names))
+        dimensions = self.model.dimensions
+        members = concurrently(self.spark, *(partial(self._members, d, loads) for d in dimensions))
+        tables = {
+            dimension.table: table.derive(
+                table.df.withColumnRenamed(VERSION, f"{dimension.table}_load_no")
+            )
+            for dimension, table in zip(dimensions, members)
+        }
         facts = self._read(self.model.fact_table, loads).withColumnRenamed(VERSION, "load_no")
-        return Star(self.model, facts, dict(zip(names, dimensions)))
+        return Star(self.model, facts, tables)
+
+    def _members(self, dimension: Dimension, loads: list[int]) -> SizedTable | None:
+        """The members that the given loads have added, or None before the first load."""
+        if not loads:
+            return None
+        written = set(finished_versions(self.spark, self.root, dimension.table))
+        return measure(self._read(dimension.table, [load for load in loads if load in written]))
 
     def _grow(
-        self, dimension: Dimension, offered: DataFrame, earlier: list[int], load_no: int
+        self, dimension: Dimension, stored: SizedTable | None, offered: DataFrame, load_no: int
     ) -> SizedTable:
         """Store the offered members that the dimension lacks, and return all of its members."""
-        if not earlier:
-            return write_version(key_members(offered, dimension), self.root, dimension.table, load_no)
-        stored = measure(self._read(dimension.table, earlier).drop(VERSION))
+        if stored is None:
+            keyed = key_members(offered, dimension)
+            return write_version(keyed, self.root, dimension.table, load_no)
         new = lookup(offered, stored, dimension.natural_key, "left_anti", match_nulls=True)
         keyed = key_members(new, dimension, start=stored.row_count)
         added = write_version(keyed, self.root, dimension.table, load_no)
         return SizedTable(
-            stored.df.unionByName(added.df),
+            stored.df.drop(VERSION).unionByName(added.df),
             stored.row_count + added.row_count,
             stored.byte_count + added.byte_count,
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -39,16 +40,11 @@ def apply_schema(
 def literal_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: T.StructType | str
 ) -> DataFrame:
-    """A handful of rows as a table of the given schema; fields that a row leaves out are null."""
+    """A handful of JSON-like rows as a table of the given schema; fields that a row leaves out are null."""
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    records = [
-        F.struct(*(F.lit(row.get(f.name)).cast(f.dataType).alias(f.name) for f in schema))
-        for row in rows
-    ]
-    if not records:
-        return spark.createDataFrame([], schema)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    records = F.from_json(F.lit(json.dumps(list(rows))), T.ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
 def append_rows(df: DataFrame, rows: Sequence[Mapping[str, Any]]) -> DataFrame:

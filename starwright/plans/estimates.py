@@ -8,14 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import is_positive, sum_or_zero
-from starwright.operators.linear_models import with_probability, with_regression
+from starwright.operators.additive_models import with_probability, with_regression
 from starwright.operators.lookup import lookup
-from starwright.plans.inputs import ACADEMIC_YEARS, BATCH_TEXT_COLUMNS, FEMALE, MALE
+from starwright.plans.inputs import ACADEMIC_YEARS, FEMALE, MALE
 from starwright.plans.reports import is_countable, students_in, yearly_slope
 from starwright.plans.staging import destination_batches, destinations, distinct_batches
 from starwright.sources.tables import materialize
 
 TEST_ONE_IN = 5
+SIZE_TERMS = (
+    ("scholarship_type", "educational_level"),
+    ("academic_year", "sex"),
+    ("population", "gdp_per_capita"),
+    ("country",),
+    ("specialization",),
+)
+SEX_TERMS = (
+    ("specialization",),
+    ("scholarship_type", "educational_level"),
+    ("academic_year", "student_count"),
+    ("country",),
+)
 TREND_WEIGHTS = tuple(step / 10 for step in range(11))
 
 
@@ -26,16 +39,15 @@ def batch_size_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ``train`` batches only; compare on ``test`` to judge it, and fill ``unlabelled`` ones from it.
     """
     size = F.col("student_count")
-    countries = destinations(spark, data_dir, "world_region", "population", "gdp_per_capita")
+    countries = destinations(spark, data_dir, "population", "gdp_per_capita")
     batches = lookup(distinct_batches(spark, data_dir), countries, "country", "left").withColumns(
         {
             "data_split": _data_split(is_positive(size)),
-            "population": _size_class(F.col("population")),
-            "gdp_per_capita": _size_class(F.col("gdp_per_capita")),
+            "population": _size_class(F.col("population"), base=10),
+            "gdp_per_capita": _size_class(F.col("gdp_per_capita"), base=2),
         }
     )
-    features = [*BATCH_TEXT_COLUMNS, "world_region", "population", "gdp_per_capita"]
-    predicted = with_regression(batches, features, _for_training(F.log(size)), "log_size")
+    predicted = with_regression(batches, SIZE_TERMS, _for_training(F.log(size)), "log_size")
     return predicted.select(
         "record_id", "data_split", "student_count", F.exp("log_size").alias("predicted_count")
     )
@@ -50,11 +62,12 @@ def missing_sex_model(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = distinct_batches(spark, data_dir).withColumns(
         {
             "data_split": _data_split(sex.isin(MALE, FEMALE)),
-            "student_count": _size_class(F.col("student_count")),
+            "student_count": _size_class(F.col("student_count"), base=4),
         }
     )
-    features = [*(name for name in BATCH_TEXT_COLUMNS if name != "sex"), "student_count"]
-    predicted = with_probability(batches, features, _for_training(sex == FEMALE), "female_probability")
+    predicted = with_probability(
+        batches, SEX_TERMS, _for_training(sex == FEMALE), "female_probability"
+    )
     return predicted.select("record_id", "data_split", "sex", "female_probability")
 
 
@@ -104,9 +117,9 @@ def _for_training(label: Column) -> Column:
     return F.when(F.col("data_split") == "train", label)
 
 
-def _size_class(number: Column) -> Column:
-    """The number's place on a scale of doublings, so that outliers cannot dominate a fit."""
-    return F.when(is_positive(number), F.floor(F.log2(number)))
+def _size_class(number: Column, base: int) -> Column:
+    """The number's order of magnitude, so that outliers cannot dominate a fit."""
+    return F.when(is_positive(number), F.floor(F.log(float(base), number)))
 
 
 JOBS = (batch_size_model, missing_sex_model, next_year_forecast)

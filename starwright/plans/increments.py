@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import nan_to_null
-from starwright.operators.cleaning import COPIES, first_per_key
+from starwright.operators.cleaning import COPIES, drop_empty_rows, first_per_key, unseen_rows
 from starwright.operators.growing_star import GrowingStar
 from starwright.operators.numbering import with_dense_key
 from starwright.operators.recode import translate_values
@@ -23,7 +23,7 @@ from starwright.plans.inputs import (
     read_value_dictionary,
     year_start,
 )
-from starwright.plans.staging import distinct_records, unique_countries, with_country_groups
+from starwright.plans.staging import unique_countries, with_country_groups
 from starwright.plans.star import COUNTRIES, SPECIALIZATIONS, TRACEABLE_STAR, country_members
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize
@@ -38,6 +38,43 @@ LOADED_BATCHES = "loaded_batches"
 REVISED_COUNTRIES = "revised_countries"
 
 
+class BatchLoader:
+    """Adds raw batches to a growing star, as one fact each if their country is a known one.
+
+    The country list is offered to the star once, with the first load that this loader carries out.
+    """
+
+    def __init__(self, star: GrowingStar, countries: DataFrame, dictionary: SizedTable) -> None:
+        self.star = star
+        self._dictionary = dictionary
+        self._offered = {
+            COUNTRIES.table: country_members(unique_countries(with_country_groups(countries)))
+        }
+
+    def load_records(self, load_no: int, records: DataFrame) -> None:
+        """Load the batches among ``records`` that no earlier load had; a repeat changes nothing.
+
+        The table ``loaded_batches`` remembers every raw batch seen.
+        """
+        star = self.star
+        if star.has_load(load_no):
+            return
+        arrived = drop_empty_rows(records, BATCH_COLUMNS).select(*BATCH_COLUMNS, "record_id")
+        seen = read_additions(
+            star.spark, star.root, LOADED_BATCHES, star.finished_loads(), arrived.schema
+        )
+        new = unseen_rows(arrived, seen, BATCH_COLUMNS, "record_id")
+        self.load_new_batches(load_no, write_version(new, star.root, LOADED_BATCHES, load_no).df)
+
+    def load_new_batches(self, load_no: int, batches: DataFrame) -> None:
+        """Load raw batches that are known to be distinct and new, in order of their ``record_id``."""
+        if self.star.has_load(load_no):
+            return
+        translated = translate_values(batches.drop("scholarship_type"), self._dictionary)
+        self.star.append(load_no, apply_schema(translated, STAGED_BATCH_SCHEMA), self._offered)
+        self._offered = {}
+
+
 def star_incremental_load(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -47,9 +84,10 @@ def star_incremental_load(
     their members, and the load that brought each fact and specialization.
     """
     star = GrowingStar(spark, TRACEABLE_STAR, output_folder(spark, output_root))
+    loader = BatchLoader(
+        star, read_input(spark, data_dir, "country_stats"), read_value_dictionary(spark, data_dir)
+    )
     records = read_input(spark, data_dir, "scholarship_batches")
-    countries = read_input(spark, data_dir, "country_stats")
-    dictionary = read_value_dictionary(spark, data_dir)
     received = F.col("received_at")
     starts = [year_start(year) for year in ACADEMIC_YEARS[1:]]
     periods = [
@@ -58,7 +96,7 @@ def star_incremental_load(
         received >= starts[-1],
     ]
     for load_no, period in enumerate(periods, start=1):
-        load_deliveries(star, load_no, records.where(period), countries, dictionary)
+        loader.load_records(load_no, records.where(period))
     return star.open().joined().select(
         "scholarships_id",
         "record_id",
@@ -71,34 +109,6 @@ def star_incremental_load(
     )
 
 
-def load_deliveries(
-    star: GrowingStar, load_no: int, records: DataFrame, countries: DataFrame, dictionary: SizedTable
-) -> None:
-    """Add the batches among ``records`` that no earlier load had; repeating a load changes nothing.
-
-    The table ``loaded_batches`` remembers every raw batch seen. Both sides of the comparison with
-    it are distinct, so that join has no hot key.
-    """
-    if star.has_load(load_no):
-        return
-    new = distinct_records(records)
-    earlier = star.finished_loads()
-    if earlier:
-        seen = read_additions(star.spark, star.root, LOADED_BATCHES, earlier)
-        new = new.join(seen, [new[name].eqNullSafe(seen[name]) for name in BATCH_COLUMNS], "left_anti")
-    stored = write_version(new, star.root, LOADED_BATCHES, load_no).df
-    append_batches(star, load_no, stored, countries, dictionary)
-
-
-def append_batches(
-    star: GrowingStar, load_no: int, batches: DataFrame, countries: DataFrame, dictionary: SizedTable
-) -> None:
-    """Translate raw batches that are known to be new, and add one fact for each with a known country."""
-    translated = translate_values(batches.drop("scholarship_type"), dictionary)
-    members = country_members(unique_countries(with_country_groups(countries)))
-    star.append(load_no, apply_schema(translated, STAGED_BATCH_SCHEMA), {COUNTRIES.table: members})
-
-
 def country_dimension_upsert(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:

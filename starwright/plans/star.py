@@ -78,12 +78,12 @@ def stage_star_inputs(
     spark: SparkSession, data_dir: str, records: DataFrame | None = None
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The staged batches, written to scratch, and the members of the listed dimensions."""
-    (staged, _), countries = concurrently(
+    staged, countries = concurrently(
         spark,
-        lambda: cleaned_batches(spark, data_dir, records).store(new_folder(spark), STAGED_BATCHES),
+        lambda: _store_staged_batches(spark, data_dir, records),
         lambda: _staged_country_members(spark, data_dir),
     )
-    return staged.df, {COUNTRIES.table: countries}
+    return staged, {COUNTRIES.table: countries}
 
 
 def build_scholarship_star(
@@ -257,6 +257,15 @@ def totals_by_member(star: Star) -> DataFrame:
     )
 
 
+def _store_staged_batches(
+    spark: SparkSession, data_dir: str, records: DataFrame | None
+) -> DataFrame:
+    cleaned = cleaned_batches(spark, data_dir, records)
+    in_star = cleaned.with_rows(cleaned.df.drop("scholarship_type"))
+    stored, _ = in_star.store(new_folder(spark), STAGED_BATCHES)
+    return stored.df
+
+
 def _staged_country_members(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_countries(read_input(spark, data_dir, "country_stats"))
     return country_members(with_country_groups(cleaned.df))

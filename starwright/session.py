@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,6 +44,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the session leaves open."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side and return their results in order.
 

@@ -12,12 +12,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starwright.operators.lookup import lookup
 from starwright.operators.numbering import with_row_tags
+from starwright.session import default_settings
+from starwright.sources.files import listing_settings
 from starwright.sources.tables import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files under ``path`` as ``file_id`` (the file's path), ``line_no`` and ``line_text``."""
-    return number_lines(scan_text(spark.read, path))
+    with default_settings(spark, listing_settings(spark)):
+        scanned = scan_text(spark.read, path)
+    return number_lines(scanned)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

@@ -16,6 +16,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that list many small files with a few tasks per core instead of one task per file."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
     file_system, location = hadoop_path(spark, pattern)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.functions.cells import column, sum_or_zero
+from starwright.functions.cells import quoted, sum_or_zero
 from starwright.sources.files import join_path
 from starwright.sources.scratch import new_folder
 
@@ -109,14 +109,14 @@ def file_row_counts(stored: DataFrame, files: int) -> DataFrame:
 
 
 def _size_metrics(df: DataFrame) -> list[Column]:
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)).cast("bigint")
+    row_bytes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)}L"]
     for stored in df.schema:
         if isinstance(stored.dataType, (T.StringType, T.BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(column(stored.name)), F.lit(0))
+            row_bytes.append(f"coalesce(octet_length({quoted(stored.name)}), 0)")
         elif isinstance(stored.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            printed = F.octet_length(column(stored.name).cast("string"))
-            row_bytes += F.coalesce(printed, F.lit(0)) * 4
-    return [F.count("*").alias("_rows"), sum_or_zero(row_bytes).alias("_bytes")]
+            # A nested value takes up at most a few times its printed length.
+            row_bytes.append(f"4L * coalesce(octet_length(string({quoted(stored.name)})), 0)")
+    return [F.expr("count(*) AS _rows"), F.expr(f"coalesce(sum({' + '.join(row_bytes)}), 0) AS _bytes")]
 
 
 def _sized(df: DataFrame, observed: Mapping[str, Any]) -> SizedTable:

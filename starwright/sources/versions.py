@@ -55,9 +55,11 @@ def read_additions(
     if versions is None:
         versions = finished_versions(spark, root, name)
     path = table_path(root, name)
-    reader = spark.read.option("basePath", path)
+    reader = spark.read
     if schema is not None:
         reader = reader.schema(StructType([*schema, StructField(VERSION, IntegerType())]))
     elif not versions:
         raise FileNotFoundError(f"no finished version under {path}")
+    if versions:
+        reader = reader.option("basePath", path)
     return reader.parquet(*(join_path(path, f"{VERSION}={version}") for version in versions))

@@ -13,7 +13,7 @@ from starwright.operators.csv_tables import parse_by_header
 from starwright.operators.growing_star import GrowingStar
 from starwright.operators.recode import translate_values
 from starwright.operators.schema import apply_schema
-from starwright.plans.increments import append_batches
+from starwright.plans.increments import BatchLoader
 from starwright.plans.inputs import BATCH_COLUMNS, BATCH_FILE_SCHEMA, STAGED_BATCH_SCHEMA
 from starwright.plans.staging import STAGED_BATCHES
 from starwright.plans.star import SCHOLARSHIP_STAR
@@ -86,13 +86,13 @@ def load_facts(
     spark: SparkSession, feed: Feed, countries: DataFrame, dictionary: SizedTable
 ) -> StreamingQuery:
     """Add each new batch to a growing star, along with any specialization that it is first to name."""
-    star = GrowingStar(spark, SCHOLARSHIP_STAR, feed.output_root)
+    loader = BatchLoader(GrowingStar(spark, SCHOLARSHIP_STAR, feed.output_root), countries, dictionary)
 
     def store(batches: DataFrame, number: int) -> None:
         # Which of a batch's records comes first is chance, so facts are ordered by their content.
         # The rows are read even if the load is already stored, because only that commits the state.
         frozen = materialize(batches.withColumn("record_id", fingerprint(BATCH_COLUMNS))).df
-        append_batches(star, number, frozen, countries, dictionary)
+        loader.load_new_batches(number, frozen)
 
     return feed.start(new_batches(spark, feed), SCHOLARSHIP_STAR.fact_table, store)
 

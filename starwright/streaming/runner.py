@@ -8,7 +8,6 @@ stopped run left and nothing is lost or doubled. There are no watermarks: no row
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,7 +16,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starwright.functions.cells import canonical_numbers
 from starwright.plans.inputs import SCHEMAS
-from starwright.sources.files import join_path
+from starwright.session import default_settings
+from starwright.sources.files import join_path, listing_settings
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.versions import read_snapshot, write_version
 
@@ -63,8 +63,9 @@ class Feed:
             with scratch_scope():
                 store(rows, number)
 
+        spark = stream.sparkSession
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+        with default_settings(spark, {**_STATE_SETTINGS, **listing_settings(spark)}):
             return (
                 stream.writeStream.foreachBatch(store_and_free_scratch)
                 .option("checkpointLocation", join_path(self.output_root, "_checkpoints", name))
@@ -103,17 +104,3 @@ def merge_into_snapshot(
     earlier = read_snapshot(changes.sparkSession, root, name, before=version)
     rows = changes if earlier is None else changes.unionByName(earlier.select(*changes.columns))
     write_version(rows.groupBy(*keys).agg(*combine), root, name, version)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a query copies them when it starts."""
-    already_set = spark.conf.getAll
-    applied = [key for key in settings if key not in already_set]
-    for key in applied:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.linear_models import with_probability, with_regression
+from starwright.operators.additive_models import with_probability, with_regression
 from starwright.plans import estimates
 from starwright.plans.reports_sql import COUNTABLE, YEARLY_STUDENTS
 from starwright.plans.staging_sql import BATCHES, DESTINATION_BATCHES
@@ -52,14 +52,14 @@ def test_sex_is_estimated_for_all_and_is_discriminating_and_calibrated(spark, re
 def test_an_unseen_value_gets_the_overall_level(spark):
     rows = [("low", 1.0)] * 200 + [("high", 3.0)] * 200 + [("unseen", None), (None, None)]
     table = frame(spark, rows, "kind string, size double")
-    predicted = with_regression(table, ["kind"], F.col("size"), "guess").select("kind", "guess").distinct()
+    predicted = with_regression(table, [["kind"]], F.col("size"), "guess").select("kind", "guess").distinct()
     assert dict(rows_of(predicted)) == pytest.approx({"low": 1, "high": 3, "unseen": 2, None: 2}, abs=0.05)
 
 
-def test_labels_of_one_class_give_that_class(spark):
-    table = frame(spark, [("a", True), ("b", True), ("c", None)], "kind string, known boolean")
-    predicted = with_probability(table, ["kind"], F.col("known"), "chance")
-    assert rows_of(predicted.select("chance")) == [(1.0,)] * 3
+def test_labels_of_one_class_give_a_high_but_not_certain_probability(spark):
+    table = frame(spark, [("a", True)] * 50 + [("unseen", None)], "kind string, known boolean")
+    predicted = with_probability(table, [["kind"]], F.col("known"), "chance")
+    assert all(0.95 < chance < 1 for (chance,) in rows_of(predicted.select("chance")))
 
 
 def test_the_forecast_beats_repeating_last_year_in_its_backtest(spark, sample_dir):

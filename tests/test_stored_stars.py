@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators import growing_star
 from starwright.operators.growing_star import GrowingStar
+from starwright.operators.lookup import BROADCAST_LIMIT_SETTING
 from starwright.operators.star import (
     Dimension,
     IncompleteStarError,
@@ -19,7 +20,7 @@ from starwright.plans import audits, increments
 from starwright.plans.inputs import read_input, read_value_dictionary
 from starwright.plans.star import TRACEABLE_STAR
 from starwright.sources.tables import read_table
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 SHOPS = Dimension("shops", "shop_id", "shop_name", "shop")
 ITEMS = Dimension("items", "item_id", "item_name", "item", derived=True)
@@ -80,11 +81,14 @@ def test_a_load_that_stops_before_its_facts_leaves_no_trace(spark, root, monkeyp
 
 def test_the_same_deliveries_under_a_new_load_number_add_nothing(spark, awkward_dir, root):
     star = GrowingStar(spark, TRACEABLE_STAR, root)
-    inputs = [read_input(spark, awkward_dir, name) for name in ("scholarship_batches", "country_stats")]
-    dictionary = read_value_dictionary(spark, awkward_dir)
-    increments.load_deliveries(star, 1, *inputs, dictionary)
+    records = read_input(spark, awkward_dir, "scholarship_batches")
+    countries = read_input(spark, awkward_dir, "country_stats")
+    loader = increments.BatchLoader(star, countries, read_value_dictionary(spark, awkward_dir))
+    loader.load_records(1, records)
     before = rows_of(star.open().joined())
-    increments.load_deliveries(star, 2, *inputs, dictionary)
+    loader.load_records(1, records)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        loader.load_records(2, records)
     assert star.finished_loads() == [1, 2]
     assert before and rows_of(star.open().joined()) == before
 
