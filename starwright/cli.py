@@ -1,4 +1,4 @@
-"""The command line: build the star from CSV files, run a job, follow a feed, or query the star."""
+"""The command line: build the star from CSV files, run a job, follow a feed, check or query the star."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starwright.operators.integrity import check_integrity
 from starwright.operators.star import open_star
 from starwright.plans import (
     audits,
@@ -17,6 +18,7 @@ from starwright.plans import (
     deliveries,
     estimates,
     figures,
+    history,
     increments,
     orders,
     profiles,
@@ -42,6 +44,7 @@ _JOB_MODULES = (
     deliveries,
     estimates,
     figures,
+    history,
     increments,
     orders,
     profiles,
@@ -118,6 +121,14 @@ def _sql(arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.query), "query", arguments.output)
 
 
+def _check(arguments: argparse.Namespace) -> None:
+    checks = check_integrity(open_star(cluster_session(), star.SCHOLARSHIP_STAR, arguments.star)).collect()
+    for check in checks:
+        print(f"{check.table_name}: {check.faults} {check.check_name}")
+    if not all(check.passed for check in checks):
+        raise SystemExit(1)
+
+
 def _deliver(result: DataFrame, name: str, output_root: str | None) -> None:
     if output_root is None:
         result.show(truncate=40)
@@ -155,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, help="most files per micro-batch")
     stream.set_defaults(command=_stream)
 
+    check = commands.add_parser("check", help="check a stored star's keys; exit with 1 on any fault")
+    check.add_argument("--star", required=True, help="root folder of the star")
+    check.set_defaults(command=_check)
+
     sql = commands.add_parser("sql", help="query a stored star")
     sql.add_argument("query", help="Spark SQL on scholarships, countries and specializations")
     sql.add_argument("--star", required=True, help="root folder of the star")

@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starwright.functions.cells import column, quoted
+
 # The cell texts that spreadsheet and dataframe exports write for a missing value.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
+_MARKER_TEXTS = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+_MARKER_CELLS = ", ".join(f"'{marker}', '\"{marker}\"'" for marker in MISSING_MARKERS)
 
 # A quoted cell, a plain cell or nothing. Possessive, so long cells cannot overflow the stack.
 _CELL = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
@@ -34,15 +38,16 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _marker_cells() -> list[str]:
-    return [*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)]
+def cell_value(name: str) -> Column:
+    """The text of the named, still quoted cell, or null if it is a missing marker."""
+    return F.when(F.expr(f"{quoted(name)} NOT IN ({_MARKER_CELLS})"), unquote(column(name)))
 
 
-def cell_value(cell: Column) -> Column:
-    """A data cell's text, or null if it is a missing marker."""
-    return F.when(~cell.isin(_marker_cells()), unquote(cell))
+def unless_marker(name: str) -> Column:
+    """The named, already unquoted cell, or null if it is a missing marker."""
+    return F.when(F.expr(f"{quoted(name)} NOT IN ({_MARKER_TEXTS})"), column(name))
 
 
-def all_cells_missing(cells: Column) -> Column:
-    """True if every cell of the line is a missing marker."""
-    return F.forall(cells, lambda cell: cell.isin(_marker_cells()))
+def all_cells_missing(name: str) -> Column:
+    """True if each of the still quoted cells in the named array is a missing marker."""
+    return F.expr(f"forall({quoted(name)}, cell -> cell IN ({_MARKER_CELLS}))")

@@ -40,6 +40,19 @@ def parse_figure(text: Column) -> Column:
     return F.when(text.rlike(_FIGURE), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
 
 
+def fitting_type(text: Column) -> Column:
+    """Aggregate: the name of the type that fits a column of text cells, in which missing is null.
+
+    That is ``bigint`` for integers with none missing, ``double`` for other numbers or only missing
+    cells, and ``string`` for anything else.
+    """
+    return (
+        F.when(F.bool_and(parse_integer(text).isNotNull()), "bigint")
+        .when(F.bool_and(text.isNull() | is_number(text)), "double")
+        .otherwise("string")
+    )
+
+
 def percent_half_up(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` to two decimals, computed on integers so that halves are exact."""
     return F.call_function("div", part * 20_000 + whole, whole * 2) / 100

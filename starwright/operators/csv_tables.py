@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.csv_cells import all_cells_missing, cell_value, split_line, unquote
-from starwright.functions.numbers import is_number, parse_integer
+from starwright.functions.numbers import fitting_type
 from starwright.operators.lookup import lookup
 from starwright.sources.tables import SizedTable, materialize, write_table
 
@@ -121,7 +121,7 @@ def audit_files(lines: DataFrame, dictionary: SizedTable, required: Sequence[str
         "data_lines": F.count("*"),
         "malformed_lines": F.count_if("malformed"),
         "short_lines": F.count_if(sound & (F.size("cells") < F.col("width"))),
-        "all_missing_lines": F.count_if(sound & all_cells_missing(F.col("cells"))),
+        "all_missing_lines": F.count_if(sound & all_cells_missing("cells")),
     }
     counts = (
         _data_lines(lines, layouts)
@@ -141,41 +141,28 @@ def audit_files(lines: DataFrame, dictionary: SizedTable, required: Sequence[str
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and column: its present and missing cells, and the type that fits all of them.
 
-    That is ``bigint`` for integers with none missing, ``double`` for other numbers or no values,
-    and ``string`` for anything else or a file without well-formed data lines.
+    The columns of a file without well-formed data lines are ``string``.
     """
     headers = materialize(file_headers(lines))
     widths = headers.df.select("file_id", "header_line", F.size("header").alias("width"))
     data = _data_lines(lines, headers.derive(widths))
     padded = F.concat("cells", F.array_repeat(F.lit(""), F.col("width") - F.size("cells")))
-    cells = data.select(
-        "file_id", F.posexplode(F.when(~F.col("malformed"), padded)).alias("index", "cell")
-    ).select("file_id", "index", cell_value(F.col("cell")).alias("value"))
-    value = F.col("value")
-    counters = {
-        "cells": F.count("*"),
-        "present_cells": F.count(value),
-        "numbers": F.count_if(is_number(value)),
-        "integers": F.count(parse_integer(value)),
-    }
-    counts = cells.groupBy("file_id", "index").agg(*(c.alias(n) for n, c in counters.items()))
-    inferred_type = (
-        F.when((F.col("cells") == 0) | (F.col("numbers") < F.col("present_cells")), "string")
-        .when(F.col("integers") == F.col("cells"), "bigint")
-        .otherwise("double")
+    found = (
+        data.select("file_id", F.posexplode(F.when(~F.col("malformed"), padded)).alias("index", "cell"))
+        .withColumn("value", cell_value("cell"))
+        .groupBy("file_id", "index")
+        .agg(
+            F.count("value").alias("present_cells"),
+            F.count_if(F.isnull("value")).alias("missing_cells"),
+            fitting_type(F.col("value")).alias("inferred_type"),
+        )
     )
+    defaults = {"present_cells": 0, "missing_cells": 0, "inferred_type": "string"}
     return (
         headers.df.select("file_id", F.posexplode("header").alias("index", "header_text"))
-        .join(counts, ["file_id", "index"], "left")
-        .fillna(0, list(counters))
-        .select(
-            "file_id",
-            (F.col("index") + 1).alias("column_no"),
-            "header_text",
-            "present_cells",
-            (F.col("cells") - F.col("present_cells")).alias("missing_cells"),
-            inferred_type.alias("inferred_type"),
-        )
+        .join(found, ["file_id", "index"], "left")
+        .fillna(defaults)
+        .select("file_id", (F.col("index") + 1).alias("column_no"), "header_text", *defaults)
     )
 
 
@@ -222,5 +209,5 @@ def _parsed(data: DataFrame, cells: dict) -> ParsedLines:
         *(F.when(sound, cell).alias(name) for name, cell in cells.items()),
         F.when(sound, LOADED).otherwise(MALFORMED).alias("status"),
     )
-    values = picked.withColumns({name: cell_value(F.col(name)) for name in cells})
+    values = picked.withColumns({name: cell_value(name) for name in cells})
     return ParsedLines(values, tuple(cells))

@@ -14,10 +14,10 @@ from starwright.operators.star import (
     IncompleteStarError,
     Star,
     StarModel,
-    attach_key,
     derived_members,
     key_facts,
     key_members,
+    match_listed,
 )
 from starwright.session import concurrently
 from starwright.sources.scratch import scratch_scope
@@ -54,7 +54,7 @@ class GrowingStar:
             raise ValueError(f"load {load_no} cannot follow load {finished[-1]}")
         return load_no in finished
 
-    def append(self, load_no: int, staged: DataFrame, listed: Mapping[str, DataFrame]) -> None:
+    def append(self, load_no: int, staged: SizedTable, listed: Mapping[str, DataFrame]) -> None:
         """Add the facts of ``staged`` and the members that are new; a stored load is left alone.
 
         ``listed`` offers members to listed dimensions by table name; after the first load, a
@@ -64,22 +64,27 @@ class GrowingStar:
         if self.has_load(load_no):
             return
         earlier = self.finished_loads()
-        dimensions = sorted(self.model.dimensions, key=lambda dimension: dimension.derived)
+        dimensions = self.model.dimensions
         stored_facts, *stored_members = concurrently(
             self.spark,
             lambda: self._read(self.model.fact_table, earlier).count() if earlier else 0,
             *(partial(self._members, dimension, earlier) for dimension in dimensions),
         )
-        with scratch_scope():
-            rows = staged
-            for dimension, members in zip(dimensions, stored_members):
-                if dimension.derived:
-                    members = self._grow(dimension, members, derived_members(rows, dimension), load_no)
-                elif members is None or dimension.table in listed:
-                    members = self._grow(dimension, members, listed[dimension.table], load_no)
-                rows = attach_key(rows, dimension, members)
-            facts = key_facts(rows, self.model, start=stored_facts)
-            write_version(facts, self.root, self.model.fact_table, load_no)
+        members = {dimension.table: table for dimension, table in zip(dimensions, stored_members)}
+
+        def grow(dimension: Dimension, offered: DataFrame) -> None:
+            with scratch_scope():
+                members[dimension.table] = self._grow(dimension, members[dimension.table], offered, load_no)
+
+        for dimension in dimensions:
+            if not dimension.derived and (not earlier or dimension.table in listed):
+                grow(dimension, listed[dimension.table])
+        matched = match_listed(self.model, staged, members)
+        for dimension in dimensions:
+            if dimension.derived:
+                grow(dimension, derived_members(matched.df, dimension))
+        facts = key_facts(self.model, matched, members, start=stored_facts)
+        write_version(facts, self.root, self.model.fact_table, load_no)
 
     def open(self) -> Star:
         """The star as of the last finished load.

@@ -1,23 +1,79 @@
-"""Row ids, dense keys, ranks and running totals without a single-task window.
+"""Row ids, dense keys, ranks and running totals without a window over the whole table.
 
-Rows are sorted into ranges of about equal size and written down, which fixes the ranges. Only one
-total per range is then needed to turn a place within a range into a place within the table.
+A sample gives cut points that split an ordering into ranges of about equal size, one per task. One
+total per range then turns a place within a range into a place within the table. A row's range
+follows from its own cells, so a task that is run again numbers the same rows the same way, and
+nothing has to be written down in between.
+
+Orderings are ascending with nulls last; negate a number to put its largest values first. Ranges are
+cut on the whole ordering, so a hot leading value spreads over many tasks. The ordering's columns
+are read three times, so tables should be stored ones, or cheap to derive from stored ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starwright.functions.cells import column, columns
+from starwright.functions.cells import column, sum_or_zero
 from starwright.operators.lookup import lookup
+from starwright.session import shuffle_partitions
 from starwright.sources.tables import SizedTable, materialize
 
 Ordering = Sequence[str | Column]
 
+LEAST_RANGE_SETTING = "spark.starwright.leastRangeBytes"
+DEFAULT_LEAST_RANGE = 2 * 1024 * 1024
+
+_SAMPLE_ROWS_PER_RANGE = 100
+_MOST_SAMPLE_ROWS = 1_000_000
+# monotonically_increasing_id counts a task's rows in its lower 33 bits.
+_TASK_ROW_MASK = 2**33 - 1
+
+
+@dataclass(frozen=True)
+class _Ranges:
+    """An ordering and the sort keys, as JSON, at which its second and later ranges begin."""
+
+    order: Sequence[Column]
+    cuts: Sequence[str] = ()
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``_range`` by a binary search of the cuts, one generated comparison per step."""
+        rows = df.withColumns({"_sort_key": _sort_key(self.order), "_range": F.lit(0)})
+        cuts_type = T.ArrayType(rows.schema["_sort_key"].dataType)
+        for step in reversed(range(len(self.cuts).bit_length())):
+            middles = self.cuts[2**step - 1 :: 2 ** (step + 1)]
+            middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), cuts_type), "_range")
+            upper_half = F.when(F.col("_sort_key") >= middle, 1).otherwise(0)
+            rows = rows.withColumn("_range", 2 * F.col("_range") + upper_half)
+        return rows.drop("_sort_key")
+
+    def deal(self, df: DataFrame) -> DataFrame:
+        """Give each range a task of its own."""
+        if not self.cuts:
+            return df.coalesce(1).withColumn("_range", F.spark_partition_id())
+        return self.assign(df).repartitionById(len(self.cuts) + 1, "_range")
+
+    def sort_order(self) -> list[Column]:
+        return [cell.asc_nulls_last() for cell in self.order]
+
+    def totals_before(self, df: DataFrame, weights: Sequence[Column]) -> list[Column]:
+        """For each integer weight, its sum over all ranges before the row's own."""
+        if not self.cuts:
+            return [F.lit(0).cast("bigint") for _ in weights]
+        sums = F.array(*(sum_or_zero(weight) for weight in weights))
+        per_range = dict(self.assign(df).groupBy("_range").agg(sums).collect())
+        listed = [per_range.get(number, [0] * len(weights)) for number in range(len(self.cuts))]
+        offsets = (", ".join(f"{n}L" for n in accumulate(sums, initial=0)) for sums in zip(*listed))
+        return [F.expr(f"array({numbers})[_range]") for numbers in offsets]
+
 
 def with_row_tags(df: DataFrame, name: str) -> SizedTable:
     """Give each row a unique non-negative id with gaps, without a shuffle.
@@ -27,40 +83,30 @@ def with_row_tags(df: DataFrame, name: str) -> SizedTable:
     return materialize(df.select(F.monotonically_increasing_id().alias(name), "*"))
 
 
-def with_dense_key(df: DataFrame, name: str, order_by: Ordering, start: int = 0) -> DataFrame:
-    """Number the rows from ``start`` without gaps, as a new first column.
+def with_dense_key(
+    table: SizedTable, name: str, order_by: Ordering, start: int = 0, rows: DataFrame | None = None
+) -> DataFrame:
+    """Number the table's rows from ``start`` without gaps, as a new first column.
 
-    Columns given by name sort ascending with nulls last. Ranges are cut on the whole ordering,
-    so a hot leading value spreads over many tasks. If no two rows tie, the keys do not depend on
-    how the input is partitioned.
+    If no two rows tie, the keys do not depend on how the input is partitioned. ``rows`` may be the
+    same rows with more columns that are costly to add; they are then numbered and read only once.
     """
-    ranged = _sort_into_ranges(df, order_by)
-    shifts = {0: start}
-    if ranged.metrics["last_range"]:
-        ranges = _per_range(ranged, F.count("*").alias("rows"), F.min("_tag").alias("first_tag"))
-        first_keys = accumulate((found["rows"] for found in ranges), initial=start)
-        shifts = {
-            found["_range"]: first_key - found["first_tag"]
-            for found, first_key in zip(ranges, first_keys)
-        }
-    return ranged.df.select((F.col("_tag") + _by_range(shifts)).alias(name), *columns(df.columns))
-
-
-def with_running_totals(
-    df: DataFrame, order_by: Ordering, weights: Mapping[str, Column]
-) -> DataFrame:
+    ranges = _cut(table, order_by)
+    (rows_before,) = ranges.totals_before(table.df, [F.lit(1)])
+    in_order = ranges.deal(table.df if rows is None else rows).sortWithinPartitions(*ranges.sort_order())
+    place_in_range = F.monotonically_increasing_id().bitwiseAND(_TASK_ROW_MASK)
+    return in_order.select((place_in_range + rows_before + start).alias(name), "*").drop("_range")
+
+
+def with_running_totals(table: SizedTable, order_by: Ordering, weights: Mapping[str, Column]) -> DataFrame:
     """Add, for each name in ``weights``, the sum of that integer up to and including the row."""
-    ranged = _sort_into_ranges(df.withColumns(dict(weights)), order_by)
-    ranges = []
-    if ranged.metrics["last_range"]:
-        ranges = _per_range(ranged, *(F.sum(column(name)).alias(name) for name in weights))
-    so_far = Window.partitionBy("_range").orderBy("_tag").rowsBetween(Window.unboundedPreceding, 0)
-    totals = {}
-    for name in weights:
-        before = accumulate((found[name] for found in ranges), initial=0)
-        offsets = {found["_range"]: total for found, total in zip(ranges, before)}
-        totals[name] = F.sum(column(name)).over(so_far) + _by_range(offsets)
-    return ranged.df.withColumns(totals).drop("_range", "_tag")
+    ranges = _cut(table, order_by)
+    before = ranges.totals_before(table.df, list(weights.values()))
+    so_far = (
+        Window.partitionBy("_range").orderBy(*ranges.sort_order()).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    totals = {name: F.sum(weights[name]).over(so_far) + offset for name, offset in zip(weights, before)}
+    return ranges.deal(table.df).withColumns(totals).drop("_range")
 
 
 def with_rank(df: DataFrame, name: str, score: Column) -> DataFrame:
@@ -69,29 +115,28 @@ def with_rank(df: DataFrame, name: str, score: Column) -> DataFrame:
     Only the distinct scores are sorted. ``df`` is read twice.
     """
     scored = df.withColumn("_score", score)
-    levels = with_running_totals(
-        scored.groupBy("_score").count(), [F.desc("_score")], {"at_or_above": F.col("count")}
+    levels = materialize(scored.groupBy("_score").count())
+    ranks = with_running_totals(levels, [-F.col("_score")], {"at_or_above": F.col("count")}).select(
+        "_score", (F.col("at_or_above") - F.col("count") + 1).alias(name)
     )
-    ranks = levels.select("_score", (F.col("at_or_above") - F.col("count") + 1).alias(name))
-    return lookup(scored, materialize(ranks), "_score", match_nulls=True).drop("_score")
-
-
-def _sort_into_ranges(df: DataFrame, order_by: Ordering) -> SizedTable:
-    order = [column(key).asc_nulls_last() if isinstance(key, str) else key for key in order_by]
-    ranged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_tag": F.monotonically_increasing_id()})
-    )
-    return materialize(ranged, last_range=F.max("_range"))
-
-
-def _per_range(ranged: SizedTable, *aggregates: Column) -> list:
-    """One row per shuffle partition, in range order."""
-    return sorted(ranged.df.groupBy("_range").agg(*aggregates).collect())
-
-
-def _by_range(values: Mapping[int, int]) -> Column:
-    """The value for the row's range, from an array literal; 0 for ranges that are not listed."""
-    listed = ", ".join(f"{values.get(number, 0)}L" for number in range(max(values, default=0) + 1))
-    return F.expr(f"array({listed})")[F.col("_range")]
+    return lookup(scored, levels.derive(ranks), "_score", match_nulls=True).drop("_score")
+
+
+def _cut(table: SizedTable, order_by: Ordering) -> _Ranges:
+    """Choose the ranges. The sample decides only how even they are, never a result."""
+    order = [column(key) if isinstance(key, str) else key for key in order_by]
+    spark = table.df.sparkSession
+    least_bytes = int(spark.conf.get(LEAST_RANGE_SETTING, str(DEFAULT_LEAST_RANGE)))
+    wanted = min(math.ceil(table.byte_count / least_bytes), shuffle_partitions(spark))
+    if wanted < 2:
+        return _Ranges(order)
+    share = min(_SAMPLE_ROWS_PER_RANGE * wanted, _MOST_SAMPLE_ROWS, table.row_count) / table.row_count
+    sorted_keys = F.sort_array(F.collect_list(_sort_key(order)))
+    (sample,) = table.df.sample(share, seed=0).agg(F.transform(sorted_keys, lambda k: F.to_json(k))).first()
+    return _Ranges(order, [sample[n * len(sample) // wanted] for n in range(1, wanted)] if sample else ())
+
+
+def _sort_key(order: Sequence[Column]) -> Column:
+    """One value that compares as the ordering does; a flag before each cell puts its nulls last."""
+    fields = [part for cell in order for part in (cell.isNull(), cell)]
+    return F.struct(*(field.alias(f"_{number}") for number, field in enumerate(fields)))

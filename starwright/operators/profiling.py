@@ -104,8 +104,8 @@ def ranked_frequencies(df: DataFrame, name: str) -> DataFrame:
         present.groupBy(column(name)).agg(F.count("*").alias("row_count")), total=F.sum("row_count")
     )
     ranked = with_running_totals(
-        counts.df,
-        [F.desc("row_count"), name],
+        counts,
+        [-F.col("row_count"), name],
         {"frequency_rank": F.lit(1), "rows_so_far": F.col("row_count")},
     ).withColumn("total", F.lit(counts.metrics["total"] or 0))
     return ranked.select(

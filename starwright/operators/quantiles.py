@@ -22,18 +22,19 @@ def describe_groups(
     interpolated between neighbours. Spark's ``percentile`` would hold a group's distinct values in
     one task; here they are counted, and a running total tells which places each one covers.
     """
-    histogram = (
+    histogram = materialize(
         df.where(is_finite(column(value)))
         .groupBy(column(group).alias("group"), column(value).alias("value"))
         .agg(F.count("*").alias("weight"))
     )
     placed = with_running_totals(histogram, ["group", "value"], {"end": F.col("weight")})
     placed = placed.withColumn("start", F.col("end") - F.col("weight"))
-    extents = placed.groupBy("group").agg(
-        F.min("start").alias("group_start"), F.sum("weight").alias("count")
+    groups = materialize(histogram.df.groupBy("group").agg(F.sum("weight").alias("count")))
+    extents = with_running_totals(groups, ["group"], {"group_end": F.col("count")}).select(
+        "group", "count", (F.col("group_end") - F.col("count")).alias("group_start")
     )
     return (
-        lookup(placed, materialize(extents), "group", match_nulls=True)
+        lookup(placed, groups.derive(extents), "group", match_nulls=True)
         .groupBy(F.col("group").alias(group), "count")
         .agg(
             F.min("value").alias("min"),

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.cells import column, text_columns
+from starwright.functions.cells import column, count_true, text_columns
 from starwright.operators.lookup import lookup
 from starwright.sources.tables import SizedTable, materialize, measure
 
@@ -46,15 +46,16 @@ def translate_values(
     Applies to ``cells``, or to every text column. ``count_as`` adds a column with the row's
     number of replaced cells. Each column is one hash lookup, and all share one broadcast.
     """
-    labels = dictionary.derive(dictionary.df.select("term", F.col("term_label").alias("_label")))
-    translated = df.withColumn(count_as, F.lit(0)) if count_as else df
-    for name in text_columns(df) if cells is None else cells:
-        changes = {name: F.coalesce("_label", column(name))}
-        if count_as:
-            changes[count_as] = column(count_as) + F.col("_label").isNotNull().cast("int")
-        matched = lookup(translated, labels, {name: "term"}, "left")
-        translated = matched.withColumns(changes).drop("_label")
-    return translated
+    cells = text_columns(df) if cells is None else cells
+    labels = {name: f"_label_{number}" for number, name in enumerate(cells)}
+    matched = df
+    for name, label in labels.items():
+        entries = dictionary.derive(dictionary.df.selectExpr("term", f"term_label AS {label}"))
+        matched = lookup(matched, entries, {name: "term"}, "left")
+    changes = {name: F.coalesce(label, column(name)) for name, label in labels.items()}
+    if count_as:
+        changes[count_as] = count_true(F.isnotnull(label) for label in labels.values())
+    return matched.withColumns(changes).drop(*labels.values())
 
 
 def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, columns
 from starwright.operators.lookup import lookup
-from starwright.operators.numbering import with_dense_key
+from starwright.operators.numbering import with_dense_key, with_running_totals
 from starwright.sources.tables import materialize
 
 _BUCKET_BITS = 10
@@ -36,13 +36,12 @@ def stratified_sample(
     strata = materialize(
         histogram.where(F.col("_reached") >= F.col("_quota"))
         .groupBy(column(stratum), "stratum_rows", "_quota")
-        .agg(F.min("_bucket").alias("_last_bucket"))
+        .agg(F.min("_bucket").alias("_last_bucket"), F.min("_reached").alias("_candidates"))
     )
-    candidates = lookup(hashed, strata, stratum, match_nulls=True).where("_bucket <= _last_bucket")
-    placed = with_dense_key(candidates, "_place", [stratum, "_hash", id_column])
-    starts = strata.derive(placed.groupBy(column(stratum)).agg(F.min("_place").alias("_start")))
+    extents = strata.derive(with_running_totals(strata, [stratum], {"_end": F.col("_candidates")}))
+    candidates = lookup(hashed, extents, stratum, match_nulls=True).where("_bucket <= _last_bucket")
     return (
-        lookup(placed, starts, stratum, match_nulls=True)
-        .where("_place - _start < _quota")
+        with_dense_key(materialize(candidates), "_place", [stratum, "_hash", id_column])
+        .where("_place - (_end - _candidates) < _quota")
         .select(*columns(df.columns), "stratum_rows")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from starwright.operators.numbering import with_dense_key
 from starwright.session import concurrently
 from starwright.sources.files import join_path, read_text, write_text
 from starwright.sources.scratch import scratch_scope
-from starwright.sources.tables import SizedTable, measure, read_table, write_table
+from starwright.sources.tables import SizedTable, materialize, measure, read_table, write_table
 
 _STATUS_FILE = "_STAR_STATUS"
 _BUILDING, _COMPLETE = "building", "complete"
@@ -44,7 +44,10 @@ class Dimension:
 
 @dataclass(frozen=True)
 class StarModel:
-    """A fact table and its dimensions. ``fact_order`` may name staged columns and dimension keys."""
+    """A fact table and its dimensions.
+
+    Facts are numbered by ``fact_order``, which names staged columns and keys of listed dimensions.
+    """
 
     fact_table: str
     fact_key: str
@@ -89,7 +92,7 @@ def key_members(members: DataFrame, dimension: Dimension, start: int = 0) -> Dat
     order_by = dimension.order_by or (dimension.natural_key,)
     kept = (dimension.natural_key, *dimension.attributes)
     needed = members.select(*columns(dict.fromkeys([*kept, *order_by])))
-    keyed = with_dense_key(needed, dimension.key, order_by, start)
+    keyed = with_dense_key(materialize(needed), dimension.key, order_by, start)
     return keyed.select(*columns([dimension.key, *kept]))
 
 
@@ -99,30 +102,36 @@ def write_dimension(members: DataFrame, dimension: Dimension, root: str) -> Size
         return write_table(key_members(members, dimension), root, dimension.table)
 
 
-def attach_key(staged: DataFrame, dimension: Dimension, members: SizedTable) -> DataFrame:
-    """Add the key of each member that a staged row names; rows that name none drop out."""
-    keys = members.derive(members.df.select(*columns([dimension.natural_key, dimension.key])))
-    on = {dimension.source_column: dimension.natural_key}
-    return lookup(staged, keys, on, match_nulls=dimension.derived)
+def match_listed(model: StarModel, staged: SizedTable, members: Mapping[str, SizedTable]) -> SizedTable:
+    """The staged rows with the keys of the listed members that they name; other rows drop out."""
+    listed = [dimension for dimension in model.dimensions if not dimension.derived]
+    return staged.derive(_attach_keys(staged.df, listed, members))
 
 
-def key_facts(rows: DataFrame, model: StarModel, start: int = 0) -> DataFrame:
-    """Number rows that carry all their dimension keys, and keep the fact's columns."""
-    needed = rows.select(*columns(dict.fromkeys([*model.fact_columns, *model.fact_order])))
-    keyed = with_dense_key(needed, model.fact_key, model.fact_order, start)
+def key_facts(
+    model: StarModel, matched: SizedTable, members: Mapping[str, SizedTable], start: int = 0
+) -> DataFrame:
+    """Turn the result of :func:`match_listed` into numbered facts.
+
+    Derived dimensions grow with the data but change no row count, so the passes that prepare the
+    numbering leave them out and their joins run once.
+    """
+    derived = [dimension for dimension in model.dimensions if dimension.derived]
+    rows = _attach_keys(matched.df, derived, members)
+    keyed = with_dense_key(matched, model.fact_key, model.fact_order, start, rows)
     return keyed.select(*columns([model.fact_key, *model.fact_columns]))
 
 
 def write_dimensions(
-    model: StarModel, staged: DataFrame, listed: Mapping[str, DataFrame], root: str
+    model: StarModel, staged: SizedTable, listed: Mapping[str, DataFrame], root: str
 ) -> dict[str, SizedTable]:
     """First half of a build: mark the star as unfinished and replace all its dimensions."""
-    spark = staged.sparkSession
+    spark = staged.df.sparkSession
     write_text(spark, join_path(root, _STATUS_FILE), _BUILDING)
     writes = {
         dimension.table: partial(
             write_dimension,
-            derived_members(staged, dimension) if dimension.derived else listed[dimension.table],
+            derived_members(staged.df, dimension) if dimension.derived else listed[dimension.table],
             dimension,
             root,
         )
@@ -132,21 +141,16 @@ def write_dimensions(
 
 
 def write_facts(
-    model: StarModel, staged: DataFrame, dimensions: Mapping[str, SizedTable], root: str
+    model: StarModel, staged: SizedTable, dimensions: Mapping[str, SizedTable], root: str
 ) -> Star:
     """Second half of a build: replace the fact, with keys from the stored dimensions."""
-    rows = staged
-    for dimension in model.dimensions:
-        rows = attach_key(rows, dimension, dimensions[dimension.table])
-    with scratch_scope():
-        facts = write_table(key_facts(rows, model), root, model.fact_table)
-    write_text(staged.sparkSession, join_path(root, _STATUS_FILE), _COMPLETE)
-    return Star(model, facts.df, dimensions)
+    facts = key_facts(model, match_listed(model, staged, dimensions), dimensions)
+    stored = write_table(facts, root, model.fact_table).df
+    write_text(stored.sparkSession, join_path(root, _STATUS_FILE), _COMPLETE)
+    return Star(model, stored, dimensions)
 
 
-def build_star(
-    model: StarModel, staged: DataFrame, listed: Mapping[str, DataFrame], root: str
-) -> Star:
+def build_star(model: StarModel, staged: SizedTable, listed: Mapping[str, DataFrame], root: str) -> Star:
     """Store the whole star under ``root``, replacing what is there.
 
     ``listed`` holds the members of each listed dimension by table name. ``staged`` is read several
@@ -165,3 +169,14 @@ def open_star(spark: SparkSession, model: StarModel, root: str) -> Star:
         for dimension in model.dimensions
     }
     return Star(model, read_table(spark, root, model.fact_table), dimensions)
+
+
+def _attach_keys(
+    rows: DataFrame, dimensions: Sequence[Dimension], members: Mapping[str, SizedTable]
+) -> DataFrame:
+    for dimension in dimensions:
+        table = members[dimension.table]
+        keys = table.derive(table.df.select(*columns([dimension.natural_key, dimension.key])))
+        on = {dimension.source_column: dimension.natural_key}
+        rows = lookup(rows, keys, on, match_nulls=dimension.derived)
+    return rows

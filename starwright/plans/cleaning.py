@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.cells import nan_to_null, sum_or_zero
+from starwright.functions.cells import is_blank, nan_to_null, sum_or_zero
+from starwright.functions.years import starting_year
 from starwright.operators import cleaning
 from starwright.operators.cleaning import COPIES
 from starwright.operators.recode import translate_values
 from starwright.operators.schema import literal_rows
 from starwright.plans.inputs import (
+    ACADEMIC_YEARS,
     BATCH_CELLS,
     BATCH_COLUMNS,
     COUNTRY_CELLS,
@@ -104,6 +106,33 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
+def academic_year_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of the academic year, the documented year that it stands for, and its records.
+
+    Reports by year leave out all but ``exact`` spellings. Adding the ``repaired`` ones to the value
+    dictionary brings their batches back; the rest are ``missing``, ``unreadable`` or ``out_of_range``.
+    """
+    written, year = F.col("academic_year"), F.col("year")
+    outcome = (
+        F.when(is_blank(written), "missing")
+        .when(year.isNull(), "unreadable")
+        .when(~year.isin(*ACADEMIC_YEARS), "out_of_range")
+        .when(year == written, "exact")
+        .otherwise("repaired")
+    )
+    return (
+        read_input(spark, data_dir, "scholarship_batches")
+        .groupBy(written)
+        .agg(F.count("*").alias("row_count"), starting_year(written).cast("string").alias("year"))
+        .select(
+            written,
+            F.when(year.isin(*ACADEMIC_YEARS), year).alias("repaired_year"),
+            outcome.alias("outcome"),
+            "row_count",
+        )
+    )
+
+
 def _tally(groups: DataFrame, comparison: str) -> DataFrame:
     return groups.withColumns(
         {f"{comparison}_groups": F.lit(1), f"{comparison}_repeated": (F.col(COPIES) > 1).cast("int")}
@@ -115,4 +144,4 @@ def _regroup(groups: DataFrame) -> DataFrame:
     return groups.groupBy(*BATCH_COLUMNS).agg(*(F.sum(name).alias(name) for name in tallies))
 
 
-JOBS = (clean_missing, drop_sparse_columns, dedup_rows, dedup_by_key, duplicate_count)
+JOBS = (clean_missing, drop_sparse_columns, dedup_rows, dedup_by_key, duplicate_count, academic_year_repair)

@@ -81,7 +81,7 @@ def build_star_from_csv(
             lambda: _stage_country_file(spark, country_path, output_root),
         )
         members = country_members(with_country_groups(countries.df))
-        star = build_star(SCHOLARSHIP_STAR, batches.df, {COUNTRIES.table: members}, output_root)
+        star = build_star(SCHOLARSHIP_STAR, batches, {COUNTRIES.table: members}, output_root)
     row_counts = report_row_checks(star.tables(), strict=strict)
     return CsvBuild(star, row_counts, batch_report, country_report)
 

@@ -64,14 +64,15 @@ class BatchLoader:
             star.spark, star.root, LOADED_BATCHES, star.finished_loads(), arrived.schema
         )
         new = unseen_rows(arrived, seen, BATCH_COLUMNS, "record_id")
-        self.load_new_batches(load_no, write_version(new, star.root, LOADED_BATCHES, load_no).df)
+        self.load_new_batches(load_no, write_version(new, star.root, LOADED_BATCHES, load_no))
 
-    def load_new_batches(self, load_no: int, batches: DataFrame) -> None:
+    def load_new_batches(self, load_no: int, batches: SizedTable) -> None:
         """Load raw batches that are known to be distinct and new, in order of their ``record_id``."""
         if self.star.has_load(load_no):
             return
-        translated = translate_values(batches.drop("scholarship_type"), self._dictionary)
-        self.star.append(load_no, apply_schema(translated, STAGED_BATCH_SCHEMA), self._offered)
+        translated = translate_values(batches.df.drop("scholarship_type"), self._dictionary)
+        staged = batches.derive(apply_schema(translated, STAGED_BATCH_SCHEMA))
+        self.star.append(load_no, staged, self._offered)
         self._offered = {}
 
 
@@ -151,9 +152,8 @@ def merge_revisions(revisions: DataFrame, root: str) -> DataFrame:
         identities = stored.select(name, COUNTRIES.key, "origin")
         merged = materialize(latest.join(identities, name, "left"), next_id=F.count(COUNTRIES.key))
         is_new = F.col(COUNTRIES.key).isNull()
-        inserted = with_dense_key(
-            merged.df.where(is_new).drop(COUNTRIES.key), COUNTRIES.key, [name], merged.metrics["next_id"]
-        )
+        new_members = merged.derive(merged.df.where(is_new).drop(COUNTRIES.key))
+        inserted = with_dense_key(new_members, COUNTRIES.key, [name], merged.metrics["next_id"])
         origin = (
             F.when(F.col("origin").isNull() | (F.col("origin") == "inserted"), "inserted")
             .when(F.col("revision_id").isNotNull(), "updated")

@@ -51,7 +51,7 @@ def order_star_build(
     nations = read_input(spark, data_dir, "nation").withColumnRenamed("n_name", "nation_name")
     members = lookup(nations, measure(regions), {"n_regionkey": "r_regionkey"}, "left")
     with scratch_scope():
-        staged = materialize(_stage_orders(spark, data_dir, nations)).df
+        staged = materialize(_stage_orders(spark, data_dir, nations))
         star = build_star(ORDER_STAR, staged, {NATIONS.table: members}, root)
     report_row_checks(star.tables())
     return star.joined().select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import sum_or_zero
+from starwright.operators.integrity import check_integrity
 from starwright.operators.quality import check_has_rows
 from starwright.operators.star import (
     Dimension,
@@ -29,7 +30,7 @@ from starwright.plans.staging import (
 )
 from starwright.session import concurrently
 from starwright.sources.scratch import new_folder, scratch_scope
-from starwright.sources.tables import materialize
+from starwright.sources.tables import SizedTable, materialize
 
 PREVIEW_ROWS = 50
 
@@ -76,7 +77,7 @@ def country_members(countries: DataFrame) -> DataFrame:
 
 def stage_star_inputs(
     spark: SparkSession, data_dir: str, records: DataFrame | None = None
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+) -> tuple[SizedTable, dict[str, DataFrame]]:
     """The staged batches, written to scratch, and the members of the listed dimensions."""
     staged, countries = concurrently(
         spark,
@@ -158,7 +159,7 @@ def fact_trimmed_keys(
         }
     )
     with scratch_scope():
-        star = build_star(TRACEABLE_STAR, materialize(batches).df, {COUNTRIES.table: countries}, root)
+        star = build_star(TRACEABLE_STAR, materialize(batches), {COUNTRIES.table: countries}, root)
     return star.joined().select(
         "scholarships_id",
         "record_id",
@@ -183,6 +184,11 @@ def star_quality_suite(
     )
 
 
+def star_integrity_check(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Build the star and check that its keys are dense, its names unique and its facts not orphaned."""
+    return check_integrity(build_scholarship_star(spark, data_dir, output_root))
+
+
 def star_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Build the star and return :func:`country_report` of it."""
     return country_report(build_scholarship_star(spark, data_dir, output_root))
@@ -257,13 +263,11 @@ def totals_by_member(star: Star) -> DataFrame:
     )
 
 
-def _store_staged_batches(
-    spark: SparkSession, data_dir: str, records: DataFrame | None
-) -> DataFrame:
+def _store_staged_batches(spark: SparkSession, data_dir: str, records: DataFrame | None) -> SizedTable:
     cleaned = cleaned_batches(spark, data_dir, records)
     in_star = cleaned.with_rows(cleaned.df.drop("scholarship_type"))
     stored, _ = in_star.store(new_folder(spark), STAGED_BATCHES)
-    return stored.df
+    return stored
 
 
 def _staged_country_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,6 +281,7 @@ JOBS = (
     scholarship_fact,
     fact_trimmed_keys,
     star_quality_suite,
+    star_integrity_check,
     star_report,
     report_preview,
     fact_counts_by_sex,

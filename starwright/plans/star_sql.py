@@ -46,6 +46,34 @@ STAR_QUALITY_SUITE = f"""
     )
 """
 
+_KEY_CHECKS = " UNION ALL ".join(
+    f"""
+        SELECT '{table}' AS table_name, 'repeated_keys' AS check_name,
+               count(*) - count(DISTINCT {key}) AS faults FROM {table}
+        UNION ALL
+        SELECT '{table}', 'key_gaps', coalesce(max({key}) + 1, 0) - count(DISTINCT {key}) FROM {table}"""
+    for table, key in (
+        ("scholarships", "scholarships_id"),
+        ("countries", "country_id"),
+        ("specializations", "spec_id"),
+    )
+)
+
+STAR_INTEGRITY_CHECK = f"""
+    WITH {STAR}
+    SELECT *, faults = 0 AS passed FROM (
+        {_KEY_CHECKS}
+        UNION ALL SELECT 'countries', 'repeated_names', count(country_name) - count(DISTINCT country_name)
+            FROM countries
+        UNION ALL SELECT 'specializations', 'repeated_names', count(*) - count(DISTINCT [spec_desc])
+            FROM specializations
+        UNION ALL SELECT 'countries', 'orphan_facts', count(*)
+            FROM scholarships ANTI JOIN countries USING (country_id)
+        UNION ALL SELECT 'specializations', 'orphan_facts', count(*)
+            FROM scholarships ANTI JOIN specializations USING (spec_id)
+    )
+"""
+
 STAR_REPORT = f"""
     WITH {STAR}
     SELECT scholarships_id, spec_desc AS specialization_name, country_name,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.numbering import with_dense_key, with_row_tags
 from starwright.plans.inputs import output_folder, read_input
-from starwright.sources.tables import file_row_counts, write_table
+from starwright.sources.tables import file_row_counts, measure, write_table
 
 BATCH_FILES = 20
 
@@ -16,7 +16,7 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key every raw batch record densely by country, specialization and record id."""
     order = ["country", "specialization", "record_id"]
     records = read_input(spark, data_dir, "scholarship_batches").select(*order)
-    return with_dense_key(records, "batch_key", order).select("record_id", "country", "batch_key")
+    return with_dense_key(measure(records), "batch_key", order).select("record_id", "country", "batch_key")
 
 
 def row_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,13 @@ def cluster_session(app_name: str = "starwright") -> SparkSession:
     )
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int = 8, memory: str = "8g", java_options: str = "") -> SparkSession:
     """Return a session on this machine, sized for inputs of megabytes to a few gigabytes."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("starwright")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", f"-XX:+UseParallelGC {java_options}")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.files.openCostInBytes", "1m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -1,21 +1,61 @@
-"""Reading delivered CSV files as numbered lines.
+"""Reading CSV files: as a typed table if they share a header, and as numbered lines if not.
 
 Files are split across tasks like any other text, so one huge delivery does not become one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from starwright.functions.cells import column
+from starwright.functions.csv_cells import split_line, unless_marker
+from starwright.functions.numbers import fitting_type
 from starwright.operators.lookup import lookup
 from starwright.operators.numbering import with_row_tags
+from starwright.operators.schema import apply_schema
 from starwright.session import default_settings
 from starwright.sources.files import listing_settings
 from starwright.sources.tables import materialize
 
+_MISFIT = "_misfit_record"
+
+
+class MalformedCsvError(ValueError):
+    """Some records of a CSV table cannot be bound to its header."""
+
+
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, *, multi_line: bool = False
+) -> DataFrame:
+    """UTF-8 files with one and the same header as a table. Nothing is trimmed.
+
+    Markers such as ``NA`` and the cells that a short record lacks are null. A column has the type
+    given in ``types``, or else the one that fits all of its cells, which one pass over the files
+    finds out. That pass raises :class:`MalformedCsvError` if a record has more cells than the header.
+    ``multi_line`` allows line breaks in quoted cells, at the price of one task per file.
+    """
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    header = reader.csv(path).schema
+    records = reader.csv(
+        path, T.StructType([*header, T.StructField(_MISFIT, T.StringType())]), columnNameOfCorruptRecord=_MISFIT
+    )
+    text = records.withColumns({name: unless_marker(name) for name in header.names})
+    # Spark calls short records corrupt too; only the others would lose cells.
+    misfit_cells = split_line(F.btrim(_MISFIT, F.lit("\r\n")))
+    malformed = F.col(_MISFIT).isNotNull() & ~F.coalesce(F.size(misfit_cells) <= len(header), F.lit(False))
+    faults, *inferred = text.agg(F.count_if(malformed), *(fitting_type(column(n)) for n in header.names)).first()
+    if faults:
+        raise MalformedCsvError(f"{faults} record(s) under {path} do not fit the {len(header)} header cells")
+    chosen = {**dict(zip(header.names, inferred)), **(types or {})}
+    schema = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in chosen.items()])
+    return apply_schema(text.drop(_MISFIT), schema)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files under ``path`` as ``file_id`` (the file's path), ``line_no`` and ``line_text``."""

@@ -29,7 +29,11 @@ class SizedTable:
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
     def derive(self, df: DataFrame) -> SizedTable:
-        """Carry the size over, as an upper bound, to a filter, projection or grouping of the table."""
+        """Carry the size over to a table computed from this one.
+
+        It justifies a broadcast only if that table has no more rows and no more text, as after a
+        filter, projection or grouping. Otherwise it is an estimate, fit to choose a number of tasks.
+        """
         return SizedTable(df, self.row_count, self.byte_count)
 
 

@@ -91,7 +91,7 @@ def load_facts(
     def store(batches: DataFrame, number: int) -> None:
         # Which of a batch's records comes first is chance, so facts are ordered by their content.
         # The rows are read even if the load is already stored, because only that commits the state.
-        frozen = materialize(batches.withColumn("record_id", fingerprint(BATCH_COLUMNS))).df
+        frozen = materialize(batches.withColumn("record_id", fingerprint(BATCH_COLUMNS)))
         loader.load_new_batches(number, frozen)
 
     return feed.start(new_batches(spark, feed), SCHOLARSHIP_STAR.fact_table, store)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from starwright.operators.lookup import BROADCAST_LIMIT_SETTING
+from starwright.operators.numbering import LEAST_RANGE_SETTING
 from starwright.session import local_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import settings
@@ -12,18 +13,21 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, memory="4g")
+    # Tests run many tiny jobs, which end before the JVM's slower, optimising compiler pays off.
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = local_session(cores=4, memory="4g", java_options=quick_compiler)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Take the paths of large data: no broadcasts, and shuffles that keep all their partitions."""
+    """Take the paths of large data: no broadcasts, many ranges, and no merging of partitions."""
     with settings(
         spark,
         {
             BROADCAST_LIMIT_SETTING: "0",
+            LEAST_RANGE_SETTING: "1",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         },

@@ -37,6 +37,13 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(arrow_table(rows, parsed), parsed)
 
 
+def write_file(path, text):
+    """Write a UTF-8 file with exactly these line ends, and return its path."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes(text.encode())
+    return str(path)
+
+
 def rows_of(df):
     """The DataFrame's rows as tuples, in a repeatable order."""
     return in_order(zip(*(column.to_pylist() for column in df.toArrow().columns)))

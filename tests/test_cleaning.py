@@ -12,7 +12,7 @@ from starwright.operators.cleaning import (
 )
 from starwright.plans import cleaning
 from starwright.sources.tables import read_table
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, sql_rows
 
 NAN = float("nan")
 
@@ -73,3 +73,18 @@ def test_dropped_repeats_are_logged(spark, awkward_dir, caplog):
     with caplog.at_level(logging.INFO, "starwright"):
         cleaning.dedup_rows(spark, awkward_dir)
     assert "39 repeats dropped" in caplog.text
+
+
+def test_each_spelling_of_a_year_is_repaired_or_explained(spark, awkward_dir):
+    spellings = rows_of(cleaning.academic_year_repair(spark, awkward_dir))
+    counts = sql_rows(awkward_dir, "SELECT academic_year, count(*) FROM scholarship_batches GROUP BY ALL")
+    assert {written: rows for written, _, _, rows in spellings} == dict(counts)
+    assert {written: (year, outcome) for written, year, outcome, _ in spellings} == {
+        **{year: (year, "exact") for year in ("2015", "2016", "2017", "2018")},
+        "2018 ": ("2018", "repaired"),
+        "٢٠١٧": ("2017", "repaired"),
+        "2081": (None, "out_of_range"),
+        "y15": (None, "unreadable"),
+        "": (None, "missing"),
+        None: (None, "missing"),
+    }

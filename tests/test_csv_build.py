@@ -15,8 +15,8 @@ from starwright.plans.deliveries import (
 )
 from starwright.plans.star import batches_by_sex, country_report
 from starwright.sources.csv_files import read_lines
-from starwright.sources.tables import read_table
-from tests.support import frame, rows_of, settings
+from starwright.sources.tables import materialize, read_table, write_table
+from tests.support import frame, rows_of, settings, write_file
 
 HEADER = "السنة,بلد,scholarship_type,level ,specialization,sex,student_count"
 BATCHES = """\
@@ -56,12 +56,6 @@ def dictionary(spark, entries):
     return as_dictionary(frame(spark, list(entries.items()), "term string, term_label string"))
 
 
-def write_file(path, text):
-    path.parent.mkdir(exist_ok=True)
-    path.write_bytes(text.encode())
-    return str(path)
-
-
 def country_file(folder, names, width=20):
     lines = [",".join(["header"] * width), *(",".join([name, *["1"] * (width - 1)]) for name in names)]
     return write_file(folder / "countries of the world.csv", "\n".join(lines))
@@ -117,7 +111,7 @@ def test_the_whole_build_and_a_second_run_that_replaces_it(spark, tmp_path, root
     assert counts == [4, 1, 0]
 
 
-def test_the_command_line_builds_a_star_and_queries_it(spark, tmp_path, awkward_dir, root):
+def test_the_command_line_builds_queries_and_checks_a_star(spark, tmp_path, awkward_dir, root):
     batch_file = write_file(tmp_path / "batches.csv", f"{HEADER}\n2015,nor,grant,fel1,law,ذكر,10\n")
     inputs = ["--batches", batch_file, "--countries", country_file(tmp_path, ["Norland "])]
     cli.main(["build", *inputs, "--data", awkward_dir, "--output", root])
@@ -125,6 +119,11 @@ def test_the_command_line_builds_a_star_and_queries_it(spark, tmp_path, awkward_
     cli.main(["sql", query, "--star", root, "--output", root])
     assert rows_of(read_table(spark, f"{root}/{cli.RESULTS}", "query")) == [("Norland ", "1", 10.0)]
 
+    cli.main(["check", "--star", root])
+    write_table(materialize(read_table(spark, root, "countries").limit(0)).df, root, "countries")
+    with pytest.raises(SystemExit):
+        cli.main(["check", "--star", root])
+
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, root, capsys):
     cli.main(["jobs"])

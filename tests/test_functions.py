@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions import numbers
 from starwright.functions.cells import column, fingerprint, fold_name, is_missing
 from starwright.functions.csv_cells import cell_value, split_line, unquote
+from starwright.functions.years import starting_year
 from tests.support import frame
 
 
@@ -96,4 +97,12 @@ def test_every_short_line_splits_as_by_hand(spark):
 
 def test_missing_markers_match_whole_cells_quoted_or_not(spark):
     cells = ["NA", '"N/A"', '""', "", "NA ", "na", '"1,5"', '"""NA"""']
-    assert evaluate(spark, cell_value, cells) == [None] * 4 + ["NA ", "na", "1,5", '"NA"']
+    assert evaluate(spark, lambda _: cell_value("text"), cells) == [None] * 4 + ["NA ", "na", "1,5", '"NA"']
+
+
+def test_academic_years_are_read_in_all_their_spellings(spark):
+    readable = ["2016", " 2016 ", "2016.0", "2016/2017", "2016 - 17", "٢٠١٦", "۲۰۱۶", "1438", "١٤٣٨/١٤٣٩"]
+    unreadable = ["2016/2018", "2016-7", "2016.5", "16", "20166", "2016\n", "year 2016", "", None]
+    assert evaluate(spark, starting_year, readable) == [2016] * len(readable)
+    assert evaluate(spark, starting_year, unreadable) == [None] * len(unreadable)
+    assert evaluate(spark, starting_year, ["1999/00", "2081"]) == [1999, 2081]

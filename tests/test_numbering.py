@@ -1,5 +1,6 @@
 """Dense keys, ranks and running totals across many ranges."""
 
+from datetime import datetime
 from itertools import accumulate
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from starwright.operators.numbering import with_dense_key, with_rank, with_running_totals
 from starwright.plans import storage
-from tests.support import frame, rows_of, sql_rows
+from starwright.sources.tables import measure
+from tests.support import executed_plan, frame, rows_of, sql_rows
+from tests.support import settings as session_settings
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -21,22 +24,48 @@ TEXTS = st.one_of(st.none(), st.just("hot"), st.text("aA ￮😀", max_size=2))
 def test_keys_follow_the_order_under_any_partitioning(spark, texts, partitions, start):
     rows = [(text, place) for place, text in enumerate(texts)]
     table = frame(spark, rows, "text string, id long").repartition(partitions)
-    keyed = with_dense_key(table, "key", ["text", "id"], start)
+    keyed = with_dense_key(measure(table), "key", ["text", "id"], start)
     ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or "", row[1]))
     assert sorted(map(tuple, keyed.collect())) == [(n, *row) for n, row in enumerate(ordered, start)]
 
 
-def test_a_hot_leading_value_is_numbered_by_several_tasks(spark):
-    table = spark.range(20_000).withColumn("hot", F.lit("same"))
-    keyed = with_dense_key(table, "key", ["hot", "id"])
-    assert len(keyed.inputFiles()) == 4
+@pytest.mark.parametrize("tasks", [2, 4, 7, 37])
+def test_a_hot_leading_value_is_numbered_evenly_by_all_tasks(spark, tasks):
+    table = measure(spark.range(20_000).withColumn("hot", F.lit("same")))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        keyed = with_dense_key(table, "key", ["hot", "id"])
+    task_rows = [rows for _, rows in keyed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(task_rows) == tasks and max(task_rows) < 1.5 * 20_000 / tasks
     assert keyed.where("key != id").isEmpty()
 
 
+def test_numbering_takes_one_shuffle_and_parses_its_cut_points_once(spark):
+    table = measure(spark.range(1000).withColumn("weight", F.col("id") % 7))
+    keyed = with_dense_key(table, "key", ["weight", "id"])
+    totals = with_running_totals(table, ["weight", "id"], {"total": F.col("weight")})
+    for plan in map(executed_plan, (keyed, totals)):
+        assert plan.count("Exchange") == 1
+        assert "SinglePartition" not in plan and "from_json" not in plan
+
+
+def test_cut_points_may_be_odd_numbers_and_close_times(spark):
+    numbers = [float("-inf"), -1.5, 0.0, 1e300, float("inf"), float("nan"), None]
+    times = [datetime(2017, 1, 1, microsecond=n) for n in range(4)]
+    rows = [(number, time, -n) for number in numbers for n, time in enumerate(times)]
+    table = frame(
+        spark,
+        [(*row, place) for place, row in enumerate(rows)][::-1],
+        "number double, time timestamp_ntz, other int, place long",
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        keyed = with_dense_key(measure(table), "key", ["number", "time", "other"])
+    assert sorted(rows_of(keyed.select("key", "place"))) == [(n, n) for n in range(len(rows))]
+
+
 def test_running_totals_and_ranks_equal_a_sequential_pass(spark):
     weights = [(n * 37) % 11 for n in range(300)]
     table = frame(spark, list(enumerate(weights)), "id long, weight long").repartition(5)
-    totals = with_running_totals(table, ["id"], {"total": F.col("weight")})
+    totals = with_running_totals(measure(table), ["id"], {"total": F.col("weight")})
     assert [row.total for row in totals.orderBy("id").collect()] == list(accumulate(weights))
     ranks = with_rank(table, "rank", F.col("weight")).orderBy("id").collect()
     assert [row.rank for row in ranks] == [1 + sum(w > own for w in weights) for own in weights]

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starwright.operators import growing_star
 from starwright.operators.growing_star import GrowingStar
+from starwright.operators.integrity import check_integrity
 from starwright.operators.lookup import BROADCAST_LIMIT_SETTING
 from starwright.operators.star import (
     Dimension,
     IncompleteStarError,
+    Star,
     StarModel,
     build_star,
     open_star,
@@ -19,7 +21,7 @@ from starwright.operators.star import (
 from starwright.plans import audits, increments
 from starwright.plans.inputs import read_input, read_value_dictionary
 from starwright.plans.star import TRACEABLE_STAR
-from starwright.sources.tables import read_table
+from starwright.sources.tables import measure, read_table
 from tests.support import frame, rows_of, settings
 
 SHOPS = Dimension("shops", "shop_id", "shop_name", "shop")
@@ -28,7 +30,7 @@ SALES = StarModel("sales", "sale_id", ("receipt", "shop_id"), ("shop_id", "item_
 
 
 def sales(spark, *rows):
-    return frame(spark, rows, "receipt long, shop string, item string")
+    return measure(frame(spark, rows, "receipt long, shop string, item string"))
 
 
 def shops(spark, *names):
@@ -53,6 +55,31 @@ def test_a_stopped_rebuild_is_refused_until_it_is_run_again(spark, root):
     assert named(star) == [(0, "north", 2, "tea"), (1, "east", 3, None)]
 
 
+def test_every_kind_of_broken_key_is_counted(spark):
+    facts = [(0, 0, 0), (0, 0, 0), (None, 7, 0), (4, 7, None), (-1, 1, 0)]
+    members = {
+        "shops": frame(spark, [(0, "a"), (1, "a"), (3, None), (3, None)], "shop_id long, shop_name string"),
+        "items": frame(spark, [(0, None), (1, None)], "item_id long, item_name string"),
+    }
+    star = Star(
+        SALES,
+        frame(spark, facts, "sale_id long, shop_id long, item_id long"),
+        {name: measure(table) for name, table in members.items()},
+    )
+    assert rows_of(check_integrity(star)) == [
+        ("items", "key_gaps", 0, True),
+        ("items", "orphan_facts", 1, False),
+        ("items", "repeated_keys", 0, True),
+        ("items", "repeated_names", 1, False),
+        ("sales", "key_gaps", 3, False),
+        ("sales", "repeated_keys", 2, False),
+        ("shops", "key_gaps", 1, False),
+        ("shops", "orphan_facts", 2, False),
+        ("shops", "repeated_keys", 1, False),
+        ("shops", "repeated_names", 1, False),
+    ]
+
+
 def test_a_load_that_stops_before_its_facts_leaves_no_trace(spark, root, monkeypatch):
     star = GrowingStar(spark, SALES, root)
     members = shops(spark, "north")
