@@ -58,7 +58,9 @@ _JOB_MODULES = (
 # How each stream starts, given the session, its feed and the folder of the input tables.
 _STREAMS = {
     "csv": lambda spark, feed, data: batches.ingest_csv(spark, feed, read_header_dictionary(spark, data)),
-    "staging": lambda spark, feed, data: batches.stage_batches(spark, feed, read_value_dictionary(spark, data)),
+    "staging": lambda spark, feed, data: batches.stage_batches(
+        spark, feed, read_value_dictionary(spark, data)
+    ),
     "facts": lambda spark, feed, data: batches.load_facts(
         spark, feed, read_input(spark, data, "country_stats"), read_value_dictionary(spark, data)
     ),

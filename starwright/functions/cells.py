@@ -54,7 +54,8 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 def canonical_numbers(df: DataFrame) -> DataFrame:
     """:func:`nan_to_null`, and -0.0 as 0.0, for steps that compare cells as bytes or as text."""
-    return nan_to_null(df).withColumns({name: column(name) + F.lit(0).cast("float") for name in _floating_columns(df)})
+    zero = F.lit(0).cast("float")
+    return nan_to_null(df).withColumns({name: column(name) + zero for name in _floating_columns(df)})
 
 
 def is_finite(number: Column) -> Column:

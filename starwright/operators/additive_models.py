@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import columns, sum_or_zero
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import fits_broadcast, lookup
 from starwright.sources.tables import SizedTable, materialize
 
 Terms = Sequence[Sequence[str]]
@@ -72,6 +72,9 @@ def _fit(
         effects = materialize(known.groupBy(*columns(term)).agg(effect(score).alias("_effect")))
         scored = lookup(scored, effects, term, "left", match_nulls=True)
         scored = scored.withColumn("_score", score + F.coalesce("_effect", F.lit(0))).drop("_effect")
+        if not fits_broadcast(effects):
+            # Each later term would otherwise repeat this shuffle.
+            scored = materialize(scored).df
     return scored
 
 

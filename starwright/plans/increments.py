@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import nan_to_null
-from starwright.operators.cleaning import COPIES, drop_empty_rows, first_per_key, unseen_rows
+from starwright.operators.cleaning import (
+    COPIES,
+    collapse_repeats,
+    drop_empty_rows,
+    first_per_key,
+    unseen_rows,
+)
 from starwright.operators.growing_star import GrowingStar
 from starwright.operators.numbering import with_dense_key
 from starwright.operators.recode import translate_values
@@ -60,10 +66,11 @@ class BatchLoader:
         if star.has_load(load_no):
             return
         arrived = drop_empty_rows(records, BATCH_COLUMNS).select(*BATCH_COLUMNS, "record_id")
-        seen = read_additions(
-            star.spark, star.root, LOADED_BATCHES, star.finished_loads(), arrived.schema
-        )
-        new = unseen_rows(arrived, seen, BATCH_COLUMNS, "record_id")
+        if earlier := star.finished_loads():
+            seen = read_additions(star.spark, star.root, LOADED_BATCHES, earlier, arrived.schema)
+            new = unseen_rows(arrived, seen, BATCH_COLUMNS, "record_id")
+        else:
+            new = collapse_repeats(arrived, BATCH_COLUMNS, lowest="record_id").drop(COPIES)
         self.load_new_batches(load_no, write_version(new, star.root, LOADED_BATCHES, load_no))
 
     def load_new_batches(self, load_no: int, batches: SizedTable) -> None:

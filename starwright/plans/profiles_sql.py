@@ -89,7 +89,9 @@ VALUE_FREQUENCIES = """
 
 EXPLORATION_SUMMARY = f"""
     WITH {STAGED},
-    cells AS ({cells_of("staged", ["sex", "scholarship_type", "country", "academic_year", "specialization"], "1")})
+    cells AS (
+        {cells_of("staged", ["sex", "scholarship_type", "country", "academic_year", "specialization"], "1")}
+    )
     SELECT column_name, cell_value, count(*) AS batches,
            sum(batches) OVER (PARTITION BY column_name)::BIGINT AS present_rows,
            (10000 * batches // present_rows + (2 * (10000 * batches % present_rows) >= present_rows)::INT)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from starwright.functions.cells import column
+from starwright.functions.cells import columns
 from starwright.functions.csv_cells import split_line, unless_marker
 from starwright.functions.numbers import fitting_type
 from starwright.operators.lookup import lookup
@@ -41,20 +41,21 @@ def read_csv(
     ``multi_line`` allows line breaks in quoted cells, at the price of one task per file.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    header = reader.csv(path).schema
-    records = reader.csv(
-        path, T.StructType([*header, T.StructField(_MISFIT, T.StringType())]), columnNameOfCorruptRecord=_MISFIT
-    )
-    text = records.withColumns({name: unless_marker(name) for name in header.names})
+    names = reader.csv(path).columns
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*names, _MISFIT)])
+    records = reader.csv(path, as_text, columnNameOfCorruptRecord=_MISFIT)
+    cells = records.withColumns({name: unless_marker(name) for name in names})
+
     # Spark calls short records corrupt too; only the others would lose cells.
-    misfit_cells = split_line(F.btrim(_MISFIT, F.lit("\r\n")))
-    malformed = F.col(_MISFIT).isNotNull() & ~F.coalesce(F.size(misfit_cells) <= len(header), F.lit(False))
-    faults, *inferred = text.agg(F.count_if(malformed), *(fitting_type(column(n)) for n in header.names)).first()
+    is_short = F.size(split_line(F.btrim(_MISFIT, F.lit("\r\n")))) <= len(names)
+    malformed = F.col(_MISFIT).isNotNull() & ~F.coalesce(is_short, F.lit(False))
+    faults, *fitting = cells.agg(F.count_if(malformed), *map(fitting_type, columns(names))).first()
     if faults:
-        raise MalformedCsvError(f"{faults} record(s) under {path} do not fit the {len(header)} header cells")
-    chosen = {**dict(zip(header.names, inferred)), **(types or {})}
+        raise MalformedCsvError(f"{faults} record(s) under {path} do not fit the {len(names)} header cells")
+
+    chosen = {**dict(zip(names, fitting)), **(types or {})}
     schema = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in chosen.items()])
-    return apply_schema(text.drop(_MISFIT), schema)
+    return apply_schema(cells.drop(_MISFIT), schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -35,7 +35,12 @@ VALUE_DICTIONARY = {
     "unused": "Never",
 }
 TITLE_DICTIONARY = [("law", "Shadowed"), ("طب 😀", "Medicine "), ("طب 😀", "Medicine "), ("art", "Arts")]
-HEADER_DICTIONARY = {"السنة": "academic_year", "بلد": "country", "دولة": "country", "level ": "educational_level"}
+HEADER_DICTIONARY = {
+    "السنة": "academic_year",
+    "بلد": "country",
+    "دولة": "country",
+    "level ": "educational_level",
+}
 
 YEARS = ["2015", "2016", "2017", "2018"] * 4 + ["2018 ", "٢٠١٧", "y15", "", None]
 COUNTRIES = ["nor"] * 8 + ["nor2", "sud", "twin", "pad", "low", "arab", "arab2", "asia", "eur"]
@@ -177,7 +182,11 @@ def _country_list(rng):
 def _revisions(rng):
     names = ["Norland "] * 5 + ["Sudmark", "Twinland", "Norland", "New 😀", "New ￮", "", None]
     rows = [
-        (place, datetime(2017, 8, 30) + timedelta(days=rng.randrange(5)), *_country_cells(rng, rng.choice(names)))
+        (
+            place,
+            datetime(2017, 8, 30) + timedelta(days=rng.randrange(5)),
+            *_country_cells(rng, rng.choice(names)),
+        )
         for place in range(80)
     ]
     rows.append((80, datetime(2017, 9, 9), "Sudmark", *(None,) * 20))
@@ -212,7 +221,11 @@ def _order_tables():
     return {
         "region": pa.table({"r_regionkey": keys(0, 1), "r_name": ["EAST", "WEST"]}),
         "nation": pa.table(
-            {"n_nationkey": keys(0, 1, 2, 3), "n_name": ["b", None, "B", "a"], "n_regionkey": keys(0, 1, 9, 0)}
+            {
+                "n_nationkey": keys(0, 1, 2, 3),
+                "n_name": ["b", None, "B", "a"],
+                "n_regionkey": keys(0, 1, 9, 0),
+            }
         ),
         "customer": pa.table(
             {

@@ -2,7 +2,7 @@
 
 import math
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starwright.session import concurrently
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -63,7 +65,7 @@ def assert_same_rows(actual, expected):
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_cell, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
 @cache
@@ -83,12 +85,23 @@ def sql_rows(data_dir, sql):
 def assert_matches_sql(df, data_dir, sql):
     """The DataFrame has the statement's column names, types and rows."""
     expected = database(data_dir).sql(sql)
-    assert df.dtypes == [
-        (name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)
-    ]
+    types = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+    assert df.dtypes == types, f"{df.dtypes} != {types}"
     assert_same_rows(rows_of(df), expected.fetchall())
 
 
+def on_each(spark, data_dirs, check):
+    """Call ``check(session, data_dir)`` for all folders side by side, each in a session of its own."""
+
+    def checked(data_dir):
+        try:
+            check(spark.newSession(), data_dir)
+        except AssertionError as error:
+            raise AssertionError(f"on {data_dir}: {error}") from error
+
+    concurrently(spark, *(partial(checked, data_dir) for data_dir in data_dirs))
+
+
 def executed_plan(df):
     """The physical plan as it stands after the DataFrame has run."""
     df.collect()

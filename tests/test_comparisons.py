@@ -28,7 +28,8 @@ def test_tiles_and_shards_add_up_to_the_whole_product(spark):
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_segments_are_settled_and_no_worse_than_their_seeds(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    counts = pd.DataFrame(sql_rows(data_dir, f"WITH {PROFILES} FROM profiles")).pivot_table(2, 0, 1, fill_value=0)
+    profiles = pd.DataFrame(sql_rows(data_dir, f"WITH {PROFILES} FROM profiles"))
+    counts = profiles.pivot_table(2, 0, 1, fill_value=0)
     sizes = counts.sum(axis=1)
     shares = counts.div(sizes, axis=0).to_numpy()
     found = comparisons.destination_segments(spark, data_dir).toPandas()

@@ -105,8 +105,9 @@ def test_the_whole_build_and_a_second_run_that_replaces_it(spark, tmp_path, root
     assert country_report(built.star).count() == 6
 
     write_file(tmp_path / "batches.csv", f"{HEADER}\n2015,nowhere,grant,msc,edu,m,10\n")
+    only_peru = country_file(tmp_path, ["Peru"])
     with pytest.raises(QualityCheckError, match="scholarships"):
-        build_star_from_csv(spark, batch_file, country_file(tmp_path, ["Peru"]), root, *dictionaries, strict=True)
+        build_star_from_csv(spark, batch_file, only_peru, root, *dictionaries, strict=True)
     counts = [read_table(spark, root, name).count() for name in built.row_counts]
     assert counts == [4, 1, 0]
 

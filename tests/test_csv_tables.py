@@ -56,7 +56,8 @@ def test_a_lone_header_gives_an_empty_table_of_text(spark, tmp_path):
 
 
 def test_any_two_csv_tables_can_become_a_star(spark, tmp_path, root):
-    sales = "receipt,day,shop,good,amount\n3,mon,a,tea,2\n1,mon,a,tea,2\n2,tue,b,jam,5\n4,,,,\n5,wed,c,tea,9\n"
+    sales = "receipt,day,shop,good,amount\n"
+    sales += "3,mon,a,tea,2\n1,mon,a,tea,2\n2,tue,b,jam,5\n4,,,,\n5,wed,c,tea,9\n"
     shops = Dimension("shops", "shop_id", "name", "shop", attributes=("city",))
     goods = Dimension("goods", "good_id", "good_name", "good", derived=True)
     model = StarModel("sales", "sale_id", ("receipt",), ("shop_id", "good_id", "amount"), (shops, goods))

@@ -96,7 +96,13 @@ def spelling_counts(data_dir):
 def test_variant_groups_name_their_most_frequent_spelling(spark, data_dir):
     counts = spelling_counts(data_dir)
     expected = [
-        (text, counts[text], min(group, key=lambda t: (-counts[t], t)), len(group), sum(map(counts.get, group)))
+        (
+            text,
+            counts[text],
+            min(group, key=lambda spelling: (-counts[spelling], spelling)),
+            len(group),
+            sum(map(counts.get, group)),
+        )
         for group in groups_by_hand(counts)
         for text in group
     ]
