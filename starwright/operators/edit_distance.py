@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.cells import column
 from starwright.operators.lookup import lookup
+from starwright.session import shuffle_partitions
 from starwright.sources.tables import materialize
 
 MAX_EDITS = 2
@@ -29,6 +30,8 @@ def one_edit_links(texts: DataFrame, id_column: str, text_column: str) -> DataFr
     to insert one character into it. ``texts`` is read twice.
     """
     source = texts.select(column(id_column).alias("id"), column(text_column).alias("text"))
+    # Each text becomes a row per character, so even a small table is worth all tasks.
+    source = source.repartition(shuffle_partitions(texts.sparkSession), "id")
     place = F.col("place")
     residue = F.when(place == 0, F.col("text")).otherwise(_without(F.col("text"), place - 1, F.lit(1)))
     shared = (

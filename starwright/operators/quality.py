@@ -44,5 +44,5 @@ def report_row_checks(tables: Mapping[str, DataFrame], *, strict: bool = False)
 
 def broken_rules(rules: Mapping[str, Column]) -> Column:
     """The names of the rules that a row does not satisfy; a rule that gives null is broken."""
-    names = [F.when(~F.coalesce(holds, F.lit(False)), name) for name, holds in rules.items()]
-    return F.array_compact(F.array(*names))
+    # Unlike array_compact, array_remove stays within generated code.
+    return F.array_remove(F.array(*(F.when(holds, "").otherwise(name) for name, holds in rules.items())), "")

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.lookup import lookup
+from starwright.session import shuffle_partitions
 from starwright.sources.tables import SizedTable, materialize
 
 TILE_MEMBERS = 1024
 SHARD_ROWS = 250_000
+_LEAST_SHARD_ROWS = 10_000
 _CHUNK_FEATURES = 2048
 
 
@@ -30,17 +32,18 @@ def dot_products(
 ) -> DataFrame:
     """``dot`` and ``shared`` features of each ``member`` and ``other`` that share any, itself included.
 
-    A task gets about ``shard_rows`` profile rows of at most two tiles of about ``tile_members``
-    members, so its memory does not depend on the size of the data or of the dimension.
+    One product covers at most about ``shard_rows`` profile rows of two tiles of about ``tile_members``
+    members, so a task's memory does not depend on the size of the data or of the dimension.
     """
     tiles = max(math.ceil(member_count / tile_members), 1)
-    shards = max(math.ceil(profiles.row_count / tiles / shard_rows), 1)
+    tasks = min(profiles.row_count // _LEAST_SHARD_ROWS + 1, shuffle_partitions(profiles.df.sparkSession))
+    shards = max(math.ceil(profiles.row_count / tiles / shard_rows), tasks)
     tile, partner = F.col("tile"), F.col("partner")
     dealt = profiles.df.select(
         "member",
         "feature",
         F.col("weight").cast("double"),
-        F.pmod(F.xxhash64("feature"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("feature"), F.lit(shards)).cast("int").alias("shard"),
         F.pmod(F.xxhash64("member"), F.lit(tiles)).alias("tile"),
         F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("partner"),
     ).withColumns({"low": F.least(tile, partner), "high": F.greatest(tile, partner)})
@@ -75,7 +78,8 @@ def dot_products(
 
     member_type = profiles.df.schema["member"].dataType.simpleString()
     return (
-        dealt.groupBy("shard", "low", "high")
+        dealt.repartitionById(tasks, "shard")
+        .groupBy("shard", "low", "high")
         .applyInPandas(multiply, f"member {member_type}, other {member_type}, dot double, shared long")
         .groupBy("member", "other")
         .agg(F.sum("dot").alias("dot"), F.sum("shared").alias("shared"))

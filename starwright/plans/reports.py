@@ -92,18 +92,26 @@ def students_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def students_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of year, type, level and sex, with exact specialization counts.
 
-    The batches are summed at the finest grain first, so only those sums are copied 16 times.
+    The batches are summed at the finest grain first. Each specialization's sums, no more than the
+    cube has cells, then go to one task and are copied into the 16 subsets there. Spark's ``cube``
+    with a distinct count would shuffle all the copies.
     """
     grain = [*CUBE_COLUMNS, "specialization"]
+    cell = ["totalled_mask", *CUBE_COLUMNS]
+    mask = F.col("totalled_mask")
+    kept_or_totalled = {
+        name: F.when(F.getbit(mask, F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_COLUMNS))
+    }
     return (
         _totals(distinct_batches(spark, data_dir, grain), grain)
-        .cube(*CUBE_COLUMNS)
-        .agg(
-            F.grouping_id().cast("int").alias("totalled_mask"),
-            *_added_totals(),
-            F.count_distinct("specialization").alias("specializations"),
-        )
-        .select("totalled_mask", *CUBE_COLUMNS, "batches", "students", "specializations")
+        .repartition("specialization")
+        .withColumn("totalled_mask", F.explode(F.lit(list(range(2 ** len(CUBE_COLUMNS))))))
+        .withColumns(kept_or_totalled)
+        .groupBy(*cell, "specialization")
+        .agg(*_added_totals())
+        .groupBy(*cell)
+        .agg(*_added_totals(), F.count("specialization").alias("specializations"))
     )
 
 
