@@ -1,4 +1,4 @@
-"""The command line: build the star from CSV files, run a job, follow a feed, check or query the star."""
+"""The command line: profile CSV files, build, check or query the star, run a job, or follow a feed."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starwright.operators.growing_star import GrowingStar
 from starwright.operators.integrity import check_integrity
-from starwright.operators.star import open_star
+from starwright.operators.profiling import profile
+from starwright.operators.star import Star, open_star
 from starwright.plans import (
     audits,
     cleaning,
@@ -30,12 +32,14 @@ from starwright.plans import (
 )
 from starwright.plans.inputs import read_header_dictionary, read_input, read_value_dictionary
 from starwright.session import cluster_session
+from starwright.sources.csv_files import read_csv
 from starwright.sources.files import join_path
 from starwright.sources.tables import write_table
 from starwright.streaming import batches, monitors
 from starwright.streaming.runner import Feed
 
 RESULTS = "results"
+SHOWN_ROWS = 50
 
 _JOB_MODULES = (
     audits,
@@ -92,6 +96,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _profile(arguments: argparse.Namespace) -> None:
+    table = read_csv(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
+    _deliver(profile(table), "profile", arguments.output)
+
+
 def _build(arguments: argparse.Namespace) -> None:
     spark = cluster_session()
     deliveries.build_star_from_csv(
@@ -118,22 +127,28 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    spark = cluster_session()
-    open_star(spark, star.SCHOLARSHIP_STAR, arguments.star).create_views()
-    _deliver(spark.sql(arguments.query), "query", arguments.output)
+    _open_star(arguments.star).create_views()
+    _deliver(cluster_session().sql(arguments.query), "query", arguments.output)
 
 
 def _check(arguments: argparse.Namespace) -> None:
-    checks = check_integrity(open_star(cluster_session(), star.SCHOLARSHIP_STAR, arguments.star)).collect()
+    checks = check_integrity(_open_star(arguments.star)).collect()
     for check in checks:
         print(f"{check.table_name}: {check.faults} {check.check_name}")
     if not all(check.passed for check in checks):
         raise SystemExit(1)
 
 
+def _open_star(root: str) -> Star:
+    """The star under ``root``, whether it was built at once or has grown load by load."""
+    spark = cluster_session()
+    growing = GrowingStar(spark, star.SCHOLARSHIP_STAR, root)
+    return growing.open() if growing.finished_loads() else open_star(spark, star.SCHOLARSHIP_STAR, root)
+
+
 def _deliver(result: DataFrame, name: str, output_root: str | None) -> None:
     if output_root is None:
-        result.show(truncate=40)
+        result.show(SHOWN_ROWS, truncate=40)
     else:
         write_table(result, join_path(output_root, RESULTS), name)
 
@@ -146,6 +161,12 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the batch jobs").set_defaults(command=_list_jobs)
 
+    describe = commands.add_parser("profile", help="profile the columns of any CSV table")
+    describe.add_argument("csv", help="CSV file, or a folder of files with the same header")
+    describe.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
+    describe.add_argument("--output", help=result_help)
+    describe.set_defaults(command=_profile)
+
     build = commands.add_parser("build", help="build and check the star from CSV files")
     build.add_argument("--batches", required=True, help="batch CSV file, or a folder of them")
     build.add_argument("--countries", required=True, help="country CSV file")

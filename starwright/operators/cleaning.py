@@ -160,9 +160,17 @@ def unseen_rows(df: DataFrame, seen: DataFrame, cells: Sequence[str], lowest: st
 
 
 def clean(
-    df: DataFrame, cells: Sequence[str], id_column: str, percent: float = SPARSE_PERCENT
+    df: DataFrame,
+    cells: Sequence[str] | None = None,
+    id_column: str | None = None,
+    percent: float = SPARSE_PERCENT,
 ) -> CleanedTable:
-    """Empty sparse columns, drop empty rows, then keep the lowest id of equal rows."""
+    """Empty sparse columns, drop empty rows, then keep one of equal rows, with their lowest id.
+
+    Rows are judged by ``cells``, by default all columns but the id.
+    """
+    if cells is None:
+        cells = [name for name in df.columns if name != id_column]
     filled, census = drop_missing(df, cells, percent)
     return CleanedTable(
         collapse_repeats(filled, cells, lowest=id_column),

@@ -126,9 +126,9 @@ def column_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def distinct_samples(
-    df: DataFrame, names: Sequence[str], id_column: str, size: int = SAMPLE_SIZE
+    df: DataFrame, names: Sequence[str], id_column: str | None = None, size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """The first ``size`` distinct values, by lowest id, of each column that has more than that."""
+    """The first ``size`` distinct values, by lowest id or else as text, of each column that has more."""
     counts = materialize(value_counts(df, names, id_column)).df
     one_row_per_column = counts.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
     return (
@@ -139,9 +139,16 @@ def distinct_samples(
 
 
 def profile(
-    df: DataFrame, names: Sequence[str], id_column: str, sample_size: int = SAMPLE_SIZE
+    df: DataFrame,
+    names: Sequence[str] | None = None,
+    id_column: str | None = None,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
-    """Per column: distinct and missing values, a sample of its text, and whether it is numeric."""
+    """Per column: distinct and missing values, a sample of its text, and whether it is numeric.
+
+    The sample is that of :func:`distinct_samples`.
+    """
+    names = df.columns if names is None else names
     counts = materialize(value_counts(df, names, id_column)).df
     text_counts = counts.where(F.col("column_name").isin(text_columns(df)))
     in_order = F.sort_array(F.collect_list(F.struct("sample_no", "sample_value")))
@@ -225,10 +232,11 @@ def _summarise(counts: DataFrame, df: DataFrame, names: Sequence[str]) -> DataFr
 
 def _first_values(counts: DataFrame, size: int) -> DataFrame:
     """Spark applies the limit in every task before the shuffle, so the window stays small."""
-    by_first_id = Window.partitionBy("column_name").orderBy("first_id", "cell_value")
+    first_id = ["first_id"] if "first_id" in counts.columns else []
+    first_values = Window.partitionBy("column_name").orderBy(*first_id, F.asc_nulls_last("cell_value"))
     return counts.select(
         "column_name",
-        F.row_number().over(by_first_id).alias("sample_no"),
+        F.row_number().over(first_values).alias("sample_no"),
         F.col("cell_value").alias("sample_value"),
     ).where(F.col("sample_no") <= size)
 

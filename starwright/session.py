@@ -23,9 +23,12 @@ def cluster_session(app_name: str = "starwright") -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Return a session on this machine, sized for inputs of megabytes to a few gigabytes."""
+    """Return a session on this machine, sized for inputs of megabytes to a few gigabytes.
+
+    As on a cluster, a task that fails is tried again.
+    """
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        SparkSession.builder.master(f"local[{cores},2]")
         .appName("starwright")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(cores))

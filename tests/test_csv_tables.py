@@ -2,12 +2,14 @@
 
 import pytest
 
+from starwright import cli
 from starwright.operators.cleaning import clean
 from starwright.operators.quality import report_row_checks
+from starwright.operators.recode import as_dictionary, translate_table
 from starwright.operators.star import Dimension, StarModel, build_star
 from starwright.sources.csv_files import MalformedCsvError, read_csv
-from starwright.sources.tables import materialize
-from tests.support import rows_of, write_file
+from starwright.sources.tables import materialize, read_table
+from tests.support import frame, rows_of, write_file
 
 
 def test_types_fit_the_cells_of_all_files_and_markers_are_missing(spark, tmp_path):
@@ -63,9 +65,29 @@ def test_any_two_csv_tables_can_become_a_star(spark, tmp_path, root):
     model = StarModel("sales", "sale_id", ("receipt",), ("shop_id", "good_id", "amount"), (shops, goods))
 
     records = read_csv(spark, write_file(tmp_path / "sales.csv", sales))
-    cleaned = clean(records, ["day", "shop", "good", "amount"], id_column="receipt")
+    cleaned = clean(records, id_column="receipt")
     listed = {"shops": read_csv(spark, write_file(tmp_path / "shops.csv", "name,city\na,Oslo\nb,Lima\n"))}
     star = build_star(model, materialize(cleaned.df), listed, root)
     assert report_row_checks(star.tables(), strict=True) == {"shops": 2, "goods": 2, "sales": 2}
     facts = star.joined().select("sale_id", "city", "good_name", "amount")
     assert rows_of(facts) == [(0, "Oslo", "tea", 2.0), (1, "Lima", "jam", 5.0)]
+
+
+def test_a_table_without_ids_and_with_odd_headers_is_cleaned_and_translated(spark, tmp_path):
+    path = write_file(tmp_path / "odd.csv", "بلد,Area (sq. mi.),no`te\nكندا,1,\nكندا,1,\n,,\nPeru,NA,\n")
+    cleaned = clean(read_csv(spark, path))
+    dictionary = as_dictionary(frame(spark, [("كندا", "Canada")], "term string, term_label string"))
+    translated = translate_table(cleaned.df, {"بلد": "country"}, dictionary)
+    assert cleaned.dropped_columns == ("no`te",)
+    assert translated.columns == ["country", "Area (sq. mi.)", "no`te", "source_rows"]
+    assert rows_of(translated) == [("Canada", 1.0, None, 2), ("Peru", None, None, 1)]
+
+
+def test_the_command_line_profiles_any_table(spark, tmp_path, root):
+    lines = ["Pop. Density,n`o", *(f'"{n},5",{n % 2}' for n in range(11)), "NA,1"]
+    cli.main(["profile", write_file(tmp_path / "list.csv", "\n".join(lines)), "--output", root])
+    least_ten = sorted(f"{n},5" for n in range(11))[:10]
+    assert rows_of(read_table(spark, f"{root}/{cli.RESULTS}", "profile").drop("missing_pct")) == [
+        ("Pop. Density", 12, 1, least_ten, True),
+        ("n`o", 2, 0, None, False),
+    ]

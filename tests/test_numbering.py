@@ -6,11 +6,12 @@ from itertools import accumulate
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starwright.operators.numbering import with_dense_key, with_rank, with_running_totals
 from starwright.plans import storage
-from starwright.sources.tables import measure
+from starwright.sources.tables import measure, write_table
 from tests.support import executed_plan, frame, rows_of, sql_rows
 from tests.support import settings as session_settings
 
@@ -39,6 +40,19 @@ def test_a_hot_leading_value_is_numbered_evenly_by_all_tasks(spark, tasks):
     assert keyed.where("key != id").isEmpty()
 
 
+def test_tasks_that_fail_halfway_change_neither_keys_nor_measured_sizes(spark, root):
+    @F.udf("int")
+    def attempt(key):
+        if key % 700 == 699 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up failure")
+        return TaskContext.get().attemptNumber()
+
+    keyed = with_dense_key(measure(spark.range(4000).repartition(5)), "key", [-F.col("id")])
+    stored = write_table(keyed.withColumn("attempt", attempt("key")), root, "keyed")
+    assert stored.row_count == 4000 and stored.df.agg(F.max("attempt")).first()[0] == 1
+    assert sorted(rows_of(stored.df.select("key", "id"))) == [(n, 3999 - n) for n in range(4000)]
+
+
 def test_numbering_takes_one_shuffle_and_parses_its_cut_points_once(spark):
     table = measure(spark.range(1000).withColumn("weight", F.col("id") % 7))
     keyed = with_dense_key(table, "key", ["weight", "id"])

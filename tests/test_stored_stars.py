@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starwright import cli
 from starwright.operators import growing_star
 from starwright.operators.growing_star import GrowingStar
 from starwright.operators.integrity import check_integrity
@@ -119,6 +120,10 @@ def test_the_same_deliveries_under_a_new_load_number_add_nothing(spark, awkward_
     assert star.finished_loads() == [1, 2]
     assert before and rows_of(star.open().joined()) == before
 
+    cli.main(["check", "--star", root])
+    cli.main(["sql", "SELECT count(*) AS facts FROM scholarships", "--star", root, "--output", root])
+    assert rows_of(read_table(spark, f"{root}/{cli.RESULTS}", "query")) == [(len(before),)]
+
 
 def test_merging_again_or_merging_older_revisions_changes_nothing(spark, awkward_dir, root):
     first = rows_of(increments.country_dimension_upsert(spark, awkward_dir, root))
