@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, columns
 from starwright.operators.lookup import lookup
+from starwright.operators.numbering import with_running_totals
 from starwright.session import concurrently
 from starwright.sources.tables import materialize
 
@@ -41,18 +42,21 @@ def rank_correlations(df: DataFrame, names: Sequence[str], target: str) -> DataF
     """Pearson's and Spearman's correlation of each numeric column with ``target``.
 
     Returns ``column_name``, ``observations``, ``pearson`` and ``spearman``; ties share their
-    average rank. Each column is ranked in one task, so ``df`` must be a summary with one row per
-    member of a short list, not a fact table.
+    average rank. All columns' distinct values are ranked in one distributed pass. A column's ranks
+    therefore start where the last one's end, which changes no correlation.
     """
-    cells = df.unpivot([column(target).alias("y")], columns(names), "column_name", "x")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    cells = cells.withColumns({side: F.when(both, F.col(side)) for side in "xy"})
-
-    def average_rank(side: str) -> Column:
-        order = Window.partitionBy("column_name").orderBy(F.asc_nulls_last(side))
-        return F.when(both, (F.rank().over(order) + F.count(side).over(order)) / 2)
-
-    ranked = cells.withColumns({f"{side}_rank": average_rank(side) for side in "xy"})
+    cells = materialize(df.unpivot([column(target).alias("y")], columns(names), "column_name", "x").dropna())
+    level = ["column_name", "side", "value"]
+    levels = materialize(cells.df.unpivot("column_name", ["x", "y"], "side", "value").groupBy(level).count())
+    ranks = with_running_totals(levels, level, {"last_rank": F.col("count")})
+    average_rank = F.col("last_rank") - (F.col("count") - 1) / 2
+
+    ranked = cells.df
+    for side in "xy":
+        side_ranks = ranks.where(F.col("side") == side).select(
+            "column_name", F.col("value").alias(side), average_rank.alias(f"{side}_rank")
+        )
+        ranked = lookup(ranked, levels.derive(side_ranks), ["column_name", side])
     found = ranked.groupBy("column_name").agg(
         F.count("x").alias("observations"),
         pearson("x", "y").alias("pearson"),
