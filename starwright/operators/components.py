@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.lookup import lookup
-from starwright.sources.tables import SizedTable, materialize
+from starwright.sources.tables import SizedTable, materialize, materialize_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,19 +20,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     a constant factor each time, even along a chain: the number of passes is logarithmic in a
     component's size. Hubs are handled by aggregates and salted lookups, never by one task.
     """
+    spark = links.sparkSession
     remaining = materialize(links.select("a", "b").where(F.col("a") != F.col("b")))
     merges: list[SizedTable] = []
     for seed in count():
         merges.append(materialize(_merge_targets(remaining.df, seed)))
-        ends = _follow(_follow(remaining.df, "a", merges[-1]), "b", merges[-1])
-        between = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        remaining = materialize(between.where(F.col("a") != F.col("b")).distinct())
+        earlier = remaining
+        remaining = materialize_step(spark, partial(_links_between, earlier.df, merges[-1]))
+        earlier.free()
         if not remaining.row_count:
             break
-    labels = merges[0].df
-    for merge in merges[1:]:
-        labels = _follow(labels, "target", merge)
-    return labels.select(F.col("node").alias("id"), F.col("target").alias("component"))
+    labels = materialize_step(spark, partial(_last_targets, merges))
+    for table in (remaining, *merges):
+        table.free()
+    return labels.df.select(F.col("node").alias("id"), F.col("target").alias("component"))
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
@@ -44,8 +46,24 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(best.alias("target"))
 
 
-def _follow(rows: DataFrame, name: str, merges: SizedTable) -> DataFrame:
+def _links_between(links: DataFrame, merges: SizedTable) -> DataFrame:
+    """The distinct links that are left between different nodes once both ends have been merged."""
+    ends = _follow(_follow(links, "a", merges), "b", merges, keys_from=links)
+    between = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return between.where(F.col("a") != F.col("b")).distinct()
+
+
+def _last_targets(merges: list[SizedTable]) -> DataFrame:
+    """Follow all merges, the last and smallest first, so that each table is joined once."""
+
+    def resolve(later: SizedTable, merge: SizedTable) -> SizedTable:
+        return merge.derive(_follow(merge.df, "target", later))
+
+    return reduce(resolve, reversed(merges)).df
+
+
+def _follow(rows: DataFrame, name: str, merges: SizedTable, keys_from: DataFrame | None = None) -> DataFrame:
     """Replace the node in column ``name`` by the one that it was merged into, if any."""
     targets = merges.derive(merges.df.withColumnRenamed("target", "_merged"))
-    followed = lookup(rows, targets, {name: "node"}, "left")
+    followed = lookup(rows, targets, {name: "node"}, "left", keys_from=keys_from)
     return followed.withColumn(name, F.coalesce("_merged", name)).drop("_merged")

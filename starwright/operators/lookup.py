@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, columns
 from starwright.session import shuffle_partitions
-from starwright.sources.tables import SizedTable
+from starwright.sources.tables import SizedTable, materialize
 
 BROADCAST_LIMIT_SETTING = "spark.starwright.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_SAMPLE_ROWS_PER_SLICE = 100
+_COSTLY_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Window|Repartition|Sort|\w*(Pandas|Arrow))", re.M)
+
 
 def fits_broadcast(table: SizedTable) -> bool:
     """Whether the table's measured size allows a copy of it on every executor."""
@@ -29,6 +33,7 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table``, adding the table's columns other than its keys.
 
@@ -36,8 +41,10 @@ def lookup(
     ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match each other only with
     ``match_nulls``.
 
-    A table that measures small is broadcast. A larger one is shuffled, after one counting pass
-    over ``rows`` has found the keys that would overload a task; those are salted.
+    A table that measures small is broadcast. A larger one is shuffled, and the keys that would
+    overload a task are salted. They are found in a sample of ``keys_from``, a table with the same
+    key columns from which ``rows`` stem, or else of ``rows``. Rows that take a join or a shuffle to
+    compute are stored before they are sampled, so no step of a chain of lookups runs twice.
     """
     if isinstance(on, str):
         on = [on]
@@ -59,7 +66,9 @@ def lookup(
     table_hash = F.xxhash64(
         *(F.col(key).try_cast(rows.schema[name].dataType) for name, key in zip(key_map, table_keys))
     )
-    salts = _salts_of_hot_keys(rows, row_hash)
+    if keys_from is None:
+        rows = keys_from = cheap_to_read(rows)
+    salts = _salts_of_hot_keys(keys_from, row_hash)
     if salts:
         rows, keyed = _add_salts(rows, row_hash, keyed, table_hash, salts)
         conditions.append(F.col("_salt") == F.col("_table_salt"))
@@ -75,29 +84,26 @@ def flag_matches(
     return flagged.withColumn(name, column(name).isNotNull()).drop("_value")
 
 
+def cheap_to_read(df: DataFrame) -> DataFrame:
+    """The DataFrame itself if it merely scans its sources, and a stored copy otherwise."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return materialize(df).df if _COSTLY_STEP.search(plan) else df
+
+
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Map the hash of each key with over half a task's share of rows to its number of salts.
+    """Map the hash of each key with over half a task's share of a sample to its number of salts.
 
-    There cannot be more than two such keys per task, which bounds what is collected.
+    There cannot be more than about two such keys per task, which bounds what is collected.
     """
     slices = 2 * shuffle_partitions(rows.sparkSession)
-    largest = (
-        rows.select(key_hash.alias("key_hash"))
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-        .limit(slices + 1)
-        .collect()
-    )
-    if not largest:
+    row_count = rows.count()
+    sampled_rows = min(row_count, _SAMPLE_ROWS_PER_SLICE * slices)
+    if not sampled_rows:
         return {}
-    all_rows, *keys = largest
-    slice_rows = max(all_rows["count"] / slices, 1)
-    return {
-        key["key_hash"]: math.ceil(key["count"] / slice_rows)
-        for key in keys
-        if key["count"] > slice_rows
-    }
+    slice_rows = max(sampled_rows / slices, 1)
+    sample = rows.select(key_hash.alias("key_hash")).sample(sampled_rows / row_count, seed=0)
+    hot_keys = sample.groupBy("key_hash").count().where(F.col("count") > slice_rows).collect()
+    return {key["key_hash"]: math.ceil(key["count"] / slice_rows) for key in hot_keys}
 
 
 def _add_salts(

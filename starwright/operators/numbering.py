@@ -56,9 +56,7 @@ class _Ranges:
         return rows.drop("_sort_key")
 
     def deal(self, df: DataFrame) -> DataFrame:
-        """Give each range a task of its own."""
-        if not self.cuts:
-            return df.coalesce(1).withColumn("_range", F.spark_partition_id())
+        """Give each range a task of its own, behind an exchange, so that ``df`` keeps its own tasks."""
         return self.assign(df).repartitionById(len(self.cuts) + 1, "_range")
 
     def sort_order(self) -> list[Column]:
@@ -131,9 +129,16 @@ def _cut(table: SizedTable, order_by: Ordering) -> _Ranges:
     if wanted < 2:
         return _Ranges(order)
     share = min(_SAMPLE_ROWS_PER_RANGE * wanted, _MOST_SAMPLE_ROWS, table.row_count) / table.row_count
-    sorted_keys = F.sort_array(F.collect_list(_sort_key(order)))
-    (sample,) = table.df.sample(share, seed=0).agg(F.transform(sorted_keys, lambda k: F.to_json(k))).first()
-    return _Ranges(order, [sample[n * len(sample) // wanted] for n in range(1, wanted)] if sample else ())
+    sample = table.df.sample(share, seed=0).select(_sort_key(order).alias("key"))
+    return _Ranges(order, [cut for _, cut in sorted(_cut_points(sample, wanted).collect())])
+
+
+def _cut_points(sample: DataFrame, ranges: int) -> DataFrame:
+    """``range`` and first ``key``, as JSON, of the second and later equal parts of a bounded sample."""
+    in_order = Window.partitionBy("_task").orderBy("key")
+    together = sample.repartition(1).withColumn("_task", F.spark_partition_id())
+    parts = together.withColumn("range", F.ntile(ranges).over(in_order)).where(F.col("range") > 1)
+    return parts.groupBy("range").agg(F.to_json(F.min("key")).alias("key"))
 
 
 def _sort_key(order: Sequence[Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, count_true, text_columns
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import cheap_to_read, fits_broadcast, lookup
 from starwright.sources.tables import SizedTable, materialize, measure
 
 
@@ -48,10 +48,10 @@ def translate_values(
     """
     cells = text_columns(df) if cells is None else cells
     labels = {name: f"_label_{number}" for number, name in enumerate(cells)}
-    matched = df
+    matched = source = df if fits_broadcast(dictionary) else cheap_to_read(df)
     for name, label in labels.items():
         entries = dictionary.derive(dictionary.df.selectExpr("term", f"term_label AS {label}"))
-        matched = lookup(matched, entries, {name: "term"}, "left")
+        matched = lookup(matched, entries, {name: "term"}, "left", keys_from=source)
     changes = {name: F.coalesce(label, column(name)) for name, label in labels.items()}
     if count_as:
         changes[count_as] = count_true(F.isnotnull(label) for label in labels.values())
@@ -64,5 +64,5 @@ def rename_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def translate_table(df: DataFrame, headers: Mapping[str, str], dictionary: SizedTable) -> DataFrame:
-    """Translate a table's headers and then the cells of all its text columns."""
-    return translate_values(rename_columns(df, headers), dictionary)
+    """Translate the cells of all a table's text columns, and its headers, two of which may end alike."""
+    return rename_columns(translate_values(df, dictionary), headers)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import contextvars
+import re
+import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SCRATCH_SETTING = "spark.checkpoint.dir"
+
 
 def cluster_session(app_name: str = "starwright") -> SparkSession:
     """Return the session that ``spark-submit`` configured; master and sizing are left to it."""
@@ -31,6 +36,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores},2]")
         .appName("starwright")
         .config("spark.driver.memory", memory)
+        .config(SCRATCH_SETTING, _temporary_folder().name)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.files.openCostInBytes", "1m")
         .config("spark.buffer.pageSize", "2m")
@@ -44,6 +50,21 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     )
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables, which ``spark.checkpoint.dir`` names.
+
+    A session that runs in a single process may leave it unset, and then gets the folder of
+    :func:`local_session`. Any other master must name one.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
+    return _temporary_folder().name
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -76,3 +97,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
             for step in steps
         ]
         return [step.result() for step in running]
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """The scratch folder of this process's local sessions. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="starwright-", ignore_cleanup_errors=True)

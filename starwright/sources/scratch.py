@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,35 +9,33 @@ from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+from starwright.session import shared_folder
 from starwright.sources.files import hadoop_path, join_path
 
-_scoped_folders: ContextVar[list | None] = ContextVar("scoped_folders", default=None)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starwright-"))
-    return context.getCheckpointDir()
+_own_folders: dict[str, tuple] = {}
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty folder that lasts until the enclosing scope, or else the application, ends."""
     path = join_path(shared_folder(spark), f"starwright-{uuid.uuid4().hex}")
-    file_system, folder = hadoop_path(spark, path)
+    file_system, folder = _own_folders[path] = hadoop_path(spark, path)
     file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
     made_in_scope = _scoped_folders.get()
     if made_in_scope is not None:
-        made_in_scope.append((file_system, folder))
+        made_in_scope.append(path)
     return path
 
 
+def free_folder(path: str | None) -> None:
+    """Remove a folder that :func:`new_folder` made in this process. Any other path is left alone."""
+    if path in _own_folders:
+        file_system, folder = _own_folders.pop(path)
+        file_system.delete(folder, True)
+        file_system.cancelDeleteOnExit(folder)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the folders that :func:`new_folder` makes inside the block as soon as it ends.
@@ -46,12 +43,11 @@ def scratch_scope() -> Iterator[None]:
     For steps that store their results elsewhere; DataFrames that read scratch tables must not
     leave the block.
     """
-    made_in_scope: list = []
+    made_in_scope: list[str] = []
     token = _scoped_folders.set(made_in_scope)
     try:
         yield
     finally:
         _scoped_folders.reset(token)
-        for file_system, folder in made_in_scope:
-            file_system.delete(folder, True)
-            file_system.cancelDeleteOnExit(folder)
+        for path in made_in_scope:
+            free_folder(path)

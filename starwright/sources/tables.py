@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from starwright.functions.cells import quoted, sum_or_zero
 from starwright.sources.files import join_path
-from starwright.sources.scratch import new_folder
+from starwright.sources.scratch import free_folder, new_folder, scratch_scope
 
 # What a row and each of its fields cost in a join's hash table, before variable-length contents.
 _ROW_OVERHEAD_BYTES = 48
@@ -27,6 +27,11 @@ class SizedTable:
     row_count: int
     byte_count: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    scratch_folder: str | None = None
+
+    def free(self) -> None:
+        """Give back the storage of a result of :func:`materialize`; nothing may read it afterwards."""
+        free_folder(self.scratch_folder)
 
     def derive(self, df: DataFrame) -> SizedTable:
         """Carry the size over to a table computed from this one.
@@ -91,7 +96,14 @@ def materialize(df: DataFrame, **metrics: Column) -> SizedTable:
     This cuts lineage and freezes row tags, so later steps can read the result several times and
     a lost executor costs no more than rereading a file.
     """
-    return write_table(df, new_folder(df.sparkSession), "rows", metrics=metrics)
+    return materialize_step(df.sparkSession, lambda: df, **metrics)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], **metrics: Column) -> SizedTable:
+    """:func:`materialize` what ``step`` returns, and free the scratch tables that it made on the way."""
+    folder = new_folder(spark)
+    with scratch_scope():
+        return replace(write_table(step(), folder, "rows", metrics=metrics), scratch_folder=folder)
 
 
 def file_row_counts(stored: DataFrame, files: int) -> DataFrame:
@@ -117,6 +129,8 @@ def _size_metrics(df: DataFrame) -> list[Column]:
     for stored in df.schema:
         if isinstance(stored.dataType, (T.StringType, T.BinaryType)):
             row_bytes.append(f"coalesce(octet_length({quoted(stored.name)}), 0)")
+        elif isinstance(getattr(stored.dataType, "elementType", None), T.NumericType):
+            row_bytes.append(f"{_FIELD_BYTES}L * coalesce(array_size({quoted(stored.name)}), 0)")
         elif isinstance(stored.dataType, (T.ArrayType, T.MapType, T.StructType)):
             # A nested value takes up at most a few times its printed length.
             row_bytes.append(f"4L * coalesce(octet_length(string({quoted(stored.name)})), 0)")

@@ -1,6 +1,7 @@
 """Building small DataFrames, and comparing results with plain SQL."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from functools import cache, partial
 from pathlib import Path
@@ -108,6 +109,18 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def jobs_of(spark, action):
+    """The number of Spark jobs that ``action`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from starwright.sources.tables import materialize, measure
-from tests.support import executed_plan, frame, rows_of, settings
+from tests.support import executed_plan, frame, jobs_of, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +46,19 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark, skewed):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000000"}):
         assert "SortMergeJoin" in executed_plan(lookup(skewed.limit(20), wide, {"key": "id"}))
     assert "SortMergeJoin" not in executed_plan(lookup(skewed.limit(20), wide, {"key": "id"}))
+
+
+@pytest.mark.parametrize("sampled_at_source", [False, True])
+def test_jobs_grow_in_proportion_to_a_chain_of_lookups(spark, nothing_is_small, sampled_at_source):
+    source = materialize(spark.range(500).select((F.col("id") % 3).alias("key"))).df
+    table = materialize(spark.range(3).select(F.col("id").alias("key"), F.lit("x").alias("label")))
+
+    def chain(length):
+        rows = source
+        for number in range(length):
+            labels = table.derive(table.df.withColumnRenamed("label", f"label_{number}"))
+            rows = lookup(rows, labels, "key", keys_from=source if sampled_at_source else None)
+        assert len(rows.collect()) == 500
+
+    short, medium, long = (jobs_of(spark, lambda: chain(length)) for length in (2, 4, 6))
+    assert long - medium <= medium - short <= 2 * 10

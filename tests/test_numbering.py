@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starwright.operators.numbering import with_dense_key, with_rank, with_running_totals
+from starwright.operators.numbering import LEAST_RANGE_SETTING, with_dense_key, with_rank, with_running_totals
 from starwright.plans import storage
 from starwright.sources.tables import measure, write_table
 from tests.support import executed_plan, frame, rows_of, sql_rows
@@ -62,6 +62,24 @@ def test_numbering_takes_one_shuffle_and_parses_its_cut_points_once(spark):
         assert "SinglePartition" not in plan and "from_json" not in plan
 
 
+def test_few_rows_do_not_pull_a_large_join_into_one_task(spark):
+    few = measure(spark.range(10))
+    joined = few.df.join(spark.range(100_000).withColumn("half", F.col("id") / 2), "id")
+    with session_settings(spark, {LEAST_RANGE_SETTING: str(2**21)}):
+        plan = executed_plan(with_dense_key(few, "key", ["id"], rows=joined))
+    assert "Coalesce" not in plan and plan.index("Exchange") < plan.index("SortMergeJoin")
+
+
+def test_only_the_cut_points_leave_the_cluster(spark, monkeypatch):
+    long_key = F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit("x" * 2000))
+    table = measure(spark.range(8000).select(long_key.alias("text")))
+    arrived, collect = [], type(table.df).collect
+    monkeypatch.setattr(type(table.df), "collect", lambda df: arrived.extend(rows := collect(df)) or rows)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        with_dense_key(table, "key", ["text"])
+    assert str(arrived).count("x" * 2000) == 39
+
+
 def test_cut_points_may_be_odd_numbers_and_close_times(spark):
     numbers = [float("-inf"), -1.5, 0.0, 1e300, float("inf"), float("nan"), None]
     times = [datetime(2017, 1, 1, microsecond=n) for n in range(4)]

@@ -59,3 +59,9 @@ def test_appended_rows_keep_the_types_and_may_repeat_a_row(spark):
     appended = append_rows(table, [{"name": "a"}, {"name": "b", "population": 0, "gdp": 0}])
     assert appended.dtypes == table.dtypes
     assert rows_of(appended) == [("a", None, None), ("a", None, None), ("b", 0, 0.0)]
+
+
+def test_two_headers_may_be_translated_to_one_name(spark):
+    table = frame(spark, [("a", "b")], "land string, state string")
+    translated = translate_table(table, {"land": "country", "state": "country"}, dictionary(spark, ("b", "c")))
+    assert translated.columns == ["country", "country"] and tuple(translated.first()) == ("a", "c")

@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from starwright.plans import storage
-from starwright.session import concurrently
-from starwright.sources.scratch import new_folder, scratch_scope, shared_folder
-from starwright.sources.tables import read_table, write_table
+from starwright.session import concurrently, shared_folder
+from starwright.sources.scratch import free_folder, new_folder, scratch_scope
+from starwright.sources.tables import materialize, materialize_step, read_table, write_table
 from starwright.sources.versions import finished_versions, read_additions, read_snapshot, write_version
 from tests.support import assert_matches_sql, rows_of, settings
 
@@ -68,8 +68,18 @@ def test_a_scope_frees_only_the_folders_made_inside_it(spark):
     assert outside.startswith(shared_folder(spark))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_step_keeps_its_result_until_freed_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starwright.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    doubled = materialize_step(spark, lambda: materialize(spark.range(3)).df.selectExpr("2 * id"))
+    assert rows_of(doubled.df) == [(0,), (2,), (4,)] and len(os.listdir(tmp_path)) == 1
+    doubled.free()
+    free_folder(str(tmp_path))
+    assert os.listdir(tmp_path) == []
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
