@@ -26,8 +26,9 @@ from starwright.sources.tables import SizedTable, materialize_step
 Batches = Iterator[pa.RecordBatch]
 Step = Callable[[Batches], Iterable[Sequence]]
 
-CHUNK_BYTES = 4 * 1024 * 1024
-BUCKET_RECORDS = 1_500_000
+CHUNK_BYTES = 2 * 1024 * 1024
+BUCKET_RECORDS = 1_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _STORE_SETTINGS = {
     # Once a result is stored, the shuffle files that led to it are of no more use.
@@ -45,9 +46,15 @@ def store(spark: SparkSession, step: Callable[[], DataFrame], **metrics: Column)
 
 
 def map_batches(df: DataFrame, step: Step, schema: StructType | str) -> DataFrame:
-    """Apply ``step`` to the Arrow batches of each task. It yields the columns of its own batches."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    _ship_package(df.sparkSession, df.sparkSession.sparkContext.applicationId)
+    """Apply ``step`` to the Arrow batches of each task. It yields the columns of its own batches.
+
+    Spark's batches of up to 64 MiB would be held on both sides of the pipe, beyond the executor's
+    heap. A session that has not chosen a size is therefore given that of a few chunks, and keeps it.
+    """
+    spark, schema = df.sparkSession, StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    _ship_package(spark, spark.sparkContext.applicationId)
     return df.mapInArrow(partial(_run_step, step, to_arrow_schema(schema)), schema)
 
 
@@ -123,7 +130,7 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`byte_view`, without a copy of the bytes."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(np.ascontiguousarray(data))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -186,6 +193,8 @@ def _run_step(step: Step, schema: pa.Schema, batches: Batches) -> Batches:
         ]
         if len(arrays[0]):
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+    # The worker outlives the task, and would otherwise keep its largest batches' memory while idle.
+    pa.default_memory_pool().release_unused()
 
 
 def _cast(values: pa.Array, kind: pa.DataType) -> pa.Array:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -16,7 +17,8 @@ from starwright.llm.tasks import binary_array, byte_view, list_array, list_view,
 from starwright.llm.words import is_space
 
 CACHED_WORDS = 1_500_000
-CACHED_BYTES = 64 * 1024 * 1024
+
+_BYTES_PER_WORD, _IDS_PER_WORD = 14, 6
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -24,20 +26,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Lists:
+    """Lists of numbers, end to end in buffers of a fixed size."""
+
+    def __init__(self, lists: int, numbers: int, kind: type) -> None:
+        self.offsets, self.values = np.zeros(lists + 1, np.int32), np.empty(numbers, kind)
+
+    def room(self, held: int, offsets: np.ndarray) -> int:
+        """How many of the lists with these offsets fit behind the first ``held``."""
+        fitting = np.searchsorted(offsets, len(self.values) - self.offsets[held], "right") - 1
+        return min(fitting, len(self.offsets) - 1 - held)
+
+    def put(self, held: int, values: np.ndarray, offsets: np.ndarray) -> None:
+        start = self.offsets[held]
+        self.values[start : start + offsets[-1]] = values[: offsets[-1]]
+        self.offsets[held : held + len(offsets)] = start + offsets
+
+
 class WordCache:
     """Encodes texts as the concatenated ids of their words, each with the white space before it.
 
     This equals encoding a whole text for every tokenizer whose tokens never run from a word into
-    the white space after it. Words and ids are held in Arrow arrays, at some 40 bytes per word. When
-    the cache is full, the words that were added last go, since frequent words turn up early.
+    the white space after it. Words and ids are held in flat buffers, at 46 bytes per word. When those
+    are full, the quarter that was added last goes, since frequent words turn up early.
 
     Broadcast an instance: each Python worker then keeps its copy from task to task of a job.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
         self._encode_words = encode_words
-        self._words: list[pa.Array] = []
-        self._ids: list[pa.Array] = []
+        self._held = 0
+
+    @cached_property
+    def _words(self) -> _Lists:
+        return _Lists(CACHED_WORDS, CACHED_WORDS * _BYTES_PER_WORD, np.uint8)
+
+    @cached_property
+    def _ids(self) -> _Lists:
+        return _Lists(CACHED_WORDS, CACHED_WORDS * _IDS_PER_WORD, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text. Null is empty, and bytes that are not UTF-8 read as U+FFFD."""
@@ -49,24 +75,31 @@ class WordCache:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, of which the new ones are encoded and remembered."""
-        place = np.full(len(words), -1)
-        found = pc.index_in(pa.chunked_array(self._words, pa.binary()), value_set=words)
-        found = found.fill_null(-1).to_numpy()
-        place[found[found >= 0]] = np.flatnonzero(found >= 0)
-        is_new = place < 0
-        place[is_new] = len(found) + np.arange(is_new.sum())
-
-        new_words = words.filter(is_new)
+        held_words = binary_array(self._words.values, self._words.offsets[: self._held + 1])
+        held_ids = list_array(self._ids.values, self._ids.offsets[: self._held + 1])
+        found = pc.index_in(held_words, value_set=words)
+        known, known_ids = found.drop_null().to_numpy(), held_ids.filter(found.is_valid())
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+
+        new_words = words.take(new)
         texts = [word.decode(errors="replace") for word in new_words.to_numpy(zero_copy_only=False)]
         encoded = self._encode_words(texts)
         offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        new_ids = list_array(np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1]), offsets)
-        all_words, all_ids = pa.concat_arrays([*self._words, new_words]), pa.concat_arrays([*self._ids, new_ids])
-
-        size = max(len(all_words) / CACHED_WORDS, (all_words.nbytes + all_ids.nbytes) / CACHED_BYTES)
-        kept = len(all_words) if size <= 1 else int(0.75 * len(all_words) / size)
-        self._words, self._ids = [all_words[:kept]], [all_ids[:kept]]
-        return all_ids.take(place)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1])
+        all_ids = pa.concat_arrays([known_ids, list_array(ids, offsets)])
+        self._remember(*byte_view(new_words), ids, offsets)
+        return all_ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, id_offsets: np.ndarray) -> None:
+        def room() -> int:
+            return min(self._words.room(self._held, offsets), self._ids.room(self._held, id_offsets))
+
+        if room() < len(offsets) - 1:
+            self._held -= self._held // 4
+        added = room()
+        self._words.put(self._held, data, offsets[: added + 1])
+        self._ids.put(self._held, ids, id_offsets[: added + 1])
+        self._held += added
 
 
 class JsonTokenizer:
