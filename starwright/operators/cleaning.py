@@ -18,8 +18,8 @@ from starwright.functions.cells import (
     nan_to_null,
     sum_or_zero,
 )
-from starwright.operators.lookup import fits_broadcast, lookup
-from starwright.sources.tables import SizedTable, measure, write_table
+from starwright.operators.bloom import possible_matches
+from starwright.sources.tables import SizedTable, write_table
 
 log = logging.getLogger(__name__)
 
@@ -141,15 +141,12 @@ def collapse_repeats(
 def unseen_rows(df: DataFrame, seen: DataFrame, cells: Sequence[str], lowest: str) -> DataFrame:
     """Each combination of ``cells`` in ``df`` that ``seen`` lacks, once, with its ``lowest`` id.
 
-    ``seen`` is typically all history and ``df`` one delivery. If the delivery's fingerprints are
-    few enough to broadcast, history is only scanned, and just the rows that may match are shuffled.
+    ``seen`` is typically all history and ``df`` one delivery. History is only scanned: just the rows
+    that pass a Bloom filter of the delivery are shuffled and compared.
     """
     arrived = nan_to_null(df).select(*columns(cells), column(lowest), F.lit(False).alias("_seen"))
-    earlier = nan_to_null(seen).select(*columns(cells), F.lit(True).alias("_seen"))
-    fingerprints = measure(arrived.select(fingerprint(cells).alias("_fingerprint")))
-    if fits_broadcast(fingerprints):
-        earlier = earlier.withColumn("_fingerprint", fingerprint(cells))
-        earlier = lookup(earlier, fingerprints, "_fingerprint", "left_semi").drop("_fingerprint")
+    history = nan_to_null(seen).select(*columns(cells), F.lit(True).alias("_seen"))
+    earlier = possible_matches(history, arrived, fingerprint(cells))
     return (
         arrived.unionByName(earlier, allowMissingColumns=True)
         .groupBy(*columns(cells))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import fits_broadcast, lookup
 from starwright.operators.star import (
     Dimension,
     IncompleteStarError,
@@ -19,9 +19,9 @@ from starwright.operators.star import (
     key_members,
     match_listed,
 )
-from starwright.session import concurrently
+from starwright.sources.files import join_path, read_text, write_text
 from starwright.sources.scratch import scratch_scope
-from starwright.sources.tables import SizedTable, measure
+from starwright.sources.tables import SizedTable, materialize, measure
 from starwright.sources.versions import (
     VERSION,
     finished_versions,
@@ -29,6 +29,8 @@ from starwright.sources.versions import (
     write_version,
 )
 
+_SIZES_FILE = "_SIZES"
+
 
 @dataclass(frozen=True)
 class GrowingStar:
@@ -37,6 +39,9 @@ class GrowingStar:
     A load writes its new members first and its facts last, and is finished once those are.
     Whatever a load that stopped has left behind is invisible, and is replaced when it runs again.
     Loads must run one at a time and in ascending order.
+
+    A finished load notes the sizes of all tables, so the next one counts nothing that is stored. It
+    only scans the dimensions, for the members that its own rows name.
     """
 
     spark: SparkSession
@@ -63,28 +68,37 @@ class GrowingStar:
         """
         if self.has_load(load_no):
             return
-        earlier = self.finished_loads()
-        dimensions = self.model.dimensions
-        stored_facts, *stored_members = concurrently(
-            self.spark,
-            lambda: self._read(self.model.fact_table, earlier).count() if earlier else 0,
-            *(partial(self._members, dimension, earlier) for dimension in dimensions),
-        )
-        members = {dimension.table: table for dimension, table in zip(dimensions, stored_members)}
-
-        def grow(dimension: Dimension, offered: DataFrame) -> None:
-            with scratch_scope():
-                members[dimension.table] = self._grow(dimension, members[dimension.table], offered, load_no)
-
-        for dimension in dimensions:
-            if not dimension.derived and (not earlier or dimension.table in listed):
-                grow(dimension, listed[dimension.table])
-        matched = match_listed(self.model, staged, members)
-        for dimension in dimensions:
-            if dimension.derived:
-                grow(dimension, derived_members(matched.df, dimension))
-        facts = key_facts(self.model, matched, members, start=stored_facts)
-        write_version(facts, self.root, self.model.fact_table, load_no)
+        stored = self._tables(self.finished_loads())
+        sizes = {name: (table.row_count, table.byte_count) for name, table in stored.items()}
+
+        def add(name: str, rows: DataFrame) -> SizedTable:
+            added = write_version(rows, self.root, name, load_no)
+            row_count, byte_count = sizes.get(name, (0, 0))
+            sizes[name] = row_count + added.row_count, byte_count + added.byte_count
+            return added
+
+        def grow(dimension: Dimension, offered: DataFrame, known: SizedTable | None) -> SizedTable:
+            """Store the offered members that are not among ``known``, and return them with those."""
+            if known is None:
+                return add(dimension.table, key_members(offered, dimension))
+            new = lookup(offered, known, dimension.natural_key, "left_anti", match_nulls=True)
+            added = add(dimension.table, key_members(new, dimension, stored[dimension.table].row_count))
+            return known.derive(known.df.drop(VERSION)).plus(added)
+
+        with scratch_scope():
+            members = {}
+            for dimension in (d for d in self.model.dimensions if not d.derived):
+                known = stored.get(dimension.table)
+                if not stored or dimension.table in listed:
+                    known = grow(dimension, listed[dimension.table], known)
+                members[dimension.table] = _named_by(staged.df, dimension, known)
+            matched = match_listed(self.model, staged, members)
+            for dimension in (d for d in self.model.dimensions if d.derived):
+                known = _named_by(matched.df, dimension, stored[dimension.table]) if stored else None
+                members[dimension.table] = grow(dimension, derived_members(matched.df, dimension), known)
+            next_fact = stored[self.model.fact_table].row_count if stored else 0
+            add(self.model.fact_table, key_facts(self.model, matched, members, next_fact))
+        write_text(self.spark, self._sizes_path(load_no), json.dumps(sizes))
 
     def open(self) -> Star:
         """The star as of the last finished load.
@@ -94,39 +108,33 @@ class GrowingStar:
         loads = self.finished_loads()
         if not loads:
             raise IncompleteStarError(f"no finished load under {self.root}")
-        dimensions = self.model.dimensions
-        members = concurrently(self.spark, *(partial(self._members, d, loads) for d in dimensions))
-        tables = {
-            dimension.table: table.derive(
-                table.df.withColumnRenamed(VERSION, f"{dimension.table}_load_no")
-            )
-            for dimension, table in zip(dimensions, members)
+        stored = self._tables(loads)
+        facts = stored.pop(self.model.fact_table).df.withColumnRenamed(VERSION, "load_no")
+        dimensions = {
+            name: table.derive(table.df.withColumnRenamed(VERSION, f"{name}_load_no"))
+            for name, table in stored.items()
         }
-        facts = self._read(self.model.fact_table, loads).withColumnRenamed(VERSION, "load_no")
-        return Star(self.model, facts, tables)
+        return Star(self.model, facts, dimensions)
 
-    def _members(self, dimension: Dimension, loads: list[int]) -> SizedTable | None:
-        """The members that the given loads have added, or None before the first load."""
+    def _tables(self, loads: list[int]) -> dict[str, SizedTable]:
+        """All tables as the given loads left them. They are measured only if the last has no note."""
         if not loads:
-            return None
-        written = set(finished_versions(self.spark, self.root, dimension.table))
-        return measure(self._read(dimension.table, [load for load in loads if load in written]))
-
-    def _grow(
-        self, dimension: Dimension, stored: SizedTable | None, offered: DataFrame, load_no: int
-    ) -> SizedTable:
-        """Store the offered members that the dimension lacks, and return all of its members."""
-        if stored is None:
-            keyed = key_members(offered, dimension)
-            return write_version(keyed, self.root, dimension.table, load_no)
-        new = lookup(offered, stored, dimension.natural_key, "left_anti", match_nulls=True)
-        keyed = key_members(new, dimension, start=stored.row_count)
-        added = write_version(keyed, self.root, dimension.table, load_no)
-        return SizedTable(
-            stored.df.drop(VERSION).unionByName(added.df),
-            stored.row_count + added.row_count,
-            stored.byte_count + added.byte_count,
-        )
-
-    def _read(self, name: str, loads: list[int]) -> DataFrame:
-        return read_additions(self.spark, self.root, name, loads)
+            return {}
+        noted = json.loads(read_text(self.spark, self._sizes_path(loads[-1])) or "{}")
+        tables = {}
+        for name in (self.model.fact_table, *(dimension.table for dimension in self.model.dimensions)):
+            written = sorted(set(loads).intersection(finished_versions(self.spark, self.root, name)))
+            rows = read_additions(self.spark, self.root, name, written)
+            tables[name] = SizedTable(rows, *noted[name]) if name in noted else measure(rows)
+        return tables
+
+    def _sizes_path(self, load_no: int) -> str:
+        return join_path(self.root, self.model.fact_table, f"{VERSION}={load_no}", _SIZES_FILE)
+
+
+def _named_by(staged: DataFrame, dimension: Dimension, members: SizedTable) -> SizedTable:
+    """At least the members that the staged rows name. A large dimension is cut down to just those."""
+    if fits_broadcast(members):
+        return members
+    names = materialize(derived_members(staged, dimension))
+    return materialize(lookup(members.df, names, dimension.natural_key, "left_semi", match_nulls=True))

@@ -20,10 +20,14 @@ _SAMPLE_ROWS_PER_SLICE = 100
 _COSTLY_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Window|Repartition|Sort|\w*(Pandas|Arrow))", re.M)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of which every executor may get a copy."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: SizedTable) -> bool:
     """Whether the table's measured size allows a copy of it on every executor."""
-    limit = table.df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return table.byte_count <= int(limit)
+    return table.byte_count <= broadcast_limit(table.df.sparkSession)
 
 
 def lookup(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +16,7 @@ from starwright.session import concurrently
 from starwright.sources.files import join_path, read_text, write_text
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize, measure, read_table, write_table
+from starwright.sources.versions import finished_versions
 
 _STATUS_FILE = "_STAR_STATUS"
 _BUILDING, _COMPLETE = "building", "complete"
@@ -73,7 +75,7 @@ class Star:
         """Each fact with the columns of its members in the given dimensions, or in all."""
         rows = self.facts
         for dimension in dimensions or self.model.dimensions:
-            rows = lookup(rows, self.dimensions[dimension.table], dimension.key)
+            rows = lookup(rows, self.dimensions[dimension.table], dimension.key, keys_from=self.facts)
         return rows
 
     def create_views(self) -> None:
@@ -127,7 +129,7 @@ def write_dimensions(
 ) -> dict[str, SizedTable]:
     """First half of a build: mark the star as unfinished and replace all its dimensions."""
     spark = staged.df.sparkSession
-    write_text(spark, join_path(root, _STATUS_FILE), _BUILDING)
+    _begin_writing(spark, model, root)
     writes = {
         dimension.table: partial(
             write_dimension,
@@ -160,23 +162,48 @@ def build_star(model: StarModel, staged: SizedTable, listed: Mapping[str, DataFr
     return write_facts(model, staged, write_dimensions(model, staged, listed, root), root)
 
 
-def open_star(spark: SparkSession, model: StarModel, root: str) -> Star:
-    """Open a star whose last build ran to its end."""
-    if read_text(spark, join_path(root, _STATUS_FILE)) != _COMPLETE:
+@contextmanager
+def replacing_star(spark: SparkSession, model: StarModel, root: str) -> Iterator[None]:
+    """Keep readers away from the star under ``root`` until the block has run to its end."""
+    _begin_writing(spark, model, root)
+    yield
+    write_text(spark, join_path(root, _STATUS_FILE), _COMPLETE)
+
+
+def is_complete(spark: SparkSession, root: str) -> bool:
+    """Whether this library has stored a star under ``root``, and its last write ran to its end."""
+    return read_text(spark, join_path(root, _STATUS_FILE)) == _COMPLETE
+
+
+def open_star(spark: SparkSession, model: StarModel, root: str, folder_pattern: str = "{}") -> Star:
+    """Open a stored star for reading, unless a write to it is unfinished.
+
+    ``folder_pattern`` turns a table's name into that of its folder, for stars that others stored.
+    """
+    if read_text(spark, join_path(root, _STATUS_FILE)) not in (None, _COMPLETE):
         raise IncompleteStarError(f"no finished build under {root}; run the build again")
-    dimensions = {
-        dimension.table: measure(read_table(spark, root, dimension.table))
-        for dimension in model.dimensions
-    }
-    return Star(model, read_table(spark, root, model.fact_table), dimensions)
+
+    def table(name: str) -> DataFrame:
+        return read_table(spark, root, folder_pattern.format(name))
+
+    dimensions = {dimension.table: measure(table(dimension.table)) for dimension in model.dimensions}
+    return Star(model, table(model.fact_table), dimensions)
+
+
+def _begin_writing(spark: SparkSession, model: StarModel, root: str) -> None:
+    """Mark the star as unfinished. One that grows is refused: its loads would never be replayed."""
+    if finished_versions(spark, root, model.fact_table):
+        raise FileExistsError(f"{root} holds a star that grows load by load; write to another folder")
+    write_text(spark, join_path(root, _STATUS_FILE), _BUILDING)
 
 
 def _attach_keys(
-    rows: DataFrame, dimensions: Sequence[Dimension], members: Mapping[str, SizedTable]
+    staged: DataFrame, dimensions: Sequence[Dimension], members: Mapping[str, SizedTable]
 ) -> DataFrame:
+    rows = staged
     for dimension in dimensions:
         table = members[dimension.table]
         keys = table.derive(table.df.select(*columns([dimension.natural_key, dimension.key])))
         on = {dimension.source_column: dimension.natural_key}
-        rows = lookup(rows, keys, on, match_nulls=dimension.derived)
+        rows = lookup(rows, keys, on, match_nulls=dimension.derived, keys_from=staged)
     return rows

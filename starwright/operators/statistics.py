@@ -91,7 +91,7 @@ def associations(df: DataFrame, names: Sequence[str]) -> DataFrame:
         .agg(F.sum("x_total").alias("observations"), F.count("*").alias("values_a"))
         .join(y_margin.df.groupBy("pair").agg(F.count("*").alias("values_b")), "pair")
     )
-    with_margins = lookup(lookup(cells, x_margin, ["pair", "x"]), y_margin, ["pair", "y"])
+    with_margins = lookup(lookup(cells, x_margin, ["pair", "x"]), y_margin, ["pair", "y"], keys_from=cells)
 
     # Products of counts are exact as decimals, so independent columns score exactly zero.
     n = _exact("observations")

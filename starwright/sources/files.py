@@ -16,6 +16,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name one location."""
+    (one_system, one), (other_system, other) = hadoop_path(spark, first), hadoop_path(spark, second)
+    return one_system.makeQualified(one).equals(other_system.makeQualified(other))
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that list many small files with a few tasks per core instead of one task per file."""
     tasks = 2 * spark.sparkContext.defaultParallelism

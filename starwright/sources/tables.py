@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.functions.cells import quoted, sum_or_zero
+from starwright.functions.cells import columns, quoted, sum_or_zero
 from starwright.sources.files import join_path
 from starwright.sources.scratch import free_folder, new_folder, scratch_scope
 
@@ -41,6 +41,11 @@ class SizedTable:
         """
         return SizedTable(df, self.row_count, self.byte_count)
 
+    def plus(self, other: SizedTable) -> SizedTable:
+        """The rows of both tables, in this one's columns."""
+        rows = self.df.unionByName(other.df.select(*columns(self.df.columns)))
+        return SizedTable(rows, self.row_count + other.row_count, self.byte_count + other.byte_count)
+
 
 def measure(df: DataFrame) -> SizedTable:
     """Count a DataFrame's rows and bytes with one aggregate."""

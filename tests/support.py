@@ -47,6 +47,12 @@ def write_file(path, text):
     return str(path)
 
 
+def files_under(folder):
+    """The contents and the time of last change of every file below the folder, by path."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
+
+
 def rows_of(df):
     """The DataFrame's rows as tuples, in a repeatable order."""
     return in_order(zip(*(column.to_pylist() for column in df.toArrow().columns)))

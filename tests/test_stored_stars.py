@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright import cli
 from starwright.operators import growing_star
+from starwright.operators.bloom import possible_matches
 from starwright.operators.growing_star import GrowingStar
 from starwright.operators.integrity import check_integrity
 from starwright.operators.lookup import BROADCAST_LIMIT_SETTING
@@ -22,8 +23,8 @@ from starwright.operators.star import (
 from starwright.plans import audits, increments
 from starwright.plans.inputs import read_input, read_value_dictionary
 from starwright.plans.star import TRACEABLE_STAR
-from starwright.sources.tables import measure, read_table
-from tests.support import frame, rows_of, settings
+from starwright.sources.tables import materialize, measure, read_table
+from tests.support import executed_plan, frame, rows_of, settings
 
 SHOPS = Dimension("shops", "shop_id", "shop_name", "shop")
 ITEMS = Dimension("items", "item_id", "item_name", "item", derived=True)
@@ -107,6 +108,50 @@ def test_a_load_that_stops_before_its_facts_leaves_no_trace(spark, root, monkeyp
         star.append(2, second, members)
 
 
+def shuffled_bytes(spark, action):
+    """The bytes that Spark writes to shuffles while ``action`` runs."""
+
+    def so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def test_a_small_load_neither_counts_nor_shuffles_what_is_stored(spark, root, monkeypatch):
+    def load(first, end):
+        cells = ("id AS receipt", "'north' AS shop", "sha2(string(id), 256) AS item")
+        return materialize(spark.range(first, end).selectExpr(*cells))
+
+    star = GrowingStar(spark, SALES, root)
+    star.append(1, load(0, 100_000), shops(spark, "north"))
+    monkeypatch.setattr(growing_star, "measure", None)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000000"}):
+        shuffled = shuffled_bytes(spark, lambda: star.append(2, load(99_500, 100_500), {}))
+    assert 0 < shuffled < 1_000_000 < star.open().dimensions["items"].byte_count / 10
+    assert all(check.passed for check in check_integrity(star.open()).collect())
+    assert star.open().dimensions["items"].row_count == 100_500
+
+
+@pytest.mark.parametrize(("limit", "most_rows"), [(2**26, 21_500), (20_000, 40_000), (0, 200_000)])
+def test_history_is_filtered_without_a_shuffle_however_large_the_load(spark, limit, most_rows):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+        passing = possible_matches(spark.range(200_000), spark.range(20_000), F.xxhash64("id"))
+    assert passing.where("id < 20000").count() == 20_000 <= passing.count() <= most_rows
+    assert "Exchange" not in executed_plan(passing).split("BroadcastExchange")[0]
+
+
+def test_a_full_build_refuses_to_wipe_out_a_growing_star(spark, root):
+    staged, members = sales(spark, (1, "north", "tea")), shops(spark, "north")
+    GrowingStar(spark, SALES, root).append(1, staged, members)
+    with pytest.raises(FileExistsError):
+        build_star(SALES, staged, members, root)
+    assert named(GrowingStar(spark, SALES, root).open()) == [(0, "north", 0, "tea")]
+
+
 def test_the_same_deliveries_under_a_new_load_number_add_nothing(spark, awkward_dir, root):
     star = GrowingStar(spark, TRACEABLE_STAR, root)
     records = read_input(spark, awkward_dir, "scholarship_batches")
