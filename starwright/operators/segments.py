@@ -7,13 +7,15 @@ computed once, and each iteration is then a join and an aggregate over them alon
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import sum_or_zero
 from starwright.operators.lookup import lookup
 from starwright.operators.similarity import dot_products
-from starwright.sources.tables import SizedTable, materialize
+from starwright.sources.tables import SizedTable, materialize, materialize_step
 
 # A member moves only for a gain above rounding noise, which guarantees that the iterations end.
 _LEAST_GAIN = 1e-13
@@ -25,16 +27,22 @@ def segment_profiles(profiles: SizedTable, members: SizedTable, seeds: list) ->
     ``members`` lists each ``member`` of the profile table once. Returns ``member``, ``segment``
     (the place of the seed that it grew from) and ``squared_distance`` to the segment's mean.
     """
-    products = materialize(dot_products(profiles, members.row_count).drop("shared")).df
+    spark = profiles.df.sparkSession
+    products = materialize_step(spark, lambda: dot_products(profiles, members.row_count).drop("shared"))
     seed_place = F.array_position(F.lit(seeds), F.col("member")).cast("int") - 1
     assigned = members.df.select("member", F.when(seed_place >= 0, seed_place).alias("segment"))
     segments = range(len(seeds))
+    earlier = None
     while True:
-        standing = _distances(products, members.derive(assigned), segments)
+        stored = _distances(products.df, members.derive(assigned), segments)
+        if earlier is not None:
+            earlier.free()
+        standing, earlier = stored.df, stored
         nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
         own = F.get("distances", F.col("segment"))
         moves = own.isNull() | (F.array_min("distances") < own - _LEAST_GAIN)
         if standing.where(moves).isEmpty():
+            products.free()
             return standing.select(
                 "member", "segment", F.greatest(own, F.lit(0.0)).alias("squared_distance")
             )
@@ -43,7 +51,7 @@ def segment_profiles(profiles: SizedTable, members: SizedTable, seeds: list) ->
         )
 
 
-def _distances(products: DataFrame, assigned: SizedTable, segments: range) -> DataFrame:
+def _distances(products: DataFrame, assigned: SizedTable, segments: range) -> SizedTable:
     """Each member's ``segment`` and its squared ``distances`` to all means; null for an empty one."""
     itself, segment = F.col("member") == F.col("other"), F.col("segment")
     sums = (
@@ -68,4 +76,4 @@ def _distances(products: DataFrame, assigned: SizedTable, segments: range) -> Da
         return F.col("square") - 2 * F.col(f"with_{k}") / size + within / size**2
 
     distances = F.array(*(distance(k) for k in segments)).cast("array<double>")
-    return stored.df.select("member", "segment", distances.alias("distances"))
+    return replace(stored, df=stored.df.select("member", "segment", distances.alias("distances")))

@@ -34,9 +34,10 @@ from starwright.plans.star import COUNTRIES, SPECIALIZATIONS, TRACEABLE_STAR, co
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize
 from starwright.sources.versions import (
-    finished_versions,
     read_additions,
     read_snapshot,
+    snapshot_versions,
+    write_snapshot,
     write_version,
 )
 
@@ -122,7 +123,7 @@ def country_dimension_upsert(
 ) -> DataFrame:
     """Store the country list as a dimension, unless it is there, and merge the revision feed into it."""
     root = output_folder(spark, output_root)
-    if not finished_versions(spark, root, REVISED_COUNTRIES):
+    if not snapshot_versions(spark, root, REVISED_COUNTRIES):
         start_revised_countries(read_input(spark, data_dir, "country_stats"), root)
     merged = merge_revisions(read_input(spark, data_dir, "country_revisions"), root)
     return merged.drop("published_at")
@@ -138,7 +139,7 @@ def start_revised_countries(countries: DataFrame, root: str) -> None:
                 "origin": F.lit("kept"),
             }
         )
-        write_version(members, root, REVISED_COUNTRIES, 0)
+        write_snapshot(members, root, REVISED_COUNTRIES, 0)
 
 
 def merge_revisions(revisions: DataFrame, root: str) -> DataFrame:
@@ -148,7 +149,7 @@ def merge_revisions(revisions: DataFrame, root: str) -> DataFrame:
     ids. Members remember their revision, so merging old or resent rows changes nothing.
     """
     spark = revisions.sparkSession
-    version = finished_versions(spark, root, REVISED_COUNTRIES)[-1] + 1
+    version = snapshot_versions(spark, root, REVISED_COUNTRIES)[-1] + 1
     stored = read_snapshot(spark, root, REVISED_COUNTRIES, before=version)
     name, order = COUNTRIES.natural_key, ["published_at", "revision_id"]
     offered = country_members(nan_to_null(revisions)).select(name, *COUNTRIES.attributes, *order)
@@ -167,7 +168,7 @@ def merge_revisions(revisions: DataFrame, root: str) -> DataFrame:
             .otherwise("kept")
         )
         members = merged.df.where(~is_new).unionByName(inserted).withColumn("origin", origin)
-        return write_version(members.select(*stored.columns), root, REVISED_COUNTRIES, version).df
+        return write_snapshot(members.select(*stored.columns), root, REVISED_COUNTRIES, version).df
 
 
 JOBS = (star_incremental_load, country_dimension_upsert)

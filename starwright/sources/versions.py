@@ -2,8 +2,9 @@
 
 Parquet files cannot be updated in place. A step that merges into a table therefore reads the
 finished versions before its own and replaces only its own folder, so repeating a step is harmless
-and readers never see half of one. A version is either the whole table (:func:`read_snapshot`)
-or the rows that its step added (:func:`read_additions`).
+and readers never see half of one. A version holds the rows that its step added
+(:func:`read_additions`). Tables that each step rewrites whole (:func:`write_snapshot`) take turns
+in three ``slot=N`` folders instead, so superseded versions never pile up.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starwright.sources.files import join_path, matching_paths
+from starwright.sources.files import join_path, matching_paths, read_text, write_text
 from starwright.sources.tables import SizedTable, read_table, table_path, write_table
 
 VERSION = "version"
 
+_SLOTS = ("slot=0", "slot=1", "slot=2")
+_VERSION_FILE = "_VERSION"
+
 
 def write_version(df: DataFrame, root: str, name: str, version: int) -> SizedTable:
     """Store one version of a table, replacing any earlier attempt at it."""
@@ -31,14 +35,34 @@ def finished_versions(spark: SparkSession, root: str, name: str) -> list[int]:
     return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
 
 
+def write_snapshot(df: DataFrame, root: str, name: str, version: int) -> SizedTable:
+    """Store a version of a whole table, in place of an earlier attempt at it or else of the oldest.
+
+    The two versions before it stay, for the step that reads them and for readers still at work.
+    """
+    spark, path = df.sparkSession, table_path(root, name)
+    held = _slot_versions(spark, path)
+    slot = min(held, key=lambda slot: (held[slot] != version, held[slot]))
+    marker = join_path(path, slot, _VERSION_FILE)
+    write_text(spark, marker, "")
+    stored = write_table(df, path, slot)
+    write_text(spark, marker, f"{version}\n")
+    return stored
+
+
+def snapshot_versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The finished versions that :func:`write_snapshot` still holds, in ascending order."""
+    return sorted(v for v in _slot_versions(spark, table_path(root, name)).values() if v >= 0)
+
+
 def read_snapshot(
     spark: SparkSession, root: str, name: str, before: int | None = None
 ) -> DataFrame | None:
     """The newest finished version (below ``before``, if given), or None if there is none."""
-    versions = [v for v in finished_versions(spark, root, name) if before is None or v < before]
-    if not versions:
-        return None
-    return read_table(spark, table_path(root, name), f"{VERSION}={versions[-1]}")
+    path = table_path(root, name)
+    slots = {version: slot for slot, version in _slot_versions(spark, path).items()}
+    newest = max((version for version in slots if before is None or version < before), default=-1)
+    return None if newest < 0 else read_table(spark, path, slots[newest])
 
 
 def read_additions(
@@ -63,3 +87,9 @@ def read_additions(
     if versions:
         reader = reader.option("basePath", path)
     return reader.parquet(*(join_path(path, f"{VERSION}={version}") for version in versions))
+
+
+def _slot_versions(spark: SparkSession, path: str) -> dict[str, int]:
+    """The version in each slot, or -1 if it has none or its write did not run to its end."""
+    markers = {slot: read_text(spark, join_path(path, slot, _VERSION_FILE)) or "" for slot in _SLOTS}
+    return {slot: int(text) if text.endswith("\n") else -1 for slot, text in markers.items()}

@@ -1,6 +1,6 @@
 """What the streaming jobs share: reading an inbox, dropping repeats, and exactly-once writes.
 
-Every job writes micro-batch N only to the ``version=N`` folders of its tables. Spark replays an
+Every job writes micro-batch N only as version N of its tables. Spark replays an
 unfinished micro-batch with the same number and the same rows, so a restart replaces what the
 stopped run left and nothing is lost or doubled. There are no watermarks: no row is too late.
 """
@@ -19,7 +19,7 @@ from starwright.plans.inputs import SCHEMAS
 from starwright.session import default_settings
 from starwright.sources.files import join_path, listing_settings
 from starwright.sources.scratch import scratch_scope
-from starwright.sources.versions import read_snapshot, write_version
+from starwright.sources.versions import read_snapshot, write_snapshot
 
 # State that grows with the data belongs on disk, and only its changes are uploaded per micro-batch.
 _STATE_SETTINGS = {
@@ -103,4 +103,4 @@ def merge_into_snapshot(
     """Store a table's next version: the last one and ``changes``, combined into one row per key."""
     earlier = read_snapshot(changes.sparkSession, root, name, before=version)
     rows = changes if earlier is None else changes.unionByName(earlier.select(*changes.columns))
-    write_version(rows.groupBy(*keys).agg(*combine), root, name, version)
+    write_snapshot(rows.groupBy(*keys).agg(*combine), root, name, version)

@@ -1,5 +1,7 @@
 """Streams give a batch run's tables, in any order of arrival and despite a crash mid-batch."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -39,11 +41,11 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-def deliver(data_dir, name, inbox):
-    """Deal the table's rows, which are in random order, into three files."""
+def deliver(data_dir, name, inbox, files=3):
+    """Deal the table's rows, which are in random order, into so many files."""
     table = pq.read_table(input_path(data_dir, name))
-    for part in range(3):
-        pq.write_table(table.take(list(range(part, len(table), 3))), inbox / f"{part}.parquet")
+    for part in range(files):
+        pq.write_table(table.take(list(range(part, len(table), files))), inbox / f"{part}.parquet")
 
 
 def run_with_a_crash(start, inbox, root, files_per_trigger=1):
@@ -95,9 +97,10 @@ def test_totals_count_a_repeat_once_however_late(spark, awkward_dir, inbox, root
 
 
 def test_a_day_is_corrected_when_more_of_its_rows_arrive(spark, awkward_dir, inbox, root):
-    deliver(awkward_dir, "scholarship_batches", inbox)
+    deliver(awkward_dir, "scholarship_batches", inbox, files=9)
     dictionary = read_value_dictionary(spark, awkward_dir)
     run_with_a_crash(lambda feed: monitors.track_daily_quality(spark, feed, dictionary), inbox, root)
+    assert len(os.listdir(f"{root}/{monitors.DAILY_QUALITY}")) == 3
     days = monitors.daily_quality(spark, root).select("received_date", "row_count")
     expected = "SELECT received_at::DATE, count(*) FROM scholarship_batches GROUP BY ALL"
     assert_same_rows(rows_of(days), sql_rows(awkward_dir, expected))

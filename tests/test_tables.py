@@ -10,7 +10,14 @@ from starwright.plans import storage
 from starwright.session import concurrently, shared_folder
 from starwright.sources.scratch import free_folder, new_folder, scratch_scope
 from starwright.sources.tables import materialize, materialize_step, read_table, write_table
-from starwright.sources.versions import finished_versions, read_additions, read_snapshot, write_version
+from starwright.sources.versions import (
+    finished_versions,
+    read_additions,
+    read_snapshot,
+    snapshot_versions,
+    write_snapshot,
+    write_version,
+)
 from tests.support import assert_matches_sql, rows_of, settings
 
 
@@ -46,14 +53,23 @@ def test_rebalanced_files_are_even_and_hold_every_row(spark, request, root, tabl
 
 
 def test_an_unfinished_version_is_invisible(spark, root):
-    assert read_snapshot(spark, root, "t") is None
     for version in (9, 10, 11):
         write_version(spark.range(version, version + 1), root, "t", version)
     Path(root, "t", "version=11", "_SUCCESS").unlink()
     assert finished_versions(spark, root, "t") == [9, 10]
+    assert rows_of(read_additions(spark, root, "t")) == [(10, 10), (9, 9)]
+
+
+def test_snapshots_take_turns_in_three_folders_and_an_unfinished_one_is_invisible(spark, root):
+    assert read_snapshot(spark, root, "t") is None
+    for version in (6, 7, 8, 9, 10, 10):
+        write_snapshot(spark.range(version, version + 1), root, "t", version)
+    with pytest.raises(Exception, match="a made-up failure"):
+        failing = spark.range(1).selectExpr("bigint(raise_error('a made-up failure')) AS id")
+        write_snapshot(failing, root, "t", 11)
+    assert len(os.listdir(f"{root}/t")) == 3 and snapshot_versions(spark, root, "t") == [9, 10]
     assert rows_of(read_snapshot(spark, root, "t")) == [(10,)]
     assert rows_of(read_snapshot(spark, root, "t", before=10)) == [(9,)]
-    assert rows_of(read_additions(spark, root, "t")) == [(10, 10), (9, 9)]
 
 
 def test_a_scope_frees_only_the_folders_made_inside_it(spark):
