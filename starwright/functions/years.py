@@ -17,10 +17,12 @@ def starting_year(text: Column) -> Column:
     """The calendar year in which the written academic year begins, or null if it is unreadable.
 
     Reads '2016', '2016.0', '2016/2017', '2016-17' and the Hijri '1438', padded or not and in ASCII
-    or Arabic digits. The second year of a span must follow the first.
+    or Arabic digits. The second year of a span must follow the first. A Hijri span is dated by its
+    second year, which begins in the autumn of the academic year: '1437/1438' is 2016.
     """
     plain = F.translate(F.trim(text), _ARABIC_DIGITS, "0123456789" * 2)
     first, second = (F.regexp_extract(plain, _YEAR, group) for group in (1, 2))
     year = first.try_cast("int")
-    calendar_year = F.when(year.between(*_HIJRI_YEARS), year + _HIJRI_OFFSET).otherwise(year)
+    autumn_year = F.when(second == "", year).otherwise(year + 1)
+    calendar_year = F.when(autumn_year.between(*_HIJRI_YEARS), autumn_year + _HIJRI_OFFSET).otherwise(year)
     return F.when((year + 1).cast("string").endswith(second), calendar_year)

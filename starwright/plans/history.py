@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starwright.functions.cells import sum_or_zero
 from starwright.operators.cleaning import collapse_repeats
 from starwright.operators.history import VALID_FROM, VALID_TO, daily_versions, with_version_of_day
+from starwright.operators.lookup import flag_matches
 from starwright.operators.recode import translate_values
 from starwright.plans.inputs import BATCH_COLUMNS, output_folder, read_input, read_value_dictionary
 from starwright.plans.star import COUNTRIES, country_members
-from starwright.sources.tables import write_table
+from starwright.sources.tables import materialize, write_table
 
 COUNTRY_HISTORY = "country_history"
 
@@ -28,7 +29,9 @@ def country_history(spark: SparkSession, data_dir: str, output_root: str | None
 def students_as_of_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each destination's batches and students, by the statistics known on the day they first came.
 
-    Batches that came before their destination's first revision have no ``valid_from``.
+    ``status`` is ``revised`` where a revision was known. Otherwise the figures are null, and it is
+    ``not_yet_revised`` before the destination's first revision, or ``not_in_feed`` if the feed never
+    names it. The loaded country list has no date, so it is not taken for any day's state.
     """
     name = COUNTRIES.natural_key
     records = read_input(spark, data_dir, "scholarship_batches").where(F.col("country").isNotNull())
@@ -38,11 +41,19 @@ def students_as_of_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("country").alias(name), F.col("received_at").cast("date").alias("day"))
         .agg(F.count("*").alias("batches"), sum_or_zero("student_count").alias("students"))
     )
-    return (
-        with_version_of_day(days, _country_versions(spark, data_dir), name, "day")
+    versions = materialize(_country_versions(spark, data_dir))
+    totals = (
+        with_version_of_day(days, versions.df, name, "day")
         .groupBy(name, VALID_FROM, VALID_TO, "population", "gdp_per_capita")
         .agg(F.sum("batches").alias("batches"), F.sum("students").alias("students"))
     )
+    status = (
+        F.when(F.col(VALID_FROM).isNotNull(), "revised")
+        .when(F.col("in_feed"), "not_yet_revised")
+        .otherwise("not_in_feed")
+    )
+    flagged = flag_matches(totals, F.col(name), versions, F.col(name), "in_feed")
+    return flagged.withColumn("status", status).drop("in_feed")
 
 
 def _country_versions(spark: SparkSession, data_dir: str) -> DataFrame:

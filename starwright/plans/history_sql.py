@@ -31,8 +31,13 @@ STUDENTS_AS_OF_DELIVERY = f"""
         WHERE country IS NOT NULL GROUP BY {SEVEN_COLUMNS}
     )
     SELECT country AS country_name, valid_from, valid_to, population, gdp_per_capita,
-           count(*) AS batches, coalesce(sum(student_count), 0) AS students
-    FROM ({translated("arrivals", ["country"])}) AS a
+           count(*) AS batches, coalesce(sum(student_count), 0) AS students,
+           CASE WHEN valid_from IS NOT NULL THEN 'revised' WHEN in_feed THEN 'not_yet_revised'
+                ELSE 'not_in_feed' END AS status
+    FROM (
+        SELECT *, country IN (SELECT country_name FROM versions) AS in_feed
+        FROM ({translated("arrivals", ["country"])})
+    ) AS a
     LEFT JOIN versions AS v
         ON a.country = v.country_name AND arrival >= valid_from AND arrival < coalesce(valid_to, 'infinity')
     GROUP BY ALL

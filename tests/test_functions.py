@@ -101,8 +101,9 @@ def test_missing_markers_match_whole_cells_quoted_or_not(spark):
 
 
 def test_academic_years_are_read_in_all_their_spellings(spark):
-    readable = ["2016", " 2016 ", "2016.0", "2016/2017", "2016 - 17", "٢٠١٦", "۲۰۱۶", "1438", "١٤٣٨/١٤٣٩"]
+    readable = ["2016", " 2016 ", "2016.0", "2016/2017", "2016 - 17", "٢٠١٦", "۲۰۱۶", "1438", "١٤٣٧/١٤٣٨"]
     unreadable = ["2016/2018", "2016-7", "2016.5", "16", "20166", "2016\n", "year 2016", "", None]
     assert evaluate(spark, starting_year, readable) == [2016] * len(readable)
     assert evaluate(spark, starting_year, unreadable) == [None] * len(unreadable)
     assert evaluate(spark, starting_year, ["1999/00", "2081"]) == [1999, 2081]
+    assert evaluate(spark, starting_year, ["1436/1437", "1437/38", "1438/1439"]) == [2015, 2016, 2017]

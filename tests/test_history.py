@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from starwright.operators.history import daily_versions, with_version_of_day
+from starwright.plans.history import students_as_of_delivery
 from tests.support import frame, rows_of
 
 CHANGES = [
@@ -43,3 +44,13 @@ def test_a_version_holds_from_its_first_day_until_the_next_begins(spark):
     held = {(name, asked_day): version for name, asked_day, version in rows_of(found["name", "day", "id"])}
     assert found.count() == len(asked)
     assert [held[key] for key in asked] == [2, 2, 5, 5, 1, None, None, None]
+
+
+def test_an_unknown_destination_is_told_from_one_not_yet_revised(spark, awkward_dir):
+    found = rows_of(students_as_of_delivery(spark, awkward_dir)["country_name", "status", "valid_from"])
+    statuses = {(name, status, valid_from is not None) for name, status, valid_from in found}
+    assert {row for row in statuses if row[0] in ("Atlantis", "Norland ")} == {
+        ("Atlantis", "not_in_feed", False),
+        ("Norland ", "not_yet_revised", False),
+        ("Norland ", "revised", True),
+    }
