@@ -1,7 +1,7 @@
 """Approximate profiles, for when shuffling every distinct value costs too much.
 
-Each task sends on a few fixed-size sketches. Distinct and frequency sketches are merged in two
-steps, so that no task receives the sketches of all the others.
+Each task sends on a few fixed-size sketches. They are merged in two steps, so that no task
+receives the sketches of all the others.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, columns, nan_to_null
@@ -91,19 +91,32 @@ def approx_quantiles(
 ) -> DataFrame:
     """The values that cut each numeric column into ``parts``, each within ``rank_error`` of its place.
 
-    Returns ``column_name``, ``cut_no`` from 1, ``approx_value`` and the exact ``value_count``.
+    Returns ``column_name``, ``cut_no`` from 1, ``approx_value`` and the exact ``value_count``. Each
+    shard is summed up by equally spaced points, which are then merged, weighted by its size.
     """
-    cuts = [cut / parts for cut in range(1, parts)]
+    points = parts * math.ceil(1 / (rank_error * parts))
+    middles = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
     values = df.unpivot([], [cell.cast("double") for cell in columns(names)], "column_name", "value")
-    return (
+    summaries = (
         values.where(~F.isnan("value") & F.col("value").isNotNull())
-        .groupBy("column_name")
+        .groupBy("column_name", _shard())
         .agg(
-            F.percentile_approx("value", cuts, math.ceil(1 / rank_error)).alias("cuts"),
-            F.count("*").alias("value_count"),
+            F.percentile_approx("value", middles, math.ceil(4 / rank_error)).alias("points"),
+            F.count("*").alias("weight"),
         )
-        .select("column_name", F.posexplode("cuts").alias("cut_no", "approx_value"), "value_count")
-        .withColumn("cut_no", F.col("cut_no") + 1)
+    )
+    in_column = Window.partitionBy("column_name")
+    merged = summaries.select("column_name", "weight", F.explode("points").alias("value")).withColumns(
+        {
+            "up_to": F.sum("weight").over(in_column.orderBy("value")),
+            "value_count": F.call_function("div", F.sum("weight").over(in_column), F.lit(points)),
+        }
+    )
+    return (
+        merged.withColumn("cut_no", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
+        .where(F.col("up_to") >= F.col("value_count") * F.col("cut_no") * (points // parts))
+        .groupBy("column_name", "cut_no")
+        .agg(F.min("value").alias("approx_value"), F.max("value_count").alias("value_count"))
     )
 
 
