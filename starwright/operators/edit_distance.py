@@ -5,7 +5,7 @@ An edit inserts, deletes or replaces one Unicode code point. Texts of any length
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwright.functions.cells import column
 from starwright.operators.lookup import lookup
 from starwright.session import shuffle_partitions
-from starwright.sources.tables import materialize
+from starwright.sources.tables import SizedTable, materialize, materialize_step
 
 MAX_EDITS = 2
 CROWD_SIZE = 32
@@ -63,8 +63,9 @@ def nearest_terms(
 
     Two edits leave one of a term's three segments intact, so a value need only be compared with
     the block of terms that share a segment with it (Li et al., "Pass-Join", 2011). A block of more
-    than ``crowd_size`` terms is not compared and not cut off: the shared segment is taken out and
-    the rest is split in the same way, until every block is small. Both inputs are read repeatedly.
+    than ``crowd_size`` terms is not compared and not cut off: the shared segment is taken out, and so
+    are the beginning and the end that all its terms have in common. What is left is where they
+    differ, and is split in the same way until every block is small. Both inputs are read repeatedly.
     """
     value, term = column(value_column), column(term_column)
     length = F.col("length")
@@ -73,22 +74,23 @@ def nearest_terms(
     probes = values.select(value.alias("value"), value.alias("rest"), F.explode(near_lengths).alias("length"))
     entries, probes = (side.withColumn("block", F.xxhash64(length)) for side in (entries, probes))
 
-    candidates = []
+    spark, found, spent = values.sparkSession, [], []
     while True:
         blocked, probes = materialize(_split_entries(entries)), _split_probes(probes)
-        sizes = blocked.df.groupBy("block").count()
-        crowded = materialize(sizes.where(F.col("count") > crowd_size).select("block"))
-        small_blocks = lookup(blocked.df.select("block", "term"), crowded, "block", "left_anti")
-        candidates.append(lookup(probes.select("block", "value"), blocked.derive(small_blocks), "block"))
+        crowded = materialize_step(spark, partial(_crowded_blocks, blocked.df, crowd_size))
+        found.append(materialize_step(spark, partial(_compare_small_blocks, probes, blocked, crowded)).df)
         if not crowded.row_count:
             break
-        entries = lookup(blocked.df, crowded, "block", "left_semi")
-        probes = materialize(lookup(probes, crowded, "block", "left_semi").distinct()).df
+        entries = _trim(lookup(blocked.df, crowded, "block"))
+        waiting = materialize(_trim(lookup(probes, crowded, "block")).distinct())
+        for table in spent:
+            table.free()
+        probes, spent = waiting.df, [blocked, crowded, waiting]
+    for table in (*spent, blocked, crowded):
+        table.free()
 
     nearest = (
-        reduce(DataFrame.unionByName, candidates)
-        .withColumn("distance", F.levenshtein("value", "term", MAX_EDITS))
-        .where(F.col("distance") >= 0)
+        reduce(DataFrame.unionByName, found)
         .groupBy(F.col("value").alias(value_column))
         .agg(F.min(F.struct("distance", "term")).alias("best"))
         .select(
@@ -100,6 +102,39 @@ def nearest_terms(
     return values.join(nearest, value_column, "left")
 
 
+def _crowded_blocks(blocked: DataFrame, crowd_size: int) -> DataFrame:
+    """Each crowded ``block``, and how many characters can go from the ``front`` and ``back`` of its rests.
+
+    Dropping equally many characters from the same end of two texts never adds to their distance. The
+    last two common characters stay, so that edits before them cannot shift a differing one away.
+    """
+    sizes = blocked.groupBy("block").count()
+    crowded = materialize(sizes.where(F.col("count") > crowd_size).select("block"))
+
+    def common_start(text: Column) -> Column:
+        first, last = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        first_difference = F.array_position(F.zip_with(first, last, lambda a, b: a == b), False)
+        return F.greatest(first_difference - 1 - MAX_EDITS, F.lit(0)).cast("int")
+
+    rests = lookup(blocked, crowded, "block", "left_semi").groupBy("block")
+    front, back = common_start(F.col("rest")), common_start(F.reverse("rest"))
+    return rests.agg(front.alias("front"), back.alias("back"))
+
+
+def _trim(rows: DataFrame) -> DataFrame:
+    dropped = F.col("front") + F.col("back")
+    rest = F.substr("rest", F.col("front") + 1, F.length("rest") - dropped)
+    return rows.withColumns({"rest": rest, "length": F.col("length") - dropped}).drop("front", "back")
+
+
+def _compare_small_blocks(probes: DataFrame, blocked: SizedTable, crowded: SizedTable) -> DataFrame:
+    """The ``value``, ``term`` and ``distance`` of the near pairs that meet in a block that is not crowded."""
+    small_blocks = lookup(blocked.df.select("block", "term"), crowded, "block", "left_anti")
+    pairs = lookup(probes.select("block", "value"), blocked.derive(small_blocks), "block")
+    compared = pairs.select("value", "term", F.levenshtein("value", "term", MAX_EDITS).alias("distance"))
+    return compared.where(F.col("distance") >= 0)
+
+
 def _split_entries(entries: DataFrame) -> DataFrame:
     """Put each term into the sub-blocks of its three segments.
 

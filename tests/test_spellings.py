@@ -5,7 +5,9 @@ from collections import Counter
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
+from starwright.operators import edit_distance
 from starwright.operators.components import connected_components
 from starwright.operators.edit_distance import nearest_terms, one_edit_links
 from starwright.plans import translation
@@ -72,7 +74,10 @@ def test_links_connect_exactly_what_single_edits_connect(spark):
 @pytest.mark.parametrize("crowd_size", [1, 1000])
 def test_no_near_term_is_missed_however_crowded_its_block(spark, crowd_size):
     terms = random_texts(2, 120, "abع😀", range(0, 8)) + random_texts(3, 60, "0123", [3, 4], "BSc ")
+    terms += random_texts(7, 40, "01a", [1, 2, 3], "Master of aa")
     values = random_texts(4, 200, "abcع😀", range(0, 10)) + random_texts(5, 80, "01239", [2, 4, 5], "BSx ")
+    for stem in ("Mster of aa", "Msterof aa", "Masster of aa", "Master of a"):
+        values = sorted({*values, *random_texts(8, 30, "01a9", range(5), stem)})
     found = nearest_terms(
         frame(spark, [(value,) for value in values], "text string"),
         "text",
@@ -83,6 +88,31 @@ def test_no_near_term_is_missed_however_crowded_its_block(spark, crowd_size):
     assert_same_rows(rows_of(found), [(value, *nearest_by_hand(value, terms)) for value in values])
 
 
+@pytest.mark.parametrize("layout", ["{stem}{own}", "{own}{stem}", "{half}{own}{half}"])
+def test_titles_with_a_long_common_stem_take_few_passes_and_rows(spark, layout, monkeypatch):
+    stem = "".join(random.Random(1).choices("abcdefgh ع😀", k=1600))
+    rng, owns = random.Random(2), random_texts(6, 110, "0123456789", [3])[:100]
+    terms = [layout.format(stem=stem, half=stem[:800], own=own) for own in owns]
+
+    def misspelled(text):
+        for _ in range(rng.randint(1, 3)):
+            place = rng.choice([0, 1, 799, 801, 802, 1600, 1602, rng.randrange(1600)])
+            text = text[:place] + rng.choice(["", "7", "77"]) + text[place + rng.randint(0, 1) :]
+        return text
+
+    known = frame(spark, [(term,) for term in terms], "term string")
+    values = frame(spark, [(text,) for text in set(map(misspelled, terms))], "text string")
+    stored, materialize = [], edit_distance.materialize
+    monkeypatch.setattr(edit_distance, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    found = nearest_terms(values, "text", known, "term")
+    assert sum("term" in table.df.columns for table in stored) <= 4
+    assert sum(table.row_count for table in stored) < 10_000
+
+    pairs = values.crossJoin(known).selectExpr("*", "levenshtein(text, term, 2) AS edits")
+    nearest = pairs.groupBy("text").agg(F.expr("min(struct(edits, term)) FILTER (WHERE edits >= 0) AS best"))
+    assert rows_of(found) == rows_of(nearest.select("text", "best.term", "best.edits"))
+
+
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
