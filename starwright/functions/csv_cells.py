@@ -23,6 +23,7 @@ _MARKER_CELLS = ", ".join(f"'{marker}', '\"{marker}\"'" for marker in MISSING_MA
 _CELL = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
 _LINE = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
 _NEXT_CELL = rf"\G({_CELL}),"
+_OPEN_LINE = rf'\A(?:(?:{_CELL}),)*+"(?:[^"]++|"")*+\z'
 
 
 def split_line(line: Column) -> Column:
@@ -32,6 +33,11 @@ def split_line(line: Column) -> Column:
     )
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """True if the line is sound up to its last cell, and that cell's quote is not closed."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)
+
+
 def unquote(cell: Column) -> Column:
     """A cell's text without its enclosing quotes and with doubled quotes made single."""
     inner = cell.substr(F.lit(2), F.length(cell) - 2)

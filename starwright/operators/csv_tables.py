@@ -63,9 +63,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
     A malformed header has no cells; neither has a file of empty lines, whose number is null.
     """
     place = F.when(F.col("line_text") != "", F.col("line_no"))
-    first = lines.groupBy("file_id").agg(
-        F.min(place).alias("header_line"), F.min_by("line_text", place).alias("text")
-    )
+    places = materialize(lines.groupBy("file_id").agg(F.min(place).alias("header_line")))
+    on_header = {"file_id": "file_id", "line_no": "header_line"}
+    texts = lookup(lines, places, on_header, "left_semi").select("file_id", F.col("line_text").alias("text"))
+    first = places.df.join(texts, "file_id", "left")
     text = F.regexp_replace("text", rf"\A{_BYTE_ORDER_MARK}", "")
     cells = F.transform(split_line(text), unquote)
     no_cells = F.array().cast("array<string>")

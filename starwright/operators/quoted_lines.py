@@ -1,0 +1,72 @@
+"""Joining the lines of CSV records whose quoted cells hold line breaks, without a task per file.
+
+Whether a line begins inside quotes depends on all lines before it. But each line either sets that
+state, flips it or leaves it, and so does any stretch of lines. Stretches are therefore worked out
+side by side, and only one summary of each is passed along its file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from starwright.functions.csv_cells import leaves_quote_open
+from starwright.operators.lookup import lookup
+from starwright.operators.numbering import with_running_totals
+from starwright.sources.tables import materialize
+
+STRETCH_LINES = 100_000
+
+
+def join_quoted_lines(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
+    """Turn numbered lines into records, each under the number of its first line.
+
+    A record's lines are joined by line feeds. A quote that is never closed takes the rest of its
+    file into one record, which then counts as malformed.
+    """
+    text = F.col("line_text")
+    opens, stays_open = leaves_quote_open(text), leaves_quote_open(F.concat(F.lit('"'), text))
+    effects = lines.withColumns(
+        {
+            "stretch": F.floor(F.col("line_no") / stretch_lines),
+            "set_to": F.when(opens == stays_open, opens.cast("int")),
+            "flips": (opens & ~stays_open).cast("int"),
+        }
+    )
+    in_stretch = Window.partitionBy("file_id", "stretch").orderBy("line_no")
+    composed = _compose(effects, in_stretch)
+    before = {f"earlier_{name}": F.lag(name).over(in_stretch) for name in ("set_to", "flips")}
+    stored = materialize(composed.withColumns(before))
+
+    in_file = Window.partitionBy("file_id").orderBy("stretch")
+    summaries = stored.df.groupBy("file_id", "stretch").agg(
+        *(F.max_by(name, "line_no").alias(name) for name in ("set_to", "flips"))
+    )
+    state_at_start = F.lag(F.coalesce("set_to", "flips"), default=0).over(in_file).alias("start")
+    starts = materialize(_compose(summaries, in_file).select("file_id", "stretch", state_at_start))
+
+    def state(set_to: str, flips: str) -> Column:
+        return F.coalesce(set_to, (F.col("start") + F.coalesce(flips, F.lit(0))) % 2)
+
+    placed = lookup(stored.df, starts, ["file_id", "stretch"]).select(
+        *lines.columns,
+        state("earlier_set_to", "earlier_flips").alias("inside"),
+        state("set_to", "flips").alias("goes_on"),
+    )
+
+    is_whole = F.col("inside") + F.col("goes_on") == 0
+    parts = materialize(placed.where(~is_whole))
+    numbered = with_running_totals(parts, ["file_id", "line_no"], {"record": 1 - F.col("inside")})
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    records = numbered.groupBy("file_id", "record").agg(
+        F.min("line_no").alias("line_no"), F.array_join(in_order["line_text"], "\n").alias("line_text")
+    )
+    return placed.where(is_whole).select(*lines.columns).unionByName(materialize(records.drop("record")).df)
+
+
+def _compose(effects: DataFrame, order: WindowSpec) -> DataFrame:
+    """Replace each row's effect by that of all rows up to it: the state it sets, or else its flips."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    flipped = effects.withColumn("flips", (F.sum("flips").over(so_far) % 2).cast("int"))
+    last_set = F.last(F.col("set_to") + F.col("flips"), ignorenulls=True).over(so_far)
+    return flipped.withColumn("set_to", (last_set + F.col("flips")) % 2)

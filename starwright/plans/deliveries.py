@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.functions.cells import fingerprint
+from starwright.functions.cells import fingerprint, sum_or_zero
 from starwright.operators import csv_tables
-from starwright.operators.cleaning import COPIES, CleaningReport, clean
+from starwright.operators.cleaning import COPIES, CleaningReport, clean, drop_empty_rows
 from starwright.operators.csv_tables import ParsedLines
 from starwright.operators.quality import report_row_checks
-from starwright.operators.recode import translate_values
+from starwright.operators.recode import rename_columns, translate_values
 from starwright.operators.schema import apply_schema
 from starwright.operators.star import Star, build_star
 from starwright.plans.inputs import (
+    BATCH_CELLS,
     BATCH_COLUMNS,
     BATCH_FILE_SCHEMA,
+    BATCH_TEXT_COLUMNS,
     COUNTRY_COLUMNS,
     COUNTRY_FILE_SCHEMA,
     STAGED_BATCH_SCHEMA,
     read_header_dictionary,
     read_input,
 )
-from starwright.plans.staging import STAGED_BATCHES, STAGED_COUNTRIES, with_country_groups
-from starwright.plans.star import COUNTRIES, SCHOLARSHIP_STAR, country_members
+from starwright.plans.staging import STAGED_BATCHES, STAGED_COUNTRIES, unique_countries, with_country_groups
+from starwright.plans.star import COUNTRIES, SCHOLARSHIP_STAR, TRACEABLE_STAR, country_members
 from starwright.session import concurrently
-from starwright.sources.csv_files import read_lines
+from starwright.sources.csv_files import read_csv, read_lines
 from starwright.sources.scratch import new_folder, scratch_scope
-from starwright.sources.tables import SizedTable
+from starwright.sources.tables import SizedTable, materialize
+
+log = logging.getLogger(__name__)
 
 BATCH_LINES = "batch_lines"
 COUNTRY_LINES = "country_lines"
+EXPORTED_INDEX, EXPORTED_SPARE = "Unnamed: 0", "remarks.1"
 
 
 @dataclass(frozen=True)
@@ -67,17 +73,19 @@ def build_star_from_csv(
     values: SizedTable,
     *,
     strict: bool = False,
+    multi_line: bool = False,
 ) -> CsvBuild:
     """Take raw batch and country CSV files to a cleaned, translated, stored and checked star.
 
     ``headers`` and ``values`` are the two dictionaries. Besides the three star tables, the parsed
     lines are stored as ``batch_lines`` and ``country_lines``, with the malformed ones set apart.
-    A second run replaces them all. With ``strict``, an empty star table raises an error.
+    A second run replaces them all. With ``strict``, an empty star table raises an error. With
+    ``multi_line``, a quoted cell of a batch file may hold line breaks.
     """
     with scratch_scope():
         (batches, batch_report), (countries, country_report) = concurrently(
             spark,
-            lambda: _stage_batch_files(spark, batch_path, output_root, headers, values),
+            lambda: _stage_batch_files(spark, batch_path, output_root, headers, values, multi_line),
             lambda: _stage_country_file(spark, country_path, output_root),
         )
         members = country_members(with_country_groups(countries.df))
@@ -86,6 +94,44 @@ def build_star_from_csv(
     return CsvBuild(star, row_counts, batch_report, country_report)
 
 
+def build_star_from_export(
+    spark: SparkSession, export_path: str, countries: DataFrame, values: SizedTable, output_root: str
+) -> DataFrame:
+    """Store the star of a dataframe's CSV export, and return its facts with their records' remarks.
+
+    The export's unnamed index column is the record id, and its last two columns are both headed
+    ``remarks``. Quoted cells may span lines, and a size that is no number counts as missing. Each
+    name in ``countries`` is one member. The remarks are returned as read, uncleaned.
+    """
+    types = dict.fromkeys((*BATCH_TEXT_COLUMNS, "remarks", EXPORTED_SPARE), "string")
+    types |= {EXPORTED_INDEX: "bigint", "student_count": "double"}
+    export = read_csv(spark, export_path, types, multi_line=True, bad_cells="bad_cells")
+    named = rename_columns(export, {EXPORTED_INDEX: "record_id", EXPORTED_SPARE: "spare"})
+    records = materialize(named, bad_cells=sum_or_zero("bad_cells"))
+    log.info("%d records, %d cells that are no numbers", records.row_count, records.metrics["bad_cells"])
+
+    members = {COUNTRIES.table: country_members(unique_countries(with_country_groups(countries)))}
+    with scratch_scope():
+        cleaned = clean(records.df, BATCH_CELLS, "record_id")
+        translated = translate_values(cleaned.df.select("record_id", *BATCH_COLUMNS), values)
+        staged = materialize(apply_schema(translated, STAGED_BATCH_SCHEMA))
+        star = build_star(TRACEABLE_STAR, staged, members, output_root)
+    report_row_checks(star.tables())
+    remarked = drop_empty_rows(records.df, ["remarks", "spare"]).select("record_id", "remarks", "spare")
+    return star.joined().join(remarked, "record_id", "left").select(
+        "scholarships_id",
+        "record_id",
+        "country_name",
+        "spec_desc",
+        "academic_year",
+        "educational_level",
+        "sex",
+        "student_count",
+        "remarks",
+        "spare",
+    )
+
+
 def load_batch_files(
     spark: SparkSession, path: str, headers: SizedTable, output_root: str
 ) -> DataFrame:
@@ -125,10 +171,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_batch_lines(
-    spark: SparkSession, path: str, headers: SizedTable, root: str
+    spark: SparkSession, path: str, headers: SizedTable, root: str, multi_line: bool = False
 ) -> ParsedLines:
     with scratch_scope():
-        parsed = csv_tables.parse_by_header(read_lines(spark, path), headers, BATCH_COLUMNS)
+        lines = read_lines(spark, path, multi_line=multi_line)
+        parsed = csv_tables.parse_by_header(lines, headers, BATCH_COLUMNS)
         return parsed.store(root, BATCH_LINES)
 
 
@@ -139,9 +186,9 @@ def _store_country_lines(spark: SparkSession, path: str, root: str) -> ParsedLin
 
 
 def _stage_batch_files(
-    spark: SparkSession, path: str, root: str, headers: SizedTable, values: SizedTable
+    spark: SparkSession, path: str, root: str, headers: SizedTable, values: SizedTable, multi_line: bool
 ) -> tuple[SizedTable, CleaningReport]:
-    rows = _store_batch_lines(spark, path, headers, root).rows()
+    rows = _store_batch_lines(spark, path, headers, root, multi_line).rows()
     # The files carry no id. Ordering facts by their content keeps keys free of file names.
     rows = rows.withColumn("record_id", fingerprint(BATCH_COLUMNS))
     cleaned = clean(rows, BATCH_COLUMNS, "record_id")

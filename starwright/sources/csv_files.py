@@ -5,7 +5,8 @@ Files are split across tasks like any other text, so one huge delivery does not
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,56 +14,86 @@ from pyspark.sql import types as T
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from starwright.functions.cells import columns
+from starwright.functions.cells import column
 from starwright.functions.csv_cells import split_line, unless_marker
 from starwright.functions.numbers import fitting_type
 from starwright.operators.lookup import lookup
-from starwright.operators.numbering import with_row_tags
+from starwright.operators.quoted_lines import join_quoted_lines
 from starwright.operators.schema import apply_schema
 from starwright.session import default_settings
 from starwright.sources.files import listing_settings
 from starwright.sources.tables import materialize
 
-_MISFIT = "_misfit_record"
+_MISFIT, _BAD_CELLS = "_misfit_record", "_bad_cells"
 
 
 class MalformedCsvError(ValueError):
-    """Some records of a CSV table cannot be bound to its header."""
+    """The files of a CSV table differ in their headers, or some records or cells do not fit it."""
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, *, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    *,
+    multi_line: bool = False,
+    bad_cells: str | None = None,
 ) -> DataFrame:
-    """UTF-8 files with one and the same header as a table. Nothing is trimmed.
-
-    Markers such as ``NA`` and the cells that a short record lacks are null. A column has the type
-    given in ``types``, or else the one that fits all of its cells, which one pass over the files
-    finds out. That pass raises :class:`MalformedCsvError` if a record has more cells than the header.
-    ``multi_line`` allows line breaks in quoted cells, at the price of one task per file.
+    """UTF-8 files with one and the same header as a table, named by :func:`column_names`.
+
+    Nothing is trimmed. Markers such as ``NA`` and the cells that a short record lacks are null. A
+    column has the type given in ``types``, or else the one that fits all of its cells, which one
+    pass over the files finds out. That pass raises :class:`MalformedCsvError` if a record has more
+    cells than the header or a cell does not fit its given type; with ``bad_cells``, such cells become
+    null and are counted in a column of that name. ``multi_line`` allows line breaks in quoted cells,
+    at the price of one task per file.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    names = reader.csv(path).columns
+    _check_headers_agree(spark, path)
+    reader = spark.read.options(escape='"', multiLine=multi_line)
+    names = column_names(reader.csv(path, header=False).first() or ())
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*names, _MISFIT)])
-    records = reader.csv(path, as_text, columnNameOfCorruptRecord=_MISFIT)
+    records = reader.csv(path, as_text, header=True, columnNameOfCorruptRecord=_MISFIT)
     cells = records.withColumns({name: unless_marker(name) for name in names})
 
-    # Spark calls short records corrupt too; only the others would lose cells.
+    # Spark calls short records corrupt too; only the others would lose cells. It notices them only
+    # if it parses every column, hence the counts.
     is_short = F.size(split_line(F.btrim(_MISFIT, F.lit("\r\n")))) <= len(names)
     malformed = F.col(_MISFIT).isNotNull() & ~F.coalesce(is_short, F.lit(False))
-    faults, *fitting = cells.agg(F.count_if(malformed), *map(fitting_type, columns(names))).first()
+    types = dict(types or {})
+    fitting = (F.count(column(name)) if name in types else fitting_type(column(name)) for name in names)
+    checked = apply_schema(cells, _schema({n: types[n] for n in names if n in types}), bad_cells=_BAD_CELLS)
+    faults, misfits, *found = checked.agg(F.count_if(malformed), F.sum(_BAD_CELLS), *fitting).first()
     if faults:
         raise MalformedCsvError(f"{faults} record(s) under {path} do not fit the {len(names)} header cells")
+    if misfits and not bad_cells:
+        raise MalformedCsvError(f"{misfits} cell(s) under {path} do not fit their declared types")
+    return apply_schema(cells.drop(_MISFIT), _schema(dict(zip(names, found)) | types), bad_cells=bad_cells)
 
-    chosen = {**dict(zip(names, fitting)), **(types or {})}
-    schema = T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in chosen.items()])
-    return apply_schema(cells.drop(_MISFIT), schema)
 
+def column_names(header: Sequence[str | None]) -> list[str]:
+    """Distinct names for header cells, as dataframe libraries give them.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files under ``path`` as ``file_id`` (the file's path), ``line_no`` and ``line_text``."""
-    with default_settings(spark, listing_settings(spark)):
-        scanned = scan_text(spark.read, path)
-    return number_lines(scanned)
+    A blank cell in place n, from 0, is ``Unnamed: n``. A repeated one gets the first free suffix of
+    ``.1``, ``.2`` and so on. Spark ignores case, so ``Id`` repeats ``id``.
+    """
+    written = [cell or f"Unnamed: {place}" for place, cell in enumerate(header)]
+    taken, seen, names = {name.lower() for name in written}, set(), []
+    for name in written:
+        if name.lower() in seen:
+            name = next(f"{name}.{n}" for n in count(1) if f"{name}.{n}".lower() not in taken)
+        taken.add(name.lower())
+        seen.add(name.lower())
+        names.append(name)
+    return names
+
+
+def read_lines(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+    """The UTF-8 files under ``path`` as ``file_id`` (the file's path), ``line_no`` and ``line_text``.
+
+    With ``multi_line``, the lines that a quoted cell spans are one, under the number of the first.
+    """
+    lines = number_lines(_scan_files(spark, path))
+    return join_quoted_lines(lines) if multi_line else lines
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -82,9 +113,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """Turn the result of :func:`scan_text` into lines numbered from 1 within each file.
 
     A task reads a split in order, so the split's lines get consecutive tags. Only a count per
-    split is shuffled to find where in its file each split starts; the lines themselves are not.
+    split is shuffled to find where in its file each split starts; the lines themselves are neither
+    shuffled nor copied, but read from their files again, which must not change meanwhile.
     """
-    tagged = with_row_tags(scanned, "tag").df
+    tagged = _with_fixed_tasks(scanned).withColumn("tag", F.monotonically_increasing_id())
     splits = tagged.groupBy("file_id", "split_start").agg(
         F.count("*").alias("lines"), F.min("tag").alias("first_tag")
     )
@@ -94,3 +126,33 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return lookup(tagged, shifts, ["file_id", "split_start"]).select(
         "file_id", (F.col("tag") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def _scan_files(spark: SparkSession, path: str) -> DataFrame:
+    with default_settings(spark, listing_settings(spark)):
+        return scan_text(spark.read, path)
+
+
+def _with_fixed_tasks(scan: DataFrame) -> DataFrame:
+    """The same rows, always dealt to tasks in the same way.
+
+    Spark cuts files anew for every job, by the number of cores that it has at that moment.
+    """
+    session = scan.sparkSession
+    rows = scan._jdf.queryExecution().toRdd()
+    return DataFrame(session._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False), session)
+
+
+def _check_headers_agree(spark: SparkSession, path: str) -> None:
+    """Compare the files' first lines as they are written, by their hashes."""
+    starts = _scan_files(spark, path).where((F.col("split_start") == 0) & (F.col("line_text") != ""))
+    tagged = starts.withColumn("tag", F.monotonically_increasing_id())
+    headers = tagged.groupBy("file_id").agg(F.min_by(F.xxhash64("line_text"), "tag").alias("hash"))
+    examples = headers.groupBy("hash").agg(F.min("file_id").alias("file_id")).take(2)
+    if len(examples) > 1:
+        one, other = (example.file_id for example in examples)
+        raise MalformedCsvError(f"the header does not conform between {one} and {other}")
+
+
+def _schema(types: Mapping[str, str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in types.items()])

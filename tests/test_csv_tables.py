@@ -52,6 +52,29 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_csv(spark, str(tmp_path / "in"))
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_blank_and_repeated_header_cells_get_names_of_their_own(spark, tmp_path, multi_line):
+    for name in ("a", "b"):
+        write_file(tmp_path / "in" / f"{name}.csv", f',a,a,a.1,A,""\n0,1,2,3,4,{name}\n')
+    table = read_csv(spark, str(tmp_path / "in"), multi_line=multi_line)
+    assert table.columns == ["Unnamed: 0", "a", "a.2", "a.1", "A.3", "Unnamed: 5"]
+    assert rows_of(table) == [(0, 1, 2, 3, 4, "a"), (0, 1, 2, 3, 4, "b")]
+
+
+def test_a_cell_that_does_not_fit_its_declared_type_is_an_error_or_counted(spark, tmp_path):
+    path = write_file(tmp_path / "sizes.csv", 'id,size\n1,"1,200"\n2,Infinity\n3,7\n4,NA\n')
+    with pytest.raises(MalformedCsvError, match="2 cell"):
+        read_csv(spark, path, {"size": "double"})
+    counted = read_csv(spark, path, {"size": "double"}, bad_cells="bad")
+    assert rows_of(counted) == [(1, None, 1), (2, None, 1), (3, 7.0, 0), (4, None, 0)]
+
+
+def test_a_record_with_too_many_cells_is_noticed_when_all_types_are_declared(spark, tmp_path):
+    path = write_file(tmp_path / "wide.csv", "a,b\n1,2\n4,5,6\n")
+    with pytest.raises(MalformedCsvError, match="1 record"):
+        read_csv(spark, path, {"a": "string", "b": "int"})
+
+
 def test_a_lone_header_gives_an_empty_table_of_text(spark, tmp_path):
     table = read_csv(spark, write_file(tmp_path / "empty.csv", "a,b\n"))
     assert table.dtypes == [("a", "string"), ("b", "string")] and table.isEmpty()

@@ -63,5 +63,6 @@ def test_appended_rows_keep_the_types_and_may_repeat_a_row(spark):
 
 def test_two_headers_may_be_translated_to_one_name(spark):
     table = frame(spark, [("a", "b")], "land string, state string")
-    translated = translate_table(table, {"land": "country", "state": "country"}, dictionary(spark, ("b", "c")))
+    headers = {"land": "country", "state": "country"}
+    translated = translate_table(table, headers, dictionary(spark, ("b", "c")))
     assert translated.columns == ["country", "country"] and tuple(translated.first()) == ("a", "c")
