@@ -9,10 +9,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starwright.operators.growing_star import GrowingStar
 from starwright.operators.integrity import check_integrity
 from starwright.operators.profiling import profile
-from starwright.operators.star import Star, open_star
 from starwright.plans import (
     audits,
     cleaning,
@@ -28,6 +26,7 @@ from starwright.plans import (
     staging,
     star,
     storage,
+    stored,
     translation,
 )
 from starwright.plans.inputs import read_header_dictionary, read_input, read_value_dictionary
@@ -56,6 +55,7 @@ _JOB_MODULES = (
     staging,
     star,
     storage,
+    stored,
     translation,
 )
 
@@ -111,13 +111,33 @@ def _build(arguments: argparse.Namespace) -> None:
         read_header_dictionary(spark, arguments.data),
         read_value_dictionary(spark, arguments.data),
         strict=True,
+        multi_line=arguments.multi_line,
     )
 
 
+def _build_from_export(arguments: argparse.Namespace) -> None:
+    spark = cluster_session()
+    countries = read_input(spark, arguments.data, "country_stats")
+    values = read_value_dictionary(spark, arguments.data)
+    deliveries.build_star_from_export(spark, arguments.export, countries, values, arguments.output)
+
+
+def _report(arguments: argparse.Namespace) -> None:
+    report = stored.report_on_star(star.open_scholarship_star(cluster_session(), arguments.star))
+    _deliver(report, "report", arguments.output)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
-    stores_tables = "output_root" in inspect.signature(job).parameters
-    options = {"output_root": arguments.output} if stores_tables else {}
+    accepted = inspect.signature(job).parameters
+    given = {"star_root": arguments.star, "year": arguments.year}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unknown := sorted(options.keys() - accepted.keys()):
+        raise SystemExit(f"{arguments.job} takes no {' or '.join(unknown)}")
+    if arguments.data is None and (arguments.star is None or "year" in accepted):
+        raise SystemExit(f"{arguments.job} needs --data")
+    if "output_root" in accepted:
+        options["output_root"] = arguments.output
     _deliver(job(cluster_session(), arguments.data, **options), arguments.job, arguments.output)
 
 
@@ -127,25 +147,18 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    _open_star(arguments.star).create_views()
+    star.open_scholarship_star(cluster_session(), arguments.star).create_views()
     _deliver(cluster_session().sql(arguments.query), "query", arguments.output)
 
 
 def _check(arguments: argparse.Namespace) -> None:
-    checks = check_integrity(_open_star(arguments.star)).collect()
+    checks = check_integrity(star.open_scholarship_star(cluster_session(), arguments.star)).collect()
     for check in checks:
         print(f"{check.table_name}: {check.faults} {check.check_name}")
     if not all(check.passed for check in checks):
         raise SystemExit(1)
 
 
-def _open_star(root: str) -> Star:
-    """The star under ``root``, whether it was built at once or has grown load by load."""
-    spark = cluster_session()
-    growing = GrowingStar(spark, star.SCHOLARSHIP_STAR, root)
-    return growing.open() if growing.finished_loads() else open_star(spark, star.SCHOLARSHIP_STAR, root)
-
-
 def _deliver(result: DataFrame, name: str, output_root: str | None) -> None:
     if output_root is None:
         result.show(SHOWN_ROWS, truncate=40)
@@ -172,11 +185,25 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--countries", required=True, help="country CSV file")
     build.add_argument("--data", required=True, help="folder of the header and value dictionaries")
     build.add_argument("--output", required=True, help="root folder of the star")
+    build.add_argument("--multi-line", action="store_true", help="quoted batch cells may hold line breaks")
     build.set_defaults(command=_build)
 
+    export = commands.add_parser("build-from-export", help="build the star from a dataframe's CSV export")
+    export.add_argument("export", help="CSV file with an unnamed index column, or a folder of them")
+    export.add_argument("--data", required=True, help="folder of the country list and value dictionary")
+    export.add_argument("--output", required=True, help="root folder of the star")
+    export.set_defaults(command=_build_from_export)
+
+    report = commands.add_parser("report", help="check, count and list a stored star; it is only read")
+    report.add_argument("--star", required=True, help="root folder of the star")
+    report.add_argument("--output", help=result_help)
+    report.set_defaults(command=_report)
+
     run = commands.add_parser("run", help="run one batch job")
     run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
-    run.add_argument("--data", required=True, help=data_help)
+    run.add_argument("--data", help=data_help)
+    run.add_argument("--star", help="for jobs on a star: read this stored one instead of building one")
+    run.add_argument("--year", help="for star_year_reload: the academic year to replace")
     run.add_argument("--output", help=f"keep the job's tables here, and {result_help}")
     run.set_defaults(command=_run)
 

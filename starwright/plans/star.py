@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import sum_or_zero
+from starwright.operators.growing_star import GrowingStar
 from starwright.operators.integrity import check_integrity
 from starwright.operators.quality import check_has_rows
 from starwright.operators.star import (
@@ -16,6 +17,7 @@ from starwright.operators.star import (
     StarModel,
     build_star,
     derived_members,
+    open_star,
     write_dimension,
 )
 from starwright.plans.inputs import FEMALE, MALE, output_folder, read_input
@@ -102,6 +104,12 @@ def build_scholarship_star(
         return build_star(SCHOLARSHIP_STAR, *stage_star_inputs(spark, data_dir, records), root)
 
 
+def open_scholarship_star(spark: SparkSession, root: str) -> Star:
+    """The star under ``root``, for reading, whether it was built at once or has grown load by load."""
+    growing = GrowingStar(spark, SCHOLARSHIP_STAR, root)
+    return growing.open() if growing.finished_loads() else open_star(spark, SCHOLARSHIP_STAR, root)
+
+
 def country_dimension(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -170,11 +178,9 @@ def fact_trimmed_keys(
     )
 
 
-def star_quality_suite(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
-) -> DataFrame:
-    """Build the star and report, for each stored table, its row count and whether it has rows."""
-    tables = build_scholarship_star(spark, data_dir, output_root).tables()
+def star_quality_suite(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
+    """Report, for each table of the star, its row count and whether it has rows."""
+    tables = _star_to_read(spark, data_dir, star_root).tables()
     return check_has_rows(
         {
             "country": tables[COUNTRIES.table],
@@ -184,44 +190,46 @@ def star_quality_suite(
     )
 
 
-def star_integrity_check(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Build the star and check that its keys are dense, its names unique and its facts not orphaned."""
-    return check_integrity(build_scholarship_star(spark, data_dir, output_root))
+def star_integrity_check(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
+    """Check that the star's keys are dense, its names unique and its facts not orphaned."""
+    return check_integrity(_star_to_read(spark, data_dir, star_root))
 
 
-def star_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Build the star and return :func:`country_report` of it."""
-    return country_report(build_scholarship_star(spark, data_dir, output_root))
+def star_report(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
+    """List the star's facts with their specialization, country and population."""
+    return country_report(_star_to_read(spark, data_dir, star_root))
 
 
-def report_preview(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def report_preview(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
     """The report's 50 rows with the lowest ids; each task passes on only its own first 50."""
-    return star_report(spark, data_dir, output_root).orderBy("scholarships_id").limit(PREVIEW_ROWS)
+    return star_report(spark, data_dir, star_root).orderBy("scholarships_id").limit(PREVIEW_ROWS)
 
 
-def fact_counts_by_sex(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
-) -> DataFrame:
-    """Build the star and return :func:`batches_by_sex` of it."""
-    return batches_by_sex(build_scholarship_star(spark, data_dir, output_root))
+def fact_counts_by_sex(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
+    """Count the star's male and female batches."""
+    return batches_by_sex(_star_to_read(spark, data_dir, star_root), ids_may_repeat=star_root is not None)
 
 
 def ad_hoc_star_query(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, query: str | None = None
+    spark: SparkSession, data_dir: str, star_root: str | None = None, query: str | None = None
 ) -> DataFrame:
-    """Build the star, open it as views and answer a SQL query; by default a regional overview."""
-    build_scholarship_star(spark, data_dir, output_root).create_views()
+    """Open the star as views and answer a SQL query; by default a regional overview."""
+    _star_to_read(spark, data_dir, star_root).create_views()
     return spark.sql(query or REGIONAL_OVERVIEW)
 
 
+# Facts are summed before the joins, so even the most frequent specialization brings few rows to them.
 REGIONAL_OVERVIEW = """
     SELECT trim(c.world_region) AS world_region,
            f.academic_year,
            count(DISTINCT c.country_name) AS destinations,
            count(DISTINCT s.spec_desc) AS specializations,
-           count(*) AS batches,
-           coalesce(sum(f.student_count), 0) AS students
-    FROM scholarships AS f
+           CAST(sum(f.batches) AS BIGINT) AS batches,
+           coalesce(sum(f.students), 0) AS students
+    FROM (
+        SELECT country_id, spec_id, academic_year, count(*) AS batches, sum(student_count) AS students
+        FROM scholarships GROUP BY country_id, spec_id, academic_year
+    ) AS f
     JOIN countries AS c ON c.country_id = f.country_id
     JOIN specializations AS s ON s.spec_id = f.spec_id
     GROUP BY trim(c.world_region), f.academic_year
@@ -246,11 +254,10 @@ def country_report(star: Star) -> DataFrame:
     )
 
 
-def batches_by_sex(star: Star) -> DataFrame:
-    """The number of male and of female batches, 0 if none. Fact ids are unique, so no distinct."""
-    counts = star.facts.agg(
-        *(F.count_if(F.col("sex") == code).alias(code) for code in (MALE, FEMALE))
-    )
+def batches_by_sex(star: Star, ids_may_repeat: bool = False) -> DataFrame:
+    """The number of male and of female batches, 0 if none. A star just built needs no distinct."""
+    facts = star.facts.select("scholarships_id", "sex").distinct() if ids_may_repeat else star.facts
+    counts = facts.agg(*(F.count_if(F.col("sex") == code).alias(code) for code in (MALE, FEMALE)))
     return counts.unpivot([], [MALE, FEMALE], "sex", "batches")
 
 
@@ -263,6 +270,13 @@ def totals_by_member(star: Star) -> DataFrame:
     )
 
 
+def _star_to_read(spark: SparkSession, data_dir: str, star_root: str | None) -> Star:
+    """The star under ``star_root``, which is never written to, or else one built in scratch."""
+    if star_root is None:
+        return build_scholarship_star(spark, data_dir)
+    return open_scholarship_star(spark, star_root)
+
+
 def _store_staged_batches(spark: SparkSession, data_dir: str, records: DataFrame | None) -> SizedTable:
     cleaned = cleaned_batches(spark, data_dir, records)
     in_star = cleaned.with_rows(cleaned.df.drop("scholarship_type"))

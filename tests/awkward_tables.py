@@ -111,7 +111,7 @@ def write_awkward_tables(folder):
     for name, rows in tables.items():
         rng.shuffle(rows)
         pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
-    for name, table in _order_tables().items():
+    for name, table in (_order_tables() | _stored_star(rng)).items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
@@ -119,7 +119,8 @@ def write_awkward_tables(folder):
 def write_empty_tables(folder):
     """Write all input tables without rows, and return the folder's path."""
     tables = {name: arrow_table([], schema) for name, schema in SCHEMAS.items()}
-    tables.update({name: table.slice(0, 0) for name, table in _order_tables().items()})
+    others = _order_tables() | _stored_star(random.Random(7))
+    tables.update({name: table.slice(0, 0) for name, table in others.items()})
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -214,6 +215,43 @@ def _country_lines():
     return [(3 * place + 1, text) for place, text in enumerate(lines)]
 
 
+def _stored_star(rng):
+    """A star with copies, contested and negative keys, repeated names and dangling references."""
+    names = ["Norland ", "Sudmark", "Twinland", "Twinland", "Arab Countries", None, None, "Padland"]
+    names.append("Norland ")
+    countries = [(key, name, 10 * key, rng.choice([1.5, NAN])) for key, name in enumerate(names, -1)]
+    countries += [countries[1], (2, "Contested", 0, 1.0), (9, "Zeroland", 0, NAN), (9, "Zeroland", 0, None)]
+    members = list(enumerate(["Law ", "Law", None, "", "Law ", "lab", None, "طب 😀"], -2))
+    members += [members[0], (3, "Contested"), (40, "unused")]
+    facts = [
+        (
+            rng.randrange(-3, 150),
+            rng.choice([*range(-2, 6), None, 2**40]),
+            rng.choice([*range(-1, 10), None]),
+            rng.choice(YEARS),
+            rng.choice(["msc", None]),
+            rng.choice(["1", "2", "2 ", None]),
+            rng.choice(SIZES),
+        )
+        for _ in range(200)
+    ]
+    facts += [*facts[:30], (900, 0, 0, "2018", "msc", "1", 1.0)]
+
+    def table(rows, **types):
+        return pa.table(list(map(list, zip(*rows))), schema=pa.schema(types))
+
+    key, text = pa.int64(), pa.string()
+    fact_types = dict.fromkeys(["scholarships_id", "spec_id", "country_id"], key)
+    fact_types |= dict.fromkeys(["academic_year", "educational_level", "sex"], text)
+    return {
+        "stored_scholarships": table(facts, **fact_types, student_count=pa.float32()),
+        "stored_countries": table(
+            countries, country_id=key, country_name=text, population=key, gdp_per_capita=pa.float64()
+        ),
+        "stored_specializations": table(members, spec_id=key, spec_desc=text),
+    }
+
+
 def _order_tables():
     def keys(*values):
         return pa.array(values, pa.int32())

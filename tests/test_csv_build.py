@@ -1,11 +1,16 @@
 """From CSV files on disk to a stored star. All file contents are made up for the tests."""
 
+import csv
+import io
 import logging
+import random
 
 import pytest
 
 from starwright import cli
+from starwright.operators.csv_tables import file_headers
 from starwright.operators.quality import QualityCheckError
+from starwright.operators.quoted_lines import join_quoted_lines
 from starwright.operators.recode import as_dictionary
 from starwright.plans.deliveries import (
     BATCH_LINES,
@@ -16,7 +21,7 @@ from starwright.plans.deliveries import (
 from starwright.plans.star import batches_by_sex, country_report
 from starwright.sources.csv_files import read_lines
 from starwright.sources.tables import materialize, read_table, write_table
-from tests.support import frame, rows_of, settings, write_file
+from tests.support import executed_plan, files_under, frame, rows_of, settings, write_file
 
 HEADER = "السنة,بلد,scholarship_type,level ,specialization,sex,student_count"
 BATCHES = """\
@@ -66,10 +71,38 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     write_file(tmp_path / "in" / "large.csv", "\n".join(lines) + "\n")
     write_file(tmp_path / "in" / "windows.csv", "a\r\nb\rc\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        read = sorted(read_lines(spark, str(tmp_path / "in")).collect())
+        numbered = read_lines(spark, str(tmp_path / "in"))
+    read = sorted(numbered.collect())
     assert [(line.line_no, line.line_text) for line in read] == [*enumerate(lines, 1), (1, "a"), (2, "b\rc")]
 
 
+def test_headers_are_found_without_sorting_or_copying_the_lines(spark, tmp_path):
+    lines = read_lines(spark, write_file(tmp_path / "one.csv", "\n\na,b\n1,2\n"))
+    assert "line_text" not in "".join(line for line in executed_plan(lines).splitlines() if "parquet" in line)
+    assert "SortAggregate" not in executed_plan(file_headers(lines))
+    assert rows_of(file_headers(lines).drop("file_id")) == [(3, ["a", "b"])]
+
+
+@pytest.mark.parametrize("stretch_lines", [1, 3, 1000])
+def test_lines_within_quotes_are_joined_across_stretches(spark, stretch_lines):
+    draw, lines, records = random.Random(stretch_lines), [], []
+    for file_id in (1, 2):
+        line_no = 1
+        for _ in range(80):
+            pieces = ["a", ",", '"', "\n", "\n\n"]
+            cells = ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(3)]
+            written = io.StringIO()
+            csv.writer(written, lineterminator="\n").writerow(cells)
+            record = draw.choice(["", 'stray"quote,']) + written.getvalue().removesuffix("\n")
+            records.append((file_id, line_no, record))
+            lines += [(file_id, number, text) for number, text in enumerate(record.split("\n"), line_no)]
+            line_no += record.count("\n") + 1
+        lines += [(file_id, line_no, '"never closed'), (file_id, line_no + 1, "a,b")]
+        records.append((file_id, line_no, '"never closed\na,b'))
+    table = frame(spark, lines, "file_id long, line_no long, line_text string").repartition(3)
+    assert sorted(rows_of(join_quoted_lines(table, stretch_lines))) == records
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, root):
     write_file(tmp_path / "in" / "a.csv", '\ufeffبلد,student_count\nx ," 7"\n"1,5"\n"open\nx,1,2\n')
     write_file(tmp_path / "in" / "b.csv", '\nstudent_count,country,بلد\n~20,"say ""hi""",ignored\nNA,NA\n')
@@ -126,6 +159,37 @@ def test_the_command_line_builds_queries_and_checks_a_star(spark, tmp_path, awkw
         cli.main(["check", "--star", root])
 
 
+def test_reports_and_checks_leave_a_built_star_as_it_is(spark, tmp_path, awkward_dir, root):
+    rows = '2015,nor,grant,fel1,law,ذكر,10,"two\nlines"\n2016,nor,grant,fel1,art,أنثى,3,\n'
+    batch_file = write_file(tmp_path / "batches.csv", f"{HEADER},remarks\n{rows}")
+    inputs = ["--batches", batch_file, "--multi-line", "--data", awkward_dir]
+    cli.main(["build", *inputs, "--countries", country_file(tmp_path, ["Norland "]), "--output", root])
+    built = files_under(root)
+
+    cli.main(["report", "--star", root, "--output", root])
+    for job in ("star_report", "fact_counts_by_sex", "star_quality_suite", "star_integrity_check"):
+        cli.main(["run", job, "--star", root, "--output", root])
+    cli.main(["run", "report_preview", "--data", awkward_dir, "--output", root])
+    assert built.items() <= files_under(root).items()
+
+    def result(name):
+        return read_table(spark, f"{root}/{cli.RESULTS}", name)
+
+    assert rows_of(result("report")) == rows_of(result("star_report")) and result("report").count() == 2
+    assert rows_of(result("fact_counts_by_sex")) == [("1", 1), ("2", 1)]
+    with pytest.raises(SystemExit, match="takes no star_root"):
+        cli.main(["run", "null_counts", "--star", root])
+
+
+def test_the_command_line_builds_from_a_dataframe_export(spark, tmp_path, awkward_dir, root):
+    header = ",academic_year,country,scholarship_type,educational_level,specialization,sex,student_count"
+    rows = '5,2015,nor,grant,msc,law,ذكر,10,"a ""note""\nhere",x\n3,2016,sud,grant,msc,,أنثى,~20,,\n'
+    export = write_file(tmp_path / "export.csv", f"{header},remarks,remarks\n{rows}")
+    cli.main(["build-from-export", export, "--data", awkward_dir, "--output", root])
+    facts = read_table(spark, root, "scholarships")["scholarships_id", "record_id", "student_count"]
+    assert rows_of(facts) == [(0, 3, None), (1, 5, 10.0)]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, root, capsys):
     cli.main(["jobs"])
     cli.main(["run", "null_counts", "--data", awkward_dir])
