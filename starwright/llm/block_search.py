@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import is_finite
-from starwright.llm.tasks import Batches, list_view, map_batches, offsets_of, owners
+from starwright.llm.tasks import Batches, list_view, map_batches, owners
 
 SHARD_ROWS = 65_536
 BLOCK_QUERIES = 8_192
@@ -59,8 +59,10 @@ def search_in_blocks(
     cells = searched.unionByName(asked, allowMissingColumns=True).repartitionById(
         shards * blocks, (F.col("shard") * blocks + F.col("block")).cast("int")
     )
-    found = map_batches(cells, partial(_search_cell, search), f"query_id long, vec_id long, score {score_type}")
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score") if highest_first else "score", "vec_id")
+    schema = f"query_id long, vec_id long, score {score_type}"
+    found = map_batches(cells, partial(_search_cell, search), schema)
+    by_score = F.desc("score") if highest_first else F.asc("score")
+    best_first = Window.partitionBy("query_id").orderBy(by_score, "vec_id")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
@@ -76,7 +78,9 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray
 
 def least(costs: np.ndarray, k: int) -> np.ndarray:
     """The places of the ``k`` least costs, ties to earlier places."""
-    within = np.flatnonzero(costs <= np.partition(costs, k - 1)[k - 1]) if len(costs) > k else np.arange(len(costs))
+    within = np.arange(len(costs))
+    if len(costs) > k:
+        within = within[costs <= np.partition(costs, k - 1)[k - 1]]
     return within[np.argsort(costs[within], kind="stable")[:k]]
 
 
@@ -88,5 +92,5 @@ def _search_cell(search: ShardSearch, batches: Batches) -> Iterator[Sequence]:
     block, shard = cell.filter(is_query), cell.filter(~is_query).sort_by("id")
     if len(block) and len(shard):
         places, scores = zip(*search(block, shard))
-        askers = owners(offsets_of([len(found) for found in places]))
-        yield block["id"].to_numpy()[askers], shard["id"].to_numpy()[np.concatenate(places)], np.concatenate(scores)
+        askers = np.repeat(block["id"].to_numpy(), [len(found) for found in places])
+        yield askers, shard["id"].to_numpy()[np.concatenate(places)], np.concatenate(scores)

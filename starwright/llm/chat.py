@@ -46,9 +46,8 @@ class PartVisitor:
     def visit(self, part: Column) -> Column:
         """Dispatch on the part's type. A null type is text, and an unknown one a plain attachment."""
         kind, piece = F.coalesce(part["type"], F.lit("text")), self.placeholder("attachment", part, F.lit(1))
-        for method in dir(self):
-            if method.startswith("visit_"):
-                piece = F.when(kind == method.removeprefix("visit_"), getattr(self, method)(part)).otherwise(piece)
+        for known in (name.removeprefix("visit_") for name in dir(self) if name.startswith("visit_")):
+            piece = F.when(kind == known, getattr(self, f"visit_{known}")(part)).otherwise(piece)
         return piece
 
     def visit_text(self, part: Column) -> Column:
@@ -92,15 +91,16 @@ def format_conversations(
     in_segment = Window.partitionBy("conv_id", "segment")
     role = F.coalesce(F.col("role"), F.lit(""))
     segment = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(2**63 - 1))
-    numbered = turns.select("conv_id", segment.alias("segment"), "turn", role.alias("role"), "parts").withColumn(
-        "number", F.row_number().over(in_segment.orderBy("turn", "role", "parts"))
-    )
+    placed_turns = turns.select("conv_id", segment.alias("segment"), "turn", role.alias("role"), "parts")
+    in_order = in_segment.orderBy("turn", "role", "parts")
+    numbered = placed_turns.withColumn("number", F.row_number().over(in_order))
     opening = F.concat(F.lit('<turn role="'), _escape(F.col("role"), _ROLE_ESCAPES), F.lit('">'))
     body = F.coalesce(F.transform("parts", lambda part: visitor.visit(part)), F.array())
-    all_pieces = F.concat(F.array(_piece(opening, "marker")), body, F.array(_piece(F.lit(_TURN_END), "marker")))
-    pieces = numbered.select(
-        "conv_id", "segment", "number", "role", F.posexplode(all_pieces).alias("order", "piece")
-    ).select("*", "piece.*", F.length("piece.text").cast("long").alias("length"))
+    first, last = (F.array(_piece(marker, "marker")) for marker in (opening, F.lit(_TURN_END)))
+    each_piece = F.posexplode(F.concat(first, body, last)).alias("order", "piece")
+    pieces = numbered.select("conv_id", "segment", "number", "role", each_piece).select(
+        "*", "piece.*", F.length("piece.text").cast("long").alias("length")
+    )
     so_far = in_segment.orderBy("number", "order").rowsBetween(Window.unboundedPreceding, 0)
     placed = pieces.withColumn("start", F.sum("length").over(so_far) - F.col("length"))
 
@@ -131,9 +131,8 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between its stretches."""
-    stretches = F.transform(
-        loss_spans, lambda span: F.substring(formatted, (span["start"] + 1).cast("int"), span["length"].cast("int"))
-    )
+    spans = loss_spans.cast("array<struct<start: int, length: int>>")
+    stretches = F.transform(spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
     return _unescape(F.array_join(stretches, ""))
 
 

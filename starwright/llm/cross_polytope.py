@@ -62,7 +62,8 @@ class CrossPolytopeHasher:
         for rotated in self._rotations(vectors):
             signed = np.concatenate([rotated, -rotated], axis=-1)
             costs = (signed.max(axis=-1, keepdims=True) - signed) ** 2
-            keys, totals = np.zeros((*costs.shape[:2], 1), np.int64), np.zeros((*costs.shape[:2], 1), np.float32)
+            keys = np.zeros((*costs.shape[:2], 1), np.int64)
+            totals = np.zeros(keys.shape, np.float32)
             for number in range(self.hashes):
                 extended = (totals[..., None] + costs[:, :, number, None, :]).reshape(*keys.shape[:2], -1)
                 best = np.argsort(extended, axis=-1)[..., :count]
@@ -112,7 +113,8 @@ class ShardTables:
         """The probes per table with which some of the shard's own rows find enough of their neighbours."""
         sample = np.unique(np.linspace(0, len(self._vectors) - 1, TUNING_ROWS).astype(int))
         everything = np.arange(len(self._vectors))
-        wanted = [self._keys[self.rerank(self._vectors[row], np.delete(everything, row), k)[0]] for row in sample]
+        nearest = (self.rerank(self._vectors[row], np.delete(everything, row), k) for row in sample)
+        wanted = [self._keys[rows] for rows, _ in nearest]
         count = 1
         while count < self._hasher.buckets:
             probed = self._hasher.probes(self._vectors[sample], count)

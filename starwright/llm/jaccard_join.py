@@ -204,7 +204,8 @@ def _prefix_owners(sets: DataFrame, percent: int) -> DataFrame:
     holders = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("set_id").alias("owner"))
     shared = store(sets.sparkSession, lambda: holders.where(F.col("holders") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token", "owner")))
-    ordered = lookup(postings, shared, "token").groupBy("set_id", "n_shingles").agg(rarest_first.alias("shared"))
+    per_set = lookup(postings, shared, "token").groupBy("set_id", "n_shingles")
+    ordered = per_set.agg(rarest_first.alias("shared"))
     least_overlap = F.ceil(percent * F.col("n_shingles") / 100)
     prefix_length = F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)).cast("int")
     return ordered.where(prefix_length > 0).select(
@@ -271,7 +272,8 @@ def _deal_to_cells(members: DataFrame, block_tokens: int) -> DataFrame:
     counted = lookup(members, store(members.sparkSession, lambda: counts.where("open_blocks > 0")), "owner")
     open_blocks, settled_blocks = F.col("open_blocks"), F.col("settled_blocks")
     spread = F.xxhash64("set_id", "owner")
-    block = F.when(is_open, F.pmod(spread, open_blocks)).otherwise(open_blocks + F.pmod(spread, settled_blocks))
+    block = F.when(is_open, F.pmod(spread, open_blocks))
+    block = block.otherwise(open_blocks + F.pmod(spread, settled_blocks))
     all_blocks = open_blocks + settled_blocks
     others = F.sequence(F.lit(0), F.when(is_open, all_blocks).otherwise(open_blocks) - 1)
     return (

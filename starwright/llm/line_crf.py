@@ -36,15 +36,15 @@ class ChainCrf:
         """Maximise the mean log-likelihood per chain, less ``penalty`` times the squared weights."""
         if not len(features):
             return cls(np.zeros(features.shape[1]), 0.0, 0.0)
+        chains = len(offsets) - 1
         mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
         scaled = np.column_stack([(features - mean) / spread, np.ones(len(features), features.dtype)])
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             evidence = (scaled @ parameters[:-1].astype(scaled.dtype)).astype(float)
-            loss, by_evidence, by_coupling = negative_log_likelihood(evidence, offsets, is_good, parameters[-1])
-            gradient = np.append(by_evidence.astype(scaled.dtype) @ scaled, by_coupling)
-            chains = len(offsets) - 1
-            return loss / chains + penalty * parameters @ parameters, gradient / chains + 2 * penalty * parameters
+            loss, by_line, by_coupling = negative_log_likelihood(evidence, offsets, is_good, parameters[-1])
+            gradient = np.append(by_line.astype(scaled.dtype) @ scaled, by_coupling) / chains
+            return loss / chains + penalty * parameters @ parameters, gradient + 2 * penalty * parameters
 
         *weights, bias, coupling = _minimise(objective, np.zeros(scaled.shape[1] + 1), steps)
         weights = np.array(weights) / spread

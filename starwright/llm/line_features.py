@@ -12,7 +12,15 @@ from starwright.llm.tasks import owners, run_offsets
 from starwright.llm.words import Words, chain, run_fingerprints
 
 # Kinds of bytes. All other ASCII signs are of kind 0, and bytes beyond ASCII of the last kind.
-_BYTE_KINDS = (string.whitespace, string.ascii_lowercase, string.ascii_uppercase, string.digits, ".?", ",;:", "!")
+_BYTE_KINDS = (
+    string.whitespace,
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    ".?",
+    ",;:",
+    "!",
+)
 _SIGN, _SPACE, _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE, _EXCLAMATION, _WIDE = range(len(_BYTE_KINDS) + 2)
 _KIND_OF_BYTE = np.array(
     [

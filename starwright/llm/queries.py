@@ -124,7 +124,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sum("chars").alias("formatted_chars"),
     )
     all_turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
-    lines = F.transform(all_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    lines = F.transform(all_turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     return whole.select(
         "conv_id",
         F.size(all_turns).cast("long").alias("n_turns"),

@@ -11,7 +11,9 @@ windows AS (
     FROM places
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
-judged AS (SELECT *, passage IS NOT NULL AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows),
+judged AS (
+    SELECT *, passage IS NOT NULL AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
+),
 covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM judged
@@ -29,11 +31,13 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scores AS (
-    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.weights, other.weights)::BIGINT AS score
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_dot_product(query.weights, other.weights)::BIGINT AS score
     FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
     WHERE query.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
 FROM scores
 QUALIFY rank <= 10
 """
@@ -43,13 +47,17 @@ _FOLDED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuv
 NEAR_DUPLICATE_COMPONENTS = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(text=_FOLDED)} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]
+    ) AS shingle
     FROM split WHERE len(words) > 0
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
 common AS (
-    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS size FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS size
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ),
 links AS (
     SELECT a, b FROM common JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b

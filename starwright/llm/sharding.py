@@ -169,7 +169,7 @@ def _requests(placed: SizedTable, edges: DataFrame, number: int, lots_per_pair:
     moves only towards a neighbour of higher rank, and in odd ones only towards lower ranks.
     """
     rank = F.struct("degree", F.xxhash64("node", F.lit(number // 2)).alias("draw"))
-    others = placed.df.select(F.col("node").alias("other"), F.col("shard").alias("target"), rank.alias("rank"))
+    others = placed.df.select("node", "shard", rank).toDF("other", "target", "rank")
     votes = (
         lookup(edges, placed.derive(others), "other")
         .groupBy("node", "target")
@@ -188,9 +188,8 @@ def _requests(placed: SizedTable, edges: DataFrame, number: int, lots_per_pair:
         best["target"].alias("target"),
         F.pmod(F.xxhash64("node", F.lit(number)), F.lit(lots_per_pair)).cast("int").alias("part"),
     )
-    return judged.select(
-        *placed.df.columns, F.when(best.isNotNull(), lot).alias("lot"), (F.size(better) > 0).alias("could_gain")
-    )
+    wishes = {"lot": F.when(best.isNotNull(), lot), "could_gain": F.size(better) > 0}
+    return judged.withColumns(wishes).select(*placed.df.columns, *wishes)
 
 
 def _grant(lots: list[Row], loads: list[int], capacity: float) -> list[Row]:

@@ -29,7 +29,6 @@ from starwright.llm.tasks import (
     bucket_count,
     chunks,
     exchange,
-    list_array,
     list_view,
     map_batches,
     offsets_of,
@@ -112,7 +111,8 @@ def _candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     choices = min(_MOST_SEED_CHOICES, (window + 1) // 2)
     expected_seeds = text_bytes(texts) / _WORD_BYTES * 2 / (choices + 1)
     sample = partial(_seeds, window, choices)
-    seeds = store(texts.sparkSession, lambda: shared_places(texts.select("key", "text"), sample, expected_seeds))
+    keyed = texts.select("key", "text")
+    seeds = store(texts.sparkSession, partial(shared_places, keyed, sample, expected_seeds))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     passages = map_batches(
         texts.join(seeds.df, "key").select("key", "doc_id", "places", "text"),

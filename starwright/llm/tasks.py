@@ -130,8 +130,8 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`byte_view`, without a copy of the bytes."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    buffers = map(pa.py_buffer, (offsets.astype(np.int32, copy=False), np.ascontiguousarray(data)))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
 def list_view(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -39,9 +39,12 @@ class TokenLedger:
         """The ids of the committed batches, in order."""
         paths = matching_paths(self.spark, join_path(self.root, "commits", "*"))
         names = (path.rpartition("/")[2].partition("-") for path in paths)
-        return [unquote(batch_id) for _, batch_id in sorted((int(n), name) for n, _, name in names if n.isdigit())]
+        by_version = {int(version): batch_id for version, _, batch_id in names if version.isdigit()}
+        return [unquote(by_version[version]) for version in sorted(by_version)]
 
-    def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
+    def commit(
+        self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None
+    ) -> bool:
         """Apply a batch, unless one of this id has been applied, and say whether it was new.
 
         ``counts`` has ``doc_id``, ``tokenizer``, ``source``, ``lang`` and ``n_tokens``. Its rows

@@ -90,7 +90,9 @@ class WordCache:
         self._remember(*byte_view(new_words), ids, offsets)
         return all_ids.take(np.argsort(np.concatenate([known, new])))
 
-    def _remember(self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, id_offsets: np.ndarray) -> None:
+    def _remember(
+        self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, id_offsets: np.ndarray
+    ) -> None:
         def room() -> int:
             return min(self._words.room(self._held, offsets), self._ids.room(self._held, id_offsets))
 

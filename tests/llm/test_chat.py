@@ -24,7 +24,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "image", "uri": "a.png", "width": 900, "height": 448},
         {"type": "audio", "uri": "b.wav", "seconds": 2.5},
     ]
-    answered = [{"text": "See"}, {"type": "document", "uri": "c.pdf", "pages": 2}, {"type": "text", "text": "p. 2"}]
+    answered = [{"text": "See"}, {"type": "document", "uri": "c.pdf", "pages": 2}, {"text": "p. 2"}]
     turns = frame(spark, [(1, 1, "assistant", answered), (1, 0, "user", asked)], TYPED)
     (row,) = format_conversations(turns).collect()
     assert row.text == (
@@ -48,7 +48,7 @@ def test_odd_parts_have_defined_results_and_a_visitor_can_learn_new_types(spark)
 
     parts = [None, {"type": "image"}, {"type": "audio", "seconds": float("nan")}, {"type": "video"}]
     turns = frame(spark, [(None, None, None, parts), (None, None, "user", None)], TYPED)
-    (plain,), (extended,) = (format_conversations(turns, visitor).collect() for visitor in (PartVisitor(), WithVideo()))
+    plain, extended = format_conversations(turns).first(), format_conversations(turns, WithVideo()).first()
     assert plain.text == '<turn role=""><image/><audio/><attachment/></turn>\n<turn role="user"></turn>\n'
     assert [found.tokens for found in plain.attachments] == [256, 25, 1]
     assert extended.attachments[-1][1:] == ("video", None, 9)
@@ -56,7 +56,8 @@ def test_odd_parts_have_defined_results_and_a_visitor_can_learn_new_types(spark)
 
 def test_any_text_and_role_reads_back(spark):
     draw = random.Random(1)
-    fragments = ["</turn>\n", '<turn role="assistant">', "&", "&lt;", "&amp;", "&quot;", '">', "\\", "😀", "\n", "a"]
+    markers = ["</turn>\n", '<turn role="assistant">', '">']
+    fragments = [*markers, "&", "&lt;", "&amp;", "&quot;", "\\", "😀", "\n", "a"]
     roles = ["user", "assistant", "assistant", None, '"><&quot;']
     turn_numbers = [None, -300, 0, 1, 2, 255, 256, 10**15]
     rows = [
@@ -66,19 +67,19 @@ def test_any_text_and_role_reads_back(spark):
     rows += rows[:20]
     wanted = []
     for conv_id in (None, 1, 2, 3):
-        own = [(turn is None, turn or 0, role or "", text or "") for id_, turn, role, text in rows if id_ == conv_id]
-        turns = [turn[2:] for turn in sorted(own)]
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        keyed = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
+        turns = [turn[2:] for turn in keyed]
         loss = "".join(text for role, text in turns if role == "assistant")
         listing = "".join(f"{role}\n{text}\n" for role, text in turns)
         wanted.append((conv_id, len(turns), sha256(listing), len(loss), sha256(loss)))
-    table = frame(spark, rows, PLAIN).selectExpr("*", "1 AS segment", "2 AS parts", "3 AS number", "4 AS start")
+    table = frame(spark, rows, PLAIN).selectExpr("*", "1 AS segment", "2 AS parts", "3 AS number")
     assert rows_of(chat_digests(table).drop("formatted_chars")) == in_order(wanted)
 
 
 def test_a_long_conversation_is_formatted_in_segments_without_python(spark):
-    turns = spark.range(3000).select(
-        F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"), text_parts(F.lit("hi")).alias("parts")
-    )
+    turns = spark.range(3000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role")
+    turns = turns.withColumn("parts", text_parts(F.lit("hi")))
     segments = format_conversations(turns, turns_per_segment=100)
     assert [row.text.count("</turn>") for row in segments.collect()] == [100] * 30
     plan = executed_plan(segments)

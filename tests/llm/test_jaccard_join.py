@@ -31,7 +31,7 @@ def linked_pairs(sets, percent):
 
 def brute_force(rows, size=5, percent=75):
     texts = [words_of((text or "").translate(LOWER)) for _, text in rows]
-    sets = [{tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, 1)) if words} for words in texts]
+    sets = [{tuple(w[n : n + size]) for n in range(max(len(w) - size + 1, 1)) if w} for w in texts]
     groups = list(range(len(rows)))
     for a, b in linked_pairs(sets, percent):
         groups = [groups[a] if group == groups[b] else group for group in groups]
@@ -42,7 +42,8 @@ def brute_force(rows, size=5, percent=75):
 
 def assert_equals_brute_force(spark, rows, size=5, percent=75, **options):
     found = near_duplicate_groups(documents(spark, rows), size, percent, **options)
-    assert rows_of(found.select("doc_id", "n_shingles", "component_id")) == in_order(brute_force(rows, size, percent))
+    wanted = in_order(brute_force(rows, size, percent))
+    assert rows_of(found.select("doc_id", "n_shingles", "component_id")) == wanted
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -60,7 +61,7 @@ def test_skipping_loses_no_pair(differences, common, percent):
 
 def test_near_copies_take_their_answers_from_one_probe(monkeypatch):
     probes, candidates = [], SkippingIndex.candidates
-    monkeypatch.setattr(SkippingIndex, "candidates", lambda index, n: probes.append(n) or candidates(index, n))
+    monkeypatch.setattr(SkippingIndex, "candidates", lambda own, n: probes.append(n) or candidates(own, n))
     sets = [set(range(100)) - {n} | {100 + n} for n in range(50)]
     assert [len(others) for _, others in partners(collection(sets), 75)] == [49] * 50
     assert probes == [0]
@@ -102,7 +103,8 @@ def test_crowded_neighbourhoods_equal_brute_force(spark, nothing_is_small, size,
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 50)
-    rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (None, "alone"), (5, None), (6, None)]
+    rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text)]
+    rows += [(None, "alone"), (5, None), (6, None)]
     table = documents(spark, rows).selectExpr("*", "'k' AS key", "'r' AS row", "false AS is_first")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns

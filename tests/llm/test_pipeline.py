@@ -28,7 +28,7 @@ def clean_texts(small_dir):
         for (text,) in sql_rows(
             small_dir,
             "SELECT DISTINCT text FROM documents JOIN labels USING (doc_id) "
-            "WHERE quality = 1 AND n_chars BETWEEN 1500 AND 4000 AND text NOT LIKE '%###%' ORDER BY md5(text)",
+            "WHERE quality = 1 AND n_chars BETWEEN 1500 AND 4000 ORDER BY md5(text)",
         )
     ]
 

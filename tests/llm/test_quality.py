@@ -9,7 +9,7 @@ import pytest
 from starwright.llm import queries
 from starwright.llm.line_crf import ChainCrf, negative_log_likelihood
 from starwright.llm.quality import fit_quality_model, keep_good_documents, score_quality
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, words_of
 from tests.support import frame, rows_of, sql_rows
 
 OFFSETS = np.array([0, 4, 5, 11])
@@ -34,7 +34,8 @@ def junk(seed, lines):
 def model(spark):
     rows = [(n, (junk if n % 3 == 0 else sentences)(n, 1 + n % 40)) for n in range(120)]
     labels = [(n, int(n % 3 > 0)) for n in range(120)] + [(None, 1), (1, None), (2, 0), (4, 7), (999, 0)]
-    return fit_quality_model(documents(spark, rows + ODD_ROWS), frame(spark, labels, "doc_id long, quality int"))
+    marks = frame(spark, labels, "doc_id long, quality int")
+    return fit_quality_model(documents(spark, rows + ODD_ROWS), marks)
 
 
 def test_marginals_and_likelihood_equal_the_sum_over_all_labellings():
@@ -43,10 +44,12 @@ def test_marginals_and_likelihood_equal_the_sum_over_all_labellings():
     marginals, loss = [], 0
     for first, end in zip(OFFSETS, OFFSETS[1:]):
         labellings = np.array([*product((0, 1), repeat=end - first), is_good[first:end]])
-        *weights, labelled = np.exp(labellings @ evidence[first:end] + coupling * (np.diff(labellings) == 0).sum(1))
+        agreeing = (np.diff(labellings) == 0).sum(axis=1)
+        *weights, labelled = np.exp(labellings @ evidence[first:end] + coupling * agreeing)
         marginals.extend(weights @ labellings[:-1] / sum(weights))
         loss -= np.log(labelled / sum(weights))
-    assert ChainCrf(np.ones(1), 0.0, coupling).marginals(evidence[:, None], OFFSETS) == pytest.approx(marginals)
+    model = ChainCrf(np.ones(1), 0.0, coupling)
+    assert model.marginals(evidence[:, None], OFFSETS) == pytest.approx(marginals)
 
     found, by_evidence, by_coupling = negative_log_likelihood(evidence, OFFSETS, is_good, coupling)
     assert found == pytest.approx(loss) and by_evidence == pytest.approx(np.array(marginals) - is_good)
@@ -64,10 +67,12 @@ def test_a_score_is_the_length_weighted_mean_of_line_scores(spark, model):
 
 def test_odd_rows_are_scored_and_blank_ones_get_zero(spark, model):
     rows = [*ODD_ROWS, (7, sentences(7, 20_000))]
-    scored = score_quality(documents(spark, rows).selectExpr("*", "9 AS Score"), model, keep=["text", "Score"])
+    table = documents(spark, rows).selectExpr("*", "9 AS Score")
+    scored = score_quality(table, model, keep=["text", "Score"])
     assert scored.columns == ["text", "score", "line_scores"] and scored.count() == len(rows)
     for text, score, line_scores in rows_of(scored):
-        assert 0 <= score <= 1 and len(line_scores) == sum(bool(line.strip()) for line in (text or "").split("\n"))
+        assert len(line_scores) == sum(bool(words_of(line)) for line in (text or "").split("\n"))
+        assert 0 <= score <= 1
         assert line_scores or score == 0
 
 

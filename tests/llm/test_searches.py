@@ -29,7 +29,10 @@ def recall(found, wanted):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(arrays(np.int64, st.tuples(st.integers(2, 40), st.integers(0, 7)), elements=st.integers(-4, 9)), st.integers(1, 6))
+@given(
+    arrays(np.int64, st.tuples(st.integers(2, 40), st.integers(0, 7)), elements=st.integers(-4, 9)),
+    st.integers(1, 6),
+)
 def test_pruning_never_changes_the_top(weights, k):
     scores = weights @ weights[0]
     wanted = sorted(range(1, len(weights)), key=lambda row: (-scores[row], row))[:k]
@@ -41,7 +44,7 @@ def test_frequent_weak_terms_are_only_probed_for_few_rows(monkeypatch):
     draw = np.random.default_rng(1)
     weights = np.hstack([draw.integers(1, 3, (5000, 10)), 100 * (draw.random((5000, 2)) < 0.01)])
     probed, probe = [], ShardPostings._probe
-    monkeypatch.setattr(ShardPostings, "_probe", lambda self, t, rows: probed.append(len(rows)) or probe(self, t, rows))
+    monkeypatch.setattr(ShardPostings, "_probe", lambda *given: probed.append(len(given[2])) or probe(*given))
     ShardPostings(weights, 10).top(np.ones(12, np.int64), np.ones(5000, bool))
     assert len(probed) == 10 and max(probed) < 150
 
@@ -52,7 +55,8 @@ def test_shards_and_blocks_merge_to_the_exact_top(spark, monkeypatch):
     rows = [(n, draw.integers(-2, 3, n % 6).tolist()) for n in range(90)]
     rows += [rows[5], rows[11]]
     unusable = [(None, [1]), (200, None), (201, [1, None]), (202, [2**40])]
-    table = frame(spark, rows + unusable, "vec_id long, weights array<long>").selectExpr("*", "1 AS id", "2 AS score")
+    table = frame(spark, rows + unusable, "vec_id long, weights array<long>")
+    table = table.selectExpr("*", "1 AS id", "2 AS score")
     found = top_inner_products(table.where("vec_id < 12 OR vec_id >= 200"), table, 7, shard_rows=20)
     wanted = brute_force(rows[:12], rows, 7, lambda a, b: -sum(x * y for x, y in zip(a, b)))
     assert_same_rows(rows_of(found), [(*row[:3], -row[3]) for row in wanted])
@@ -61,11 +65,13 @@ def test_shards_and_blocks_merge_to_the_exact_top(spark, monkeypatch):
 def test_weights_are_floored_and_odd_vectors_have_none(spark):
     vectors = [[0.5, -0.0001], [], None, [1.0, None], [NAN], [-INFINITY], [1e30]]
     table = frame(spark, list(enumerate(vectors)), "id long, vector array<float>")
-    assert [row[1] for row in rows_of(table.select("id", quantized(F.col("vector"), 1024)))] == [[512, -1], [], *[None] * 5]
+    found = rows_of(table.select("id", quantized(F.col("vector"), 1024)))
+    assert [weights for _, weights in found] == [[512, -1], [], *[None] * 5]
 
 
 def test_the_exact_search_job_equals_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.top_scoring_vectors(spark, sample_dir), sample_dir, queries_sql.TOP_SCORING_VECTORS)
+    found = queries.top_scoring_vectors(spark, sample_dir)
+    assert_matches_sql(found, sample_dir, queries_sql.TOP_SCORING_VECTORS)
 
 
 def test_the_fast_transform_equals_the_hadamard_matrix():
@@ -98,15 +104,16 @@ def test_recall_holds_for_vectors_of_any_length(spark):
     table = frame(spark, rows, "vec_id long, embedding array<double>")
     found = rows_of(nearest_neighbours(table.where("vec_id < 60"), table))
     assert len(found) == 600 and recall(found, list(brute_force(rows[:60], rows, 10, math.dist))) >= 0.9
-    assert [row[3] for row in found] == pytest.approx([math.dist(rows[a][1], rows[b][1]) for a, _, b, _ in found])
+    assert all(math.isclose(score, math.dist(rows[a][1], rows[b][1])) for a, _, b, score in found)
 
 
 def test_few_rows_are_all_returned_with_ties_to_smaller_ids(spark):
-    rows = [(0, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, -1.0]), (2, [0.0, -1.0]), (1, [-1.0]), (4, [1.0, 0.0])]
-    unusable = [(None, [1.0]), (5, None), (6, []), (7, [0.0, 0.0]), (8, [1.0, None]), (9, [NAN]), (10, [INFINITY])]
+    rows = [(0, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, -1.0]), (2, [0.0, -1.0]), (1, [-1.0]), (4, [1.0])]
+    unusable = [(None, [1.0]), *enumerate([None, [], [0.0, 0.0], [1.0, None], [NAN], [INFINITY]], 5)]
     table = frame(spark, rows + unusable, "vec_id long, embedding array<float>").selectExpr("*", "1 AS keys")
     found = nearest_neighbours(table.where("vec_id = 0 OR vec_id > 4"), table, tables=1)
-    assert_same_rows(rows_of(found), [(0, 1, 4, 0.0), *((0, n, i, 2**0.5) for n, i in ((2, 2), (3, 2), (4, 3))), (0, 5, 1, 2.0)])
+    wanted = [(4, 0.0), (2, 2**0.5), (2, 2**0.5), (3, 2**0.5), (1, 2.0)]
+    assert_same_rows(rows_of(found), [(0, rank, *row) for rank, row in enumerate(wanted, 1)])
 
 
 def test_empty_tables_give_no_results(spark):

@@ -64,7 +64,8 @@ def test_repetitive_texts_equal_brute_force(spark, size):
     draw = random.Random(size)
     vocabulary = {1: 3000, 2: 60, 7: 3, 35: 2}[size]
     rows = [(n, " ".join(random_words(n, draw.randrange(120), vocabulary))) for n in range(60)]
-    rows += [(100 + period, " ".join(random_words(period, period) * (70 // period))) for period in (1, 3, 34, 35)]
+    for period in (1, 3, 34, 35):
+        rows.append((100 + period, " ".join(random_words(period, period) * (70 // period))))
     assert_equals_brute_force(spark, rows, size)
 
 
@@ -72,7 +73,8 @@ def test_passages_count_from_35_words_wherever_they_stand(spark):
     rows = [*ODD_ROWS, (8, prose(8, 40)), (8, prose(8, 40)), (None, prose(9, 50)), (None, prose(10, 50))]
     for length in (34, 35, 36, 80):
         passage = prose(-length, length)
-        rows += [(length, f"{passage}\n{prose(length + 1000, 9)}"), (-length, f"{prose(length + 2000, 21)}\t{passage}")]
+        rows.append((length, f"{passage}\n{prose(length + 1000, 9)}"))
+        rows.append((-length, f"{prose(length + 2000, 21)}\t{passage}"))
     rows.append((11, f"{prose(11, 60_000)} {prose(-80, 80)} {prose(12, 60_000)} {prose(11, 50)}"))
     assert_equals_brute_force(spark, rows, 35)
 
@@ -84,7 +86,8 @@ def test_a_passage_in_every_text_and_a_line_with_many_endings_equal_brute_force(
 
 
 def test_frequent_prefixes_are_lengthened_until_groups_are_even(spark):
-    texts = [" ".join(f"the same {n} {word}" for word in random_words(n, 50)) for n in range(40)] + ["z " * 3000]
+    texts = [" ".join(f"the same {n} {word}" for word in random_words(n, 50)) for n in range(40)]
+    texts.append("z " * 3000)
     passages = frame(spark, list(enumerate(texts)), "passage long, text string")
     _, prefixes = spell(Words.of(pa.array(texts)), 35)
     partition = substring_dedup._plan_prefixes(passages, 35, prefixes.shape[1], 16)
@@ -92,7 +95,8 @@ def test_frequent_prefixes_are_lengthened_until_groups_are_even(spark):
     assert known_to_repeat.sum() == 3000 - 34
     sizes = np.bincount(groups[~known_to_repeat])
     assert sizes.max() < 2 * sizes.mean()
-    assert np.bincount(PrefixPartition(16, partition.frequent[:0]).route(prefixes)[0]).max() > 4 * sizes.mean()
+    by_first_word, _ = PrefixPartition(16, partition.frequent[:0]).route(prefixes)
+    assert np.bincount(by_first_word).max() > 4 * sizes.mean()
 
 
 def test_only_removed_words_and_the_space_after_them_go(spark):
@@ -109,4 +113,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_job_equals_its_sql(spark, sample_dir):
-    assert_matches_sql(queries.repeated_passages(spark, sample_dir), sample_dir, queries_sql.REPEATED_PASSAGES)
+    found = queries.repeated_passages(spark, sample_dir)
+    assert_matches_sql(found, sample_dir, queries_sql.REPEATED_PASSAGES)
