@@ -3,10 +3,13 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
 again as the next stage's ``docs``; all but the last return the columns that they were given.
 ``sf_dir`` holds the tables ``documents`` and ``labels``.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,8 @@ from starwright.llm.quality import keep_good_documents
 from starwright.llm.queries import END_OF_DOCUMENT, quality_model, read_corpus_table, word_encoder
 from starwright.llm.substring_dedup import remove_repeats
 from starwright.llm.tasks import store
+from starwright.session import cluster_session
+from starwright.sources.tables import write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.free()
         docs = stored.df
     return docs
+
+
+def main() -> None:
+    """Run the stages on the tables named on the command line, and store the table ``pieces``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder in which to store the packed pieces")
+    arguments = parser.parse_args()
+    write_table(run(cluster_session(), arguments.tables), arguments.output, "pieces")
+
+
+if __name__ == "__main__":
+    main()
