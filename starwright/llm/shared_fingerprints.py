@@ -12,13 +12,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starwright.llm.tasks import Batches, bucket_count, chunks, exchange, is_among, list_array, run_offsets
+from starwright.llm.parcels import Addressed, Parcels, bucket_count
+from starwright.llm.tasks import Batches, chunks, is_among, list_array, run_offsets
 
 Sampler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _MARK = np.dtype([("fingerprint", "u8"), ("key", "i8"), ("place", "i4"), ("shared", "?")])
+_PLACE = np.dtype([("key", "i8"), ("place", "i4")])
 
 
 def shared_places(keyed_texts: DataFrame, sample: Sampler, expected_marks: float) -> DataFrame:
@@ -32,13 +33,12 @@ def shared_places(keyed_texts: DataFrame, sample: Sampler, expected_marks: float
     that a third of the corpus holds overloads no task.
     """
     buckets = bucket_count(keyed_texts.sparkSession, expected_marks)
-    emit = partial(_emit_marks, sample, buckets)
-    found = exchange(keyed_texts, emit, _MARK, buckets, _shared_marks, "key long, places array<int>")
-    places = F.sort_array(F.array_distinct(F.flatten(F.collect_list("places"))))
-    return found.groupBy("key").agg(places.alias("places"))
+    marks = Parcels.of(keyed_texts, partial(_emit_marks, sample, buckets), _MARK, buckets)
+    places = marks.forward(partial(_shared_marks, buckets), _PLACE)
+    return places.deliver(_places_by_text, "key long, places array<int>")
 
 
-def _emit_marks(sample: Sampler, buckets: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _emit_marks(sample: Sampler, buckets: int, batches: Batches) -> Iterator[Addressed]:
     witnessed = np.empty(0, np.uint64)
     for chunk in chunks(batches):
         keys, texts = chunk.columns
@@ -60,11 +60,21 @@ def _emit_marks(sample: Sampler, buckets: int, batches: Batches) -> Iterator[tup
         yield bucket % buckets, marks
 
 
-def _shared_marks(marks: np.ndarray) -> Sequence:
+def _shared_marks(buckets: int, marks: np.ndarray) -> Addressed:
     order = np.argsort(marks["fingerprint"])
     repeats = np.diff(run_offsets(marks["fingerprint"][order]))
     shared = marks[order[marks["shared"][order] | np.repeat(repeats > 1, repeats)]]
-    shared = shared[np.lexsort((shared["place"], shared["key"]))]
-    shared = shared[np.union1d(run_offsets(shared["key"]), run_offsets(shared["place"]))[:-1]]
-    offsets = run_offsets(shared["key"])
-    return shared["key"][offsets[:-1]], list_array(shared["place"].copy(), offsets)
+    places = _distinct(shared[list(_PLACE.names)].astype(_PLACE))
+    return places["key"] % buckets, places
+
+
+def _places_by_text(places: np.ndarray) -> Sequence:
+    places = _distinct(places)
+    offsets = run_offsets(places["key"])
+    return places["key"][offsets[:-1]], list_array(places["place"].copy(), offsets)
+
+
+def _distinct(places: np.ndarray) -> np.ndarray:
+    """The places in order, each once, so that a row that is repeated often brings no more of them."""
+    places = places[np.lexsort((places["place"], places["key"]))]
+    return places[run_offsets(places)[:-1]]

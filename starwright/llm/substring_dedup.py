@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from starwright.functions.cells import column, columns, sum_or_zero
+from starwright.llm.parcels import Addressed, Parcels, bucket_count
 from starwright.llm.shared_fingerprints import shared_places
 from starwright.llm.suffix_tree import PrefixPartition, Subtrees, branch_depths, leaf_labels, spell
 from starwright.llm.tasks import (
     Batches,
     binary_array,
-    bucket_count,
     chunks,
-    exchange,
     list_view,
     map_batches,
     offsets_of,
@@ -46,6 +45,7 @@ WINDOW_WORDS = 35
 
 _MOST_SEED_CHOICES = 16
 _WORD_BYTES = 5
+_PLACE = np.dtype([("passage", "i8"), ("start", "i4")])
 _RESULT = StructType().add("n_words", LongType()).add("n_removed", LongType())
 
 
@@ -159,11 +159,9 @@ def _spans_in_passages(passages: SizedTable, window: int) -> DataFrame:
     partition = spark.sparkContext.broadcast(_plan_prefixes(texts, window, suffixes, groups))
     letters = len(branch_depths(window)) + 1
     leaf = np.dtype([("label", "u4", (letters,)), ("passage", "i8"), ("start", "i4"), ("repeats", "?")])
-    emit, search = partial(_emit_leaves, window, partition, leaf), partial(_repeated_leaves, window)
-    found = exchange(texts, emit, leaf, groups, search, "passages binary, starts binary")
-    place = np.dtype([("passage", "i8"), ("start", "i4")])
-    emit, join = partial(_emit_places, groups, place), partial(_join_windows, window)
-    return exchange(found, emit, place, groups, join, "passage long, start long, end long")
+    leaves = Parcels.of(texts, partial(_emit_leaves, window, partition, leaf), leaf, groups)
+    repeated = leaves.forward(partial(_repeated_leaves, window, groups), _PLACE)
+    return repeated.deliver(partial(_join_windows, window), "passage long, start long, end long")
 
 
 def _plan_prefixes(texts: DataFrame, window: int, suffixes: int, groups: int) -> PrefixPartition:
@@ -187,9 +185,7 @@ def _count_prefixes(window: int, share: float, batches: Batches) -> Iterator[Seq
         yield distinct[reported].view(np.int64), counts[reported]
 
 
-def _emit_leaves(
-    window: int, partition: Broadcast, leaf: np.dtype, batches: Batches
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _emit_leaves(window: int, partition: Broadcast, leaf: np.dtype, batches: Batches) -> Iterator[Addressed]:
     for chunk in chunks(batches):
         words = Words.of(chunk["text"])
         starts, prefixes = spell(words, window)
@@ -202,20 +198,13 @@ def _emit_leaves(
         yield groups, leaves
 
 
-def _repeated_leaves(window: int, leaves: np.ndarray) -> Sequence:
-    """The places of a group's leaves that lie below a deep node, as one row of two packed arrays."""
+def _repeated_leaves(window: int, buckets: int, leaves: np.ndarray) -> Addressed:
+    """The places of a group's leaves that lie below a deep node, addressed by their passage."""
     subtrees = Subtrees(leaves["label"], branch_depths(window))
     repeats = leaves["repeats"].copy()
     repeats[subtrees.leaves[ranges(*subtrees.deep_nodes(window))]] = True
-    return [leaves["passage"][repeats].tobytes()], [leaves["start"][repeats].tobytes()]
-
-
-def _emit_places(buckets: int, place: np.dtype, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            passages, starts = np.frombuffer(row["passages"], "i8"), np.frombuffer(row["starts"], "i4")
-            bucket = mix(passages.view(np.uint64)) % np.uint64(buckets)
-            yield bucket, np.rec.fromarrays([passages, starts], dtype=place)
+    places = leaves[list(_PLACE.names)][repeats].astype(_PLACE)
+    return mix(places["passage"].astype(np.uint64)) % np.uint64(buckets), places
 
 
 def _join_windows(window: int, places: np.ndarray) -> Sequence:

@@ -1,9 +1,8 @@
-"""Running NumPy steps inside Spark tasks, and shuffling whole arrays between them."""
+"""Running NumPy steps inside Spark tasks, and views of Arrow batches as flat arrays."""
 
 from __future__ import annotations
 
 import io
-import math
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwright.functions.cells import column, columns, sum_or_zero
-from starwright.session import default_settings, shared_folder, shuffle_partitions
+from starwright.session import default_settings, shared_folder
 from starwright.sources.files import hadoop_path, join_path
 from starwright.sources.tables import SizedTable, materialize_step
 
@@ -27,7 +26,6 @@ Batches = Iterator[pa.RecordBatch]
 Step = Callable[[Batches], Iterable[Sequence]]
 
 CHUNK_BYTES = 2 * 1024 * 1024
-BUCKET_RECORDS = 1_000_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _STORE_SETTINGS = {
@@ -97,29 +95,6 @@ def text_bytes(documents: DataFrame, text: str = "text") -> int:
     return documents.agg(sum_or_zero(F.octet_length(column(text)))).first()[0]
 
 
-def bucket_count(spark: SparkSession, records: float) -> int:
-    """Enough buckets that a task can hold one in memory, and no fewer than a shuffle has tasks."""
-    return max(shuffle_partitions(spark), math.ceil(records / BUCKET_RECORDS))
-
-
-def exchange(
-    df: DataFrame,
-    emit: Callable[[Batches], Iterable[tuple[np.ndarray, np.ndarray]]],
-    record: np.dtype,
-    buckets: int,
-    reduce: Callable[[np.ndarray], Sequence],
-    schema: str,
-) -> DataFrame:
-    """Shuffle small fixed-size records, with one Spark row for all that a chunk sends to a bucket.
-
-    ``emit`` yields arrays of bucket numbers and of records. ``reduce`` gets all the records of one
-    bucket, in no particular order, and returns the columns of ``schema``.
-    """
-    parcels = map_batches(df, partial(_pack_parcels, emit), "bucket int, records binary")
-    dealt = parcels.repartitionById(buckets, "bucket")
-    return map_batches(dealt, partial(_open_parcels, record, reduce), schema)
-
-
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, null as empty, and the offsets at which each begins and the last ends."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -208,33 +183,6 @@ def _compute_columns(compute: Callable[[pa.Array], Sequence], batches: Batches)
         yield *kept, *compute(source)
 
 
-def _pack_parcels(emit: Callable, batches: Batches) -> Iterator[Sequence]:
-    """A parcel holds its records field by field, so that the shuffle's compression finds repeats."""
-    for bucket, records in emit(batches):
-        order = np.argsort(bucket, kind="stable")
-        bucket, fields = bucket[order], [records[name][order] for name in records.dtype.names]
-        parcels = [b"".join(field[first:end].tobytes() for field in fields) for first, end in runs(bucket)]
-        yield bucket[run_offsets(bucket)[:-1]].astype(np.int32), parcels
-
-
-def _open_parcels(record: np.dtype, reduce: Callable, batches: Batches) -> Iterator[Sequence]:
-    parts = []
-    for batch in batches:
-        data, offsets = byte_view(batch["records"])
-        counts = np.diff(offsets) // record.itemsize
-        records = np.empty(counts.sum(), record)
-        for name in record.names:
-            field, place = record.fields[name]
-            starts = (offsets[:-1] + place * counts).tolist()
-            pieces = [data[start : start + count * field.itemsize] for start, count in zip(starts, counts)]
-            records[name] = np.concatenate(pieces).view(field.base).reshape(-1, *field.shape)
-        parts.append(records)
-    if parts:
-        records = np.concatenate(parts)
-        parts.clear()
-        yield reduce(records)
-
-
 @cache
 def _ship_package(spark: SparkSession, application: str) -> None:
     """Let this application's executors import the library, by way of the shared folder."""
