@@ -19,6 +19,7 @@ from starwright.llm.words import is_space
 CACHED_WORDS = 1_500_000
 
 _BYTES_PER_WORD, _IDS_PER_WORD = 14, 6
+_IS_SENTENCE_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,8 +48,8 @@ class WordCache:
     """Encodes texts as the concatenated ids of their words, each with the white space before it.
 
     This equals encoding a whole text for every tokenizer whose tokens never run from a word into
-    the white space after it. Words and ids are held in flat buffers, at 46 bytes per word. When those
-    are full, the quarter that was added last goes, since frequent words turn up early.
+    the white space or the sentence mark after it. Words and ids are held in flat buffers, at 46 bytes
+    per word. When those are full, the quarter that was added last goes: frequent words turn up early.
 
     Broadcast an instance: each Python worker then keeps its copy from task to task of a job.
     """
@@ -138,13 +139,15 @@ def count_tokens(
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each ASCII white space after a character that surely is none.
+    """The ends of the texts, and the places where a word surely ends.
 
-    Those characters are ASCII letters, digits and signs, and all from U+00C0 to U+07FF.
+    Those are an ASCII white space after a character that is none (an ASCII letter, digit or sign, or
+    one from U+00C0 to U+07FF), and a sentence mark after an ASCII letter.
     """
-    ends_word = (data > 0x20) & (data < 0x80)
-    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible = (data > 0x20) & (data < 0x80)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word[:-1] & is_space(data[1:])
+    is_cut[1:-1] = (is_visible[:-1] & is_space(data[1:])) | (is_letter[:-1] & _IS_SENTENCE_MARK[data[1:]])
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

@@ -52,7 +52,7 @@ def test_merges_equal_tiktoken_even_if_longer_tokens_rank_lower(tokens, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("as't 1\n\t\r.é \x85 　\x1c漢ع😀", max_size=12), min_size=1, max_size=6))
+@given(st.lists(st.text("asZ't 1\n\t\r.,!@×é \x85 　\x1c漢ع😀", max_size=12), min_size=1, max_size=6))
 def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, expected, texts):
     assert WordCache(vocabulary).encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
 

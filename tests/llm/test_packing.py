@@ -5,7 +5,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starwright.llm import packing, queries
@@ -39,6 +42,18 @@ def filled_lengths(pieces, length):
     return list(filled.values())
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return queries.word_encoder()
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"asZΣ't1 \n\x0b\x85.,!×é\u0301\u00a0漢", "<|endoftext|>"]), max_size=14))
+def test_encoding_word_by_word_equals_the_tokenizer(encoder, ids_of, characters):
+    text = "".join(characters)
+    assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(text)[:-1]]
+
+
 def test_a_piece_goes_where_it_fits_best_and_the_fullest_sequence_makes_room():
     sequences = OpenSequences(10, 2)
     emitted = [sequences.place(Piece(None, 0, length, length, b"")) for length in (5, 7, 2, 8, 5)]
