@@ -92,7 +92,7 @@ def nearest_terms(
     nearest = (
         reduce(DataFrame.unionByName, found)
         .groupBy(F.col("value").alias(value_column))
-        .agg(F.min(F.struct("distance", "term")).alias("best"))
+        .agg(F.min("best").alias("best"))
         .select(
             value,
             F.col("best.term").alias("nearest_term"),
@@ -128,11 +128,13 @@ def _trim(rows: DataFrame) -> DataFrame:
 
 
 def _compare_small_blocks(probes: DataFrame, blocked: SizedTable, crowded: SizedTable) -> DataFrame:
-    """The ``value``, ``term`` and ``distance`` of the near pairs that meet in a block that is not crowded."""
+    """Each ``value`` with the ``best`` term and distance among the uncrowded blocks that it meets."""
     small_blocks = lookup(blocked.df.select("block", "term"), crowded, "block", "left_anti")
     pairs = lookup(probes.select("block", "value"), blocked.derive(small_blocks), "block")
-    compared = pairs.select("value", "term", F.levenshtein("value", "term", MAX_EDITS).alias("distance"))
-    return compared.where(F.col("distance") >= 0)
+    # Beyond the limit the distance is -1. It is turned into limit + 1, as a filter would compute it twice.
+    distance = F.pmod(F.levenshtein("value", "term", MAX_EDITS), F.lit(MAX_EDITS + 2)).alias("distance")
+    best = pairs.select("value", F.struct(distance, "term").alias("best")).groupBy("value")
+    return best.agg(F.min("best").alias("best")).where(F.col("best.distance") <= MAX_EDITS)
 
 
 def _split_entries(entries: DataFrame) -> DataFrame:

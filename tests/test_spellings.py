@@ -4,8 +4,8 @@ import random
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starwright.operators import edit_distance
 from starwright.operators.components import connected_components
@@ -28,6 +28,17 @@ def distance(a, b):
     return min(above[-1], 3)
 
 
+def long_distance(a, b, budget=2):
+    """:func:`distance` for long arrays of code points: try each edit at the first difference."""
+    shorter = min(len(a), len(b))
+    differences = np.flatnonzero(a[:shorter] != b[:shorter])
+    if not len(differences):
+        return min(abs(len(a) - len(b)), budget + 1)
+    a, b = a[differences[0] :], b[differences[0] :]
+    rests = [(a[1:], b[1:]), (a[1:], b), (a, b[1:])] if budget else []
+    return 1 + min((long_distance(*rest, budget - 1) for rest in rests), default=0)
+
+
 def groups_by_hand(texts):
     groups = []
     for text in texts:
@@ -101,16 +112,18 @@ def test_titles_with_a_long_common_stem_take_few_passes_and_rows(spark, layout,
         return text
 
     known = frame(spark, [(term,) for term in terms], "term string")
-    values = frame(spark, [(text,) for text in set(map(misspelled, terms))], "text string")
+    texts = set(map(misspelled, terms))
+    values = frame(spark, [(text,) for text in texts], "text string")
     stored, materialize = [], edit_distance.materialize
     monkeypatch.setattr(edit_distance, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
     found = nearest_terms(values, "text", known, "term")
     assert sum("term" in table.df.columns for table in stored) <= 4
     assert sum(table.row_count for table in stored) < 10_000
 
-    pairs = values.crossJoin(known).selectExpr("*", "levenshtein(text, term, 2) AS edits")
-    nearest = pairs.groupBy("text").agg(F.expr("min(struct(edits, term)) FILTER (WHERE edits >= 0) AS best"))
-    assert rows_of(found) == rows_of(nearest.select("text", "best.term", "best.edits"))
+    points = {text: np.array(list(map(ord, text))) for text in (*texts, *terms)}
+    nearest = {text: min((long_distance(points[text], points[t]), t) for t in terms) for text in texts}
+    wanted = [(text, *((term, n) if n <= 2 else (None, None))) for text, (n, term) in nearest.items()]
+    assert_same_rows(rows_of(found), wanted)
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
