@@ -109,15 +109,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the whole first row of each of the :func:`near_duplicate_groups`, once."""
     groups = near_duplicate_groups(documents, shingle_words, percent, id_column, text)
-    firsts = groups.where("is_first").select("key", F.col("doc_id").alias("first_id"))
+    # Inside a struct, a null id equals itself. The join and the distinct then share one shuffle.
+    identity = ["key", "id"]
+    firsts = groups.where("is_first").select("key", F.struct("doc_id").alias("id"))
     rows = documents.select(
-        row_key(id_column, text).alias("row_key"),
-        column(id_column).alias("row_id"),
+        row_key(id_column, text).alias("key"),
+        F.struct(column(id_column).alias("doc_id")).alias("id"),
         F.struct(*columns(documents.columns)).alias("row"),
     )
-    same_row = [F.col("row_key") == F.col("key"), F.col("row_id").eqNullSafe(F.col("first_id"))]
-    kept = rows.repartition("row_key").join(firsts.repartition("key"), same_row, "left_semi")
-    return kept.dropDuplicates(["row_key", "row_id"]).select("row.*")
+    return rows.join(firsts, identity, "left_semi").dropDuplicates(identity).select("row.*")
 
 
 def _row_order() -> Column:

@@ -13,8 +13,9 @@ from starwright.llm import queries, queries_sql
 from starwright.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from starwright.llm.set_skipping import SetCollection, SkippingIndex, partners
 from starwright.llm.tasks import offsets_of
+from starwright.sources.tables import materialize
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, random_words, words_of
-from tests.support import assert_matches_sql, in_order, rows_of
+from tests.support import assert_matches_sql, executed_plan, in_order, rows_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -101,13 +102,13 @@ def test_crowded_neighbourhoods_equal_brute_force(spark, nothing_is_small, size,
     assert_equals_brute_force(spark, rows, size, percent, block_tokens=3000)
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(spark, nothing_is_small):
     text = prose(1, 50)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text)]
     rows += [(None, "alone"), (5, None), (6, None)]
-    table = documents(spark, rows).selectExpr("*", "'k' AS key", "'r' AS row", "false AS is_first")
+    table = materialize(documents(spark, rows)).df.selectExpr("*", "'k' AS key", "'r' AS row", "0 AS id")
     kept = drop_near_duplicates(table)
-    assert kept.columns == table.columns
+    assert kept.columns == table.columns and executed_plan(kept).count("Exchange") == 2
     assert [row[:2] for row in rows_of(kept)] == [(2, f"{text} more"), (5, None), (6, None), (None, "alone")]
 
 
