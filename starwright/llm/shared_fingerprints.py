@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from starwright.llm.parcels import Addressed, Parcels, bucket_count
 from starwright.llm.tasks import Batches, chunks, is_among, list_array, run_offsets
+from starwright.operators.lookup import cheap_to_read
 
 Sampler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -30,10 +31,11 @@ def shared_places(keyed_texts: DataFrame, sample: Sampler, expected_marks: float
 
     A task that meets a fingerprint twice in a chunk knows that it is shared. It sends one witness
     to the fingerprint's bucket and all other such marks to a bucket of the chunk's own, so a passage
-    that a third of the corpus holds overloads no task.
+    that a third of the corpus holds overloads no task. A task that is run again must choose the same
+    witnesses, so texts that come out of a shuffle, in no fixed order, are stored first.
     """
     buckets = bucket_count(keyed_texts.sparkSession, expected_marks)
-    marks = Parcels.of(keyed_texts, partial(_emit_marks, sample, buckets), _MARK, buckets)
+    marks = Parcels.of(cheap_to_read(keyed_texts), partial(_emit_marks, sample, buckets), _MARK, buckets)
     places = marks.forward(partial(_shared_marks, buckets), _PLACE)
     return places.deliver(_places_by_text, "key long, places array<int>")
 

@@ -28,13 +28,8 @@ Step = Callable[[Batches], Iterable[Sequence]]
 CHUNK_BYTES = 2 * 1024 * 1024
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_STORE_SETTINGS = {
-    # Once a result is stored, the shuffle files that led to it are of no more use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # If a task that is run again deals out its rows differently, its readers start over.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+# Once a result is stored, the shuffle files that led to it are of no more use.
+_STORE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def store(spark: SparkSession, step: Callable[[], DataFrame], **metrics: Column) -> SizedTable:
@@ -58,7 +53,7 @@ def map_batches(df: DataFrame, step: Step, schema: StructType | str) -> DataFram
 
 def map_column(
     df: DataFrame,
-    source: str | Column,
+    source: str,
     compute: Callable[[pa.Array], Sequence],
     added: str,
     keep: Sequence[str],
@@ -69,8 +64,8 @@ def map_column(
     """
     added_schema = StructType.fromDDL(added)
     kept = df.select(*columns(without(keep, added_schema.names)))
-    source = column(source) if isinstance(source, str) else source
-    rows = df.select(*columns(kept.columns), source).toDF(*(f"_{n}" for n in range(len(kept.columns) + 1)))
+    names = [*kept.columns, source]
+    rows = df.select(*columns(names)).toDF(*(f"_{place}" for place in range(len(names))))
     return map_batches(rows, partial(_compute_columns, compute), StructType([*kept.schema, *added_schema]))
 
 
