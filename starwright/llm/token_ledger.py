@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starwright.llm.tasks import store
 from starwright.operators.lookup import lookup
+from starwright.operators.schema import literal_rows
 from starwright.sources.files import join_path, matching_paths, write_text
 from starwright.sources.scratch import scratch_scope
-from starwright.sources.versions import VERSION, read_additions, write_version
+from starwright.sources.versions import VERSION, read_additions, read_snapshot, write_snapshot, write_version
 
 GROUP = ("source", "lang", "tokenizer")
 DOCUMENT = ("doc_id", "tokenizer")
@@ -24,7 +25,7 @@ _TOTALS_SCHEMA = "source string, lang string, tokenizer string, n_documents long
 
 @dataclass(frozen=True)
 class TokenLedger:
-    """The tables ``entries`` and ``totals`` under ``root``, with one version per committed batch.
+    """The tables ``entries`` and ``totals`` under ``root``; each batch makes one version of both.
 
     An entry is a signed change of one document's count. A batch writes its entries, then the
     earlier totals plus their sums, and last an empty file in ``commits`` that names it. Only that
@@ -66,17 +67,15 @@ class TokenLedger:
                 replaced = lookup(history, touched, DOCUMENT, "left_semi", match_nulls=True)
                 entries = entries.unionByName(replaced.withColumns({m: -F.col(m) for m in _MEASURES}))
             written = write_version(_net(entries, ["doc_id", *GROUP]), self.root, "entries", version)
-        totals = self.totals(version).unionByName(written.df.drop("doc_id"))
-        write_version(_net(totals, GROUP), self.root, "totals", version)
+        totals = self.totals().unionByName(written.df.drop("doc_id"))
+        write_snapshot(_net(totals, GROUP), self.root, "totals", version)
         write_text(self.spark, join_path(self.root, "commits", f"{version}-{quote(batch_id, safe='')}"), "")
         return True
 
-    def totals(self, batch_count: int | None = None) -> DataFrame:
-        """``n_documents`` and ``n_tokens`` of each group that has documents, after so many batches or all."""
-        batch_count = len(self.batches()) if batch_count is None else batch_count
-        latest = [batch_count - 1] if batch_count else []
-        schema = StructType.fromDDL(_TOTALS_SCHEMA)
-        return read_additions(self.spark, self.root, "totals", latest, schema).drop(VERSION)
+    def totals(self) -> DataFrame:
+        """``n_documents`` and ``n_tokens`` of each group that has documents, as of the last commit."""
+        stored = read_snapshot(self.spark, self.root, "totals", before=len(self.batches()))
+        return literal_rows(self.spark, [], _TOTALS_SCHEMA) if stored is None else stored
 
 
 def _changes(counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
@@ -94,7 +93,7 @@ def _changes(counts: DataFrame | None, deleted: DataFrame | None) -> DataFrame:
     return changes.select("doc_id", *(F.col(name).cast("string") for name in GROUP), *_MEASURES)
 
 
-def _net(entries: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+def _net(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sums of signed entries by ``keys``, without those that cancel out."""
     sums = entries.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in _MEASURES))
     return sums.where("n_documents != 0 OR n_tokens != 0")

@@ -56,7 +56,6 @@ def test_a_batch_counts_once_even_if_it_stops_before_its_commit(spark, root, mon
     assert rows_of(ledger.totals()) == [("web", "en", "v1", 1, 10)]
     assert ledger.commit("second", second) and not ledger.commit("first", first)
     assert rows_of(TokenLedger(spark, root).totals()) == [("web", "en", "v1", 1, 25)]
-    assert rows_of(ledger.totals(1)) == [("web", "en", "v1", 1, 10)]
 
 
 def test_an_empty_ledger_an_empty_batch_and_an_emptied_group_have_no_totals(spark, root):
