@@ -62,7 +62,7 @@ class TokenLedger:
             changes = store(self.spark, lambda: _changes(counts, deleted))
             entries = changes.df
             if version:
-                touched = changes.derive(changes.df.select(*DOCUMENT))
+                touched = changes.derive(changes.df.select(*DOCUMENT).distinct())
                 history = read_additions(self.spark, self.root, "entries", range(version)).drop(VERSION)
                 replaced = lookup(history, touched, DOCUMENT, "left_semi", match_nulls=True)
                 entries = entries.unionByName(replaced.withColumns({m: -F.col(m) for m in _MEASURES}))
