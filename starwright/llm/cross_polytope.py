@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.cells import column
-from starwright.llm.block_search import SHARD_ROWS, all_finite, least, matrix_of, search_in_blocks
+from starwright.functions.cells import column, is_finite
+from starwright.llm.block_search import SHARD_ROWS, least, matrix_of, search_in_blocks
 from starwright.llm.tasks import list_array, map_column, ranges
 
 TABLES = 32
@@ -165,7 +165,8 @@ def nearest_neighbours(
 
     def usable(table: DataFrame) -> DataFrame:
         typed = table.select(column(id_column).cast("long"), column(vector).cast("array<double>"))
-        has_direction = all_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)
+        # A null component makes forall null, which the filter drops.
+        has_direction = F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0)
         return typed.toDF("id", "vector").where(F.col("id").isNotNull() & has_direction)
 
     queries, rows = usable(queries), usable(rows)

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column
-from starwright.llm.block_search import SHARD_ROWS, all_finite, least, matrix_of, search_in_blocks
+from starwright.llm.block_search import SHARD_ROWS, least, matrix_of, search_in_blocks
 
-# With no weight beyond this divided by the root of the vector's length, no sum leaves 64 bits.
-_WEIGHT_LIMIT = 2.0**30
+# With a vector's squared length times the root of its size below this, no score or bound leaves 64 bits.
+_MAGNITUDE_LIMIT = 2.0**62
 _SEED_TERMS = 4
 
 
@@ -73,10 +73,13 @@ class ShardPostings:
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null if any is null, not finite or beyond 64 bits."""
-    scaled = F.transform(vector, lambda x: scale * x.cast("double"))
-    fits = all_finite(scaled) & F.forall(scaled, lambda x: F.abs(x) < 2.0**62)
-    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` for each component; null for one that is null, not finite or beyond 64 bits."""
+
+    def weight(component: Column) -> Column:
+        scaled = scale * component.cast("double")
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+
+    return F.transform(vector, weight)
 
 
 def top_inner_products(
@@ -96,9 +99,9 @@ def top_inner_products(
     """
 
     def usable(table: DataFrame) -> DataFrame:
-        weights = F.col("vector")
-        limit = _WEIGHT_LIMIT / F.sqrt(F.greatest(F.size(weights), F.lit(1)))
-        fits = F.forall(weights, lambda x: F.coalesce(F.abs(x.cast("double")) <= limit, F.lit(False)))
+        # A null weight makes the sum null.
+        squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+        fits = squares * F.sqrt(F.size("vector")) <= _MAGNITUDE_LIMIT
         typed = table.select(column(id_column).cast("long"), column(vector).cast("array<long>"))
         return typed.toDF("id", "vector").where(F.col("id").isNotNull() & fits)
 

@@ -62,11 +62,11 @@ def test_shards_and_blocks_merge_to_the_exact_top(spark, monkeypatch):
     assert_same_rows(rows_of(found), [(*row[:3], -row[3]) for row in wanted])
 
 
-def test_weights_are_floored_and_odd_vectors_have_none(spark):
+def test_weights_are_floored_and_odd_components_have_none(spark):
     vectors = [[0.5, -0.0001], [], None, [1.0, None], [NAN], [-INFINITY], [1e30]]
     table = frame(spark, list(enumerate(vectors)), "id long, vector array<float>")
     found = rows_of(table.select("id", quantized(F.col("vector"), 1024)))
-    assert [weights for _, weights in found] == [[512, -1], [], *[None] * 5]
+    assert [weights for _, weights in found] == [[512, -1], [], None, [1024, None], [None], [None], [None]]
 
 
 def test_the_exact_search_job_equals_its_sql(spark, sample_dir):
