@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from starwright.llm.tasks import binary_array, byte_view, list_view, map_column
-from starwright.llm.tokenizing import WordCache
+from starwright.llm.tokenizing import ID_LISTS, WordCache
 
 # How the rank files expect a text to be split: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,8 +90,8 @@ class BytePairVocabulary:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
-        return [self.encode(text) for text in texts]
+    def __call__(self, texts: list[str]) -> pa.Array:
+        return pa.array([self.encode(text) for text in texts], ID_LISTS)
 
     def encode(self, text: str) -> list[int]:
         """The ids of each match of the split pattern, one after the other."""

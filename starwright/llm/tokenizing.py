@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starwright.llm.tasks import binary_array, byte_view, list_array, list_view, map_column, offsets_of
+from starwright.llm.tasks import binary_array, byte_view, list_array, list_view, map_column
 from starwright.llm.words import is_space
 
 CACHED_WORDS = 1_500_000
+ID_LISTS = pa.list_(pa.int32())
 
 _BYTES_PER_WORD, _IDS_PER_WORD = 14, 6
+_SPACES = " \t\n\r"
+_END_OF_CYRILLIC = 0x530
 _IS_SENTENCE_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 
@@ -54,7 +57,7 @@ class WordCache:
     Broadcast an instance: each Python worker then keeps its copy from task to task of a job.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
+    def __init__(self, encode_words: Callable[[list[str]], pa.Array]) -> None:
         self._encode_words = encode_words
         self._held = 0
 
@@ -84,11 +87,9 @@ class WordCache:
 
         new_words = words.take(new)
         texts = [word.decode(errors="replace") for word in new_words.to_numpy(zero_copy_only=False)]
-        encoded = self._encode_words(texts)
-        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1])
-        all_ids = pa.concat_arrays([known_ids, list_array(ids, offsets)])
-        self._remember(*byte_view(new_words), ids, offsets)
+        new_ids = self._encode_words(texts)
+        all_ids = pa.concat_arrays([known_ids, new_ids])
+        self._remember(*byte_view(new_words), *list_view(new_ids))
         return all_ids.take(np.argsort(np.concatenate([known, new])))
 
     def _remember(
@@ -106,24 +107,39 @@ class WordCache:
 
 
 class JsonTokenizer:
-    """A tokenizer in the file format of the ``tokenizers`` library, without added special tokens."""
+    """A tokenizer in the file format of the ``tokenizers`` library, without added special tokens.
 
-    _CALL_WORDS = 4096
+    Normalizing and splitting a word cost several times as much as its merges. A word of nothing but
+    letters that those steps are found to treat one by one goes straight to the tokenizer's model.
+    """
+
+    _CALL_WORDS = 512
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spellings = _letter_spellings(self._tokenizer)
+        letters = "".join(map(chr, self._spellings))
+        self._plain_word = re.compile(f"[{_SPACES}]*([{letters}]+)" if letters else "(?!)")
 
-    def __call__(self, words: list[str]) -> list[list[int]]:
+    def __call__(self, words: list[str]) -> pa.Array:
+        """A list of ids for each word."""
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            encoding.ids
-            for first in range(0, len(words), self._CALL_WORDS)
-            for encoding in encode(words[first : first + self._CALL_WORDS], add_special_tokens=False)
+        blocks = (words[first : first + self._CALL_WORDS] for first in range(0, len(words), self._CALL_WORDS))
+        return pa.chunked_array(map(self._encode, blocks), ID_LISTS).combine_chunks()
+
+    def _encode(self, words: list[str]) -> pa.Array:
+        matches = list(map(self._plain_word.fullmatch, words))
+        others = [word for word, plain in zip(words, matches) if not plain]
+        in_full = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        ids = [
+            [token.id for token in tokenize(plain[1].translate(spellings))] if plain else next(in_full).ids
+            for plain in matches
         ]
+        return pa.array(ids, ID_LISTS)
 
 
 def count_tokens(
@@ -138,6 +154,30 @@ def count_tokens(
     return map_column(documents, text, count, "n_tokens long", keep)
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each Latin, Greek and Cyrillic letter reaches the model, by code point.
+
+    Empty unless the tokenizer drops the white space before a word and keeps its letters together.
+    """
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    if splitter is None or any(re.fullmatch(r"[\w\s]+", token.content) for token in added):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        normalized = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
+
+    alone = {code: "".join(pieces(chr(code))) for code in range(_END_OF_CYRILLIC) if chr(code).isalpha()}
+    spellings = {
+        code: spelling
+        for code, spelling in alone.items()
+        if pieces(f" {chr(code)}a{chr(code)}") == [spelling + alone[ord("a")] + spelling]
+    }
+    all_letters = _SPACES + "".join(map(chr, spellings))
+    return spellings if pieces(all_letters) == ["".join(spellings.values())] else {}
+
+
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and the places where a word surely ends.
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from starwright.llm import packing, queries
 from starwright.llm.packing import OpenSequences, Piece, pack_documents, padded_sequences
-from starwright.llm.tokenizing import count_tokens, tokenizer_file
+from starwright.llm.tokenizing import JsonTokenizer, count_tokens, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, in_order, rows_of, sql_rows
 
@@ -54,6 +54,16 @@ def test_encoding_word_by_word_equals_the_tokenizer(encoder, ids_of, characters)
     assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(text)[:-1]]
 
 
+@pytest.mark.parametrize("name", [queries.WORD_VOCABULARY, "byte_bpe_50k.json"])
+def test_words_of_letters_get_the_ids_of_the_full_tokenizer(name):
+    draw, alphabet = random.Random(3), [chr(code) for code in range(0x600) if chr(code).isalpha()]
+    words = [f"{space}{letter}" for letter in alphabet for space in ("", " ", "\n\t", " a")]
+    words += [" " + "".join(draw.choices(alphabet, k=draw.randint(2, 9))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    wanted = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert JsonTokenizer(tokenizer_file(name))(words).to_pylist() == wanted
+
+
 def test_a_piece_goes_where_it_fits_best_and_the_fullest_sequence_makes_room():
     sequences = OpenSequences(10, 2)
     emitted = [sequences.place(Piece(None, 0, length, length, b"")) for length in (5, 7, 2, 8, 5)]
