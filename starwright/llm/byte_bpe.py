@@ -2,28 +2,30 @@
 
 Scanning a pre-token for its best pair before every merge takes quadratic time, which a megabyte of
 one repeated letter makes felt. Here every mergeable pair waits in the bucket of its rank, and a
-hierarchy of bitmaps finds the lowest rank that has any.
+hierarchy of bitmaps finds the lowest rank that has any. Short pre-tokens share a queue by the
+thousand, so that one search of the bitmaps serves a whole bucket of their pairs.
 """
 
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from starwright.llm.tasks import binary_array, byte_view, list_view, map_column
+from starwright.llm.tasks import binary_array, byte_view, list_array, list_view, map_column, offsets_of, runs
 from starwright.llm.tokenizing import ID_LISTS, WordCache
 
 # How the rank files expect a text to be split: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 200_000
-_LONGEST_CACHED_PIECE = 64
+_QUEUE_BYTES = 8 * 1024
+_NO_RANK = -1
 
 
 class RankQueue:
@@ -34,39 +36,46 @@ class RankQueue:
     """
 
     def __init__(self, rank_count: int) -> None:
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: dict[int, list[int]] = defaultdict(list)
         self._leaves = [0] * (rank_count // 64 + 1)
         self._branches = [0] * (rank_count // 4096 + 1)
         self._root = 0
+        self._lowest = 0
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
-        else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> 6] |= 1 << (rank & 63)
-            self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._root |= 1 << (rank >> 12)
+        bucket = self._buckets[rank]
+        if not bucket:
+            self._mark(rank)
+        heappush(bucket, position)
+
+    def push_all(self, rank: int, positions: list[int]) -> None:
+        self._buckets[rank] += positions
+        heapify(self._buckets[rank])
+        self._mark(rank)
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Pop rank and position until none is left, including those pushed meanwhile."""
         buckets, leaves, branches = self._buckets, self._leaves, self._branches
         while root := self._root:
             branch = (root & -root).bit_length() - 1
-            branch_bits = branches[branch]
-            leaf = branch << 6 | (branch_bits & -branch_bits).bit_length() - 1
-            leaf_bits = leaves[leaf]
-            rank = leaf << 6 | (leaf_bits & -leaf_bits).bit_length() - 1
+            leaf = branch << 6 | (branches[branch] & -branches[branch]).bit_length() - 1
+            self._lowest = rank = leaf << 6 | (leaves[leaf] & -leaves[leaf]).bit_length() - 1
             bucket = buckets[rank]
-            position = heappop(bucket)
+            while bucket and self._lowest == rank:
+                yield rank, heappop(bucket)
             if not bucket:
-                leaves[leaf] = leaf_bits = leaf_bits & leaf_bits - 1
-                if not leaf_bits:
-                    branches[branch] = branch_bits = branch_bits & branch_bits - 1
-                    if not branch_bits:
-                        self._root = root & root - 1
-            yield rank, position
+                leaves[leaf] ^= 1 << (rank & 63)
+                if not leaves[leaf]:
+                    branches[branch] ^= 1 << (leaf & 63)
+                    if not branches[branch]:
+                        self._root ^= 1 << branch
+
+    def _mark(self, rank: int) -> None:
+        self._leaves[rank >> 6] |= 1 << (rank & 63)
+        self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
+        self._root |= 1 << (rank >> 12)
+        if rank < self._lowest:
+            self._lowest = rank
 
 
 class BytePairVocabulary:
@@ -80,9 +89,10 @@ class BytePairVocabulary:
         tokens = [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
         self._tokens = pa.array([*tokens, b""], pa.binary())
         self._token_lengths = list(map(len, tokens))
-        self._queue = RankQueue(len(tokens))
+        self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        pairs = (pair.to_bytes(2, "big") for pair in range(256 * 256))
+        self._pair_ranks = np.array([ranks.get(pair, _NO_RANK) for pair in pairs], np.int32).reshape(256, 256)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._merged: dict[str, tuple[int, ...]] = {}
 
     @classmethod
     def from_file(cls, path: str) -> BytePairVocabulary:
@@ -91,43 +101,56 @@ class BytePairVocabulary:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def __call__(self, texts: list[str]) -> pa.Array:
-        return pa.array([self.encode(text) for text in texts], ID_LISTS)
+        """For each text, the ids of each match of the split pattern, one after the other."""
+        matches = pa.array(map(self._split, texts), pa.list_(pa.binary()), size=len(texts))
+        pieces = matches.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        queue_numbers = byte_view(pieces.dictionary)[1][1:] // _QUEUE_BYTES
+        merged = [self._merge(distinct[first:end]) for first, end in runs(queue_numbers)]
+        ids, offsets = list_view(pa.chunked_array(merged, ID_LISTS).combine_chunks().take(pieces.indices))
+        return list_array(ids, offsets[matches.offsets.to_numpy()])
 
     def encode(self, text: str) -> list[int]:
-        """The ids of each match of the split pattern, one after the other."""
-        ids: list[int] = []
-        for piece in self._split(text):
-            merged = self._merged.get(piece)
-            if merged is None:
-                merged = self.merge(piece.encode())
-                if len(piece) <= _LONGEST_CACHED_PIECE:
-                    if len(self._merged) >= _CACHED_PIECES:
-                        self._merged.clear()
-                    self._merged[piece] = merged
-            ids += merged
-        return ids
-
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Merge the lowest-ranked neighbours until none has a rank. A known piece is one token."""
-        rank_of, push, token_lengths = self._ranks.get, self._queue.push, self._token_lengths
-        if (rank := rank_of(piece)) is not None:
-            return (rank,)
-        # The parts form a linked list by their first bytes. A part that was merged away ends at 0.
-        size = len(piece)
-        end_of, previous = [*range(1, size + 1), 0], list(range(-1, size))
-        for start in range(size - 1):
-            if (rank := rank_of(piece[start : start + 2])) is not None:
-                push(rank, start)
-        for rank, start in self._queue.drain():
+        """The ids of one text."""
+        return self([text])[0].as_py()
+
+    def _merge(self, pieces: Sequence[bytes]) -> pa.Array:
+        """Merge each piece's lowest-ranked neighbours until none has a rank. A known piece is one token.
+
+        The pieces lie in a row, with a spare place after each. Their parts form a linked list by
+        their first bytes; a spare place, like a part that was merged away, ends at 0.
+        """
+        rank_of, token_lengths = self._ranks.get, self._token_lengths
+        row, offsets = b" ".join([*pieces, b""]), offsets_of([len(piece) + 1 for piece in pieces])
+        data, firsts, spares = np.frombuffer(row, np.uint8), offsets[:-1], offsets[1:] - 1
+        whole = np.array([rank_of(piece, _NO_RANK) for piece in pieces])
+        is_known = whole != _NO_RANK
+        ids = self._byte_ranks[data]
+        ends = np.where(np.repeat(is_known, np.diff(offsets)), 0, np.arange(1, len(row) + 1))
+        ids[firsts[is_known]], ends[firsts[is_known]], ends[spares] = whole[is_known], spares[is_known], 0
+
+        queue = self._queue_pairs(data, np.flatnonzero((ends[:-1] > 0) & (ends[1:] > 0)))
+        push, id_of, end_of, previous = queue.push, ids.tolist(), ends.tolist(), list(range(-1, len(row)))
+        for rank, start in queue.drain():
             middle, end = end_of[start], start + token_lengths[rank]
             if not middle or end_of[middle] != end:
                 continue  # stale: one of the two parts has changed since the pair was queued
-            end_of[start], end_of[middle], previous[end] = end, 0, start
-            if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-                push(rank, previous[start])
-            if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
+            id_of[start], end_of[start], end_of[middle], previous[end] = rank, end, 0, start
+            if end_of[before := previous[start]] and (rank := rank_of(row[before:end])) is not None:
+                push(rank, before)
+            if (after := end_of[end]) and (rank := rank_of(row[start:after])) is not None:
                 push(rank, start)
-        return tuple([rank_of(piece[start:end]) for start, end in enumerate(end_of) if end])
+        parts = np.flatnonzero(np.array(end_of))
+        return list_array(np.array(id_of, np.int32)[parts], np.searchsorted(parts, offsets))
+
+    def _queue_pairs(self, data: np.ndarray, starts: np.ndarray) -> RankQueue:
+        """A queue of those of the byte pairs at ``starts`` that have a rank."""
+        queue, ranks = RankQueue(len(self._token_lengths)), self._pair_ranks[data[starts], data[starts + 1]]
+        order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks == _NO_RANK) :]
+        ranks, starts = ranks[order], starts[order].tolist()
+        for first, end in runs(ranks):
+            queue.push_all(int(ranks[first]), starts[first:end])
+        return queue
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids. Null lists, null ids and unknown ids stand for no bytes."""

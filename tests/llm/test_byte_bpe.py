@@ -57,6 +57,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, expected,
     assert WordCache(vocabulary).encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("ab ", min_size=2, max_size=5), unique=True), st.lists(st.text("ab \0", max_size=20)))
+def test_pre_tokens_that_share_a_queue_never_merge_with_each_other(tokens, texts):
+    ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
+    wanted = list(map(expected_encoder(ranks).encode_ordinary, texts))
+    assert BytePairVocabulary(ranks)(texts).to_pylist() == wanted
+
+
 def test_a_cache_that_overflows_gives_the_same_ids(vocabulary, expected, monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
     cache = WordCache(vocabulary)
