@@ -31,7 +31,7 @@ from starwright.plans import (
 )
 from starwright.plans.inputs import read_header_dictionary, read_input, read_value_dictionary
 from starwright.session import cluster_session
-from starwright.sources.csv_files import read_csv
+from starwright.sources.csv_files import malformed_records, read_csv
 from starwright.sources.files import join_path
 from starwright.sources.tables import write_table
 from starwright.streaming import batches, monitors
@@ -101,6 +101,11 @@ def _profile(arguments: argparse.Namespace) -> None:
     _deliver(profile(table), "profile", arguments.output)
 
 
+def _audit(arguments: argparse.Namespace) -> None:
+    found = malformed_records(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
+    _deliver(found, deliveries.MALFORMED_RECORDS, arguments.output)
+
+
 def _build(arguments: argparse.Namespace) -> None:
     spark = cluster_session()
     deliveries.build_star_from_csv(
@@ -119,7 +124,9 @@ def _build_from_export(arguments: argparse.Namespace) -> None:
     spark = cluster_session()
     countries = read_input(spark, arguments.data, "country_stats")
     values = read_value_dictionary(spark, arguments.data)
-    deliveries.build_star_from_export(spark, arguments.export, countries, values, arguments.output)
+    deliveries.build_star_from_export(
+        spark, arguments.export, countries, values, arguments.output, set_aside=arguments.set_aside
+    )
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -180,6 +187,12 @@ def _parser() -> argparse.ArgumentParser:
     describe.add_argument("--output", help=result_help)
     describe.set_defaults(command=_profile)
 
+    audit = commands.add_parser("audit", help="list the malformed records of any CSV files")
+    audit.add_argument("csv", help="CSV file, or a folder of files with headers of their own")
+    audit.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
+    audit.add_argument("--output", help=result_help)
+    audit.set_defaults(command=_audit)
+
     build = commands.add_parser("build", help="build and check the star from CSV files")
     build.add_argument("--batches", required=True, help="batch CSV file, or a folder of them")
     build.add_argument("--countries", required=True, help="country CSV file")
@@ -192,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("export", help="CSV file with an unnamed index column, or a folder of them")
     export.add_argument("--data", required=True, help="folder of the country list and value dictionary")
     export.add_argument("--output", required=True, help="root folder of the star")
+    export.add_argument("--set-aside", action="store_true", help="store malformed records instead of failing")
     export.set_defaults(command=_build_from_export)
 
     report = commands.add_parser("report", help="check, count and list a stored star; it is only read")

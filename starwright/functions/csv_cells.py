@@ -18,6 +18,7 @@ MISSING_MARKERS = (
 )
 _MARKER_TEXTS = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 _MARKER_CELLS = ", ".join(f"'{marker}', '\"{marker}\"'" for marker in MISSING_MARKERS)
+_BYTE_ORDER_MARK = "\ufeff"
 
 # A quoted cell, a plain cell or nothing. Possessive, so long cells cannot overflow the stack.
 _CELL = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
@@ -38,6 +39,21 @@ def leaves_quote_open(line: Column) -> Column:
     return line.contains('"') & line.rlike(_OPEN_LINE)
 
 
+def keeps_quote_open(line: Column) -> Column:
+    """True if the line, when it begins inside a quoted cell, also ends inside one."""
+    return ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_OPEN_LINE)
+
+
+def without_carriage_return(line: Column) -> Column:
+    """The line without the carriage return that a Windows line end leaves on it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def header_cells(line: Column) -> Column:
+    """The unquoted cells of a header, less a byte order mark; null if its quoting is broken."""
+    return F.transform(split_line(F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", "")), unquote)
+
+
 def unquote(cell: Column) -> Column:
     """A cell's text without its enclosing quotes and with doubled quotes made single."""
     inner = cell.substr(F.lit(2), F.length(cell) - 2)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.csv_cells import all_cells_missing, cell_value, split_line, unquote
+from starwright.functions.csv_cells import all_cells_missing, cell_value, header_cells, split_line
 from starwright.functions.numbers import fitting_type
 from starwright.operators.lookup import lookup
 from starwright.sources.tables import SizedTable, materialize, write_table
@@ -23,7 +23,6 @@ from starwright.sources.tables import SizedTable, materialize, write_table
 log = logging.getLogger(__name__)
 
 LOADED, MALFORMED = "loaded", "malformed"
-_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -67,9 +66,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     on_header = {"file_id": "file_id", "line_no": "header_line"}
     texts = lookup(lines, places, on_header, "left_semi").select("file_id", F.col("line_text").alias("text"))
     first = places.df.join(texts, "file_id", "left")
-    text = F.regexp_replace("text", rf"\A{_BYTE_ORDER_MARK}", "")
-    cells = F.transform(split_line(text), unquote)
-    no_cells = F.array().cast("array<string>")
+    cells, no_cells = header_cells(F.col("text")), F.array().cast("array<string>")
     return first.select("file_id", "header_line", F.coalesce(cells, no_cells).alias("header"))
 
 

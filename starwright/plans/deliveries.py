@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,14 +30,15 @@ from starwright.plans.inputs import (
 from starwright.plans.staging import STAGED_BATCHES, STAGED_COUNTRIES, unique_countries, with_country_groups
 from starwright.plans.star import COUNTRIES, SCHOLARSHIP_STAR, TRACEABLE_STAR, country_members
 from starwright.session import concurrently
-from starwright.sources.csv_files import read_csv, read_lines
+from starwright.sources.csv_files import read_lines, scan_csv
 from starwright.sources.scratch import new_folder, scratch_scope
-from starwright.sources.tables import SizedTable, materialize
+from starwright.sources.tables import SizedTable, materialize, materialize_step, write_table
 
 log = logging.getLogger(__name__)
 
 BATCH_LINES = "batch_lines"
 COUNTRY_LINES = "country_lines"
+MALFORMED_RECORDS = "malformed_records"
 EXPORTED_INDEX, EXPORTED_SPARE = "Unnamed: 0", "remarks.1"
 
 
@@ -95,19 +97,23 @@ def build_star_from_csv(
 
 
 def build_star_from_export(
-    spark: SparkSession, export_path: str, countries: DataFrame, values: SizedTable, output_root: str
+    spark: SparkSession,
+    export_path: str,
+    countries: DataFrame,
+    values: SizedTable,
+    output_root: str,
+    *,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Store the star of a dataframe's CSV export, and return its facts with their records' remarks.
 
     The export's unnamed index column is the record id, and its last two columns are both headed
     ``remarks``. Quoted cells may span lines, and a size that is no number counts as missing. Each
-    name in ``countries`` is one member. The remarks are returned as read, uncleaned.
+    name in ``countries`` is one member. The remarks are returned as read, uncleaned. A malformed
+    record stops the build before it writes; with ``set_aside``, it goes to ``malformed_records``.
     """
-    types = dict.fromkeys((*BATCH_TEXT_COLUMNS, "remarks", EXPORTED_SPARE), "string")
-    types |= {EXPORTED_INDEX: "bigint", "student_count": "double"}
-    export = read_csv(spark, export_path, types, multi_line=True, bad_cells="bad_cells")
-    named = rename_columns(export, {EXPORTED_INDEX: "record_id", EXPORTED_SPARE: "spare"})
-    records = materialize(named, bad_cells=sum_or_zero("bad_cells"))
+    read = partial(_exported_records, spark, export_path, output_root if set_aside else None)
+    records = materialize_step(spark, read, bad_cells=sum_or_zero("bad_cells"))
     log.info("%d records, %d cells that are no numbers", records.row_count, records.metrics["bad_cells"])
 
     members = {COUNTRIES.table: country_members(unique_countries(with_country_groups(countries)))}
@@ -170,6 +176,17 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_tables.infer_column_types(read_input(spark, data_dir, "batch_csv_lines"))
 
 
+def _exported_records(spark: SparkSession, path: str, set_aside_root: str | None) -> DataFrame:
+    types = dict.fromkeys((*BATCH_TEXT_COLUMNS, "remarks", EXPORTED_SPARE), "string")
+    types |= {EXPORTED_INDEX: "bigint", "student_count": "double"}
+    export = scan_csv(spark, path, types, multi_line=True, bad_cells="bad_cells")
+    if set_aside_root is not None:
+        write_table(export.malformed, set_aside_root, MALFORMED_RECORDS)
+        log.info("%s: %d set aside", MALFORMED_RECORDS, export.malformed_count)
+    rows = export.all_rows() if set_aside_root is None else export.rows
+    return rename_columns(rows, {EXPORTED_INDEX: "record_id", EXPORTED_SPARE: "spare"})
+
+
 def _store_batch_lines(
     spark: SparkSession, path: str, headers: SizedTable, root: str, multi_line: bool = False
 ) -> ParsedLines:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextvars
 import re
+import sys
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +12,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -36,7 +37,6 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores},2]")
         .appName("starwright")
         .config("spark.driver.memory", memory)
-        .config(SCRATCH_SETTING, _temporary_folder().name)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.files.openCostInBytes", "1m")
         .config("spark.buffer.pageSize", "2m")
@@ -53,8 +53,8 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate tables, which ``spark.checkpoint.dir`` names.
 
-    A session that runs in a single process may leave it unset, and then gets the folder of
-    :func:`local_session`. Any other master must name one.
+    A session that runs in a single process may leave it unset, and then gets a temporary folder.
+    Any other master must name one.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
@@ -83,6 +83,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def copy_of_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session that keeps the settings that ``spark`` has now, and ``defaults`` where it has none."""
+    copy = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def travels_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them; executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side and return their results in order.
 

@@ -1,36 +1,59 @@
 """Reading CSV files: as a typed table if they share a header, and as numbered lines if not.
 
 Files are split across tasks like any other text, so one huge delivery does not become one task.
+Reading is strict. A record is *malformed*, and never repaired, if it has one of these faults:
+
+``unclosed_quote``    a quoted cell is still open where the record ends
+``text_after_quote``  something other than a comma follows a closing quote
+``too_many_cells``    it has more cells than its file's header
+``too_long``          it spans lines and is larger than any real record, as after a stray quote
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
-from starwright.functions.cells import column
-from starwright.functions.csv_cells import split_line, unless_marker
+from starwright.functions.cells import column, columns
+from starwright.functions.csv_cells import cell_value, header_cells, leaves_quote_open, split_line
 from starwright.functions.numbers import fitting_type
 from starwright.operators.lookup import lookup
-from starwright.operators.quoted_lines import join_quoted_lines
 from starwright.operators.schema import apply_schema
-from starwright.session import default_settings
-from starwright.sources.files import listing_settings
+from starwright.sources.csv_records import LONGEST_RECORD_BYTES, read_records
 from starwright.sources.tables import materialize
+from starwright.sources.text_files import number_lines, scan_in_fixed_splits
 
-_MISFIT, _BAD_CELLS = "_misfit_record", "_bad_cells"
+_BAD_CELLS, _IS_SOUND = "_bad_cells", "_is_sound"
 
 
 class MalformedCsvError(ValueError):
     """The files of a CSV table differ in their headers, or some records or cells do not fit it."""
 
 
+@dataclass(frozen=True)
+class CsvTable:
+    """The typed ``rows`` of the sound records, and the others as :func:`malformed_records` lists them."""
+
+    rows: DataFrame
+    malformed: DataFrame
+    malformed_count: int
+
+    def all_rows(self) -> DataFrame:
+        """The rows, provided that no record is malformed; the error names the first that is."""
+        if self.malformed_count:
+            first = self.malformed.drop("text").orderBy("file_id", "line_no").first()
+            raise MalformedCsvError(
+                f"{self.malformed_count} record(s) are malformed, "
+                f"the first by {first.fault} from line {first.line_no} of {first.file_id}"
+            )
+        return self.rows
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -39,35 +62,58 @@ def read_csv(
     multi_line: bool = False,
     bad_cells: str | None = None,
 ) -> DataFrame:
-    """UTF-8 files with one and the same header as a table, named by :func:`column_names`.
-
-    Nothing is trimmed. Markers such as ``NA`` and the cells that a short record lacks are null. A
-    column has the type given in ``types``, or else the one that fits all of its cells, which one
-    pass over the files finds out. That pass raises :class:`MalformedCsvError` if a record has more
-    cells than the header or a cell does not fit its given type; with ``bad_cells``, such cells become
-    null and are counted in a column of that name. ``multi_line`` allows line breaks in quoted cells,
-    at the price of one task per file.
+    """The rows of :func:`scan_csv`. A malformed record raises :class:`MalformedCsvError`."""
+    return scan_csv(spark, path, types, multi_line=multi_line, bad_cells=bad_cells).all_rows()
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    *,
+    multi_line: bool = False,
+    bad_cells: str | None = None,
+    longest_bytes: int = LONGEST_RECORD_BYTES,
+) -> CsvTable:
+    """UTF-8 files with the same header cells as a table, with malformed records set aside.
+
+    Columns are named by :func:`column_names`. Nothing is trimmed. Markers such as ``NA`` and the
+    cells that a short record lacks are null. A column has the type given in ``types``, or else the
+    one that fits all of its cells. A cell that does not fit its given type raises
+    :class:`MalformedCsvError`; with ``bad_cells``, it becomes null and is counted in a column of that
+    name. ``multi_line`` allows line breaks in quoted cells, in records of up to ``longest_bytes``.
     """
-    _check_headers_agree(spark, path)
-    reader = spark.read.options(escape='"', multiLine=multi_line)
-    names = column_names(reader.csv(path, header=False).first() or ())
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*names, _MISFIT)])
-    records = reader.csv(path, as_text, header=True, columnNameOfCorruptRecord=_MISFIT)
-    cells = records.withColumns({name: unless_marker(name) for name in names})
-
-    # Spark calls short records corrupt too; only the others would lose cells. It notices them only
-    # if it parses every column, hence the counts.
-    is_short = F.size(split_line(F.btrim(_MISFIT, F.lit("\r\n")))) <= len(names)
-    malformed = F.col(_MISFIT).isNotNull() & ~F.coalesce(is_short, F.lit(False))
-    types = dict(types or {})
-    fitting = (F.count(column(name)) if name in types else fitting_type(column(name)) for name in names)
-    checked = apply_schema(cells, _schema({n: types[n] for n in names if n in types}), bad_cells=_BAD_CELLS)
-    faults, misfits, *found = checked.agg(F.count_if(malformed), F.sum(_BAD_CELLS), *fitting).first()
-    if faults:
-        raise MalformedCsvError(f"{faults} record(s) under {path} do not fit the {len(names)} header cells")
+    records = read_records(spark, path, multi_line=multi_line, longest_bytes=longest_bytes)
+    names = column_names(_shared_header(records))
+    split = _split_data_records(records, F.lit(len(names)))
+    written = [F.get("cells", place).alias(name) for place, name in enumerate(names)]
+    cells = split.select(*written, _IS_SOUND).withColumns({name: cell_value(name) for name in names})
+
+    declared = {name: kind for name, kind in (types or {}).items() if name in names}
+    undeclared = [name for name in names if name not in declared]
+    checks = [F.count("*"), F.sum(_BAD_CELLS), *(fitting_type(column(name)) for name in undeclared)]
+    checked = apply_schema(cells, _schema(declared), bad_cells=_BAD_CELLS).groupBy(_IS_SOUND).agg(*checks)
+    found = {is_sound: figures for is_sound, *figures in checked.collect()}
+    _, misfits, *fitting = found.get(True, [0, 0, *["string"] * len(undeclared)])
     if misfits and not bad_cells:
         raise MalformedCsvError(f"{misfits} cell(s) under {path} do not fit their declared types")
-    return apply_schema(cells.drop(_MISFIT), _schema(dict(zip(names, found)) | types), bad_cells=bad_cells)
+
+    schema = _schema({**dict(zip(undeclared, fitting)), **(types or {})})
+    rows = apply_schema(cells.where(_IS_SOUND).select(*columns(names)), schema, bad_cells=bad_cells)
+    return CsvTable(rows, _with_faults(split), found.get(False, [0])[0])
+
+
+def malformed_records(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
+    """``file_id``, ``line_no``, ``line_count``, ``fault`` and ``text`` of each malformed record.
+
+    Each file is held against its own header. A header with broken quoting is listed too, and then
+    sets no limit on the cells of its file.
+    """
+    records = read_records(spark, path, multi_line=multi_line)
+    headers = records.where("is_header").withColumn("cells", header_cells(F.col("text")))
+    widths = materialize(headers.select("file_id", F.array_size("cells").alias("width")))
+    data = _split_data_records(lookup(records, widths, "file_id"), F.col("width"))
+    return _with_faults(data).union(_with_faults(headers.withColumn(_IS_SOUND, F.isnotnull("cells"))))
 
 
 def column_names(header: Sequence[str | None]) -> list[str]:
@@ -92,66 +138,43 @@ def read_lines(spark: SparkSession, path: str, *, multi_line: bool = False) -> D
 
     With ``multi_line``, the lines that a quoted cell spans are one, under the number of the first.
     """
-    lines = number_lines(_scan_files(spark, path))
-    return join_quoted_lines(lines) if multi_line else lines
-
-
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Each line with its file and the byte offset of the split that it was read in."""
-    text = reader.options(lineSep="\n", recursiveFileLookup="true").text(path)
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        .otherwise(line)
-        .alias("line_text"),
-    )
-
-
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn the result of :func:`scan_text` into lines numbered from 1 within each file.
-
-    A task reads a split in order, so the split's lines get consecutive tags. Only a count per
-    split is shuffled to find where in its file each split starts; the lines themselves are neither
-    shuffled nor copied, but read from their files again, which must not change meanwhile.
-    """
-    tagged = _with_fixed_tasks(scanned).withColumn("tag", F.monotonically_increasing_id())
-    splits = tagged.groupBy("file_id", "split_start").agg(
-        F.count("*").alias("lines"), F.min("tag").alias("first_tag")
+    if multi_line:
+        return read_records(spark, path).select("file_id", "line_no", F.col("text").alias("line_text"))
+    return number_lines(scan_in_fixed_splits(spark, path))
+
+
+def _shared_header(records: DataFrame) -> list[str]:
+    """The header cells that all files have; none if the files are empty."""
+    headers = records.where("is_header").groupBy(header_cells(F.col("text")).alias("cells"))
+    ends_line = F.regexp_replace("text", '"[^"]*+"', "").contains("\r")
+    found = headers.agg(F.min("file_id").alias("file_id"), F.max(ends_line).alias("ends_line")).take(2)
+    for header in found:
+        if header.ends_line:
+            raise MalformedCsvError(f"lines of {header.file_id} end in carriage returns without line feeds")
+        if header.cells is None:
+            raise MalformedCsvError(f"the header of {header.file_id} has broken quoting")
+    if len(found) > 1:
+        raise MalformedCsvError(f"the header does not conform between {found[0].file_id} and {found[1].file_id}")
+    return found[0].cells if found else []
+
+
+def _split_data_records(records: DataFrame, width: Column) -> DataFrame:
+    """Add the still quoted ``cells`` of each data record, and whether the record is sound."""
+    data = records.where(~F.col("is_header") & (F.col("text") != ""))
+    # No filter passes a generator, so each record is split once however many tests follow.
+    split = data.withColumn("cells", F.explode(F.array(split_line(F.col("text")))))
+    too_many = F.coalesce(F.array_size("cells") > width, F.lit(False))
+    return split.withColumn(_IS_SOUND, F.isnotnull("cells") & ~too_many)
+
+
+def _with_faults(split: DataFrame) -> DataFrame:
+    fault = (
+        F.when(F.col("too_long"), "too_long")
+        .when(F.isnotnull("cells"), "too_many_cells")
+        .when(leaves_quote_open(F.col("text")), "unclosed_quote")
+        .otherwise("text_after_quote")
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shift = lines_before - F.col("lines") + 1 - F.col("first_tag")
-    shifts = materialize(splits.select("file_id", "split_start", shift.alias("shift")))
-    return lookup(tagged, shifts, ["file_id", "split_start"]).select(
-        "file_id", (F.col("tag") + F.col("shift")).alias("line_no"), "line_text"
-    )
-
-
-def _scan_files(spark: SparkSession, path: str) -> DataFrame:
-    with default_settings(spark, listing_settings(spark)):
-        return scan_text(spark.read, path)
-
-
-def _with_fixed_tasks(scan: DataFrame) -> DataFrame:
-    """The same rows, always dealt to tasks in the same way.
-
-    Spark cuts files anew for every job, by the number of cores that it has at that moment.
-    """
-    session = scan.sparkSession
-    rows = scan._jdf.queryExecution().toRdd()
-    return DataFrame(session._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False), session)
-
-
-def _check_headers_agree(spark: SparkSession, path: str) -> None:
-    """Compare the files' first lines as they are written, by their hashes."""
-    starts = _scan_files(spark, path).where((F.col("split_start") == 0) & (F.col("line_text") != ""))
-    tagged = starts.withColumn("tag", F.monotonically_increasing_id())
-    headers = tagged.groupBy("file_id").agg(F.min_by(F.xxhash64("line_text"), "tag").alias("hash"))
-    examples = headers.groupBy("hash").agg(F.min("file_id").alias("file_id")).take(2)
-    if len(examples) > 1:
-        one, other = (example.file_id for example in examples)
-        raise MalformedCsvError(f"the header does not conform between {one} and {other}")
+    return split.where(~F.col(_IS_SOUND)).select("file_id", "line_no", "line_count", fault.alias("fault"), "text")
 
 
 def _schema(types: Mapping[str, str]) -> T.StructType:

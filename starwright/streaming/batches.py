@@ -17,9 +17,9 @@ from starwright.plans.increments import BatchLoader
 from starwright.plans.inputs import BATCH_COLUMNS, BATCH_FILE_SCHEMA, STAGED_BATCH_SCHEMA
 from starwright.plans.staging import STAGED_BATCHES
 from starwright.plans.star import SCHOLARSHIP_STAR
-from starwright.sources.csv_files import number_lines, scan_text
 from starwright.sources.scratch import new_folder
 from starwright.sources.tables import SizedTable, materialize
+from starwright.sources.text_files import number_lines, scan_text
 from starwright.sources.versions import VERSION, finished_versions, read_additions, write_version
 from starwright.streaming.runner import Feed, first_sightings
 

@@ -5,6 +5,7 @@ import uuid
 from contextlib import contextmanager
 from functools import cache, partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -117,14 +118,21 @@ def executed_plan(df):
 
 def jobs_of(spark, action):
     """The number of Spark jobs that ``action`` starts."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "counted")
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return len(_job_ids(spark, action))
+
+
+def work_of(spark, action):
+    """What ``action`` reads from files, writes to them and shuffles, and its widest stage."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    stage_ids = {stage for job in _job_ids(spark, action) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in stage_ids]
+    return SimpleNamespace(
+        rows_read=sum(stage.inputRecords() for stage in stages),
+        bytes_read=sum(stage.inputBytes() for stage in stages),
+        rows_written=sum(stage.outputRecords() for stage in stages),
+        shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+        most_tasks=max((stage.numCompleteTasks() for stage in stages), default=0),
+    )
 
 
 @contextmanager
@@ -143,6 +151,17 @@ def settings(spark, values):
                 spark.conf.unset(key)
 
 
+def _job_ids(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
 def _same_cell(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -1,16 +1,12 @@
 """From CSV files on disk to a stored star. All file contents are made up for the tests."""
 
-import csv
-import io
 import logging
-import random
 
 import pytest
 
 from starwright import cli
 from starwright.operators.csv_tables import file_headers
 from starwright.operators.quality import QualityCheckError
-from starwright.operators.quoted_lines import join_quoted_lines
 from starwright.operators.recode import as_dictionary
 from starwright.plans.deliveries import (
     BATCH_LINES,
@@ -83,26 +79,6 @@ def test_headers_are_found_without_sorting_or_copying_the_lines(spark, tmp_path)
     assert rows_of(file_headers(lines).drop("file_id")) == [(3, ["a", "b"])]
 
 
-@pytest.mark.parametrize("stretch_lines", [1, 3, 1000])
-def test_lines_within_quotes_are_joined_across_stretches(spark, stretch_lines):
-    draw, lines, records = random.Random(stretch_lines), [], []
-    for file_id in (1, 2):
-        line_no = 1
-        for _ in range(80):
-            pieces = ["a", ",", '"', "\n", "\n\n"]
-            cells = ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(3)]
-            written = io.StringIO()
-            csv.writer(written, lineterminator="\n").writerow(cells)
-            record = draw.choice(["", 'stray"quote,']) + written.getvalue().removesuffix("\n")
-            records.append((file_id, line_no, record))
-            lines += [(file_id, number, text) for number, text in enumerate(record.split("\n"), line_no)]
-            line_no += record.count("\n") + 1
-        lines += [(file_id, line_no, '"never closed'), (file_id, line_no + 1, "a,b")]
-        records.append((file_id, line_no, '"never closed\na,b'))
-    table = frame(spark, lines, "file_id long, line_no long, line_text string").repartition(3)
-    assert sorted(rows_of(join_quoted_lines(table, stretch_lines))) == records
-
-
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, root):
     write_file(tmp_path / "in" / "a.csv", '\ufeffبلد,student_count\nx ," 7"\n"1,5"\n"open\nx,1,2\n')
     write_file(tmp_path / "in" / "b.csv", '\nstudent_count,country,بلد\n~20,"say ""hi""",ignored\nNA,NA\n')
