@@ -78,6 +78,12 @@ def fold_name(text: Column) -> Column:
     return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def is_among(name: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for a long list of integers, which is sent to Spark as one text and not one by one."""
+    listed = ", ".join(map(str, numbers))
+    return F.expr(f"{quoted(name)} IN ({listed})") if listed else F.lit(False)
+
+
 def fingerprint(names: Iterable[str]) -> Column:
     """A 64-bit hash of the named cells. Spark's hashes skip nulls, so their places are hashed too."""
     cells = columns(names)

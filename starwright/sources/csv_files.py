@@ -154,7 +154,8 @@ def _shared_header(records: DataFrame) -> list[str]:
         if header.cells is None:
             raise MalformedCsvError(f"the header of {header.file_id} has broken quoting")
     if len(found) > 1:
-        raise MalformedCsvError(f"the header does not conform between {found[0].file_id} and {found[1].file_id}")
+        one, other = (header.file_id for header in found)
+        raise MalformedCsvError(f"the header does not conform between {one} and {other}")
     return found[0].cells if found else []
 
 
@@ -174,7 +175,8 @@ def _with_faults(split: DataFrame) -> DataFrame:
         .when(leaves_quote_open(F.col("text")), "unclosed_quote")
         .otherwise("text_after_quote")
     )
-    return split.where(~F.col(_IS_SOUND)).select("file_id", "line_no", "line_count", fault.alias("fault"), "text")
+    malformed = split.where(~F.col(_IS_SOUND))
+    return malformed.select("file_id", "line_no", "line_count", fault.alias("fault"), "text")
 
 
 def _schema(types: Mapping[str, str]) -> T.StructType:

@@ -140,7 +140,8 @@ def _stitch(pieces: DataFrame, longest_bytes: int) -> DataFrame:
     """Put records together from their pieces. They are measured first, and gathered only if short."""
     begun = {"record": F.col("begins").cast("int")}
     numbered = materialize(with_running_totals(materialize(pieces), ["file_id", "line_no"], begun)).df
-    sizes = materialize(numbered.groupBy("record").agg((F.sum(F.octet_length("text") + 1) - 1).alias("bytes")))
+    joined_bytes = F.sum(F.octet_length("text") + 1) - 1
+    sizes = materialize(numbered.groupBy("record").agg(joined_bytes.alias("bytes")))
     text = F.when(F.col("bytes") <= longest_bytes, F.col("text")).when(F.col("begins"), _first_line())
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("text"), F.struct("line_no", "text"))))
     return (

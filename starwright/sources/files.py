@@ -16,10 +16,21 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The one spelling of a location, with its file system and from that system's root."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name one location."""
-    (one_system, one), (other_system, other) = hadoop_path(spark, first), hadoop_path(spark, second)
-    return one_system.makeQualified(one).equals(other_system.makeQualified(other))
+    return qualified_path(spark, first) == qualified_path(spark, second)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

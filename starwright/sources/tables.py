@@ -14,6 +14,8 @@ from starwright.functions.cells import columns, quoted, sum_or_zero
 from starwright.sources.files import join_path
 from starwright.sources.scratch import free_folder, new_folder, scratch_scope
 
+ONE_FILE_PER_TASK = {"maxRecordsPerFile": "0"}
+
 # What a row and each of its fields cost in a join's hash table, before variable-length contents.
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 16
@@ -72,11 +74,13 @@ def write_table(
     files: int | None = None,
     partition_by: Sequence[str] = (),
     metrics: Mapping[str, Column] | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> SizedTable:
     """Store ``df`` as the table ``name``, replacing earlier contents, and return it as stored.
 
     ``files`` deals the rows evenly over that many files, whatever their values; without it
     nothing is shuffled. The size and the aggregate ``metrics`` are observed during the write.
+    ``options`` go to the Parquet writer.
     """
     path = table_path(root, name)
     rows = df if files is None else df.repartition(files)
@@ -87,10 +91,11 @@ def write_table(
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**(options or {}))
         .partitionBy(*partition_by)
     )
     if files is not None:
-        writer = writer.option("maxRecordsPerFile", 0)
+        writer = writer.options(**ONE_FILE_PER_TASK)
     writer.parquet(path)
     return _sized(df.sparkSession.read.schema(df.schema).parquet(path), observation.get)
 
@@ -111,13 +116,17 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], **metri
         return replace(write_table(step(), folder, "rows", metrics=metrics), scratch_folder=folder)
 
 
+def file_number(file_name: Column) -> Column:
+    """The number of the task that wrote the file of that name."""
+    return F.split_part(file_name, F.lit("-"), F.lit(2)).cast("int")
+
+
 def file_row_counts(stored: DataFrame, files: int) -> DataFrame:
     """``file_no`` and ``row_count`` of each file of a table written with ``files``, 0 if unwritten."""
-    part_number = F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int")
     written = (
         stored.groupBy(F.col("_metadata.file_name").alias("file_name"))
         .count()
-        .select(part_number.alias("file_no"), "count")
+        .select(file_number(F.col("file_name")).alias("file_no"), "count")
     )
     expected = stored.sparkSession.range(files, numPartitions=1).select(
         F.col("id").cast("int").alias("file_no")

@@ -1,6 +1,7 @@
 """Building small DataFrames, and comparing results with plain SQL."""
 
 import math
+import re
 import uuid
 from contextlib import contextmanager
 from functools import cache, partial
@@ -116,6 +117,15 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(plan):
+    return len(re.findall(r"(?<!Broadcast)(?<!Reused)Exchange ", plan))
+
+
+def stop(*_, **__):
+    """Stand in for a step at which the process is stopped."""
+    raise InterruptedError
+
+
 def jobs_of(spark, action):
     """The number of Spark jobs that ``action`` starts."""
     return len(_job_ids(spark, action))

@@ -78,7 +78,9 @@ def test_one_large_export_is_read_by_many_tasks_and_its_lines_are_not_shuffled(s
     text = exported([("id", "note", "tail"), *rows], "\r\n")
     path, tables = write_file(tmp_path / "export.csv", text), []
     with settings(spark, {SPLIT_BYTES: "128k"}):
-        work = work_of(spark, lambda: tables.append(read_csv(spark, path, {"tail": "string"}, multi_line=True)))
+        work = work_of(
+            spark, lambda: tables.append(read_csv(spark, path, {"tail": "string"}, multi_line=True))
+        )
     assert sorted(rows_of(tables[0])) == rows
     assert work.most_tasks >= len(text) // 2**17 > 20 and work.shuffled_bytes < len(text) / 50
 
@@ -94,7 +96,10 @@ def test_splits_stay_the_same_when_the_session_changes(spark, tmp_path):
 @pytest.mark.parametrize("multi_line", [False, True])
 @pytest.mark.parametrize(
     ("lines", "fault"),
-    [('1,x,"open\n2,ok,3\n3,ok,4\n', "unclosed_quote from line 2"), ('1,ok,2\n2,"x"y,3\n', "quote from line 3")],
+    [
+        ('1,x,"open\n2,ok,3\n3,ok,4\n', "unclosed_quote from line 2"),
+        ('1,ok,2\n2,"x"y,3\n', "quote from line 3"),
+    ],
 )
 def test_broken_quoting_is_an_error_that_names_its_line(spark, tmp_path, lines, fault, multi_line):
     with pytest.raises(MalformedCsvError, match=f"1 record.*{fault} of .*broken.csv"):

@@ -9,7 +9,7 @@ from starwright.operators.cleaning import first_per_key
 from starwright.operators.recode import translate_values
 from starwright.plans import cleaning, profiles, reports, star, storage
 from starwright.plans.inputs import BATCH_CELLS, BATCH_TEXT_COLUMNS, read_input, read_value_dictionary
-from tests.support import executed_plan
+from tests.support import executed_plan, shuffles
 
 
 @pytest.fixture
@@ -17,10 +17,6 @@ def records(spark, small_dir):
     return read_input(spark, small_dir, "scholarship_batches")
 
 
-def shuffles(plan):
-    return len(re.findall(r"(?<!Broadcast)(?<!Reused)Exchange ", plan))
-
-
 def test_a_profile_of_many_columns_is_one_scan(records):
     for result in (profiling.missing_counts(records), profiling.column_summary(records, BATCH_CELLS)):
         assert executed_plan(result).count("FileScan") == 1

@@ -11,36 +11,13 @@ from starwright.operators.bloom import possible_matches
 from starwright.operators.growing_star import GrowingStar
 from starwright.operators.integrity import check_integrity
 from starwright.operators.lookup import BROADCAST_LIMIT_SETTING
-from starwright.operators.star import (
-    Dimension,
-    IncompleteStarError,
-    Star,
-    StarModel,
-    build_star,
-    open_star,
-    write_dimensions,
-)
+from starwright.operators.star import IncompleteStarError, Star, build_star, open_star, write_dimensions
 from starwright.plans import audits, increments
 from starwright.plans.inputs import read_input, read_value_dictionary
 from starwright.plans.star import TRACEABLE_STAR
 from starwright.sources.tables import materialize, measure, read_table
-from tests.support import executed_plan, frame, rows_of, settings
-
-SHOPS = Dimension("shops", "shop_id", "shop_name", "shop")
-ITEMS = Dimension("items", "item_id", "item_name", "item", derived=True)
-SALES = StarModel("sales", "sale_id", ("receipt", "shop_id"), ("shop_id", "item_id"), (SHOPS, ITEMS))
-
-
-def sales(spark, *rows):
-    return measure(frame(spark, rows, "receipt long, shop string, item string"))
-
-
-def shops(spark, *names):
-    return {"shops": frame(spark, [(name,) for name in names], "shop_name string")}
-
-
-def named(star):
-    return rows_of(star.joined().select("sale_id", "shop_name", "item_id", "item_name"))
+from tests.sales import SALES, named, sales, shops
+from tests.support import executed_plan, frame, rows_of, settings, work_of
 
 
 def test_a_stopped_rebuild_is_refused_until_it_is_run_again(spark, root):
@@ -108,19 +85,6 @@ def test_a_load_that_stops_before_its_facts_leaves_no_trace(spark, root, monkeyp
         star.append(2, second, members)
 
 
-def shuffled_bytes(spark, action):
-    """The bytes that Spark writes to shuffles while ``action`` runs."""
-
-    def so_far():
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorList(True).head().totalShuffleWrite()
-
-    before = so_far()
-    action()
-    return so_far() - before
-
-
 def test_a_small_load_neither_counts_nor_shuffles_what_is_stored(spark, root, monkeypatch):
     def load(first, end):
         cells = ("id AS receipt", "'north' AS shop", "sha2(string(id), 256) AS item")
@@ -130,7 +94,7 @@ def test_a_small_load_neither_counts_nor_shuffles_what_is_stored(spark, root, mo
     star.append(1, load(0, 100_000), shops(spark, "north"))
     monkeypatch.setattr(growing_star, "measure", None)
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000000"}):
-        shuffled = shuffled_bytes(spark, lambda: star.append(2, load(99_500, 100_500), {}))
+        shuffled = work_of(spark, lambda: star.append(2, load(99_500, 100_500), {})).shuffled_bytes
     assert 0 < shuffled < 1_000_000 < star.open().dimensions["items"].byte_count / 10
     assert all(check.passed for check in check_integrity(star.open()).collect())
     assert star.open().dimensions["items"].row_count == 100_500
