@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,8 @@ BROADCAST_LIMIT_SETTING = "spark.starwright.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _SAMPLE_ROWS_PER_SLICE = 100
-_COSTLY_STEP = re.compile(r"^[\s:+-]*(Join|Aggregate|Window|Repartition|Sort|\w*(Pandas|Arrow))", re.M)
+# Steps that pass rows on in the task that reads them. Any other step counts as costly.
+_NARROW_STEPS = {"Project", "Filter", "Union", "Generate"}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -90,8 +90,20 @@ def flag_matches(
 
 def cheap_to_read(df: DataFrame) -> DataFrame:
     """The DataFrame itself if it merely scans its sources, and a stored copy otherwise."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return materialize(df).df if _COSTLY_STEP.search(plan) else df
+    return df if _merely_scans(df._jdf.queryExecution().optimizedPlan()) else materialize(df).df
+
+
+def with_draws(df: DataFrame, name: str) -> DataFrame:
+    """Give each row a random 64-bit number of its own, so that even copies of a row can be spread.
+
+    The rows of a scan come in a fixed order, so a task that runs again makes the same draws.
+    """
+    return cheap_to_read(df).withColumn(name, F.xxhash64(F.monotonically_increasing_id()))
+
+
+def _merely_scans(plan) -> bool:
+    children = [plan.children().apply(place) for place in range(plan.children().size())]
+    return not children or (plan.nodeName() in _NARROW_STEPS and all(map(_merely_scans, children)))
 
 
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
+from starwright.operators.lookup import BROADCAST_LIMIT_SETTING, cheap_to_read, lookup
 from starwright.sources.tables import materialize, measure
 from tests.support import executed_plan, frame, jobs_of, rows_of, settings
 
@@ -62,3 +62,11 @@ def test_jobs_grow_in_proportion_to_a_chain_of_lookups(spark, nothing_is_small,
 
     short, medium, long = (jobs_of(spark, lambda: chain(length)) for length in (2, 4, 6))
     assert long - medium <= medium - short <= 2 * 10
+
+
+def test_only_plain_scans_are_read_again_instead_of_stored(spark):
+    scan = materialize(spark.range(10)).df
+    narrow = scan.where("id > 2").union(scan).select(F.explode(F.array("id", "id")))
+    assert cheap_to_read(narrow) is narrow
+    for costly in (scan.hint("rebalance"), scan.limit(3), scan.distinct()):
+        assert cheap_to_read(costly).inputFiles() != scan.inputFiles()
