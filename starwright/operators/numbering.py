@@ -17,14 +17,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starwright.functions.cells import column, sum_or_zero
+from starwright.functions.cells import column, is_among, sum_or_zero
 from starwright.operators.lookup import lookup
 from starwright.session import shuffle_partitions
-from starwright.sources.tables import SizedTable, materialize
+from starwright.sources.tables import SizedTable, materialize, measure
 
 Ordering = Sequence[str | Column]
 
@@ -38,7 +39,7 @@ _TASK_ROW_MASK = 2**33 - 1
 
 
 @dataclass(frozen=True)
-class _Ranges:
+class Ranges:
     """An ordering and the sort keys, as JSON, at which its second and later ranges begin."""
 
     order: Sequence[Column]
@@ -120,17 +121,42 @@ def with_rank(df: DataFrame, name: str, score: Column) -> DataFrame:
     return lookup(scored, levels.derive(ranks), "_score", match_nulls=True).drop("_score")
 
 
-def _cut(table: SizedTable, order_by: Ordering) -> _Ranges:
+def cut_at_ranks(table: SizedTable, order_by: Ordering, ranks: Sequence[int]) -> Ranges:
+    """The ranges that begin at the given ascending ranks, from 0. Only the rows there are collected."""
+    order = _as_columns(order_by)
+    if not ranks:
+        return Ranges(order)
+    chosen = with_dense_key(table, "_rank", order).where(is_among("_rank", ranks))
+    keys = dict(chosen.select("_rank", F.to_json(_sort_key(order))).collect())
+    return Ranges(order, [keys[rank] for rank in ranks if rank in keys])
+
+
+def with_file_numbers(scanned: DataFrame, name: str) -> DataFrame:
+    """Number the files that a scan opens from 0, and give each row the number of its own."""
+    paths = sorted(scanned.inputFiles())
+    listed = scanned.sparkSession.createDataFrame(
+        pa.table({"_file": pa.array(paths, pa.string()), name: pa.array(range(len(paths)), pa.int32())})
+    )
+    # Spark spells a file's scheme in more than one way, so only its folder and name are compared.
+    files = measure(listed.withColumn("_file", F.substring_index("_file", "/", -2)))
+    rows = scanned.withColumn("_file", F.substring_index(F.input_file_name(), "/", -2))
+    return lookup(rows, files, "_file").drop("_file")
+
+
+def _as_columns(order_by: Ordering) -> list[Column]:
+    return [column(key) if isinstance(key, str) else key for key in order_by]
+
+
+def _cut(table: SizedTable, order_by: Ordering) -> Ranges:
     """Choose the ranges. The sample decides only how even they are, never a result."""
-    order = [column(key) if isinstance(key, str) else key for key in order_by]
-    spark = table.df.sparkSession
+    order, spark = _as_columns(order_by), table.df.sparkSession
     least_bytes = int(spark.conf.get(LEAST_RANGE_SETTING, str(DEFAULT_LEAST_RANGE)))
     wanted = min(math.ceil(table.byte_count / least_bytes), shuffle_partitions(spark))
     if wanted < 2:
-        return _Ranges(order)
+        return Ranges(order)
     share = min(_SAMPLE_ROWS_PER_RANGE * wanted, _MOST_SAMPLE_ROWS, table.row_count) / table.row_count
     sample = table.df.sample(share, seed=0).select(_sort_key(order).alias("key"))
-    return _Ranges(order, [cut for _, cut in sorted(_cut_points(sample, wanted).collect())])
+    return Ranges(order, [cut for _, cut in sorted(_cut_points(sample, wanted).collect())])
 
 
 def _cut_points(sample: DataFrame, ranges: int) -> DataFrame:

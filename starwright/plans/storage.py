@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.numbering import with_dense_key, with_row_tags
+from starwright.operators.numbering import with_dense_key, with_file_numbers, with_row_tags
 from starwright.plans.inputs import output_folder, read_input
+from starwright.sources.compaction import compact
 from starwright.sources.tables import file_row_counts, measure, write_table
+from starwright.sources.versions import VERSION, finished_versions, read_additions, write_versions
 
 BATCH_FILES = 20
+WEEKLY_LOADS = "weekly_loads"
+
+_FIRST_DAY = date(1970, 1, 1)
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +44,31 @@ def rebalance_write(
     return file_row_counts(stored.df, files).withColumn("total_rows", total)
 
 
-JOBS = (surrogate_key, row_tag, rebalance_write)
+def load_compaction(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store the batch records as weekly loads, then merge their small files without changing a row.
+
+    Weeks that are already stored are skipped, and the files before and after are logged. Returns what
+    a new reader gets, each row with its ``load_week`` and the number of the file that it came from.
+    """
+    root = output_folder(spark, output_root)
+    store_weekly_loads(read_input(spark, data_dir, "scholarship_batches"), root)
+    compact(spark, root, WEEKLY_LOADS)
+    return with_file_numbers(read_weekly_loads(spark, root), "file_no")
+
+
+def store_weekly_loads(records: DataFrame, root: str) -> None:
+    """Store each calendar week of ``received_at`` that is not stored yet; its Monday numbers the load."""
+    monday = F.trunc(F.col("received_at").cast("date"), "week")
+    write_versions(records.withColumn(VERSION, F.unix_date(monday)), root, WEEKLY_LOADS)
+
+
+def read_weekly_loads(spark: SparkSession, root: str, weeks: Iterable[date] | None = None) -> DataFrame:
+    """The records of all loads, or of the weeks with the given days, each with its ``load_week``."""
+    loads = set(finished_versions(spark, root, WEEKLY_LOADS))
+    if weeks is not None:
+        loads &= {(day - _FIRST_DAY).days - day.weekday() for day in weeks}
+    records = read_additions(spark, root, WEEKLY_LOADS, sorted(loads))
+    return records.withColumn("load_week", F.date_from_unix_date(VERSION)).drop(VERSION)
+
+
+JOBS = (surrogate_key, row_tag, rebalance_write, load_compaction)

@@ -1,4 +1,4 @@
-"""What the keying job returns, in plain DuckDB SQL."""
+"""What the keying and compacting jobs return, in plain DuckDB SQL."""
 
 SURROGATE_KEY = """
     SELECT record_id, country,
@@ -6,3 +6,8 @@ SURROGATE_KEY = """
                AS batch_key
     FROM scholarship_batches
 """
+
+# Which rows share a file is open, so the file's number is left out.
+COMPACTED_LOADS_WITHOUT_FILES = """
+    SELECT *, date_trunc('week', received_at)::DATE AS load_week FROM scholarship_batches
+"""

@@ -5,34 +5,127 @@ finished versions before its own and replaces only its own folder, so repeating
 and readers never see half of one. A version holds the rows that its step added
 (:func:`read_additions`). Tables that each step rewrites whole (:func:`write_snapshot`) take turns
 in three ``slot=N`` folders instead, so superseded versions never pile up.
+
+Added rows may also lie in folders that hold many versions, after :func:`write_versions` or a
+compaction. The table's manifest names those folders and their versions, which are then final.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starwright.sources.files import join_path, matching_paths, read_text, write_text
+from starwright.functions.cells import columns, is_among
+from starwright.session import default_settings
+from starwright.sources.file_ranges import note_ranges, noted_files
+from starwright.sources.files import (
+    join_path,
+    listing_settings,
+    matching_paths,
+    path_exists,
+    read_text,
+    write_text,
+)
+from starwright.sources.manifests import Manifest, commit, fresh_name, read_manifest
 from starwright.sources.tables import SizedTable, read_table, table_path, write_table
 
 VERSION = "version"
 
+_OWN_FILES = "of_version"
 _SLOTS = ("slot=0", "slot=1", "slot=2")
 _VERSION_FILE = "_VERSION"
 
 
+@dataclass(frozen=True)
+class VersionListing:
+    """Where a table's finished versions lie: in the manifest's folders, or ``loose`` in their own."""
+
+    spark: SparkSession
+    manifest: Manifest
+    loose: Sequence[int]
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> VersionListing:
+        """The table at ``path`` as it is now. No folder that the manifest supersedes is looked into."""
+        manifest = read_manifest(spark, path)
+        begun = matching_paths(spark, join_path(path, f"{VERSION}=*"))
+        markers = {int(folder.rpartition("=")[2]): join_path(folder, "_SUCCESS") for folder in begun}
+        unlisted = markers.keys() - manifest.contents.get("versions", ())
+        return cls(spark, manifest, [version for version in unlisted if path_exists(spark, markers[version])])
+
+    @property
+    def folders(self) -> Sequence[str]:
+        """The names of the folders that hold many versions."""
+        return self.manifest.contents.get("folders", ())
+
+    @property
+    def final(self) -> Sequence[int]:
+        """The versions in those folders."""
+        return self.manifest.contents.get("versions", ())
+
+    def read_loose(self, versions: Iterable[int], schema: StructType | None = None) -> DataFrame:
+        """The rows in these versions' own folders."""
+        reader, folders = self.spark.read, [join_path(self.manifest.root, f"{VERSION}={v}") for v in versions]
+        if schema is not None:
+            reader = reader.schema(StructType([*schema, StructField(VERSION, IntegerType())]))
+        if folders:
+            reader = reader.option("basePath", self.manifest.root)
+        with default_settings(self.spark, listing_settings(self.spark)):
+            return reader.parquet(*sorted(folders))
+
+    def read_final(self, versions: set[int]) -> DataFrame:
+        """The rows of these final versions, from just the files whose range includes one."""
+        files = noted_files(self.spark, *(join_path(self.manifest.root, folder) for folder in self.folders))
+        rows = files.covering(VERSION, versions).read(self.spark)
+        return rows if versions >= set(self.final) else rows.where(is_among(VERSION, versions))
+
+    def take_over(self, folder: str, versions: Iterable[int], superseded: Iterable[str] = ()) -> None:
+        """Commit a noted folder that holds ``versions``, and all rows of the ``superseded`` folders."""
+        folders = sorted({*self.folders, folder}.difference(superseded))
+        commit(self.spark, self.manifest, {"folders": folders, "versions": sorted({*self.final, *versions})})
+
+
 def write_version(df: DataFrame, root: str, name: str, version: int) -> SizedTable:
     """Store one version of a table, replacing any earlier attempt at it."""
     return write_table(df, table_path(root, name), f"{VERSION}={version}")
 
 
+def write_versions(df: DataFrame, root: str, name: str) -> list[int]:
+    """Store many versions in one pass, each in files of its own, and return those that were new.
+
+    Each row names its ``version``. Rows of finished versions are skipped, and the others become
+    visible together. A version with many rows is spread over several tasks.
+    """
+    spark, path, folder = df.sparkSession, table_path(root, name), fresh_name("loads")
+    listing = VersionListing.of(spark, path)
+    if finished := [*listing.final, *listing.loose]:
+        df = df.where(~is_among(VERSION, finished))
+        if df.isEmpty():
+            return []
+    dealt = df.hint("rebalance", VERSION).withColumn(_OWN_FILES, F.col(VERSION))
+    with default_settings(spark, listing_settings(spark)):
+        stored = write_table(dealt, path, folder, partition_by=[_OWN_FILES])
+    note_ranges(stored.df, join_path(path, folder), [VERSION], partition_by=[_OWN_FILES])
+    added = sorted({file.ranges[VERSION][0] for file in noted_files(spark, join_path(path, folder)).files})
+    listing.take_over(folder, added)
+    return added
+
+
 def finished_versions(spark: SparkSession, root: str, name: str) -> list[int]:
     """The versions whose write ran to its end, in ascending order."""
-    markers = matching_paths(spark, join_path(table_path(root, name), f"{VERSION}=*", "_SUCCESS"))
-    return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
+    listing = VersionListing.of(spark, table_path(root, name))
+    return sorted([*listing.final, *listing.loose])
+
+
+def is_finished(version: int, finished: Sequence[int]) -> bool:
+    """Whether the version is among the ascending ``finished``. One that would come too late is an error."""
+    if finished and version < finished[-1] and version not in finished:
+        raise ValueError(f"load {version} cannot follow load {finished[-1]}")
+    return version in finished
 
 
 def write_snapshot(df: DataFrame, root: str, name: str, version: int) -> SizedTable:
@@ -76,17 +169,17 @@ def read_additions(
 
     With a declared ``schema``, a table that has no version yet reads as empty.
     """
-    if versions is None:
-        versions = finished_versions(spark, root, name)
-    path = table_path(root, name)
-    reader = spark.read
+    listing = VersionListing.of(spark, table_path(root, name))
+    wanted = {*listing.final, *listing.loose} if versions is None else set(versions)
+    loose = wanted.difference(listing.final)
+    if not listing.folders or (loose and loose == wanted):
+        if not loose and schema is None:
+            raise FileNotFoundError(f"no finished version under {listing.manifest.root}")
+        return listing.read_loose(loose, schema)
+    rows = listing.read_final(wanted - loose)
     if schema is not None:
-        reader = reader.schema(StructType([*schema, StructField(VERSION, IntegerType())]))
-    elif not versions:
-        raise FileNotFoundError(f"no finished version under {path}")
-    if versions:
-        reader = reader.option("basePath", path)
-    return reader.parquet(*(join_path(path, f"{VERSION}={version}") for version in versions))
+        rows = rows.select(*columns(schema.names), VERSION)
+    return rows.unionByName(listing.read_loose(loose, schema)) if loose else rows
 
 
 def _slot_versions(spark: SparkSession, path: str) -> dict[str, int]:

@@ -17,6 +17,7 @@ from starwright.plans.increments import BatchLoader
 from starwright.plans.inputs import BATCH_COLUMNS, BATCH_FILE_SCHEMA, STAGED_BATCH_SCHEMA
 from starwright.plans.staging import STAGED_BATCHES
 from starwright.plans.star import SCHOLARSHIP_STAR
+from starwright.sources.compaction import compact, compaction_is_due
 from starwright.sources.scratch import new_folder
 from starwright.sources.tables import SizedTable, materialize
 from starwright.sources.text_files import number_lines, scan_text
@@ -40,6 +41,7 @@ def ingest_csv(spark: SparkSession, feed: Feed, headers: SizedTable) -> Streamin
         write_version(parsed.malformed(), feed.output_root, MALFORMED_LINES, number)
         rows = apply_schema(parsed.rows(), BATCH_FILE_SCHEMA)
         write_version(rows, feed.output_root, LOADED_ROWS, number)
+        _compact_if_due(spark, feed, number, MALFORMED_LINES, LOADED_ROWS)
 
     return feed.start(scan_text(feed.reader(spark), feed.inbox), LOADED_ROWS, store)
 
@@ -73,6 +75,7 @@ def stage_batches(spark: SparkSession, feed: Feed, dictionary: SizedTable) -> St
     def store(batches: DataFrame, number: int) -> None:
         staged = apply_schema(translate_values(batches, dictionary), STAGED_BATCH_SCHEMA)
         write_version(staged, feed.output_root, STAGED_BATCHES, number)
+        _compact_if_due(spark, feed, number, STAGED_BATCHES)
 
     return feed.start(new_batches(spark, feed), STAGED_BATCHES, store)
 
@@ -114,3 +117,10 @@ def loaded_facts(spark: SparkSession, output_root: str) -> DataFrame:
             "student_count",
         )
     )
+
+
+def _compact_if_due(spark: SparkSession, feed: Feed, number: int, *tables: str) -> None:
+    """Merge the files of the micro-batches before this one; only this one can still be replayed."""
+    if compaction_is_due(number + 1):
+        for name in tables:
+            compact(spark, feed.output_root, name, range(number))
