@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.operators.lookup import fits_broadcast, lookup
 from starwright.operators.star import (
@@ -19,16 +21,22 @@ from starwright.operators.star import (
     key_members,
     match_listed,
 )
+from starwright.session import concurrently
+from starwright.sources.compaction import compact, compaction_is_due
 from starwright.sources.files import join_path, read_text, write_text
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize, measure
 from starwright.sources.versions import (
     VERSION,
     finished_versions,
+    is_finished,
     read_additions,
     write_version,
 )
 
+WAITING = "waiting_rows"
+ARRIVAL_LOAD = "arrival_load_no"
+
 _SIZES_FILE = "_SIZES"
 
 
@@ -41,7 +49,12 @@ class GrowingStar:
     Loads must run one at a time and in ascending order.
 
     A finished load notes the sizes of all tables, so the next one counts nothing that is stored. It
-    only scans the dimensions, for the members that its own rows name.
+    only scans the dimensions, for the members that its own rows name. Every twentieth load also
+    merges the tables' small files, so the number that a reader opens stays bounded.
+
+    A row that names no member of a listed dimension is not lost. It is kept in ``waiting_rows`` and
+    becomes a fact in the load that brings its member, so the facts do not depend on which came first.
+    Rows carry the ``arrival_load_no`` that delivered them, which a model may keep as a fact column.
     """
 
     spark: SparkSession
@@ -54,10 +67,7 @@ class GrowingStar:
 
     def has_load(self, load_no: int) -> bool:
         """Whether the load is stored. One that comes too late to be stored is an error."""
-        finished = self.finished_loads()
-        if finished and load_no < finished[-1] and load_no not in finished:
-            raise ValueError(f"load {load_no} cannot follow load {finished[-1]}")
-        return load_no in finished
+        return is_finished(load_no, self.finished_loads())
 
     def append(self, load_no: int, staged: SizedTable, listed: Mapping[str, DataFrame]) -> None:
         """Add the facts of ``staged`` and the members that are new; a stored load is left alone.
@@ -66,9 +76,10 @@ class GrowingStar:
         dimension may be left out. A derived dimension gains only values that have a fact. New ids
         continue from the stored ones. ``staged`` is read several times and should be a stored table.
         """
-        if self.has_load(load_no):
+        loads = self.finished_loads()
+        if is_finished(load_no, loads):
             return
-        stored = self._tables(self.finished_loads())
+        stored = self._tables(loads)
         sizes = {name: (table.row_count, table.byte_count) for name, table in stored.items()}
 
         def add(name: str, rows: DataFrame) -> SizedTable:
@@ -85,20 +96,43 @@ class GrowingStar:
             added = add(dimension.table, key_members(new, dimension, stored[dimension.table].row_count))
             return known.derive(known.df.drop(VERSION)).plus(added)
 
+        def offer_derived(matched: DataFrame, dimension: Dimension) -> SizedTable:
+            known = _named_by(matched, dimension, stored[dimension.table]) if stored else None
+            return grow(dimension, derived_members(matched, dimension), known)
+
         with scratch_scope():
-            members = {}
-            for dimension in (d for d in self.model.dimensions if not d.derived):
-                known = stored.get(dimension.table)
-                if not stored or dimension.table in listed:
-                    known = grow(dimension, listed[dimension.table], known)
-                members[dimension.table] = _named_by(staged.df, dimension, known)
-            matched = match_listed(self.model, staged, members)
-            for dimension in (d for d in self.model.dimensions if d.derived):
-                known = _named_by(matched.df, dimension, stored[dimension.table]) if stored else None
-                members[dimension.table] = grow(dimension, derived_members(matched.df, dimension), known)
+            known = {d: stored.get(d.table) for d in self.model.dimensions if not d.derived}
+            offered = {d: grow(d, listed[d.table], known[d]) for d in known if not loads or d.table in listed}
+            rows = staged.derive(staged.df.withColumn(ARRIVAL_LOAD, F.lit(load_no)))
+            waiting_since = self._waiting_since(loads)
+            if stored and any(offered[d].row_count > known[d].row_count for d in offered):
+                if (replayed := self._rows_to_replay(loads, known | offered)) is not None:
+                    rows, waiting_since = rows.plus(replayed), load_no
+            named = {d: _named_by(rows.df, d, table) for d, table in (known | offered).items()}
+            matched = match_listed(self.model, rows, {d.table: table for d, table in named.items()})
+
+            derived = [d for d in self.model.dimensions if d.derived]
+            _, *grown = concurrently(
+                self.spark,
+                partial(self._hold, _unmatched(rows.df, named), load_no, waiting_since),
+                *(partial(offer_derived, matched.df, dimension) for dimension in derived),
+            )
+            members = {dimension.table: table for dimension, table in zip(derived, grown)}
             next_fact = stored[self.model.fact_table].row_count if stored else 0
             add(self.model.fact_table, key_facts(self.model, matched, members, next_fact))
         write_text(self.spark, self._sizes_path(load_no), json.dumps(sizes))
+        if compaction_is_due(len(loads) + 1):
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the small files of all finished loads. Open readers are not disturbed."""
+        tables = (*self._table_names(), WAITING)
+        merge = partial(compact, self.spark, self.root, versions=self.finished_loads())
+        concurrently(self.spark, *(partial(merge, name) for name in tables))
+
+    def waiting(self) -> DataFrame:
+        """The staged rows that still wait for a member, as of the last finished load."""
+        return self._read_waiting(self._waiting_versions(self.finished_loads()))
 
     def open(self) -> Star:
         """The star as of the last finished load.
@@ -122,16 +156,62 @@ class GrowingStar:
             return {}
         noted = json.loads(read_text(self.spark, self._sizes_path(loads[-1])) or "{}")
         tables = {}
-        for name in (self.model.fact_table, *(dimension.table for dimension in self.model.dimensions)):
+        for name in self._table_names():
             written = sorted(set(loads).intersection(finished_versions(self.spark, self.root, name)))
             rows = read_additions(self.spark, self.root, name, written)
             tables[name] = SizedTable(rows, *noted[name]) if name in noted else measure(rows)
         return tables
 
+    def _table_names(self) -> list[str]:
+        return [self.model.fact_table, *(dimension.table for dimension in self.model.dimensions)]
+
+    def _rows_to_replay(self, loads: list[int], members: Mapping[Dimension, SizedTable]) -> SizedTable | None:
+        """All waiting rows, if any of them has its members now. Otherwise only their names are read."""
+        if not (versions := self._waiting_versions(loads)):
+            return None
+        released = waiting = self._read_waiting(versions)
+        for dimension, table in members.items():
+            released = _join_members(released, dimension, table, "left_semi", waiting)
+        return None if released.isEmpty() else measure(waiting)
+
+    def _hold(self, rows: DataFrame, load_no: int, waiting_since: int | None) -> None:
+        """A load adds to the waiting rows, unless it has replayed them; its version then starts anew."""
+        write_version(rows, self.root, WAITING, load_no)
+        write_text(self.spark, self._waiting_note(load_no), json.dumps(waiting_since))
+
+    def _waiting_since(self, loads: list[int]) -> int | None:
+        """The last of the loads that replayed the waiting rows, if any did."""
+        return json.loads(loads and read_text(self.spark, self._waiting_note(loads[-1])) or "null")
+
+    def _waiting_versions(self, loads: list[int]) -> list[int]:
+        since, written = self._waiting_since(loads), set(finished_versions(self.spark, self.root, WAITING))
+        return [load for load in loads if load in written and (since is None or load >= since)]
+
+    def _read_waiting(self, versions: list[int]) -> DataFrame:
+        return read_additions(self.spark, self.root, WAITING, versions).drop(VERSION)
+
+    def _waiting_note(self, load_no: int) -> str:
+        return join_path(self.root, WAITING, "_since", str(load_no))
+
     def _sizes_path(self, load_no: int) -> str:
         return join_path(self.root, self.model.fact_table, f"{VERSION}={load_no}", _SIZES_FILE)
 
 
+def _unmatched(staged: DataFrame, members: Mapping[Dimension, SizedTable]) -> DataFrame:
+    """The staged rows that name no member of at least one of the dimensions."""
+    lacking, matched = staged.limit(0), staged
+    for dimension, table in members.items():
+        lacking = lacking.union(_join_members(matched, dimension, table, "left_anti", staged))
+        matched = _join_members(matched, dimension, table, "left_semi", staged)
+    return lacking
+
+
+def _join_members(
+    rows: DataFrame, dimension: Dimension, members: SizedTable, how: str, source: DataFrame
+) -> DataFrame:
+    return lookup(rows, members, {dimension.source_column: dimension.natural_key}, how, keys_from=source)
+
+
 def _named_by(staged: DataFrame, dimension: Dimension, members: SizedTable) -> SizedTable:
     """At least the members that the staged rows name. A large dimension is cut down to just those."""
     if fits_broadcast(members):
