@@ -13,12 +13,10 @@ from starwright.functions.cells import (
     any_present,
     column,
     columns,
-    fingerprint,
     is_missing,
     nan_to_null,
     sum_or_zero,
 )
-from starwright.operators.bloom import possible_matches
 from starwright.sources.tables import SizedTable, write_table
 
 log = logging.getLogger(__name__)
@@ -138,24 +136,6 @@ def collapse_repeats(
     )
 
 
-def unseen_rows(df: DataFrame, seen: DataFrame, cells: Sequence[str], lowest: str) -> DataFrame:
-    """Each combination of ``cells`` in ``df`` that ``seen`` lacks, once, with its ``lowest`` id.
-
-    ``seen`` is typically all history and ``df`` one delivery. History is only scanned: just the rows
-    that pass a Bloom filter of the delivery are shuffled and compared.
-    """
-    arrived = nan_to_null(df).select(*columns(cells), column(lowest), F.lit(False).alias("_seen"))
-    history = nan_to_null(seen).select(*columns(cells), F.lit(True).alias("_seen"))
-    earlier = possible_matches(history, arrived, fingerprint(cells))
-    return (
-        arrived.unionByName(earlier, allowMissingColumns=True)
-        .groupBy(*columns(cells))
-        .agg(F.min(column(lowest)).alias(lowest), F.max("_seen").alias("_seen"))
-        .where(~F.col("_seen"))
-        .drop("_seen")
-    )
-
-
 def clean(
     df: DataFrame,
     cells: Sequence[str] | None = None,

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import nan_to_null
-from starwright.operators.cleaning import (
-    COPIES,
-    collapse_repeats,
-    drop_empty_rows,
-    first_per_key,
-    unseen_rows,
-)
-from starwright.operators.growing_star import GrowingStar
+from starwright.operators.cleaning import COPIES, drop_empty_rows, first_per_key
+from starwright.operators.growing_star import ARRIVAL_LOAD, GrowingStar
+from starwright.operators.key_index import KeyIndex
 from starwright.operators.numbering import with_dense_key
 from starwright.operators.recode import translate_values
+from starwright.operators.repeats import EARLIER_LOAD, RepeatLog, match_history
 from starwright.operators.schema import apply_schema
 from starwright.operators.star import key_members
 from starwright.plans.inputs import (
@@ -31,48 +29,54 @@ from starwright.plans.inputs import (
 )
 from starwright.plans.staging import unique_countries, with_country_groups
 from starwright.plans.star import COUNTRIES, SPECIALIZATIONS, TRACEABLE_STAR, country_members
+from starwright.session import concurrently
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize
-from starwright.sources.versions import (
-    read_additions,
-    read_snapshot,
-    snapshot_versions,
-    write_snapshot,
-    write_version,
-)
+from starwright.sources.versions import read_snapshot, snapshot_versions, write_snapshot, write_version
 
 LOADED_BATCHES = "loaded_batches"
 REVISED_COUNTRIES = "revised_countries"
+CHECKED_DELIVERIES = 3
+COUNTRY_LIST_LOAD = 3
+
+# The same star, with each fact also naming the load that delivered its record.
+REPLAYING_STAR = replace(TRACEABLE_STAR, fact_columns=(*TRACEABLE_STAR.fact_columns, ARRIVAL_LOAD))
 
 
 class BatchLoader:
-    """Adds raw batches to a growing star, as one fact each if their country is a known one.
+    """Adds raw batches to a growing star, as one fact each as soon as their country is a known one.
 
-    The country list is offered to the star once, with the first load that this loader carries out.
+    ``countries``, a country list, is offered to the star together with the country groups.
     """
 
-    def __init__(self, star: GrowingStar, countries: DataFrame, dictionary: SizedTable) -> None:
+    def __init__(self, star: GrowingStar, countries: DataFrame | None, dictionary: SizedTable) -> None:
         self.star = star
         self._dictionary = dictionary
-        self._offered = {
-            COUNTRIES.table: country_members(unique_countries(with_country_groups(countries)))
-        }
+        self._offered: dict[str, DataFrame] = {}
+        if countries is not None:
+            self.offer_countries(with_country_groups(countries))
+
+    def offer_countries(self, countries: DataFrame) -> None:
+        """Let the next load that is carried out add those of the countries that the star lacks."""
+        self._offered = {COUNTRIES.table: country_members(unique_countries(countries))}
 
     def load_records(self, load_no: int, records: DataFrame) -> None:
         """Load the batches among ``records`` that no earlier load had; a repeat changes nothing.
 
-        The table ``loaded_batches`` remembers every raw batch seen.
+        The table ``loaded_batches`` remembers every raw batch seen, and its index finds them again.
         """
         star = self.star
         if star.has_load(load_no):
             return
+        earlier, index = star.finished_loads(), KeyIndex(star.spark, star.root, LOADED_BATCHES, BATCH_COLUMNS)
         arrived = drop_empty_rows(records, BATCH_COLUMNS).select(*BATCH_COLUMNS, "record_id")
-        if earlier := star.finished_loads():
-            seen = read_additions(star.spark, star.root, LOADED_BATCHES, earlier, arrived.schema)
-            new = unseen_rows(arrived, seen, BATCH_COLUMNS, "record_id")
-        else:
-            new = collapse_repeats(arrived, BATCH_COLUMNS, lowest="record_id").drop(COPIES)
-        self.load_new_batches(load_no, write_version(new, star.root, LOADED_BATCHES, load_no))
+        with scratch_scope():
+            matched, _ = match_history(arrived, "record_id", index, earlier)
+            unseen = matched.where(F.isnull(EARLIER_LOAD)).select(*arrived.columns)
+            new = write_version(unseen, star.root, LOADED_BATCHES, load_no)
+        steps = partial(index.prepare, [*earlier, load_no]), partial(self.load_new_batches, load_no, new)
+        commit_index, _ = concurrently(star.spark, *steps)
+        commit_index()
 
     def load_new_batches(self, load_no: int, batches: SizedTable) -> None:
         """Load raw batches that are known to be distinct and new, in order of their ``record_id``."""
@@ -97,14 +101,7 @@ def star_incremental_load(
         star, read_input(spark, data_dir, "country_stats"), read_value_dictionary(spark, data_dir)
     )
     records = read_input(spark, data_dir, "scholarship_batches")
-    received = F.col("received_at")
-    starts = [year_start(year) for year in ACADEMIC_YEARS[1:]]
-    periods = [
-        received < starts[0],
-        *((received >= start) & (received < end) for start, end in pairwise(starts)),
-        received >= starts[-1],
-    ]
-    for load_no, period in enumerate(periods, start=1):
+    for load_no, period in enumerate(_academic_years("received_at"), start=1):
         loader.load_records(load_no, records.where(period))
     return star.open().joined().select(
         "scholarships_id",
@@ -118,6 +115,58 @@ def star_incremental_load(
     )
 
 
+def late_country_replay(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Load batches and countries year by year, holding each batch back until its country is known.
+
+    Countries come from the revision feed as it is published; the country list and the groups come only
+    with the third load. Returns every batch as stored, a ``fact`` or still ``waiting``, with the load
+    that delivered it and the one that made it a fact. Loads that are already stored are skipped.
+    """
+    star = GrowingStar(spark, REPLAYING_STAR, output_folder(spark, output_root))
+    loader = BatchLoader(star, None, read_value_dictionary(spark, data_dir))
+    records = read_input(spark, data_dir, "scholarship_batches")
+    revisions, order = read_input(spark, data_dir, "country_revisions"), ["published_at", "revision_id"]
+    listed = with_country_groups(read_input(spark, data_dir, "country_stats"))
+    periods = zip(_academic_years("received_at"), _academic_years("published_at"))
+    for load_no, (received, published) in enumerate(periods, start=1):
+        latest = first_per_key(revisions.where(published), ["country"], order, last=True)
+        # Of a listed row and a revision that bring the same name, the revision has the newer figures.
+        countries = latest.withColumn("row_id", F.lit(-(2**63))).select(*listed.columns)
+        loader.offer_countries(countries.union(listed) if load_no == COUNTRY_LIST_LOAD else countries)
+        loader.load_records(load_no, records.where(received))
+
+    facts = star.open().joined().withColumnRenamed("load_no", "fact_load_no")
+    waiting = star.waiting().withColumnsRenamed({"country": "country_name", "specialization": "spec_desc"})
+    return facts.unionByName(waiting, allowMissingColumns=True).select(
+        "record_id",
+        "country_name",
+        "spec_desc",
+        "student_count",
+        F.col(ARRIVAL_LOAD).alias("load_no"),
+        "fact_load_no",
+        F.when(F.isnull("fact_load_no"), "waiting").otherwise("fact").alias("status"),
+    )
+
+
+def delivery_repeat_check(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Tell for each record whether and where its batch was delivered before.
+
+    All but the three latest deliveries are stored as the history, load 0. Those three are then checked
+    against it and added one by one, each reading only a few pages of the history; how much is logged
+    and stored as ``readings``. Loads that are already stored are skipped.
+    """
+    records, received = read_input(spark, data_dir, "scholarship_batches"), F.col("received_at")
+    latest = records.select(received).distinct().orderBy(received.desc()).limit(CHECKED_DELIVERIES)
+    as_text = latest.select(received.cast("string")).collect()
+    times = [F.lit(time).cast("timestamp_ntz") for (time,) in as_text]
+    loads = {CHECKED_DELIVERIES - age: received == time for age, time in enumerate(times)}
+    loads[0] = received < times[-1] if times else F.lit(False)
+    repeats = RepeatLog(spark, output_folder(spark, output_root), BATCH_COLUMNS, "record_id")
+    for load_no in sorted(loads):
+        repeats.check(load_no, drop_empty_rows(records.where(loads[load_no]), BATCH_COLUMNS))
+    return repeats.outcomes().select("record_id", "load_no", "outcome", "first_record_id", "first_load_no")
+
+
 def country_dimension_upsert(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -171,4 +220,11 @@ def merge_revisions(revisions: DataFrame, root: str) -> DataFrame:
         return write_snapshot(members.select(*stored.columns), root, REVISED_COUNTRIES, version).df
 
 
-JOBS = (star_incremental_load, country_dimension_upsert)
+def _academic_years(time: str) -> list[Column]:
+    """One test per academic year; the first also takes all earlier times, and the last all later ones."""
+    moment, starts = F.col(time), [year_start(year) for year in ACADEMIC_YEARS[1:]]
+    between = [(moment >= start) & (moment < end) for start, end in pairwise(starts)]
+    return [moment < starts[0], *between, moment >= starts[-1]]
+
+
+JOBS = (star_incremental_load, late_country_replay, delivery_repeat_check, country_dimension_upsert)

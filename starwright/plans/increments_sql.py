@@ -29,6 +29,45 @@ STAR_INCREMENTAL_LOAD = f"""
     FROM facts
 """
 
+_LOAD_OF = "1 + ({0} >= '2016-09-01')::INT + ({0} >= '2017-09-01')::INT + ({0} >= '2018-09-01')::INT"
+
+LATE_COUNTRY_REPLAY = f"""
+    WITH {RECORDS}, {KNOWN_NAMES},
+    first_records AS (
+        SELECT *, {_LOAD_OF.format("received_at")} AS load_no FROM records WHERE {IS_FILLED}
+        QUALIFY row_number() OVER (PARTITION BY {SEVEN_COLUMNS} ORDER BY load_no, record_id) = 1
+    ),
+    arrivals AS (
+        SELECT country, min(load_no) AS known_from FROM (
+            SELECT country, 3 AS load_no FROM known
+            UNION ALL SELECT country, {_LOAD_OF.format("published_at")} FROM country_revisions
+        ) GROUP BY country
+    )
+    SELECT record_id, country AS country_name, specialization AS spec_desc,
+           student_count::FLOAT AS student_count, load_no,
+           CASE WHEN known_from IS NOT NULL THEN greatest(load_no, known_from) END AS fact_load_no,
+           if(known_from IS NULL, 'waiting', 'fact') AS status
+    FROM ({translated("first_records")}) LEFT JOIN arrivals USING (country)
+"""
+
+DELIVERY_REPEAT_CHECK = f"""
+    WITH {RECORDS},
+    loaded AS (
+        SELECT *, greatest(4 - dense_rank() OVER (ORDER BY received_at DESC), 0)::INT AS load_no FROM records
+    ),
+    traced AS (
+        SELECT record_id, load_no, first(record_id) OVER batch AS first_record_id,
+               first(load_no) OVER batch AS first_load_no
+        FROM loaded WHERE {IS_FILLED}
+        WINDOW batch AS (PARTITION BY {SEVEN_COLUMNS} ORDER BY load_no, record_id)
+    )
+    SELECT record_id, load_no,
+           CASE WHEN record_id = first_record_id THEN 'new' WHEN load_no = first_load_no THEN 'same_load'
+                ELSE 'earlier_load' END AS outcome,
+           first_record_id, first_load_no
+    FROM traced
+"""
+
 _ATTRIBUTES = ", ".join(
     f"CASE WHEN revision_id IS NULL THEN f.{name} ELSE l.{name} END AS {name}"
     for name in ("world_region", "population", "coastline_ratio", "net_migration", "gdp_per_capita")
