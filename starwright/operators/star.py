@@ -14,6 +14,7 @@ from starwright.operators.lookup import lookup
 from starwright.operators.numbering import with_dense_key
 from starwright.session import concurrently
 from starwright.sources.files import join_path, read_text, write_text
+from starwright.sources.manifests import read_manifest
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize, measure, read_table, write_table
 from starwright.sources.versions import finished_versions
@@ -153,11 +154,12 @@ def write_facts(
 
 
 def build_star(model: StarModel, staged: SizedTable, listed: Mapping[str, DataFrame], root: str) -> Star:
-    """Store the whole star under ``root``, replacing what is there.
+    """Store the whole star in place, one folder per table under ``root``, replacing what is there.
 
     ``listed`` holds the members of each listed dimension by table name. ``staged`` is read several
     times and should be a stored table. Nothing is taken over from an earlier build, so one that
-    stopped is repaired by running it again; until then :func:`open_star` refuses the folder.
+    stopped is repaired by running it again; until then :func:`open_star` refuses the folder. A star
+    that is read meanwhile should be published instead; see :mod:`starwright.operators.publishing`.
     """
     return write_facts(model, staged, write_dimensions(model, staged, listed, root), root)
 
@@ -175,25 +177,36 @@ def is_complete(spark: SparkSession, root: str) -> bool:
     return read_text(spark, join_path(root, _STATUS_FILE)) == _COMPLETE
 
 
-def open_star(spark: SparkSession, model: StarModel, root: str, folder_pattern: str = "{}") -> Star:
-    """Open a stored star for reading, unless a write to it is unfinished.
+def open_star(
+    spark: SparkSession, model: StarModel, root: str, folder_pattern: str = "{}", edition: int | None = None
+) -> Star:
+    """Open a stored star for reading.
 
-    ``folder_pattern`` turns a table's name into that of its folder, for stars that others stored.
+    Of a published star, that is the current ``edition`` or the given one, whatever is being written.
+    One that is stored in place is refused while a write to it is unfinished. ``folder_pattern`` turns
+    a table's name into that of its folder, for stars that others stored.
     """
-    if read_text(spark, join_path(root, _STATUS_FILE)) not in (None, _COMPLETE):
+    published = read_manifest(spark, root, edition).contents
+    if published:
+        root = join_path(root, published["folder"])
+    elif read_text(spark, join_path(root, _STATUS_FILE)) not in (None, _COMPLETE):
         raise IncompleteStarError(f"no finished build under {root}; run the build again")
 
     def table(name: str) -> DataFrame:
         return read_table(spark, root, folder_pattern.format(name))
 
-    dimensions = {dimension.table: measure(table(dimension.table)) for dimension in model.dimensions}
-    return Star(model, table(model.fact_table), dimensions)
+    def members(name: str) -> SizedTable:
+        return SizedTable(table(name), *published["sizes"][name]) if published else measure(table(name))
+
+    return Star(model, table(model.fact_table), {d.table: members(d.table) for d in model.dimensions})
 
 
 def _begin_writing(spark: SparkSession, model: StarModel, root: str) -> None:
     """Mark the star as unfinished. One that grows is refused: its loads would never be replayed."""
     if finished_versions(spark, root, model.fact_table):
         raise FileExistsError(f"{root} holds a star that grows load by load; write to another folder")
+    if read_manifest(spark, root).number:
+        raise FileExistsError(f"{root} holds a published star, which only a new edition can replace")
     write_text(spark, join_path(root, _STATUS_FILE), _BUILDING)
 
 

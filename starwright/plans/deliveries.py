@@ -12,10 +12,11 @@ from starwright.functions.cells import fingerprint, sum_or_zero
 from starwright.operators import csv_tables
 from starwright.operators.cleaning import COPIES, CleaningReport, clean, drop_empty_rows
 from starwright.operators.csv_tables import ParsedLines
+from starwright.operators.publishing import store_star
 from starwright.operators.quality import report_row_checks
 from starwright.operators.recode import rename_columns, translate_values
 from starwright.operators.schema import apply_schema
-from starwright.operators.star import Star, build_star
+from starwright.operators.star import Star
 from starwright.plans.inputs import (
     BATCH_CELLS,
     BATCH_COLUMNS,
@@ -76,13 +77,15 @@ def build_star_from_csv(
     *,
     strict: bool = False,
     multi_line: bool = False,
+    publish: bool = False,
 ) -> CsvBuild:
     """Take raw batch and country CSV files to a cleaned, translated, stored and checked star.
 
     ``headers`` and ``values`` are the two dictionaries. Besides the three star tables, the parsed
     lines are stored as ``batch_lines`` and ``country_lines``, with the malformed ones set apart.
     A second run replaces them all. With ``strict``, an empty star table raises an error. With
-    ``multi_line``, a quoted cell of a batch file may hold line breaks.
+    ``multi_line``, a quoted cell of a batch file may hold line breaks. With ``publish``, readers keep
+    the earlier star until the new one is whole and has passed its check.
     """
     with scratch_scope():
         (batches, batch_report), (countries, country_report) = concurrently(
@@ -90,8 +93,8 @@ def build_star_from_csv(
             lambda: _stage_batch_files(spark, batch_path, output_root, headers, values, multi_line),
             lambda: _stage_country_file(spark, country_path, output_root),
         )
-        members = country_members(with_country_groups(countries.df))
-        star = build_star(SCHOLARSHIP_STAR, batches, {COUNTRIES.table: members}, output_root)
+        members = {COUNTRIES.table: country_members(with_country_groups(countries.df))}
+        star = store_star(SCHOLARSHIP_STAR, batches, members, output_root, publish=publish, strict=strict)
     row_counts = report_row_checks(star.tables(), strict=strict)
     return CsvBuild(star, row_counts, batch_report, country_report)
 
@@ -104,6 +107,7 @@ def build_star_from_export(
     output_root: str,
     *,
     set_aside: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
     """Store the star of a dataframe's CSV export, and return its facts with their records' remarks.
 
@@ -111,6 +115,7 @@ def build_star_from_export(
     ``remarks``. Quoted cells may span lines, and a size that is no number counts as missing. Each
     name in ``countries`` is one member. The remarks are returned as read, uncleaned. A malformed
     record stops the build before it writes; with ``set_aside``, it goes to ``malformed_records``.
+    With ``publish``, readers keep the earlier star until the new one is whole and has rows.
     """
     read = partial(_exported_records, spark, export_path, output_root if set_aside else None)
     records = materialize_step(spark, read, bad_cells=sum_or_zero("bad_cells"))
@@ -121,7 +126,7 @@ def build_star_from_export(
         cleaned = clean(records.df, BATCH_CELLS, "record_id")
         translated = translate_values(cleaned.df.select("record_id", *BATCH_COLUMNS), values)
         staged = materialize(apply_schema(translated, STAGED_BATCH_SCHEMA))
-        star = build_star(TRACEABLE_STAR, staged, members, output_root)
+        star = store_star(TRACEABLE_STAR, staged, members, output_root, publish=publish, strict=True)
     report_row_checks(star.tables())
     remarked = drop_empty_rows(records.df, ["remarks", "spare"]).select("record_id", "remarks", "spare")
     return star.joined().join(remarked, "record_id", "left").select(

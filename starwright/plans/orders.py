@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starwright.functions.cells import nan_to_null
 from starwright.operators.lookup import lookup
 from starwright.operators.quality import report_row_checks
-from starwright.operators.star import Dimension, StarModel, build_star
+from starwright.operators.publishing import store_star
+from starwright.operators.star import Dimension, StarModel
 from starwright.plans.inputs import output_folder, read_input
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import materialize, measure
@@ -52,7 +53,7 @@ def order_star_build(
     members = lookup(nations, measure(regions), {"n_regionkey": "r_regionkey"}, "left")
     with scratch_scope():
         staged = materialize(_stage_orders(spark, data_dir, nations))
-        star = build_star(ORDER_STAR, staged, {NATIONS.table: members}, root)
+        star = store_star(ORDER_STAR, staged, {NATIONS.table: members}, root)
     report_row_checks(star.tables())
     return star.joined().select(
         "fact_id",

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.cells import sum_or_zero
+from starwright.functions.cells import is_finite, sum_or_zero
 from starwright.operators.growing_star import GrowingStar
 from starwright.operators.integrity import check_integrity
+from starwright.operators.publishing import store_star
 from starwright.operators.quality import check_has_rows
 from starwright.operators.star import (
     Dimension,
     Star,
     StarModel,
-    build_star,
     derived_members,
     open_star,
     write_dimension,
@@ -94,18 +94,22 @@ def build_scholarship_star(
     data_dir: str,
     output_root: str | None = None,
     records: DataFrame | None = None,
+    *,
+    publish: bool = False,
 ) -> Star:
     """Stage the loaded tables and store both dimensions and the fact, replacing an earlier star.
 
     ``records`` stands in for the loaded batch records, for example to build the star as of a date.
+    ``publish`` makes it an edition, which replaces the earlier star at once and disturbs no reader.
     """
     root = output_folder(spark, output_root)
     with scratch_scope():
-        return build_star(SCHOLARSHIP_STAR, *stage_star_inputs(spark, data_dir, records), root)
+        staged, listed = stage_star_inputs(spark, data_dir, records)
+        return store_star(SCHOLARSHIP_STAR, staged, listed, root, publish=publish)
 
 
 def open_scholarship_star(spark: SparkSession, root: str) -> Star:
-    """The star under ``root``, for reading, whether it was built at once or has grown load by load."""
+    """The star under ``root``, for reading, whether built in place, published or grown load by load."""
     growing = GrowingStar(spark, SCHOLARSHIP_STAR, root)
     return growing.open() if growing.finished_loads() else open_star(spark, SCHOLARSHIP_STAR, root)
 
@@ -167,7 +171,7 @@ def fact_trimmed_keys(
         }
     )
     with scratch_scope():
-        star = build_star(TRACEABLE_STAR, materialize(batches), {COUNTRIES.table: countries}, root)
+        star = store_star(TRACEABLE_STAR, materialize(batches), {COUNTRIES.table: countries}, root)
     return star.joined().select(
         "scholarships_id",
         "record_id",
@@ -270,6 +274,24 @@ def totals_by_member(star: Star) -> DataFrame:
     )
 
 
+def finite_students() -> Column:
+    """Aggregate: the sum of the finite batch sizes, or zero if there are none."""
+    return sum_or_zero(F.when(is_finite(F.col("student_count")), F.col("student_count")))
+
+
+def totals_by_country(star: Star) -> DataFrame:
+    """The facts, named specializations and students of each country name that has facts."""
+    return (
+        star.joined()
+        .groupBy("country_name")
+        .agg(
+            F.count("*").alias("facts"),
+            F.count_distinct("spec_desc").alias("specializations"),
+            finite_students().alias("students"),
+        )
+    )
+
+
 def _star_to_read(spark: SparkSession, data_dir: str, star_root: str | None) -> Star:
     """The star under ``star_root``, which is never written to, or else one built in scratch."""
     if star_root is None:
