@@ -24,12 +24,13 @@ from starwright.operators.star import (
     replacing_star,
 )
 from starwright.session import concurrently
-from starwright.sources.files import join_path, matching_paths
+from starwright.sources.files import join_path, matching_paths, read_text, write_text
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize, read_table, table_path, write_table
 
 YEAR_FOLDER = "year_folder"
 
+_SOURCE_FILE = "_COPIED_FROM"
 _OTHER_YEARS = "other"
 _YEAR = r"[0-9]{4}"
 
@@ -48,14 +49,21 @@ class YearlyStar:
         last_written = join_path(self._fact_folder, f"{YEAR_FOLDER}={_OTHER_YEARS}", "_SUCCESS")
         return bool(matching_paths(self.spark, last_written))
 
-    def copy_from(self, star: Star) -> None:
-        """Store another star's rows as they are, broken keys included. A finished star is not replaced."""
+    def check_source(self, source: str) -> None:
+        """Refuse to go on with a copy that was made from another star than the one at ``source``."""
+        copied_from = read_text(self.spark, join_path(self.root, _SOURCE_FILE))
+        if copied_from not in (None, source):
+            raise FileExistsError(f"{self.root} holds a copy of {copied_from}, not of {source}")
+
+    def copy_from(self, star: Star, source: str) -> None:
+        """Store the star at ``source`` as it is, broken keys included. A finished star is not replaced."""
         if is_complete(self.spark, self.root):
             raise FileExistsError(f"{self.root} already holds a star")
         year = column(self.year_column)
         is_year = F.coalesce(year.rlike(rf"\A{_YEAR}\z"), F.lit(False))
         by_year = star.facts.where(is_year).withColumn(YEAR_FOLDER, year)
         with replacing_star(self.spark, self.model, self.root):
+            write_text(self.spark, join_path(self.root, _SOURCE_FILE), source)
             concurrently(
                 self.spark,
                 partial(write_table, by_year, self.root, self.model.fact_table, partition_by=[YEAR_FOLDER]),

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from starwright.functions.cells import nan_to_null
+from starwright.functions.cells import nan_to_null, sum_or_zero
+from starwright.operators.clustering import write_clustered
+from starwright.operators.lookup import lookup
+from starwright.operators.mart import Mart, Section, write_mart
 from starwright.operators.quality import report_row_checks
 from starwright.operators.recode import translate_values
 from starwright.operators.repair import old_name, repair_star
@@ -25,24 +29,31 @@ from starwright.plans.inputs import (
 )
 from starwright.plans.staging import distinct_records
 from starwright.plans.star import (
+    COUNTRIES,
     SCHOLARSHIP_STAR,
+    SPECIALIZATIONS,
     TRACEABLE_STAR,
     batches_by_sex,
     country_report,
+    finite_students,
     open_scholarship_star,
 )
-from starwright.sources.files import same_path
+from starwright.sources.files import join_path, qualified_path, same_path
 from starwright.sources.scratch import scratch_scope
-from starwright.sources.tables import materialize
+from starwright.sources.tables import SizedTable, materialize
 
 log = logging.getLogger(__name__)
 
+CLUSTERED_FACTS = "clustered_scholarships"
+SPECIALIZATION_MART = "specialization_mart"
+FACT_FILES = 20
+
 _FACT_VALUES = ("academic_year", "educational_level", "sex", "student_count")
 
 
 def stored_star_report(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
     """Check, count and list a star that is already stored, without rebuilding or changing it."""
-    return report_on_star(_given_star(spark, data_dir, star_root))
+    return report_on_star(given_star(spark, data_dir, star_root))
 
 
 def report_on_star(star: Star) -> DataFrame:
@@ -67,13 +78,17 @@ def star_year_reload(
     """Replace one academic year of a stored star by its reissued batches, and return all facts.
 
     The work is done on a copy under ``output_root``, which the first reload makes and later ones
-    keep. Reissued facts carry their ``record_id``; all others stay as they were.
+    keep; a reload from another star is refused there. Reissued facts carry their ``record_id``; all
+    others stay as they were.
     """
     yearly = YearlyStar(spark, TRACEABLE_STAR, _apart_from(spark, star_root, output_root), "academic_year")
-    if not yearly.exists():
-        given = _given_star(spark, data_dir, star_root)
+    source = qualified_path(spark, data_dir if star_root is None else star_root)
+    if yearly.exists():
+        yearly.check_source(source)
+    else:
+        given = given_star(spark, data_dir, star_root)
         traceable = apply_schema(given.facts, StructType().add("record_id", LongType()))
-        yearly.copy_from(replace(given, facts=traceable))
+        yearly.copy_from(replace(given, facts=traceable), source)
     records = read_input(spark, data_dir, "scholarship_batches").where(F.col("academic_year") == year)
     reissue = translate_values(distinct_records(records), read_value_dictionary(spark, data_dir))
     with scratch_scope():
@@ -91,18 +106,82 @@ def star_repair(
     stored under ``set_aside``. The given star is only read.
     """
     root = _apart_from(spark, star_root, output_root)
-    repaired = repair_star(_given_star(spark, data_dir, star_root), root)
+    repaired = repair_star(given_star(spark, data_dir, star_root), root)
     keys = ("scholarships_id", old_name("scholarships_id"), "spec_id", "country_id")
     return repaired.joined().select(*keys, "country_name", "spec_desc", *_FACT_VALUES)
 
 
-def _given_star(spark: SparkSession, data_dir: str, star_root: str | None) -> Star:
+def fact_clustered_write(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    star_root: str | None = None,
+    files: int = FACT_FILES,
+) -> DataFrame:
+    """Store the fact in even files, most of which a read of one country or specialization can skip.
+
+    Returns every row as read back, with NaN as null and the number of its file. The given star is only
+    read; ``ClusteredTable.open`` reads the copy.
+    """
+    facts, root = nan_to_null(given_star(spark, data_dir, star_root).facts), output_folder(spark, output_root)
+    by = [COUNTRIES.key, SPECIALIZATIONS.key]
+    return write_clustered(facts, root, CLUSTERED_FACTS, by, files).with_file_numbers()
+
+
+def specialization_report_mart(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, star_root: str | None = None
+) -> DataFrame:
+    """Store a star in buckets by specialization, and give each one's size and leading destination.
+
+    Later reports by specialization can open the copy with ``open_mart`` and need not regroup the fact.
+    """
+    root = join_path(output_folder(spark, output_root), SPECIALIZATION_MART)
+    return specialization_summary(write_mart(given_star(spark, data_dir, star_root), SPECIALIZATIONS, root))
+
+
+def specialization_summary(mart: Mart) -> DataFrame:
+    """Each distinct specialization with its facts, students and destinations, and its leading one.
+
+    Members without facts are listed too. A fact's destination is the lowest name under its country's
+    key, if there is one. Of destinations with equally many facts, the lowest name leads.
+    """
+    countries = mart.dimensions[COUNTRIES.table]
+    destinations = countries.df.groupBy("country_id").agg(F.min("country_name").alias("destination"))
+    return mart.by_member(partial(_summarize_section, countries.derive(destinations)))
+
+
+def given_star(spark: SparkSession, data_dir: str, star_root: str | None) -> Star:
     """The star under ``star_root``, or else the one among the input tables."""
     if star_root is not None:
         return open_scholarship_star(spark, star_root)
     return open_star(spark, SCHOLARSHIP_STAR, data_dir, folder_pattern="stored_{}.parquet")
 
 
+def _summarize_section(destinations: SizedTable, section: Section) -> DataFrame:
+    totals = [sum_or_zero(name).alias(name) for name in ("facts", "students")]
+    by_country = section.facts.groupBy(*section.on, "country_id").agg(
+        F.count("*").alias("facts"), finite_students().alias("students")
+    )
+    members = section.members.select(*section.on, "spec_desc").distinct()
+    paired = members.join(by_country.hint("merge"), section.on, "left")
+    named = lookup(paired, destinations, "country_id", "left", keys_from=section.facts)
+    by_destination = named.groupBy(*section.per_key, "spec_desc", "destination").agg(*totals)
+    standing = F.when(F.isnotnull("destination"), F.struct((-F.col("facts")).alias("lack"), "destination"))
+    return (
+        by_destination.groupBy(*section.per_key, "spec_desc")
+        .agg(*totals, F.count("destination").alias("destinations"), F.min(standing).alias("top"))
+        .select(
+            "spec_id",
+            "spec_desc",
+            "facts",
+            "students",
+            "destinations",
+            F.col("top.destination").alias("top_destination"),
+            F.coalesce(-F.col("top.lack"), F.lit(0)).alias("top_destination_facts"),
+        )
+    )
+
+
 def _apart_from(spark: SparkSession, star_root: str | None, output_root: str | None) -> str:
     root = output_folder(spark, output_root)
     if star_root is not None and same_path(spark, star_root, root):
@@ -110,4 +189,4 @@ def _apart_from(spark: SparkSession, star_root: str | None, output_root: str | N
     return root
 
 
-JOBS = (stored_star_report, star_year_reload, star_repair)
+JOBS = (stored_star_report, star_year_reload, star_repair, fact_clustered_write, specialization_report_mart)

@@ -64,3 +64,28 @@ REPAIRED_FACTS_WITHOUT_IDS = f"""
     JOIN ({_new_keys(_COUNTRY_ROWS, "country_id", "country_name")}) AS c ON c.old_key = f.country_id
     JOIN ({_new_keys("stored_specializations", "spec_id", "spec_desc")}) AS s ON s.old_key = f.spec_id
 """
+
+# Which rows share a file is open, so the file's number is left out.
+CLUSTERED_FACTS_WITHOUT_FILES = f"WITH {_FACTS} SELECT * FROM facts"
+
+SPECIALIZATION_REPORT_MART = """
+    WITH placed AS (
+        SELECT spec_id, student_count,
+               (SELECT min(country_name) FROM stored_countries WHERE country_id = f.country_id) AS destination
+        FROM stored_scholarships AS f
+    ),
+    totals AS (
+        SELECT spec_id, count(*) AS facts, sum(student_count) FILTER (isfinite(student_count)) AS students,
+               count(DISTINCT destination) AS destinations
+        FROM placed GROUP BY spec_id
+    ),
+    leaders AS (
+        SELECT spec_id, destination, count(*) AS led FROM placed WHERE destination IS NOT NULL GROUP BY 1, 2
+        QUALIFY row_number() OVER (PARTITION BY spec_id ORDER BY led DESC, destination) = 1
+    )
+    SELECT spec_id, spec_desc, coalesce(facts, 0) AS facts, coalesce(students, 0) AS students,
+           coalesce(destinations, 0) AS destinations, destination AS top_destination,
+           coalesce(led, 0) AS top_destination_facts
+    FROM (SELECT DISTINCT * FROM stored_specializations)
+    LEFT JOIN totals USING (spec_id) LEFT JOIN leaders USING (spec_id)
+"""

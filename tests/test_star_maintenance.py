@@ -83,3 +83,9 @@ def test_a_reload_does_not_copy_over_a_built_star(spark, awkward_dir, root):
     build_scholarship_star(spark, awkward_dir, root)
     with pytest.raises(FileExistsError):
         stored.star_year_reload(spark, awkward_dir, root)
+
+
+def test_a_reload_refuses_a_copy_of_another_star(spark, awkward_dir, small_dir, root):
+    stored.star_year_reload(spark, awkward_dir, root)
+    with pytest.raises(FileExistsError, match="holds a copy of"):
+        stored.star_year_reload(spark, small_dir, root)
