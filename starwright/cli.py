@@ -1,4 +1,4 @@
-"""The command line: profile CSV files, build, check or query the star, run a job, or follow a feed."""
+"""The command line: inspect CSV files, build, query or maintain the star, run a job, or follow a feed."""
 
 from __future__ import annotations
 
@@ -9,8 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starwright.operators.dependencies import discover_dependencies
+from starwright.operators.growing_star import GrowingStar
 from starwright.operators.integrity import check_integrity
+from starwright.operators.mart import open_mart
 from starwright.operators.profiling import profile
+from starwright.operators.publishing import PublishedStar
 from starwright.plans import (
     audits,
     cleaning,
@@ -101,6 +105,11 @@ def _profile(arguments: argparse.Namespace) -> None:
     _deliver(profile(table), "profile", arguments.output)
 
 
+def _dependencies(arguments: argparse.Namespace) -> None:
+    table = read_csv(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
+    _deliver(discover_dependencies(table, arguments.allow), "dependencies", arguments.output)
+
+
 def _audit(arguments: argparse.Namespace) -> None:
     found = malformed_records(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
     _deliver(found, deliveries.MALFORMED_RECORDS, arguments.output)
@@ -117,6 +126,7 @@ def _build(arguments: argparse.Namespace) -> None:
         read_value_dictionary(spark, arguments.data),
         strict=True,
         multi_line=arguments.multi_line,
+        publish=not arguments.in_place,
     )
 
 
@@ -124,9 +134,8 @@ def _build_from_export(arguments: argparse.Namespace) -> None:
     spark = cluster_session()
     countries = read_input(spark, arguments.data, "country_stats")
     values = read_value_dictionary(spark, arguments.data)
-    deliveries.build_star_from_export(
-        spark, arguments.export, countries, values, arguments.output, set_aside=arguments.set_aside
-    )
+    options = {"set_aside": arguments.set_aside, "publish": not arguments.in_place}
+    deliveries.build_star_from_export(spark, arguments.export, countries, values, arguments.output, **options)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -134,6 +143,26 @@ def _report(arguments: argparse.Namespace) -> None:
     _deliver(report, "report", arguments.output)
 
 
+def _editions(arguments: argparse.Namespace) -> None:
+    published = PublishedStar(cluster_session(), star.SCHOLARSHIP_STAR, arguments.star)
+    if arguments.restore is not None:
+        published.restore(arguments.restore)
+    if arguments.expired is None:
+        for edition in published.editions().collect():
+            print(f"{edition.edition} {edition.published_at} {edition.folder} {edition.rows}")
+    else:
+        print(*published.expired_folders(arguments.expired), sep="\n")
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    GrowingStar(cluster_session(), star.SCHOLARSHIP_STAR, arguments.star).compact()
+
+
+def _mart_report(arguments: argparse.Namespace) -> None:
+    summary = stored.specialization_summary(open_mart(cluster_session(), arguments.mart))
+    _deliver(summary, "specialization_summary", arguments.output)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     accepted = inspect.signature(job).parameters
@@ -178,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     data_help = "folder of the input tables"
     result_help = f"store the result under OUTPUT/{RESULTS} instead of showing its first rows"
+    in_place_help = "overwrite plain table folders, locking readers out, instead of publishing an edition"
 
     commands.add_parser("jobs", help="list the batch jobs").set_defaults(command=_list_jobs)
 
@@ -187,6 +217,13 @@ def _parser() -> argparse.ArgumentParser:
     describe.add_argument("--output", help=result_help)
     describe.set_defaults(command=_profile)
 
+    depend = commands.add_parser("dependencies", help="find the keys and dependencies of any CSV table")
+    depend.add_argument("csv", help="CSV file, or a folder of files with the same header")
+    depend.add_argument("--allow", type=int, nargs="+", default=[0], help="percentages of violating rows")
+    depend.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
+    depend.add_argument("--output", help=result_help)
+    depend.set_defaults(command=_dependencies)
+
     audit = commands.add_parser("audit", help="list the malformed records of any CSV files")
     audit.add_argument("csv", help="CSV file, or a folder of files with headers of their own")
     audit.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
@@ -199,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--data", required=True, help="folder of the header and value dictionaries")
     build.add_argument("--output", required=True, help="root folder of the star")
     build.add_argument("--multi-line", action="store_true", help="quoted batch cells may hold line breaks")
+    build.add_argument("--in-place", action="store_true", help=in_place_help)
     build.set_defaults(command=_build)
 
     export = commands.add_parser("build-from-export", help="build the star from a dataframe's CSV export")
@@ -206,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--data", required=True, help="folder of the country list and value dictionary")
     export.add_argument("--output", required=True, help="root folder of the star")
     export.add_argument("--set-aside", action="store_true", help="store malformed records instead of failing")
+    export.add_argument("--in-place", action="store_true", help=in_place_help)
     export.set_defaults(command=_build_from_export)
 
     report = commands.add_parser("report", help="check, count and list a stored star; it is only read")
@@ -213,6 +252,21 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", help=result_help)
     report.set_defaults(command=_report)
 
+    editions = commands.add_parser("editions", help="list a published star's editions, or go back to one")
+    editions.add_argument("--star", required=True, help="root folder of the star")
+    editions.add_argument("--restore", type=int, metavar="N", help="make edition N the current one again")
+    editions.add_argument("--expired", type=int, metavar="KEEP", help="list folders beyond the last KEEP")
+    editions.set_defaults(command=_editions)
+
+    compact = commands.add_parser("compact", help="merge the small files of a star that grows load by load")
+    compact.add_argument("--star", required=True, help="root folder of the star")
+    compact.set_defaults(command=_compact)
+
+    mart = commands.add_parser("mart-report", help="report by specialization from a stored reporting copy")
+    mart.add_argument("mart", help=f"the folder {stored.SPECIALIZATION_MART} that the mart job has written")
+    mart.add_argument("--output", help=result_help)
+    mart.set_defaults(command=_mart_report)
+
     run = commands.add_parser("run", help="run one batch job")
     run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
     run.add_argument("--data", help=data_help)

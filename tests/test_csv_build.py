@@ -10,12 +10,13 @@ from starwright.operators.quality import QualityCheckError
 from starwright.operators.recode import as_dictionary
 from starwright.plans.deliveries import (
     BATCH_LINES,
+    MALFORMED_RECORDS,
     build_star_from_csv,
     load_batch_files,
     load_country_file,
 )
-from starwright.plans.star import batches_by_sex, country_report
-from starwright.sources.csv_files import read_lines
+from starwright.plans.star import batches_by_sex, country_report, open_scholarship_star
+from starwright.sources.csv_files import MalformedCsvError, read_lines
 from starwright.sources.tables import materialize, read_table, write_table
 from tests.support import executed_plan, files_under, frame, rows_of, settings, write_file
 
@@ -124,7 +125,7 @@ def test_the_whole_build_and_a_second_run_that_replaces_it(spark, tmp_path, root
 def test_the_command_line_builds_queries_and_checks_a_star(spark, tmp_path, awkward_dir, root):
     batch_file = write_file(tmp_path / "batches.csv", f"{HEADER}\n2015,nor,grant,fel1,law,ذكر,10\n")
     inputs = ["--batches", batch_file, "--countries", country_file(tmp_path, ["Norland "])]
-    cli.main(["build", *inputs, "--data", awkward_dir, "--output", root])
+    cli.main(["build", *inputs, "--data", awkward_dir, "--output", root, "--in-place"])
     query = "SELECT country_name, sex, student_count FROM scholarships JOIN countries USING (country_id)"
     cli.main(["sql", query, "--star", root, "--output", root])
     assert rows_of(read_table(spark, f"{root}/{cli.RESULTS}", "query")) == [("Norland ", "1", 10.0)]
@@ -158,12 +159,24 @@ def test_reports_and_checks_leave_a_built_star_as_it_is(spark, tmp_path, awkward
 
 
 def test_the_command_line_builds_from_a_dataframe_export(spark, tmp_path, awkward_dir, root):
+    def facts():
+        return rows_of(
+            open_scholarship_star(spark, root).facts["scholarships_id", "record_id", "student_count"]
+        )
+
     header = ",academic_year,country,scholarship_type,educational_level,specialization,sex,student_count"
     rows = '5,2015,nor,grant,msc,law,ذكر,10,"a ""note""\nhere",x\n3,2016,sud,grant,msc,,أنثى,~20,,\n'
     export = write_file(tmp_path / "export.csv", f"{header},remarks,remarks\n{rows}")
     cli.main(["build-from-export", export, "--data", awkward_dir, "--output", root])
-    facts = read_table(spark, root, "scholarships")["scholarships_id", "record_id", "student_count"]
-    assert rows_of(facts) == [(0, 3, None), (1, 5, 10.0)]
+    assert facts() == [(0, 3, None), (1, 5, 10.0)]
+
+    write_file(tmp_path / "export.csv", f'{header},remarks,remarks\n7,2015,nor\n8,"2015,nor\n9,2015,nor\n')
+    with pytest.raises(MalformedCsvError, match="unclosed_quote from line 3"):
+        cli.main(["build-from-export", export, "--data", awkward_dir, "--output", root])
+    assert facts() == [(0, 3, None), (1, 5, 10.0)]
+    cli.main(["build-from-export", export, "--data", awkward_dir, "--output", root, "--set-aside"])
+    assert facts() == [(0, 7, None)]
+    assert rows_of(read_table(spark, root, MALFORMED_RECORDS)["line_no", "line_count"]) == [(3, 2)]
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, root, capsys):
