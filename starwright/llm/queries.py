@@ -6,15 +6,22 @@ runs, or a run and another implementation, can be compared.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import byte_bpe, cross_polytope, jaccard_join, maxscore, packing, quality, sharding
 from starwright.llm.chat import format_conversations, read_loss_text, read_turns, text_parts
+from starwright.llm.compression_bands import apply_quality_rules
+from starwright.llm.hard_negatives import mine_hard_negatives
+from starwright.llm.integer_vectors import quantized
 from starwright.llm.line_crf import ChainCrf
+from starwright.llm.product_codes import compress_vectors
 from starwright.llm.substring_dedup import remove_repeats
 from starwright.llm.tokenizing import JsonTokenizer, WordCache, tokenizer_file
-from starwright.sources.tables import read_table
+from starwright.operators.lookup import lookup
+from starwright.sources.tables import materialize, read_table
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -23,6 +30,7 @@ SHARDS = 24
 NEIGHBOURS = 10
 QUERY_SPACING = 100
 WEIGHT_SCALE = 1024
+COARSE_SCALE = 256
 FOLDS = 5
 
 
@@ -147,5 +155,51 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 bytes; give its error, its label's, and a digest of the codebooks."""
+    compressed = compress_vectors(coarse_vectors(spark, data_dir), keep=["vec_id", "label"])
+    by_label = materialize(compressed.codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    components = ",".join(map(str, compressed.codebooks.entries.ravel().tolist()))
+    return lookup(compressed.codes, by_label, "label", match_nulls=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth embedding."""
+    return triples_among(coarse_vectors(spark, data_dir))
+
+
+def triples_among(vectors: DataFrame) -> DataFrame:
+    """:func:`training_triples` on any table like that of :func:`coarse_vectors`."""
+    return mine_hard_negatives(_query_set(vectors), vectors)
+
+
+def coarse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's ``vec_id`` and ``label``, and its ``weights`` in steps of 1/256."""
+    weights = quantized(F.col("embedding"), COARSE_SCALE).alias("weights")
+    return read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "label", weights)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's words, symbols and repeats, and say whether the quality rules keep it."""
+    return apply_quality_rules(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reason",
+        "ratio",
+    )
+
+
 def _query_set(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % QUERY_SPACING == 0)

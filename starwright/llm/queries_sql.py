@@ -68,3 +68,52 @@ reached(doc_id, other) AS (
 )
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+TRAINING_TRIPLES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS weights
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_alike,
+        list_dot_product(anchor.weights, other.weights)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id <> other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT is_alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+QUALIFY rank <= 10
+"""
+
+# SQL has no zstandard, so this states the counts and the base rules, but not the final verdict.
+BASE_RULE_COUNTS = f"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format(text="text")} AS words,
+        [line FOR line IN string_split(text, chr(10)) IF len({_WORDS.format(text="line")}) > 0] AS lines
+    FROM documents
+),
+windows AS (
+    SELECT doc_id, unnest(range(len(words) - 2)) AS place,
+        unnest([array_to_string(words[n:n + 2], ' ') FOR n IN range(1, len(words) - 1)]) AS passage
+    FROM split
+),
+covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1), range(3) steps(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+    coalesce(len(lines) - len(list_distinct(lines)), 0) AS n_dup_lines,
+    coalesce(covered.n_repeat_words, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * coalesce(covered.n_repeat_words, 0) > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
