@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 from starwright.llm.tasks import Batches, list_view, map_batches, owners
 
 SHARD_ROWS = 65_536
-BLOCK_QUERIES = 8_192
+BLOCK_QUERIES = 2**20
 
-ShardSearch = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
+# A query's id, and the places and scores of its best rows in a shard.
+Found = tuple[int, np.ndarray, np.ndarray]
+ShardSearch = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[Found]]
+
+_QUERIES_PER_RESULT = 4096
 
 
 def search_in_blocks(
@@ -32,8 +37,8 @@ def search_in_blocks(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's best ``k``, ties to smaller ids.
 
     Both tables have a long ``id`` and a ``vector``, and ``rows`` may have more. ``search`` gets a
-    block and a shard sorted by id, and yields for each query the places and scores of its best rows
-    there. A task holds one shard and one block, whatever the tables' sizes; nothing is broadcast.
+    shard sorted by id, indexes it once, and answers a block of queries as their batches stream past. A task
+    thus holds one shard and one batch, whatever the tables' sizes; nothing is broadcast.
     Of several queries with one id, the one with the least vector is asked.
     """
     if k < 1:
@@ -54,7 +59,7 @@ def search_in_blocks(
         shards * blocks, (F.col("shard") * blocks + F.col("block")).cast("int")
     )
     schema = f"query_id long, vec_id long, score {score_type}"
-    found = map_batches(cells, partial(_search_cell, search), schema)
+    found = map_batches(cells.sortWithinPartitions("is_query"), partial(_search_cell, search), schema)
     by_score = F.desc("score") if highest_first else F.asc("score")
     best_first = Window.partitionBy("query_id").orderBy(by_score, "vec_id")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
@@ -79,12 +84,15 @@ def least(costs: np.ndarray, k: int) -> np.ndarray:
 
 
 def _search_cell(search: ShardSearch, batches: Batches) -> Iterator[Sequence]:
-    if not (received := list(batches)):
-        return
-    cell = pa.Table.from_batches(received)
-    is_query = cell["is_query"].to_numpy()
-    block, shard = cell.filter(is_query), cell.filter(~is_query).sort_by("id")
-    if len(block) and len(shard):
-        places, scores = zip(*search(block, shard))
-        askers = np.repeat(block["id"].to_numpy(), [len(found) for found in places])
-        yield askers, shard["id"].to_numpy()[np.concatenate(places)], np.concatenate(scores)
+    rows = []
+    for batch in batches:
+        row_count = batch["is_query"].false_count
+        rows.append(batch.slice(0, row_count))
+        if row_count < len(batch) and sum(map(len, rows)):
+            shard = pa.Table.from_batches(rows).sort_by("id")
+            rows.clear()
+            answers, ids = search(shard, chain([batch.slice(row_count)], batches)), shard["id"].to_numpy()
+            while some := list(islice(answers, _QUERIES_PER_RESULT)):
+                askers, places, scores = zip(*some)
+                counts = [len(found) for found in places]
+                yield np.repeat(askers, counts), ids[np.concatenate(places)], np.concatenate(scores)

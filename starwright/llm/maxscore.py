@@ -6,19 +6,20 @@ so bounds and ties are exact, and they may be negative.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column
-from starwright.llm.block_search import SHARD_ROWS, least, matrix_of, search_in_blocks
+from starwright.llm.block_search import SHARD_ROWS, Found, least, matrix_of, search_in_blocks
+from starwright.llm.integer_vectors import SCORE_LIMIT, checked_score, is_complete
 
-# With a vector's squared length times the root of its size below this, no score or bound leaves 64 bits.
-_MAGNITUDE_LIMIT = 2.0**62
+# A query whose bounds could sum to more than this is worked in unbounded integers.
+_SAFE_IN_64_BITS = 2.0**62
 _SEED_TERMS = 4
 
 
@@ -30,11 +31,14 @@ class ShardPostings:
         self._rows = [np.flatnonzero(term) for term in weights.T]
         self._weights = [term[rows] for term, rows in zip(weights.T, self._rows)]
         self._highest, self._lowest = weights.max(axis=0, initial=0), weights.min(axis=0, initial=0)
+        self._magnitudes = np.maximum(self._highest.astype(float), -self._lowest.astype(float))
         by_weight = np.argsort(weights, axis=0)
         self._heads, self._tails = by_weight[-k - 1 :].T, by_weight[: k + 1].T
 
     def top(self, query: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` allowed rows of highest score, ties to earlier rows, and their scores."""
+        if np.abs(query.astype(float)) @ self._magnitudes >= _SAFE_IN_64_BITS:
+            query = query.astype(object)
         bounds = np.maximum(query * self._highest, query * self._lowest)
         terms = np.flatnonzero(query)
         terms = terms[np.argsort(bounds[terms])]
@@ -43,10 +47,10 @@ class ShardPostings:
 
         # A row that holds only terms whose bounds sum to less than the threshold cannot compete.
         reach = np.cumsum(bounds[terms])
-        non_essential = np.searchsorted(reach, threshold)
-        scores, is_candidate = np.zeros(len(allowed), np.int64), np.full(len(allowed), threshold <= 0)
+        non_essential = np.count_nonzero(reach < threshold)
+        scores, is_candidate = np.zeros(len(allowed), query.dtype), np.full(len(allowed), threshold <= 0)
         for term in terms[non_essential:]:
-            scores[self._rows[term]] += query[term] * self._weights[term]
+            scores[self._rows[term]] += query[term, None] * self._weights[term]
             is_candidate[self._rows[term]] = True
         rows = np.flatnonzero(is_candidate & allowed)
         scores = scores[rows]
@@ -55,14 +59,14 @@ class ShardPostings:
         for term, still_possible in zip(terms[:non_essential][::-1], reach[:non_essential][::-1]):
             competitive = scores + still_possible >= threshold
             rows, scores = rows[competitive], scores[competitive]
-            scores += query[term] * self._probe(term, rows)
+            scores += query[term, None] * self._probe(term, rows)
         best = least(-scores, self._k)
-        return rows[best], scores[best]
+        return rows[best], np.clip(scores[best], -SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)
 
-    def _kth_score(self, query: np.ndarray, rows: np.ndarray, allowed: np.ndarray) -> int:
+    def _kth_score(self, query: np.ndarray, rows: np.ndarray, allowed: np.ndarray) -> float:
         """A score that the final ``k``-th reaches, from scoring a few promising rows in full."""
         scores = np.sort(self._vectors[rows[allowed[rows]]] @ query)
-        return scores[-self._k] if len(scores) >= self._k else np.iinfo(np.int64).min
+        return scores[-self._k] if len(scores) >= self._k else -np.inf
 
     def _probe(self, term: int, rows: np.ndarray) -> np.ndarray:
         listed = self._rows[term]
@@ -72,16 +76,6 @@ class ShardPostings:
         return self._weights[term][places] * (listed[places] == rows)
 
 
-def quantized(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is null, not finite or beyond 64 bits."""
-
-    def weight(component: Column) -> Column:
-        scaled = scale * component.cast("double")
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
-
-    return F.transform(vector, weight)
-
-
 def top_inner_products(
     queries: DataFrame,
     rows: DataFrame,
@@ -95,22 +89,22 @@ def top_inner_products(
     Both tables have an integer id and an integer vector. Ties go to the smaller id, and rows with
     the query's own id are left out. A repeated row is a candidate twice; a repeated query is asked
     once. Shorter vectors count as filled with zeros. Null ids and vectors take no part, nor do
-    vectors that hold a null or weights so large that a score could leave 64 bits.
+    vectors that hold a null. An empty table gives no rows. Weights of any size count; only a score
+    that would be returned but does not fit 64 bits is an error.
     """
 
     def usable(table: DataFrame) -> DataFrame:
-        # A null weight makes the sum null.
-        squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        fits = squares * F.sqrt(F.size("vector")) <= _MAGNITUDE_LIMIT
         typed = table.select(column(id_column).cast("long"), column(vector).cast("array<long>"))
-        return typed.toDF("id", "vector").where(F.col("id").isNotNull() & fits)
+        return typed.toDF("id", "vector").where(F.col("id").isNotNull() & is_complete(F.col("vector")))
 
     search = partial(_search_shard, k)
-    return search_in_blocks(usable(queries), usable(rows), rows.count(), search, k, "long", True, shard_rows)
+    found = search_in_blocks(usable(queries), usable(rows), rows.count(), search, k, "long", True, shard_rows)
+    return found.withColumn("score", checked_score(F.col("score")))
 
 
-def _search_shard(k: int, block: pa.Table, shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _search_shard(k: int, shard: pa.Table, queries: Iterable[pa.RecordBatch]) -> Iterator[Found]:
     weights, ids = matrix_of(shard["vector"]), shard["id"].to_numpy()
     postings, width = ShardPostings(weights, k), weights.shape[1]
-    for query_id, query in zip(block["id"].to_numpy(), matrix_of(block["vector"], width)[:, :width]):
-        yield postings.top(query, ids != query_id)
+    for batch in queries:
+        for query_id, query in zip(batch["id"].to_numpy(), matrix_of(batch["vector"], width)[:, :width]):
+            yield query_id, *postings.top(query, ids != query_id)

@@ -91,7 +91,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_scoring_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding, exactly, on integer weights."""
-    weights = maxscore.quantized(F.col("embedding"), WEIGHT_SCALE)
+    weights = quantized(F.col("embedding"), WEIGHT_SCALE)
     vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", weights.alias("weights"))
     return maxscore.top_inner_products(_query_set(vectors), vectors, NEIGHBOURS)
 
