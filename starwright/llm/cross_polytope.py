@@ -8,25 +8,33 @@ table are reranked by their exact distances.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, is_finite
-from starwright.llm.block_search import SHARD_ROWS, least, matrix_of, search_in_blocks
-from starwright.llm.tasks import list_array, map_column, ranges
+from starwright.llm.block_search import SHARD_ROWS, Found, least, matrix_of, search_in_blocks
+from starwright.llm.tasks import Batches, list_array, map_batches, map_column, ranges
+
+log = logging.getLogger(__name__)
 
 TABLES = 32
 TARGET_RECALL = 0.97
-TUNING_ROWS = 64
+TUNING_QUERIES = 128
+TUNING_ROWS = 2_048
+MOST_HASHES = 3
 
 _FLIPS = 3
 _ROTATED_VALUES = 2**20
+# Working out a probe and looking it up costs about as much as reranking so many rows.
+_PROBE_COST = 16
 
 
 @dataclass(frozen=True)
@@ -103,35 +111,29 @@ class ShardTables:
     """The hash tables of one shard."""
 
     def __init__(self, hasher: CrossPolytopeHasher, vectors: np.ndarray, keys: np.ndarray) -> None:
-        self._hasher, self._vectors, self._keys = hasher, vectors, keys
+        self._vectors = vectors
+        self._wider_spans = [(2 * hasher.width) ** count for count in range(1, hasher.hashes + 1)]
         self._table_starts = np.arange(hasher.tables) * hasher.buckets
         entries = (keys + self._table_starts).ravel()
         order = np.argsort(entries)
         self._entries, self._rows = entries[order], order // hasher.tables
 
-    def tuned_probes(self, k: int, target_recall: float) -> int:
-        """The probes per table with which some of the shard's own rows find enough of their neighbours."""
-        sample = np.unique(np.linspace(0, len(self._vectors) - 1, TUNING_ROWS).astype(int))
-        everything = np.arange(len(self._vectors))
-        nearest = (self.rerank(self._vectors[row], np.delete(everything, row), k) for row in sample)
-        wanted = [self._keys[rows] for rows, _ in nearest]
-        count = 1
-        while count < self._hasher.buckets:
-            probed = self._hasher.probes(self._vectors[sample], count)
-            found = [(keys[:, :, None] == probes).any(axis=(1, 2)) for keys, probes in zip(wanted, probed)]
-            if sum(map(np.sum, found)) >= target_recall * sum(map(len, found)):
+    def candidates(self, probes: np.ndarray, allowed: np.ndarray, at_least: int = 0) -> np.ndarray:
+        """The allowed rows in any probed bucket.
+
+        While there are too few, a table's first probe is widened by leaving out its key's last hashes.
+        """
+        keys, met = probes + self._table_starts[:, None], np.zeros(len(allowed), bool)
+        met[self._rows_between(keys.ravel(), 1)] = True
+        for span, table in product(self._wider_spans, range(len(keys))):
+            if np.count_nonzero(met & allowed) >= at_least:
                 break
-            count += (count + 2) // 3
-        return count
-
-    def candidates(self, probes: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        """The allowed rows in any probed bucket."""
-        keys = (probes + self._table_starts[:, None]).ravel()
-        entries = ranges(np.searchsorted(self._entries, keys), np.searchsorted(self._entries, keys, "right"))
-        met = np.zeros(len(allowed), bool)
-        met[self._rows[entries]] = True
+            met[self._rows_between(keys[table, :1] // span * span, span)] = True
         return np.flatnonzero(met & allowed)
 
+    def _rows_between(self, firsts: np.ndarray, span: int) -> np.ndarray:
+        return self._rows[ranges(*np.searchsorted(self._entries, [firsts, firsts + span]))]
+
     def rerank(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest of the rows, ties to earlier ones, and their Euclidean distances."""
         differences = self._vectors[rows]
@@ -141,6 +143,46 @@ class ShardTables:
         return rows[best], distances[best]
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """A hasher, the ``probes`` per table that reach the recall, and the ``share`` of rows that they meet."""
+
+    hasher: CrossPolytopeHasher
+    probes: int
+    share: float
+
+    @classmethod
+    def cheapest(
+        cls,
+        queries: np.ndarray,
+        neighbours: Sequence[np.ndarray],
+        sample: np.ndarray,
+        shard_rows: int,
+        hashers: Iterable[CrossPolytopeHasher],
+        target_recall: float,
+    ) -> Tuning:
+        """The hasher with which the queries find their true neighbours for the least work in a shard."""
+        best, least_cost, everything = None, np.inf, np.ones(len(sample), bool)
+        for hasher in hashers:
+            wanted = np.split(hasher.keys(np.concatenate(neighbours)), np.cumsum(list(map(len, neighbours))))
+            count = 1
+            while (cost := _PROBE_COST * hasher.tables * hasher.hashes * count) < least_cost:
+                probed = list(hasher.probes(queries, count))
+                found = [
+                    (keys[:, :, None] == probes).any(axis=(1, 2)) for keys, probes in zip(wanted, probed)
+                ]
+                if np.concatenate(found).mean() >= target_recall or count >= hasher.buckets:
+                    tables = ShardTables(hasher, sample, hasher.keys(sample))
+                    share = np.mean(
+                        [len(tables.candidates(probes, everything)) for probes in probed]
+                    ) / len(sample)
+                    if cost + share * shard_rows < least_cost:
+                        best, least_cost = cls(hasher, count, share), cost + share * shard_rows
+                    break
+                count += (count + 2) // 3
+        return best
+
+
 def nearest_neighbours(
     queries: DataFrame,
     rows: DataFrame,
@@ -148,15 +190,16 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector: str = "embedding",
     tables: int = TABLES,
-    hashes: int = 1,
+    hashes: int | None = None,
     target_recall: float = TARGET_RECALL,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and the distance ``score``.
 
-    Every row is indexed, and no bucket is capped. Each shard probes as widely as 64 of its own rows
-    need to reach ``target_recall``, and wider for a query that has met fewer than ``k`` rows. More
-    ``hashes`` per key make smaller buckets, which pays where neighbours are very close.
+    Every row is indexed, and no bucket is capped. The search is tuned once: one pass finds the true
+    neighbours of up to 128 queries, and the ``hashes`` per key and the probes are the cheapest with which
+    those reach ``target_recall``, as judged on up to 2,048 rows. Close neighbours thus get small buckets.
+    A query that has met fewer than ``k`` rows of a shard probes wider. An empty table gives no rows.
 
     Ties go to the smaller id, and rows with the query's own id are left out. A repeated row is a
     candidate twice; a repeated query is asked once. Shorter vectors count as filled with zeros. Null
@@ -172,27 +215,62 @@ def nearest_neighbours(
     queries, rows = usable(queries), usable(rows)
     both = rows.withColumn("is_row", F.lit(True)).unionByName(queries.withColumn("is_row", F.lit(False)))
     row_count, dimension = both.agg(F.count_if("is_row"), F.max(F.size("vector"))).first()
-    hasher = CrossPolytopeHasher(dimension or 1, tables, hashes)
-    indexed = map_column(rows, "vector", partial(_hash_rows, hasher), "keys array<long>", rows.columns)
-    search = partial(_search_shard, hasher, k, target_recall)
+    choices = range(1, MOST_HASHES + 1) if hashes is None else [hashes]
+    hashers = [CrossPolytopeHasher(dimension or 1, tables, count) for count in choices]
+    tuning = _tune(queries, rows, k, min(row_count, shard_rows), hashers, target_recall)
+    log.info("%s", tuning)
+    indexed = map_column(rows, "vector", partial(_hash_rows, tuning.hasher), "keys array<long>", rows.columns)
+    search = partial(_search_shard, tuning, k)
     return search_in_blocks(queries, indexed, row_count, search, k, "double", False, shard_rows)
 
 
+def _tune(
+    queries: DataFrame,
+    rows: DataFrame,
+    k: int,
+    shard_rows: int,
+    hashers: Sequence[CrossPolytopeHasher],
+    target_recall: float,
+) -> Tuning:
+    dimension = hashers[0].dimension
+    asked = queries.orderBy(F.xxhash64("id"), "vector").limit(TUNING_QUERIES).toArrow()
+    ids, vectors = asked["id"].to_numpy(), matrix_of(asked["vector"], dimension)
+    schema = "query long, id long, distance double, vector array<double>"
+    near = map_batches(rows, partial(_nearest_in_batches, ids, vectors, k), schema)
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id"))
+    true = near.withColumn("rank", rank).where(F.col("rank") <= k).toArrow()
+    if not len(true):
+        return Tuning(hashers[0], 1, 1.0)
+    owner, found = true["query"].to_numpy(), matrix_of(true["vector"], dimension)
+    neighbours = [found[owner == number] for number in range(len(ids))]
+    sample = matrix_of(rows.orderBy(F.hash("id"), "id").limit(TUNING_ROWS).toArrow()["vector"], dimension)
+    return Tuning.cheapest(vectors, neighbours, sample, shard_rows, hashers, target_recall)
+
+
+def _nearest_in_batches(ids: np.ndarray, queries: np.ndarray, k: int, batches: Batches) -> Iterator[Sequence]:
+    for batch in batches if len(ids) else ():
+        vectors = matrix_of(batch["vector"], queries.shape[1])
+        distances = np.square(vectors).sum(axis=1) - 2 * queries @ vectors.T
+        distances[ids[:, None] == batch["id"].to_numpy()] = np.inf
+        best = np.argpartition(distances, min(k, len(batch)) - 1)[:, :k]
+        query, place = np.nonzero(np.take_along_axis(distances, best, 1) < np.inf)
+        rows = best[query, place]
+        yield query, batch["id"].take(rows), distances[query, rows], batch["vector"].take(rows)
+
+
 def _hash_rows(hasher: CrossPolytopeHasher, vectors: pa.Array) -> Sequence:
     keys = hasher.keys(matrix_of(vectors))
     return [list_array(keys.ravel(), np.arange(len(keys) + 1) * hasher.tables)]
 
 
 def _search_shard(
-    hasher: CrossPolytopeHasher, k: int, target_recall: float, block: pa.Table, shard: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    tuning: Tuning, k: int, shard: pa.Table, queries: Iterable[pa.RecordBatch]
+) -> Iterator[Found]:
+    hasher, ids = tuning.hasher, shard["id"].to_numpy()
     tables = ShardTables(hasher, matrix_of(shard["vector"], hasher.dimension), matrix_of(shard["keys"]))
-    ids, queries = shard["id"].to_numpy(), matrix_of(block["vector"], hasher.dimension)
-    tuned = tables.tuned_probes(k, target_recall)
-    for query_id, query, probes in zip(block["id"].to_numpy(), queries, hasher.probes(queries, tuned)):
-        allowed, count = ids != query_id, tuned
-        found = tables.candidates(probes, allowed)
-        while len(found) < min(k, allowed.sum()):
-            count *= 2
-            found = tables.candidates(next(hasher.probes(query[None], count)), allowed)
-        yield tables.rerank(query, found, k)
+    for batch in queries:
+        vectors = matrix_of(batch["vector"], hasher.dimension)
+        for query_id, query, probes in zip(
+            batch["id"].to_numpy(), vectors, hasher.probes(vectors, tuning.probes)
+        ):
+            yield query_id, *tables.rerank(query, tables.candidates(probes, ids != query_id, k), k)

@@ -10,8 +10,15 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from starwright.llm import block_search, queries, queries_sql
-from starwright.llm.cross_polytope import CrossPolytopeHasher, ShardTables, hadamard, nearest_neighbours
-from starwright.llm.maxscore import ShardPostings, quantized, top_inner_products
+from starwright.llm.cross_polytope import (
+    CrossPolytopeHasher,
+    ShardTables,
+    Tuning,
+    hadamard,
+    nearest_neighbours,
+)
+from starwright.llm.integer_vectors import SCORE_LIMIT, quantized
+from starwright.llm.maxscore import ShardPostings, top_inner_products
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, sql_rows
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -40,6 +47,15 @@ def test_pruning_never_changes_the_top(weights, k):
     assert rows.tolist() == wanted and found.tolist() == scores[wanted].tolist()
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(arrays(np.int64, (12, 3), elements=st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)))
+def test_weights_of_any_size_are_ranked_exactly(weights):
+    scores = weights.astype(object) @ weights[0].astype(object)
+    wanted = sorted(range(12), key=lambda row: -scores[row])[:3]
+    rows, found = ShardPostings(weights, 3).top(weights[0], np.ones(12, bool))
+    assert rows.tolist() == wanted and (found == np.clip(scores[wanted], -SCORE_LIMIT, SCORE_LIMIT)).all()
+
+
 def test_frequent_weak_terms_are_only_probed_for_few_rows(monkeypatch):
     draw = np.random.default_rng(1)
     weights = np.hstack([draw.integers(1, 3, (5000, 10)), 100 * (draw.random((5000, 2)) < 0.01)])
@@ -53,8 +69,8 @@ def test_shards_and_blocks_merge_to_the_exact_top(spark, monkeypatch):
     monkeypatch.setattr(block_search, "BLOCK_QUERIES", 4)
     draw = np.random.default_rng(2)
     rows = [(n, draw.integers(-2, 3, n % 6).tolist()) for n in range(90)]
-    rows += [rows[5], rows[11]]
-    unusable = [(None, [1]), (200, None), (201, [1, None]), (202, [2**40])]
+    rows += [rows[5], rows[11], (100, [2**40]), (101, [2**60 + 1, -(2**60), 2**60])]
+    unusable = [(None, [1]), (200, None), (201, [1, None])]
     table = frame(spark, rows + unusable, "vec_id long, weights array<long>")
     table = table.selectExpr("*", "1 AS id", "2 AS score")
     found = top_inner_products(table.where("vec_id < 12 OR vec_id >= 200"), table, 7, shard_rows=20)
@@ -63,10 +79,21 @@ def test_shards_and_blocks_merge_to_the_exact_top(spark, monkeypatch):
 
 
 def test_weights_are_floored_and_odd_components_have_none(spark):
-    vectors = [[0.5, -0.0001], [], None, [1.0, None], [NAN], [-INFINITY], [1e30]]
+    vectors = [[0.5, -0.0001], [], None, [1.0, None], [NAN], [-INFINITY], [1e6]]
     table = frame(spark, list(enumerate(vectors)), "id long, vector array<float>")
     found = rows_of(table.select("id", quantized(F.col("vector"), 1024)))
-    assert [weights for _, weights in found] == [[512, -1], [], None, [1024, None], [None], [None], [None]]
+    assert [weights for _, weights in found] == [
+        [512, -1], [], None, [1024, None], [None], [None], [1024 * 10**6]
+    ]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        spark.range(1).select(quantized(F.array(F.col("id") + 1e30), 1024)).collect()
+
+
+def test_only_a_returned_score_beyond_64_bits_is_an_error(spark):
+    table = frame(spark, [(1, [2**40]), (2, [3]), (3, [-(2**40)])], "vec_id long, weights array<long>")
+    assert rows_of(top_inner_products(table.where("vec_id = 1"), table, 1)) == [(1, 1, 2, 3 * 2**40)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_inner_products(table.where("vec_id = 1"), table, 2).collect()
 
 
 def test_the_exact_search_job_equals_its_sql(spark, sample_dir):
@@ -91,11 +118,14 @@ def test_the_first_probe_is_a_vectors_own_key_and_all_probes_cover_every_bucket(
 def test_close_neighbours_are_found_among_few_candidates():
     draw = np.random.default_rng(1)
     vectors = np.repeat(draw.normal(size=(200, 32)), 20, axis=0) + 0.2 * draw.normal(size=(4000, 32))
-    hasher = CrossPolytopeHasher(32, 8, 2)
-    tables = ShardTables(hasher, vectors, hasher.keys(vectors))
-    probes = next(hasher.probes(vectors[:1], tables.tuned_probes(10, 0.97)))
-    met = tables.candidates(probes, np.ones(4000, bool))
-    assert len(met) < 400 and (met < 20).sum() >= 18
+    nearest = [np.linalg.norm(vectors - query, axis=1).argsort()[1:11] for query in vectors[::20]]
+    hashers = [CrossPolytopeHasher(32, 16, hashes) for hashes in (1, 2, 3)]
+    tuning = Tuning.cheapest(vectors[:2000:20], vectors[nearest[:100]], vectors[::3], 65_536, hashers, 0.97)
+    tables = ShardTables(tuning.hasher, vectors, tuning.hasher.keys(vectors))
+    probed = tuning.hasher.probes(vectors[2000::20], tuning.probes)
+    met = [tables.candidates(probes, np.ones(4000, bool), 10) for probes in probed]
+    assert tuning.hasher.hashes > 1 and np.mean([len(rows) for rows in met]) < 0.05 * 4000
+    assert np.mean([np.isin(wanted, rows) for wanted, rows in zip(nearest[100:], met)]) >= 0.9
 
 
 def test_recall_holds_for_vectors_of_any_length(spark):
