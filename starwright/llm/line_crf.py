@@ -7,12 +7,15 @@ Many chains are handled at once: they lie end to end, and ``offsets`` says where
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 _HISTORY = 10
+_CHAINS_ALONE = 8
 
 
 @dataclass(frozen=True)
@@ -23,9 +26,9 @@ class ChainCrf:
     bias: float
     coupling: float
 
-    def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The probability that each line is good, given all the lines of its chain."""
-        evidence = features @ self.weights + self.bias
+    def marginals(self, weighted_sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The probability that each line is good, given the weighted features of all lines of its chain."""
+        evidence = weighted_sums + self.bias
         forward, backward = _messages(evidence, offsets, self.coupling)
         return _sigmoid(evidence + forward + backward)
 
@@ -78,14 +81,29 @@ def _messages(evidence: np.ndarray, offsets: np.ndarray, coupling: float) -> tup
     firsts, lasts = offsets[:-1][longest_first], offsets[1:][longest_first] - 1
     lengths = lasts - firsts + 1
     forward, backward = np.zeros(len(evidence)), np.zeros(len(evidence))
-    steps = np.arange(1, lengths.max(initial=0))
+    # A step of NumPy pays only while many chains take it, so the few longest go on by themselves.
+    together = max(lengths[_CHAINS_ALONE:].max(initial=0), 1)
+    steps = np.arange(1, together)
     for step, unfinished in zip(steps, np.searchsorted(-lengths, -steps)):
         ahead, behind = firsts[:unfinished] + step, lasts[:unfinished] - step
         forward[ahead] = passed_on(evidence[ahead - 1] + forward[ahead - 1])
         backward[behind] = passed_on(evidence[behind + 1] + backward[behind + 1])
+    for first, last in zip(firsts[lengths > together], lasts[lengths > together]):
+        _pass_along(evidence, forward, range(first + together - 1, last + 1), coupling)
+        _pass_along(evidence, backward, range(last - together + 1, first - 1, -1), coupling)
     return forward, backward
 
 
+def _pass_along(evidence: np.ndarray, messages: np.ndarray, lines: range, coupling: float) -> None:
+    def softplus(value: float) -> float:
+        return max(value, 0.0) + math.log1p(math.exp(-abs(value)))
+
+    given, passed, coupling = memoryview(evidence), memoryview(messages), float(coupling)
+    for line, following in pairwise(lines):
+        belief = given[line] + passed[line]
+        passed[following] = softplus(belief + coupling) - softplus(belief - coupling) - coupling
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,76 +38,84 @@ _PHRASE_WORDS = 3
 
 @dataclass(frozen=True)
 class Lines:
-    """The lines that hold a word. Text ``t`` has those from ``offsets[t]`` up to the next text's."""
+    """The lines that hold a word. Text ``t`` has those from ``offsets[t]`` up to the next text's.
 
-    features: np.ndarray
-    lengths: np.ndarray
+    A line's features are its own, then those of the line before it and of the line after it, or its own
+    again where there is none, and last whether those two exist. They are worked out one at a time, so
+    a text of very many lines never needs a matrix of them all.
+    """
+
+    words: Words
+    word_offsets: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Lines:
-        """A line's features are its own, those of the lines before and after it, and whether they exist."""
+        """Find the lines; a null text has none."""
         words = Words.of(texts)
-        text_of_word = words.text_of_word()
         breaks_before = np.searchsorted(np.flatnonzero(words.data == ord("\n")), words.starts)
-        word_offsets = run_offsets(breaks_before + text_of_word)
-        lengths = words.ends[word_offsets[1:] - 1] - words.starts[word_offsets[:-1]]
-        own = _own_features(words, text_of_word, word_offsets)
-        text_of_line = text_of_word[word_offsets[:-1]]
-        features = [own]
-        for step in (1, -1):
-            neighbour = np.arange(len(own)) - step
-            exists = np.roll(text_of_line, step) == text_of_line
-            exists &= (neighbour >= 0) & (neighbour < len(own))
-            features += [np.where(exists[:, None], np.roll(own, step, axis=0), own), exists]
-        offsets = np.searchsorted(word_offsets, words.offsets)
-        return cls(np.column_stack(features).astype(np.float32), lengths, offsets)
-
-
-def _own_features(words: Words, text_of_word: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
-    line_of_word, word_counts = owners(word_offsets), np.diff(word_offsets)
-    line_count, firsts, lasts = len(word_counts), word_offsets[:-1], word_offsets[1:] - 1
-
-    def share_of_words(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(line_of_word, chosen, line_count) / word_counts
-
-    kinds = _KIND_OF_BYTE[words.data]
-    byte_offsets = np.append(words.starts[firsts], len(kinds))
-    cells = np.repeat(np.arange(line_count) * (_WIDE + 1), np.diff(byte_offsets)) + kinds[byte_offsets[0] :]
-    by_kind = np.bincount(cells, minlength=line_count * (_WIDE + 1)).reshape(line_count, _WIDE + 1)
-    by_kind = np.delete(by_kind, _SPACE, axis=1)
-    word_bytes = by_kind.sum(axis=1)
-
-    fingerprints, lengths = words.fingerprints(), words.ends - words.starts
-    phrases = chain(text_of_word.astype(np.uint64), run_fingerprints(fingerprints, _PHRASE_WORDS))
-    in_phrase = words.window_starts(_PHRASE_WORDS)
-    repeated_phrase = np.zeros(len(phrases), bool)
-    repeated_phrase[in_phrase] = _repeats(phrases[in_phrase])
-    first_kinds, last_kinds = kinds[words.starts], kinds[words.ends - 1]
-    is_letter = np.isin(np.arange(_WIDE + 1), (_LOWER, _UPPER, _WIDE))
-    shares = np.column_stack(
-        [
-            by_kind / word_bytes[:, None],
-            share_of_words(is_letter[first_kinds] & (lengths <= _SHORT_WORD_BYTES)),
-            share_of_words(lengths >= _LONG_WORD_BYTES),
-            share_of_words(~is_letter[first_kinds]),
-            share_of_words(~is_letter[last_kinds]),
-            share_of_words(first_kinds == _UPPER),
-            share_of_words(_repeats(chain(line_of_word.astype(np.uint64), fingerprints))),
-            share_of_words(repeated_phrase),
-        ]
-    )
-    return np.column_stack(
-        [
-            shares,
-            np.sqrt(shares),
-            np.log(word_counts),
-            np.log(word_bytes / word_counts),
-            1 / np.sqrt(words.counts[text_of_word[firsts]]),
-            last_kinds[lasts] == _STOP,
-            first_kinds[firsts] == _UPPER,
-        ]
-    )
+        word_offsets = run_offsets(breaks_before + words.text_of_word())
+        return cls(words, word_offsets, np.searchsorted(word_offsets, words.offsets))
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """Each line's bytes, from its first word to its last."""
+        return self.words.ends[self.word_offsets[1:] - 1] - self.words.starts[self.word_offsets[:-1]]
+
+    def features(self, chosen: np.ndarray) -> np.ndarray:
+        """A row of features for each of the chosen lines."""
+        sources = self._sources(chosen)
+        own = np.stack([values[sources] for values in self._own_features()], axis=-1, dtype=np.float32)
+        return np.hstack([*own, (sources[1:] != chosen).T])
+
+    def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
+        """Every line's features times the weights."""
+        sources = self._sources(np.arange(self.offsets[-1]))
+        sums = np.zeros(sources.shape)
+        for values, by_source in zip(self._own_features(), weights[:-2].reshape(3, -1).T, strict=True):
+            sums += by_source[:, None] * values
+        return np.take_along_axis(sums, sources, 1).sum(axis=0) + weights[-2:] @ (sources[1:] != sources[0])
+
+    def _sources(self, chosen: np.ndarray) -> np.ndarray:
+        """The chosen lines, and their neighbours within their texts."""
+        text = np.searchsorted(self.offsets, chosen, "right")
+        return np.clip([chosen, chosen - 1, chosen + 1], self.offsets[text - 1], self.offsets[text] - 1)
+
+    def _own_features(self) -> Iterator[np.ndarray]:
+        words, word_counts = self.words, np.diff(self.word_offsets)
+        kinds = _KIND_OF_BYTE[words.data]
+        starts, ends = words.starts[self.word_offsets[:-1]], words.ends[self.word_offsets[1:] - 1]
+        word_bytes = np.add.reduceat(kinds != _SPACE, starts, dtype=np.int32)
+        for kind in (_SIGN, *range(_LOWER, _WIDE + 1)):
+            yield from _with_root(np.add.reduceat(kinds == kind, starts, dtype=np.int32) / word_bytes)
+        for chosen in self._word_classes(kinds):
+            yield from _with_root(
+                np.add.reduceat(chosen, self.word_offsets[:-1], dtype=np.int32) / word_counts
+            )
+        yield np.log(word_counts)
+        yield np.log(word_bytes / word_counts)
+        yield 1 / np.sqrt(np.repeat(words.counts, np.diff(self.offsets)))
+        yield kinds[ends - 1] == _STOP
+        yield kinds[starts] == _UPPER
+
+    def _word_classes(self, kinds: np.ndarray) -> Iterator[np.ndarray]:
+        words, is_letter = self.words, np.isin(np.arange(_WIDE + 1), (_LOWER, _UPPER, _WIDE))
+        first_kinds, last_kinds = kinds[words.starts], kinds[words.ends - 1]
+        yield is_letter[first_kinds] & (words.ends - words.starts <= _SHORT_WORD_BYTES)
+        yield words.ends - words.starts >= _LONG_WORD_BYTES
+        yield ~is_letter[first_kinds]
+        yield ~is_letter[last_kinds]
+        yield first_kinds == _UPPER
+        fingerprints = words.fingerprints()
+        yield _repeats(chain(owners(self.word_offsets).astype(np.uint64), fingerprints))
+        phrases = chain(words.text_of_word().astype(np.uint64), run_fingerprints(fingerprints, _PHRASE_WORDS))
+        in_phrase, repeated_phrase = words.window_starts(_PHRASE_WORDS), np.zeros(len(phrases), bool)
+        repeated_phrase[in_phrase] = _repeats(phrases[in_phrase])
+        yield repeated_phrase
+
+
+def _with_root(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return shares, np.sqrt(shares)
 
 
 def _repeats(values: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ Only the text is looked at. Labels are given per document, and each line learns
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from starwright.llm.tasks import (
     map_column,
     offsets_of,
     owners,
+    ranges,
 )
+from starwright.llm.words import chain
 
 SAMPLE_DOCUMENTS = 8_000
 SAMPLE_CHAINS = 10_000
@@ -48,9 +51,9 @@ def fit_quality_model(
     """Fit the model to a bounded sample of the documents that ``labels`` marks 1 (good) or 0 (bad).
 
     The ``sample_documents`` labelled ids of least hash are broadcast. Their texts are described on
-    the executors and cut into chains of up to 16 lines, of which ``sample_chains`` are collected: at
-    most 70 MB with the defaults. Null ids, other labels and ids with both labels are not learned
-    from. Without any example, every text that has a word scores 0.5.
+    the executors and cut into chains of up to 16 lines, of which ``sample_chains`` are drawn evenly from
+    all parts of all texts and collected: at most 70 MB with the defaults. Null ids, other labels and ids
+    with both labels are not learned from. Without any example, every text that has a word scores 0.5.
     """
     marks = labels.select(column(id_column).alias("id"), column(label).cast("int").alias("label"))
     sample = (
@@ -63,11 +66,12 @@ def fit_quality_model(
     )
     texts = documents.select(column(id_column).alias("id"), column(text).alias("text"))
     examples = texts.join(F.broadcast(sample), "id").select(F.xxhash64("id", "text"), "label", "text")
-    chains = map_batches(examples, _training_chains, "row long, part long, label int, features array<float>")
-    chosen = chains.orderBy("part", "row").limit(sample_chains).toArrow()
+    describe = partial(_training_chains, sample_chains)
+    chains = map_batches(examples, describe, "draw long, label int, features array<float>")
+    chosen = chains.orderBy("draw").limit(sample_chains).toArrow()
 
     values, offsets = list_view(chosen["features"].combine_chunks())
-    width = Lines.of(pa.array(["word"])).features.shape[1]
+    width = Lines.of(pa.array(["word"])).features(np.arange(1)).shape[1]
     offsets //= width
     is_good = chosen["label"].to_numpy()[owners(offsets)] == 1
     return ChainCrf.fit(values.reshape(-1, width), offsets, is_good, _PENALTY, _FITTING_STEPS)
@@ -79,12 +83,13 @@ def score_quality(
     """For every row: the columns ``keep``, its ``score`` from 0 to 1, and its ``line_scores``.
 
     Each line that holds a word has a score. A null or blank text has none and scores 0. Repeated
-    rows stay repeated, and kept columns that are named like a result give way to it.
+    rows stay repeated, an empty table gives no rows, and kept columns that are named like a result give
+    way to it. A long text is scored whole, in about 300 bytes of memory a line and 100 a word.
     """
 
     def score(texts: pa.Array) -> Sequence:
         lines = Lines.of(texts)
-        marginals = model.marginals(lines.features, lines.offsets)
+        marginals = model.marginals(lines.weighted_sums(model.weights), lines.offsets)
         text_of_line = owners(lines.offsets)
         good, total = (np.bincount(text_of_line, lines.lengths * x, len(texts)) for x in (marginals, 1.0))
         scores = np.minimum(good / np.maximum(total, 1), 1.0)
@@ -101,7 +106,8 @@ def keep_good_documents(
     return score_quality(rows, model, keep=["row"]).where(F.col("score") >= least_score).select("row.*")
 
 
-def _training_chains(batches: Batches) -> Iterator[Sequence]:
+def _training_chains(most: int, batches: Batches) -> Iterator[Sequence]:
+    """Each chain with a random draw. Only those that can be among the ``most`` lowest are described."""
     for chunk in chunks(batches):
         keys, labels, texts = chunk.columns
         lines = Lines.of(texts)
@@ -109,5 +115,8 @@ def _training_chains(batches: Batches) -> Iterator[Sequence]:
         rows = owners(part_offsets)
         parts = np.arange(len(rows)) - part_offsets[rows]
         bounds = np.append(lines.offsets[rows] + parts * CHAIN_LINES, lines.offsets[-1])
-        features = list_array(lines.features.ravel(), bounds * lines.features.shape[1])
-        yield keys.take(rows), parts, labels.take(rows), features
+        draws = chain(keys.to_numpy().view(np.uint64)[rows], parts.astype(np.uint64)).view(np.int64)
+        chosen = np.argsort(draws)[:most]
+        features = lines.features(ranges(bounds[chosen], bounds[chosen + 1]))
+        offsets = offsets_of(np.diff(bounds)[chosen]) * features.shape[1]
+        yield draws[chosen], labels.take(rows[chosen]), list_array(features.ravel(), offsets)

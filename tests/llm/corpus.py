@@ -2,6 +2,9 @@
 
 import random
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 from tests.support import frame
 
@@ -44,3 +47,10 @@ def edited(words, seed, edits):
     for place in draw.sample(range(len(words)), edits):
         changed[place] = f"edit{draw.randrange(10**9)}"
     return " ".join(changed)
+
+
+def added_megabytes(prepare, work):
+    """How far the statements ``work`` raise the peak memory of a new process that has run ``prepare``."""
+    peak = "int(open('/proc/self/status').read().split('VmHWM:')[1].split()[0])"
+    script = f"{prepare}\nbefore = {peak}\n{work}\nprint(({peak} - before) / 1024)"
+    return float(subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[2]))

@@ -1,15 +1,21 @@
 """The line model computes what enumeration does, and tells held-out junk from prose."""
 
 import random
+import re
+import shutil
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from starwright.llm import queries
+from starwright.llm import line_crf, queries
 from starwright.llm.line_crf import ChainCrf, negative_log_likelihood
+from starwright.llm.line_features import Lines
 from starwright.llm.quality import fit_quality_model, keep_good_documents, score_quality
-from tests.llm.corpus import ODD_ROWS, documents, words_of
+from tests.llm.corpus import ODD_ROWS, added_megabytes, documents, words_of
 from tests.support import frame, rows_of, sql_rows
 
 OFFSETS = np.array([0, 4, 5, 11])
@@ -38,7 +44,9 @@ def model(spark):
     return fit_quality_model(documents(spark, rows + ODD_ROWS), marks)
 
 
-def test_marginals_and_likelihood_equal_the_sum_over_all_labellings():
+@pytest.mark.parametrize("chains_alone", [0, 1, 8])
+def test_marginals_and_likelihood_equal_the_sum_over_all_labellings(monkeypatch, chains_alone):
+    monkeypatch.setattr(line_crf, "_CHAINS_ALONE", chains_alone)
     draw = np.random.default_rng(1)
     evidence, is_good, coupling = draw.normal(0, 2, 11), draw.random(11) < 0.5, 0.8
     marginals, loss = [], 0
@@ -49,7 +57,7 @@ def test_marginals_and_likelihood_equal_the_sum_over_all_labellings():
         marginals.extend(weights @ labellings[:-1] / sum(weights))
         loss -= np.log(labelled / sum(weights))
     model = ChainCrf(np.ones(1), 0.0, coupling)
-    assert model.marginals(evidence[:, None], OFFSETS) == pytest.approx(marginals)
+    assert model.marginals(evidence, OFFSETS) == pytest.approx(marginals)
 
     found, by_evidence, by_coupling = negative_log_likelihood(evidence, OFFSETS, is_good, coupling)
     assert found == pytest.approx(loss) and by_evidence == pytest.approx(np.array(marginals) - is_good)
@@ -100,3 +108,68 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     tested = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]
     assert len(scored) == 1000 and len(tested) > 50
     assert np.mean([label == predicted for label, predicted in tested]) > 0.93
+
+
+def plain_features(text):
+    lines = [words for line in (text or "").encode().split(b"\n") if (words := line.split())]
+    words, own = sum(lines, []), []
+    phrases = Counter(zip(words, words[1:], words[2:]))
+    repeated = iter([phrases[tuple(words[n : n + 3])] > 1 for n in range(len(words))])
+    kinds = [
+        rb"[^a-zA-Z0-9.?,;:!\x80-\xff]",
+        b"[a-z]",
+        b"[A-Z]",
+        b"[0-9]",
+        b"[.?]",
+        b"[,;:]",
+        b"!",
+        rb"[\x80-\xff]",
+    ]
+    forms = [
+        rb"[a-zA-Z\x80-\xff].{,2}", b".{16,}", rb"[^a-zA-Z\x80-\xff].*", rb".*[^a-zA-Z\x80-\xff]", b"[A-Z].*"
+    ]
+    for line in lines:
+        data = b"".join(line)
+        shares = [len(re.findall(kind, data)) / len(data) for kind in kinds]
+        shares += [np.mean([bool(re.fullmatch(form, word)) for word in line]) for form in forms]
+        shares += [np.mean([line.count(word) > 1 for word in line]), np.mean([next(repeated) for _ in line])]
+        sizes = [np.log(len(line)), np.log(len(data) / len(line)), len(words) ** -0.5]
+        own.append(
+            [*(x**power for x in shares for power in (1, 0.5)), *sizes, data[-1] in b".?", data[:1].isupper()]
+        )
+    last = len(own) - 1
+    return [[*own[n], *own[max(n - 1, 0)], *own[min(n + 1, last)], n > 0, n < last] for n in range(len(own))]
+
+
+def test_line_features_equal_a_plain_version():
+    texts = [*(text for _, text in ODD_ROWS), f"{sentences(1, 3)}\n \n{junk(2, 2)}\na b a b\na b! 12,", "x"]
+    lines, wanted = Lines.of(pa.array(texts)), np.array(sum(map(plain_features, texts), []))
+    assert lines.features(np.arange(len(wanted))) == pytest.approx(wanted, abs=1e-6)
+    weights = np.random.default_rng(1).normal(size=wanted.shape[1])
+    assert lines.weighted_sums(weights) == pytest.approx(wanted @ weights)
+
+
+def test_half_a_million_lines_are_scored_in_little_memory():
+    prepare = "import numpy, pyarrow; from starwright.llm.quality import ChainCrf, Lines"
+    score = """
+lines, model = Lines.of(pyarrow.array(["a\\n" * 500_000])), ChainCrf(numpy.ones(107), 0.0, 1.0)
+assert len(model.marginals(lines.weighted_sums(model.weights), lines.offsets)) == 500_000"""
+    assert added_megabytes(prepare, score) < 200
+
+
+def test_chains_are_drawn_from_whole_texts(spark):
+    rows = [(n, f"{sentences(0, 16)}\n{(sentences if n % 2 else junk)(n, 160)}") for n in range(40)]
+    labels = frame(spark, [(n, n % 2) for n in range(40)], "doc_id long, quality int")
+    fitted = fit_quality_model(documents(spark, rows), labels, sample_chains=40)
+    assert all(
+        (row.score > 0.5) == row.doc_id % 2 for row in score_quality(documents(spark, rows), fitted).collect()
+    )
+
+
+def test_held_out_labels_have_no_say_in_the_model(spark, small_dir, tmp_path):
+    shutil.copy(f"{small_dir}/documents.parquet", tmp_path)
+    flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = queries.read_corpus_table(spark, small_dir, "labels").withColumn("quality", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    one, other = (queries.quality_model(spark, folder) for folder in (small_dir, str(tmp_path)))
+    assert (one.weights == other.weights).all() and (one.bias, one.coupling) == (other.bias, other.coupling)
