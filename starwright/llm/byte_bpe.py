@@ -9,13 +9,15 @@ thousand, so that one search of the bitmaps serves a whole bucket of their pairs
 from __future__ import annotations
 
 import base64
+import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from heapq import heapify, heappop, heappush
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 
 from starwright.llm.tasks import binary_array, byte_view, list_array, list_view, map_column, offsets_of, runs
@@ -25,6 +27,7 @@ from starwright.llm.tokenizing import ID_LISTS, WordCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _QUEUE_BYTES = 8 * 1024
+_PAIRS_AT_ONCE = 256 * 1024
 _NO_RANK = -1
 
 
@@ -32,25 +35,25 @@ class RankQueue:
     """Positions by merge rank; it hands out the lowest rank first and, within it, the leftmost.
 
     A bit of a leaf says that a rank has positions, a bit of a branch that a leaf is not zero, and a
-    bit of the root that a branch is not. Three find-first-set steps thus lead to the next rank.
+    bit of the root that a branch is not. Three find-first-set steps thus lead to the next rank. A
+    bucket is an array of 32-bit positions, which is sorted when its turn comes.
     """
 
     def __init__(self, rank_count: int) -> None:
-        self._buckets: dict[int, list[int]] = defaultdict(list)
+        self._buckets: dict[int, array] = defaultdict(partial(array, "i"))
+        self._unsorted: set[int] = set()
         self._leaves = [0] * (rank_count // 64 + 1)
         self._branches = [0] * (rank_count // 4096 + 1)
         self._root = 0
         self._lowest = 0
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets[rank]
-        if not bucket:
+        self._buckets[rank].append(position)
+        if rank not in self._unsorted:
             self._mark(rank)
-        heappush(bucket, position)
 
     def push_all(self, rank: int, positions: list[int]) -> None:
-        self._buckets[rank] += positions
-        heapify(self._buckets[rank])
+        self._buckets[rank].fromlist(positions)
         self._mark(rank)
 
     def drain(self) -> Iterator[tuple[int, int]]:
@@ -61,8 +64,13 @@ class RankQueue:
             leaf = branch << 6 | (branches[branch] & -branches[branch]).bit_length() - 1
             self._lowest = rank = leaf << 6 | (leaves[leaf] & -leaves[leaf]).bit_length() - 1
             bucket = buckets[rank]
+            if rank in self._unsorted:
+                self._unsorted.remove(rank)
+                if len(bucket) > 1:
+                    np.frombuffer(bucket, np.int32).sort()
+                    bucket.reverse()
             while bucket and self._lowest == rank:
-                yield rank, heappop(bucket)
+                yield rank, bucket.pop()
             if not bucket:
                 leaves[leaf] ^= 1 << (rank & 63)
                 if not leaves[leaf]:
@@ -74,8 +82,9 @@ class RankQueue:
         self._leaves[rank >> 6] |= 1 << (rank & 63)
         self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
         self._root |= 1 << (rank >> 12)
-        if rank < self._lowest:
-            self._lowest = rank
+        self._unsorted.add(rank)
+        if rank <= self._lowest:
+            self._lowest = _NO_RANK
 
 
 class BytePairVocabulary:
@@ -92,7 +101,7 @@ class BytePairVocabulary:
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         pairs = (pair.to_bytes(2, "big") for pair in range(256 * 256))
         self._pair_ranks = np.array([ranks.get(pair, _NO_RANK) for pair in pairs], np.int32).reshape(256, 256)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = re.compile(_with_listed_classes(SPLIT_PATTERN)).findall
 
     @classmethod
     def from_file(cls, path: str) -> BytePairVocabulary:
@@ -126,11 +135,13 @@ class BytePairVocabulary:
         whole = np.array([rank_of(piece, _NO_RANK) for piece in pieces])
         is_known = whole != _NO_RANK
         ids = self._byte_ranks[data]
-        ends = np.where(np.repeat(is_known, np.diff(offsets)), 0, np.arange(1, len(row) + 1))
+        ends = np.arange(1, len(row) + 1, dtype=np.int32)
+        ends[np.repeat(is_known, np.diff(offsets))] = 0
         ids[firsts[is_known]], ends[firsts[is_known]], ends[spares] = whole[is_known], spares[is_known], 0
 
-        queue = self._queue_pairs(data, np.flatnonzero((ends[:-1] > 0) & (ends[1:] > 0)))
-        push, id_of, end_of, previous = queue.push, ids.tolist(), ends.tolist(), list(range(-1, len(row)))
+        queue = self._queue_pairs(data, (ends[:-1] > 0) & (ends[1:] > 0))
+        push, id_of, end_of = queue.push, memoryview(ids), memoryview(ends)
+        previous = memoryview(np.arange(-1, len(row), dtype=np.int32))
         for rank, start in queue.drain():
             middle, end = end_of[start], start + token_lengths[rank]
             if not middle or end_of[middle] != end:
@@ -140,16 +151,19 @@ class BytePairVocabulary:
                 push(rank, before)
             if (after := end_of[end]) and (rank := rank_of(row[start:after])) is not None:
                 push(rank, start)
-        parts = np.flatnonzero(np.array(end_of))
-        return list_array(np.array(id_of, np.int32)[parts], np.searchsorted(parts, offsets))
-
-    def _queue_pairs(self, data: np.ndarray, starts: np.ndarray) -> RankQueue:
-        """A queue of those of the byte pairs at ``starts`` that have a rank."""
-        queue, ranks = RankQueue(len(self._token_lengths)), self._pair_ranks[data[starts], data[starts + 1]]
-        order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks == _NO_RANK) :]
-        ranks, starts = ranks[order], starts[order].tolist()
-        for first, end in runs(ranks):
-            queue.push_all(int(ranks[first]), starts[first:end])
+        parts = np.flatnonzero(ends)
+        return list_array(ids[parts], np.searchsorted(parts, offsets))
+
+    def _queue_pairs(self, data: np.ndarray, begins_pair: np.ndarray) -> RankQueue:
+        """A queue of those of the marked byte pairs that have a rank."""
+        queue = RankQueue(len(self._token_lengths))
+        for offset in range(0, len(begins_pair), _PAIRS_AT_ONCE):
+            starts = offset + np.flatnonzero(begins_pair[offset : offset + _PAIRS_AT_ONCE])
+            ranks = self._pair_ranks[data[starts], data[starts + 1]]
+            order = np.argsort(ranks, kind="stable")[np.count_nonzero(ranks == _NO_RANK) :]
+            ranks, starts = ranks[order], starts[order].tolist()
+            for first, end in runs(ranks):
+                queue.push_all(int(ranks[first]), starts[first:end])
         return queue
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -172,7 +186,8 @@ def encode_texts(
 
     Null and empty texts have no ids, strings of special tokens are ordinary text, and repeated rows
     stay repeated. ``decode_again`` adds ``decoded``, the bytes that the ids stand for, in the same
-    pass. A kept column that is named like a result gives way to it.
+    pass. A kept column that is named like a result gives way to it, and an empty table gives no rows.
+    A pre-token of any length is merged whole, in about 30 bytes of memory for each of its bytes.
     """
     shared = documents.sparkSession.sparkContext.broadcast((WordCache(vocabulary), vocabulary))
 
@@ -194,3 +209,30 @@ def decode_ids(
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     return map_column(encoded, ids, lambda lists: [shared.value.decode(lists)], "decoded binary", keep)
+
+
+@cache
+def _with_listed_classes(pattern: str) -> str:
+    """The pattern with its letters, numbers and white space spelled out as ranges of code points.
+
+    Each regular expression library knows another version of Unicode. The rank files go with that of
+    tiktoken, which drops what its pattern does not match, and so can be asked what each class holds.
+    """
+    everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def listed(name: str) -> str:
+        sieve = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        codes = np.array(list(map(ord, bytes(sieve.encode_ordinary(everything)).decode())))
+        spans = runs(codes - np.arange(len(codes)))
+        return "".join(f"\\U{codes[first]:08x}-\\U{codes[end - 1]:08x}" for first, end in spans)
+
+    letters, numbers, spaces = map(listed, (r"\p{L}", r"\p{N}", r"\s"))
+    spelled = {
+        r"[^\s\p{L}\p{N}]": f"[^{spaces}{letters}{numbers}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{numbers}]",
+        r"\s": f"[{spaces}]",
+        r"\S": f"[^{spaces}]",
+    }
+    return re.sub("|".join(map(re.escape, spelled)), lambda name: spelled[name[0]], pattern)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import re
 import time
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from starwright.llm import queries, tokenizing
 from starwright.llm.byte_bpe import SPLIT_PATTERN, BytePairVocabulary, RankQueue, decode_ids, encode_texts
 from starwright.llm.tokenizing import WordCache, tokenizer_file
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, added_megabytes, documents, prose
 from tests.support import frame, in_order, rows_of, sql_rows
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -80,6 +81,37 @@ def test_a_very_long_pre_token_takes_about_linear_time(vocabulary, expected):
     assert ids == expected(text)
 
 
+def test_a_pre_token_of_four_megabytes_is_merged_in_little_memory():
+    prepare = f"""from starwright.llm.byte_bpe import BytePairVocabulary
+vocabulary = BytePairVocabulary.from_file({tokenizer_file(queries.BYTE_VOCABULARY)!r})"""
+    assert added_megabytes(prepare, "assert vocabulary(['abcenaac' * 500_000]).values") < 200
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # Each kind of character merges with any byte after it, but only if both are in one pre-token.
+    pairs = [bytes([first, byte]) for first in b"a1!\n" for byte in range(256)]
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    split, encoder = BytePairVocabulary(ranks)._split, expected_encoder(ranks)
+    for plane in range(17):
+        characters = [
+            chr(code) for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000
+        ]
+        for before in "a1!\n":
+            text = before + before.join(characters)
+            joined = [piece.encode() for piece in split(text) if len(piece) > 1]
+            merged = [
+                ranks[pair] for piece in joined for pair in re.findall(b"(?s)[a1!\n][\x80-\xff]", piece)
+            ]
+            assert merged == [
+                rank for rank in encoder.encode_ordinary(text) if rank >= 256 and rank % 256 >= 128
+            ]
+
+
+def test_letters_that_only_newer_versions_of_unicode_know_are_signs(vocabulary, expected):
+    texts = [f"ab{chr(code)}'s 1{chr(code)}2 " for code in [*range(0x900), *range(0x10900, 0x11000)]]
+    assert WordCache(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
 def test_odd_rows_are_encoded_whole_and_decoded_exactly(spark, vocabulary, expected):
     rows = [*ODD_ROWS, (7, prose(3, 200_000))]
     encoded = encode_texts(documents(spark, rows), vocabulary)
