@@ -19,7 +19,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.functions.cells import fingerprint, is_among
+from starwright.functions.cells import column, fingerprint, is_among
 from starwright.operators.bloom import possible_matches
 from starwright.session import default_settings
 from starwright.sources.file_ranges import RangedFiles, note_ranges, noted_files
@@ -97,14 +97,16 @@ class KeyIndex:
     def search(self, wanted: SizedTable) -> tuple[SizedTable, Reading]:
         """The indexed rows, with their ``version``, that may have the key of a row in ``wanted``.
 
-        None that has one is missed, and the caller tells the few others apart by comparing the keys,
-        which must be of the stored types. Keys that are too many to be looked up are folded into a
-        Bloom filter, through which the files are scanned.
+        None that has one is missed, and the caller tells the few others apart by comparing the keys.
+        Keys that are too many to be looked up are folded into a Bloom filter, through which the files
+        are scanned.
         """
         stored = opened = self._files(read_manifest(self.spark, self._path).contents["runs"])
+        # A fingerprint depends on the types as well as the values.
+        keys = wanted.df.select(*(column(k).try_cast(stored.schema[k].dataType).alias(k) for k in self.keys))
         lookups = None
         if wanted.row_count <= min(stored.row_count // _LEAST_ROWS_PER_LOOKUP, MOST_FILE_LOOKUPS):
-            lookups = _sorted_values(wanted.df.select(fingerprint(self.keys)))
+            lookups = _sorted_values(keys.select(fingerprint(self.keys)))
             opened = stored.covering(_FINGERPRINT, lookups)
         if lookups is not None and len(lookups) <= MOST_PAGE_LOOKUPS:
             with default_settings(self.spark, _PAGE_FILTERS):
@@ -113,7 +115,7 @@ class KeyIndex:
             read = [_rows_in_pages(opened, values) for values in (lookups, hits)]
         else:
             scanned = opened.read(self.spark).drop(_FINGERPRINT)
-            found = materialize(possible_matches(scanned, wanted.df, fingerprint(self.keys)))
+            found = materialize(possible_matches(scanned, keys, fingerprint(self.keys)))
             read = [opened.row_count] * 2
         return found, Reading(len(stored.files), stored.row_count, len(opened.files), *read)
 
