@@ -1,26 +1,35 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Linked documents start spread evenly. In each pass a join tells every one of them where its
-neighbours are, and it asks to move to the shard that holds most of them. Requests are granted in
-order of gain while the shard has room. Documents without links then level the shards.
+Shards are labels. Documents with several links are seeded evenly, each with room kept for the
+*followers* whose only link is to it, and a first join passes their labels on to those. In each further
+pass a join tells every linked document where its neighbours are, and it asks to move to the shard that
+holds most of them. All requests are granted together, so that full shards can swap, and the least
+gainful are then taken back until the quotas hold. Documents without links level the shards last.
 """
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
+from heapq import heapreplace
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starwright.functions.cells import column, columns, sum_or_zero
+from starwright.functions.cells import column, columns, fingerprint, is_among, sum_or_zero
 from starwright.llm.tasks import store, without
 from starwright.operators.lookup import lookup
 from starwright.operators.numbering import with_dense_key, with_running_totals
 from starwright.sources.tables import SizedTable
 
+log = logging.getLogger(__name__)
+
 ROW_OVERHEAD_BYTES = 8
 CAPACITY_SLACK = 0.01
 MOST_PASSES = 20
@@ -29,6 +38,18 @@ MOST_PASSES = 20
 _LOTS = 100_000
 
 
+@dataclass(frozen=True)
+class _Quotas:
+    """No shard may exceed ``most``, and ``filler`` bytes must be enough to bring all up to ``least``."""
+
+    least: float
+    most: float
+    filler: int
+
+    def lack(self, loads: np.ndarray) -> np.ndarray:
+        return np.maximum(self.least - loads, 0)
+
+
 def shard_documents(
     documents: DataFrame,
     shards: int,
@@ -36,37 +57,43 @@ def shard_documents(
     id_column: str = "doc_id",
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
+    slack: float = CAPACITY_SLACK,
+    most_passes: int = MOST_PASSES,
 ) -> DataFrame:
-    """For every row: the columns ``keep``, its ``size``, its ``shard`` and its ``slot`` there.
-
-    Size is the text's UTF-8 bytes plus 8, and the shards' sizes come out near equal. Slots run from
-    0 without gaps. Equal texts are linked, and so are the ids ``a`` and ``b`` of each row of
-    ``links``. A group is split only where a shard has no room for it.
-
-    Every row is placed by itself, also one with a null or repeated id; a link to a repeated id
-    holds one of its rows. Null texts have size 8 and equal nothing. Links to unknown ids are
-    ignored. Kept columns that are named like a result give way to it.
+    """For every row: the columns ``keep``, its ``size``, ``shard`` and ``slot``, and its ``cut_links``.
+
+    Size is the text's UTF-8 bytes plus 8, and the shards' sizes come out within about ``slack`` of equal,
+    as far as single texts allow: one that is larger than a shard gets a shard to itself. Slots run from
+    0 without gaps. Equal texts are linked, and so are the ids ``a`` and ``b`` of each row of ``links``. A
+    group of equal texts is split only if no shard has room for it. ``cut_links`` counts a row's links
+    into other shards; the total is logged, with a warning if ``most_passes`` ended the propagation.
+
+    Ties are settled by a hash of id and text, so the result does not depend on the input's layout. Every
+    row is placed by itself, also one with a null or repeated id; a link to a repeated id holds one of
+    its rows. Null texts have size 8 and equal nothing. Links to unknown ids are ignored, and an empty
+    table gives no rows. Kept columns that are named like a result give way to it.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    spark = documents.sparkSession
+    spark, results = documents.sparkSession, ["size", "shard", "slot", "cut_links"]
     tagged = documents.select(
-        F.monotonically_increasing_id().alias("node"),
+        F.monotonically_increasing_id().alias("tag"),
         (F.coalesce(F.octet_length(column(text)), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
         column(id_column).alias("id"),
         F.unhex(F.sha2(column(text), 256)).alias("digest"),
-        F.struct(*columns(without(keep, ["size", "shard", "slot"])), F.lit(0).alias("size")).alias("row"),
+        F.struct(*columns(without(keep, results)), F.lit(0).alias("size")).alias("row"),
     )
 
     def place() -> DataFrame:
-        rows = store(spark, lambda: tagged)
+        order = [fingerprint(["id", "digest"]), "tag"]
+        rows = store(spark, lambda: with_dense_key(store(spark, lambda: tagged), "node", order))
         all_links = _equal_text_links(rows.df)
         if links is not None:
             all_links = all_links.unionByName(_node_links(rows.df, links))
-        placement = balanced_shards(rows.df.select("node", "size"), all_links, shards)
+        placement = balanced_shards(rows.df.select("node", "size"), all_links, shards, slack, most_passes)
         slotted = _with_slots(placement, shards).join(rows.df.select("node", "row"), "node")
         kept = [F.col("row")[name].alias(name) for name in rows.df.schema["row"].dataType.names[:-1]]
-        return slotted.select(*kept, "size", "shard", "slot")
+        return slotted.select(*kept, *results)
 
     return store(spark, place).df
 
@@ -78,25 +105,103 @@ def balanced_shards(
     slack: float = CAPACITY_SLACK,
     most_passes: int = MOST_PASSES,
 ) -> SizedTable:
-    """``node``, ``size`` and ``shard`` for stored, distinct nodes, with few links ``a``, ``b`` cut.
+    """``node``, ``size``, ``shard`` and ``cut_links`` for stored, distinct nodes and links ``a``, ``b``.
 
-    No move takes a shard beyond its even share and ``slack``. Propagation ends when no node can
-    gain, when nothing has moved for two passes, or after ``most_passes``; all nodes are placed.
+    No move takes a shard further than ``slack`` from its even share. Nodes that outweigh the slack are
+    seeded one by one; there cannot be more than ``2 * shards / slack``. Propagation ends when no node
+    can gain, when nothing has moved for two passes, or after ``most_passes``; all nodes are placed.
     """
-    spark = nodes.sparkSession
-    total, mean = nodes.agg(sum_or_zero("size"), F.coalesce(F.avg("size"), F.lit(0.0))).first()
+    if not 0 < slack < 1:
+        raise ValueError("the slack must lie between 0 and 1")
+    spark, total = nodes.sparkSession, nodes.agg(sum_or_zero("size")).first()[0]
+    least, most = ((1 + step) * total / shards for step in (-slack, slack))
     both_ways = F.expr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
     edges = store(spark, lambda: links.where("a != b").select(both_ways).distinct()).df
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    known = store(spark, lambda: nodes.join(degrees, "node", "left"))
+    known = store(spark, partial(_with_followers, nodes, edges, most))
+
+    heavy = known.df.where(F.col("weight") > slack * total / shards).collect()
+    shard_of, loads, dissolved = _seed_heavy(heavy, shards, most)
+    seeded = known.derive(_with_heavy_shards(known.df, shard_of, dissolved))
+    is_loose = F.isnull("shard") & F.isnull("leader")
+    light, loads = _pour(seeded, is_loose & (F.col("degree") > 0), loads)
+    linked = store(spark, partial(_label_followers, seeded, light))
+    linked, loads = _propagate(linked, edges, loads, _Quotas(least, most, total - sum(loads)), most_passes)
+
+    counted = store(spark, partial(_with_cut_links, linked, edges), cut=sum_or_zero("cut_links"))
+    log.info("%d links are cut", counted.metrics["cut"] // 2)
+    filler, _ = _pour(seeded, is_loose & (F.col("degree") == 0), loads)
+    unlinked = filler.df.withColumn("cut_links", F.lit(0)).select(*counted.df.columns)
+    return known.derive(counted.df.unionByName(unlinked))
+
+
+def _with_followers(nodes: DataFrame, edges: DataFrame, capacity: float) -> DataFrame:
+    """Each node's ``degree``, its ``leader`` if it follows one, and its ``weight`` with its own followers.
+
+    A node has followers only if they all fit into one shard with it.
+    """
+    spark = nodes.sparkSession
+    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("other"))
+    sole_neighbour = F.when(F.col("degree") == 1, F.col("other")).alias("leader")
+    linked = nodes.join(degrees, "node", "left").select("node", "size", "degree", sole_neighbour)
+    known = store(spark, lambda: linked.fillna(0, "degree")).df
+    following = known.groupBy(F.col("leader").alias("node")).agg(F.sum("size").alias("led"))
+    may_lead = F.isnull("leader") | (F.col("node") < F.col("leader"))
+    leading = known.join(following, "node").where(may_lead & (F.col("size") + F.col("led") <= capacity))
+    leaders = store(spark, lambda: leading.select("node", "led"))
+    followed = lookup(known, leaders, {"leader": "node"}, "left")
+    followed = followed.withColumn("leader", F.when(F.isnotnull("led"), F.col("leader"))).drop("led")
+    weighed = lookup(followed, leaders, "node", "left", keys_from=known)
+    return weighed.withColumn("weight", F.col("size") + F.coalesce("led", F.lit(0))).drop("led")
+
+
+def _seed_heavy(heavy: list[Row], shards: int, capacity: float) -> tuple[dict[int, int], list[int], set[int]]:
+    """Give the heaviest node to the emptiest shard, and so on; return those shards and the loads.
+
+    A leader for whose followers no shard has room is *dissolved*, and they are placed by themselves.
+    """
+    dissolved: set[int] = set()
+    while True:
+        emptiest, shard_of, too_large = [(0, shard) for shard in range(shards)], {}, set()
+        loose = (row for row in heavy if row.leader is None or row.leader in dissolved)
+        weighed = ((row.size if row.node in dissolved else row.weight, row.size, row.node) for row in loose)
+        for weight, size, node in sorted(weighed, reverse=True):
+            load, shard = emptiest[0]
+            if weight > size and load + weight > capacity:
+                too_large.add(node)
+            else:
+                shard_of[node] = shard
+                heapreplace(emptiest, (load + weight, shard))
+        if not too_large:
+            return shard_of, [load for load, _ in sorted(emptiest, key=lambda entry: entry[1])], dissolved
+        dissolved |= too_large
+
 
-    linked, loads = _pour(known, F.col("degree").isNotNull(), [0] * shards)
-    linked, loads = _propagate(linked, edges, loads, (1 + slack) * total / shards, most_passes)
-    # The small documents come last, so that they can make up for the coarse steps of the large ones.
-    large, loads = _pour(known, F.col("degree").isNull() & (F.col("size") > mean), loads)
-    small, loads = _pour(known, F.col("degree").isNull() & (F.col("size") <= mean), loads)
-    placed = linked.df.unionByName(large.df).unionByName(small.df)
-    return known.derive(placed.select("node", "size", "shard"))
+def _with_heavy_shards(nodes: DataFrame, shard_of: dict[int, int], dissolved: set[int]) -> DataFrame:
+    listed = pa.table(
+        {"node": pa.array(shard_of, pa.int64()), "shard": pa.array(shard_of.values(), pa.int32())}
+    )
+    return nodes.join(F.broadcast(nodes.sparkSession.createDataFrame(listed)), "node", "left").withColumns(
+        {
+            "leader": F.when(~is_among("leader", dissolved), F.col("leader")),
+            "weight": F.when(is_among("node", dissolved), F.col("size")).otherwise(F.col("weight")),
+        }
+    )
+
+
+def _label_followers(nodes: SizedTable, poured: SizedTable) -> DataFrame:
+    seeds = nodes.df.where(F.isnotnull("shard")).unionByName(poured.df)
+    followers = nodes.df.where(F.isnotnull("leader")).drop("shard")
+    labelled = lookup(followers, nodes.derive(seeds.select("node", "shard")), {"leader": "node"})
+    return seeds.unionByName(labelled).select("node", "size", "degree", "shard")
+
+
+def _with_cut_links(placed: SizedTable, edges: DataFrame) -> DataFrame:
+    others = placed.derive(placed.df.select(F.col("node").alias("other"), "shard"))
+    near = lookup(edges, others, "other").groupBy("node", "shard").count()
+    cut = F.col("degree") - F.coalesce("count", F.lit(0))
+    return placed.df.join(near, ["node", "shard"], "left").select(
+        "node", "size", "shard", cut.alias("cut_links")
+    )
 
 
 def _equal_text_links(rows: DataFrame) -> DataFrame:
@@ -117,23 +222,24 @@ def _node_links(rows: DataFrame, links: DataFrame) -> DataFrame:
 def _pour(nodes: SizedTable, chosen: Column, loads: list[int]) -> tuple[SizedTable, list[int]]:
     """Deal the chosen nodes, in the order of their hashes, into the shards' room below a common level."""
     rows = nodes.df.where(chosen)
-    amount = rows.agg(sum_or_zero("size")).first()[0]
+    amount = rows.agg(sum_or_zero("weight")).first()[0]
     level = min((amount + below) / n for n, below in enumerate(accumulate(sorted(loads)), 1))
     brims = list(accumulate(max(level - load, 0.0) for load in loads))[:-1]
-    summed = with_running_totals(nodes.derive(rows), [F.xxhash64("node"), "node"], {"through": F.col("size")})
-    middle, placed = F.col("through") - F.col("size") / 2, summed.withColumn("shard", F.lit(0))
+    order = [F.xxhash64("node"), "node"]
+    summed = with_running_totals(nodes.derive(rows), order, {"through": F.col("weight")})
+    middle, placed = F.col("through") - F.col("weight") / 2, summed.withColumn("shard", F.lit(0))
     for step in reversed(range(len(brims).bit_length())):
         brim = F.get(F.lit(brims), F.col("shard") + 2**step - 1)
         placed = placed.withColumn("shard", F.col("shard") + F.when(brim <= middle, 2**step).otherwise(0))
     stored = store(rows.sparkSession, lambda: placed.drop("through"))
-    added = dict(stored.df.groupBy("shard").agg(F.sum("size")).collect())
+    added = dict(stored.df.groupBy("shard").agg(F.sum("weight")).collect())
     return stored, [load + added.get(shard, 0) for shard, load in enumerate(loads)]
 
 
 def _propagate(
-    placed: SizedTable, edges: DataFrame, loads: list[int], capacity: float, most_passes: int
+    placed: SizedTable, edges: DataFrame, loads: list[int], quotas: _Quotas, most_passes: int
 ) -> tuple[SizedTable, list[int]]:
-    spark, loads, idle_passes, stored = edges.sparkSession, list(loads), 0, placed
+    spark, idle_passes, stored = edges.sparkSession, 0, placed
     lots_per_pair = max(1, _LOTS // len(loads) ** 2)
     for number in range(most_passes):
         step = partial(_requests, placed, edges, number, lots_per_pair)
@@ -143,12 +249,14 @@ def _propagate(
         if not stored.metrics["gainers"]:
             break
         lots = stored.df.where("lot IS NOT NULL").groupBy("lot").agg(F.sum("size").alias("size")).collect()
-        granted = _grant(lots, loads, capacity)
+        granted, loads = _grant(lots, loads, quotas)
         idle_passes = 0 if granted else idle_passes + 1
         if idle_passes == 2:
             break
         if granted:
             placed = stored.derive(_move(stored.df, granted))
+    else:
+        log.warning("documents were still moving after %d passes; more might cut fewer links", most_passes)
     return placed, loads
 
 
@@ -192,27 +300,42 @@ def _requests(placed: SizedTable, edges: DataFrame, number: int, lots_per_pair:
     return judged.withColumns(wishes).select(*placed.df.columns, *wishes)
 
 
-def _grant(lots: list[Row], loads: list[int], capacity: float) -> list[Row]:
-    """Grant lots by falling gain while their targets have room, and book them in ``loads``.
+def _grant(lots: list[Row], before: list[int], quotas: _Quotas) -> tuple[list[Row], list[int]]:
+    """The lots that may move, and the loads afterwards. No quota is left more broken than it was.
 
-    Of equal gains, those that join a less crowded neighbour come first, so that a group too large
-    for any shard does not keep small ones apart. A lot that leaves makes room for another, so those
-    that were refused are tried again.
+    All lots move at first, and those of least gain are taken back from the shards that break a quota.
+    Of equal gains, those that join a more crowded neighbour go first, so that a group too large for any
+    shard does not keep small ones apart. What was taken back is tried once more at the end.
     """
-    waiting = sorted(lots, key=lambda row: (-row.lot.gain, row.lot.crowd, row.lot.part, row.lot))
-    granted = []
-    while True:
-        refused = []
-        for row in waiting:
-            if loads[row.lot.target] + row.size <= capacity:
-                loads[row.lot.target] += row.size
-                loads[row.lot.source] -= row.size
-                granted.append(row.lot)
-            else:
-                refused.append(row)
-        if len(refused) == len(waiting):
-            return granted
-        waiting = refused
+    ranked = sorted(lots, key=lambda row: (-row.lot.gain, row.lot.crowd, row.lot.part, row.lot))
+    loads, moved = np.array(before), [False] * len(ranked)
+    ceilings, first_lack = np.maximum(loads, quotas.most), quotas.lack(loads)
+    arriving, leaving = defaultdict(list), defaultdict(list)
+
+    def toggle(number: int) -> None:
+        moved[number], (lot, size) = not moved[number], ranked[number]
+        loads[lot.target] += size if moved[number] else -size
+        loads[lot.source] -= size if moved[number] else -size
+
+    def to_blame() -> list[int] | None:
+        if (loads > ceilings).any():
+            return arriving[(loads - ceilings).argmax()]
+        if quotas.lack(loads).sum() > max(quotas.filler, first_lack.sum()):
+            return leaving[(quotas.lack(loads) - first_lack).argmax()]
+        return None
+
+    for number, (lot, _) in enumerate(ranked):
+        arriving[lot.target].append(number)
+        leaving[lot.source].append(number)
+        toggle(number)
+    while blamed := to_blame():
+        if moved[number := blamed.pop()]:
+            toggle(number)
+    for number in np.flatnonzero(np.logical_not(moved)):
+        toggle(number)
+        if to_blame() is not None:
+            toggle(number)
+    return [row.lot for row, has_moved in zip(ranked, moved) if has_moved], loads.tolist()
 
 
 def _with_slots(placement: SizedTable, shards: int) -> DataFrame:

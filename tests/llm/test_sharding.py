@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -25,7 +26,7 @@ def shard_sizes(rows):
 def test_odd_rows_are_each_placed_once(spark):
     table = documents(spark, ODD_ROWS).selectExpr("*", "1 AS shard", "2 AS node")
     placed = shard_documents(table, 3, keep=table.columns)
-    assert placed.columns == ["doc_id", "text", "node", "size", "shard", "slot"]
+    assert placed.columns == ["doc_id", "text", "node", "size", "shard", "slot", "cut_links"]
     wanted = [(doc_id, text, len((text or "").encode()) + 8) for doc_id, text in ODD_ROWS]
     assert rows_of(placed.select("doc_id", "text", "size")) == in_order(wanted)
     assert shard_sizes(placed.collect()).keys() <= {0, 1, 2}
@@ -48,11 +49,46 @@ def test_propagation_finds_communities_without_overfilling_a_shard(spark):
     links = [(node, node // 20 * 20 + draw.randrange(20)) for node in range(800) for _ in range(6)]
     nodes = materialize(spark.range(800).selectExpr("id AS node", "10L AS size")).df
     placed = balanced_shards(nodes, frame(spark, links, "a long, b long"), 4, slack=0.05, most_passes=10)
-    shard_of = {node: shard for node, _, shard in rows_of(placed.df)}
+    shard_of = {node: shard for node, _, shard, _ in rows_of(placed.df)}
     assert len(shard_of) == 800 and max(Counter(shard_of.values()).values()) <= 210
     assert sum(shard_of[a] != shard_of[b] for a, b in links) < 0.2 * len(links)
 
 
+def test_a_tiny_graph_gets_its_best_balanced_cut_and_the_cut_is_reported(spark, caplog):
+    def cut(one_shard):
+        return sum((a in one_shard) != (b in one_shard) for a, b in links)
+
+    links = [*combinations(range(6), 2), *combinations(range(6, 12), 2), (0, 6), (1, 9)]
+    nodes = materialize(spark.range(12).selectExpr("id AS node", "10L AS size")).df
+    for most_passes in (0, 20):
+        caplog.clear()
+        placed = balanced_shards(
+            nodes, frame(spark, links, "a long, b long"), 2, 0.2, most_passes
+        ).df.collect()
+        found = cut({row.node for row in placed if row.shard})
+        assert sum(row.cut_links for row in placed) == 2 * found
+        assert ("still moving" in caplog.text) == (most_passes == 0)
+    assert found == min(cut(set(side)) for size in (5, 6) for side in combinations(range(12), size))
+
+
+def test_a_corpus_of_nothing_but_copies_has_whole_groups_in_even_shards_in_any_layout(spark):
+    draw = random.Random(2)
+    texts = [prose(n, int(draw.lognormvariate(3, 1.2)) + 1) for n in range(1500)]
+    rows = list(enumerate(3 * texts))
+    placed, again = (
+        shard_documents(documents(spark, rows[::step], 3 + step), 6).collect() for step in (1, -1)
+    )
+    sizes = shard_sizes(placed).values()
+    assert sorted(placed) == sorted(again) and max(sizes) < 1.02 * min(sizes)
+    assert len({(rows[row.doc_id][1], row.shard) for row in placed}) == len(set(texts))
+
+
+def test_groups_are_split_rather_than_overfill_a_shard(spark):
+    placed = shard_documents(documents(spark, [(n, "abc"[n % 3] * 100) for n in range(60)]), 2).collect()
+    assert set(shard_sizes(placed).values()) == {30 * 108}
+    assert len({(row.doc_id % 3, row.shard) for row in placed}) == 4
+
+
 def test_an_empty_table_stays_empty_and_shards_must_exist(spark):
     assert shard_documents(documents(spark, []), 24).isEmpty()
     with pytest.raises(ValueError, match="at least one shard"):
