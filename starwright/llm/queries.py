@@ -19,12 +19,16 @@ from starwright.llm.integer_vectors import quantized
 from starwright.llm.line_crf import ChainCrf
 from starwright.llm.product_codes import compress_vectors
 from starwright.llm.substring_dedup import remove_repeats
-from starwright.llm.tokenizing import JsonTokenizer, WordCache, tokenizer_file
+from starwright.llm.token_ledger import TokenLedger
+from starwright.llm.tokenizing import JsonTokenizer, WordCache, count_tokens, tokenizer_file
 from starwright.operators.lookup import lookup
+from starwright.sources.scratch import new_folder
 from starwright.sources.tables import materialize, read_table
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k", "utf8_bytes"
+BYTES_PER_TOKEN = 4
 END_OF_DOCUMENT = 1
 SHARDS = 24
 NEIGHBOURS = 10
@@ -78,6 +82,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
+        "cut_links",
     )
 
 
@@ -106,6 +111,34 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_totals(
+    spark: SparkSession, data_dir: str, ledger_root: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Book all documents in a ledger, and return its totals by source, language and tokenizer."""
+    ledger = TokenLedger(spark, ledger_root or new_folder(spark))
+    book_documents(ledger, "documents", read_corpus_table(spark, data_dir), word_encoder(tokenizer_dir))
+    return ledger.totals()
+
+
+def book_documents(ledger: TokenLedger, delivery: str, documents: DataFrame, encoder: WordCache) -> None:
+    """Enter new or changed documents at once with estimated counts, and revise those when tokenized.
+
+    ``delivery`` names the two batches, so a run that is repeated books nothing twice.
+    """
+    ledger.commit(f"{delivery} estimated", estimated_counts(documents))
+    counted = count_tokens(documents, encoder, keep=["doc_id", "source", "lang"])
+    ledger.commit(f"{delivery} tokenized", counted.withColumn("tokenizer", F.lit(WORD_TOKENIZER)))
+
+
+def estimated_counts(documents: DataFrame) -> DataFrame:
+    """Each document's bytes, and the tokens to be expected of so many, as counts for a ledger."""
+    size = F.octet_length("text").cast("long")
+    counts = {BYTE_TOKENIZER: size, WORD_TOKENIZER: F.ceil(size / BYTES_PER_TOKEN)}
+    return documents.withColumns(counts).unpivot(
+        ["doc_id", "source", "lang"], [*counts], "tokenizer", "n_tokens"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list each piece with a checksum of its ids."""
     documents = read_corpus_table(spark, data_dir)
@@ -114,6 +147,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and digest the turns and the loss text that can be read back from it."""
+    return chat_digests(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format plain-text turns, read the result back, and digest each conversation's turns and loss text.
 

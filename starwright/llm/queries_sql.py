@@ -117,3 +117,20 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
     n_words < 50 OR 100 * coalesce(covered.n_repeat_words, 0) > 50 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+),
+whole AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS listing,
+        coalesce(string_agg(text, '' ORDER BY turn, text) FILTER (role = 'assistant'), '') AS loss,
+        sum(length('<turn role=""></turn>' || chr(10) || role
+            || replace(replace(text, '&', '&amp;'), '<', '&lt;')))::BIGINT AS formatted_chars
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(listing) AS turns_sha256, length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256, formatted_chars
+FROM whole
+"""

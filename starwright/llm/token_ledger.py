@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.tasks import store
+from starwright.operators.key_index import KeyIndex
 from starwright.operators.lookup import lookup
 from starwright.operators.schema import literal_rows
 from starwright.sources.files import join_path, matching_paths, write_text
 from starwright.sources.scratch import scratch_scope
-from starwright.sources.versions import VERSION, read_additions, read_snapshot, write_snapshot, write_version
+from starwright.sources.versions import VERSION, read_snapshot, write_snapshot, write_version
 
 GROUP = ("source", "lang", "tokenizer")
 DOCUMENT = ("doc_id", "tokenizer")
@@ -30,7 +31,8 @@ class TokenLedger:
     An entry is a signed change of one document's count. A batch writes its entries, then the
     earlier totals plus their sums, and last an empty file in ``commits`` that names it. Only that
     file makes the batch visible, so one that stops halfway has no effect and can be sent again.
-    Batches must be committed one at a time.
+    Batches must be committed one at a time. The entries are indexed by document, so a small batch
+    reads a few pages of them, however many there are.
     """
 
     spark: SparkSession
@@ -52,24 +54,26 @@ class TokenLedger:
         insert a document or replace all that is known of it under that tokenizer. ``deleted`` has
         the ``doc_id`` and ``tokenizer`` to forget; unknown ones are ignored, and so are those that
         ``counts`` names too. Null is an id, source or language like any other, a null count is 0,
-        and rows that repeat an id all count. Other columns are ignored.
+        and rows that repeat an id all count. Other columns are ignored; an empty batch changes nothing.
         """
         committed = self.batches()
         if batch_id in committed:
             return False
-        version = len(committed)
+        version, index = len(committed), KeyIndex(self.spark, self.root, "entries", DOCUMENT)
+        index.update(range(version))
         with scratch_scope():
             changes = store(self.spark, lambda: _changes(counts, deleted))
             entries = changes.df
             if version:
                 touched = changes.derive(changes.df.select(*DOCUMENT).distinct())
-                history = read_additions(self.spark, self.root, "entries", range(version)).drop(VERSION)
+                history = index.search(changes)[0].df.drop(VERSION)
                 replaced = lookup(history, touched, DOCUMENT, "left_semi", match_nulls=True)
                 entries = entries.unionByName(replaced.withColumns({m: -F.col(m) for m in _MEASURES}))
             written = write_version(_net(entries, ["doc_id", *GROUP]), self.root, "entries", version)
         totals = self.totals().unionByName(written.df.drop("doc_id"))
         write_snapshot(_net(totals, GROUP), self.root, "totals", version)
         write_text(self.spark, join_path(self.root, "commits", f"{version}-{quote(batch_id, safe='')}"), "")
+        index.update(range(version + 1))
         return True
 
     def totals(self) -> DataFrame:

@@ -145,7 +145,11 @@ class JsonTokenizer:
 def count_tokens(
     documents: DataFrame, encoder: WordCache, text: str = "text", keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The columns ``keep`` and ``n_tokens``, for every row. A null text has no tokens."""
+    """The columns ``keep`` and ``n_tokens``, for every row, without a shuffle.
+
+    Texts are counted whole, however long; a null or empty one has no tokens. Repeated rows stay repeated,
+    an empty table gives no rows, and a kept column named ``n_tokens`` gives way to the result.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def count(texts: pa.Array) -> Sequence:

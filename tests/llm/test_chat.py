@@ -6,8 +6,9 @@ import random
 from pyspark.sql import functions as F
 
 from starwright.llm.chat import PART_FIELDS, PartVisitor, format_conversations, text_parts
-from starwright.llm.queries import chat_digests
-from tests.support import executed_plan, frame, in_order, rows_of
+from starwright.llm.queries import chat_digests, conversation_digests
+from starwright.llm.queries_sql import CONVERSATION_DIGESTS
+from tests.support import assert_matches_sql, executed_plan, frame, in_order, rows_of
 
 PARTS = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in PART_FIELDS.items())}>>"
 TYPED = f"conv_id long, turn long, role string, parts {PARTS}"
@@ -88,3 +89,7 @@ def test_a_long_conversation_is_formatted_in_segments_without_python(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert chat_digests(frame(spark, [], PLAIN)).isEmpty()
+
+
+def test_the_job_equals_its_sql(spark, sample_dir):
+    assert_matches_sql(conversation_digests(spark, sample_dir), sample_dir, CONVERSATION_DIGESTS)

@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
-from starwright.llm import token_ledger
+from starwright.llm import queries, token_ledger
 from starwright.llm.token_ledger import TokenLedger
-from tests.support import frame, in_order, rows_of
+from starwright.llm.tokenizing import tokenizer_file
+from tests.support import frame, in_order, rows_of, sql_rows, work_of
 
 COUNTS = "doc_id long, tokenizer string, source string, lang string, n_tokens long"
 DELETED = "doc_id long, tokenizer string"
@@ -66,3 +68,22 @@ def test_an_empty_ledger_an_empty_batch_and_an_emptied_group_have_no_totals(spar
     ledger.commit("one", frame(spark, [(1, "v1", "web", "en", 3)], COUNTS))
     ledger.commit("gone", deleted=frame(spark, [(1, "v1")], DELETED))
     assert ledger.totals().isEmpty()
+
+
+def test_a_revision_of_one_document_reads_little_of_a_large_ledger(spark, root):
+    ledger, cells = TokenLedger(spark, root), ["'v1' AS tokenizer", "'web' AS source", "'en' AS lang"]
+    ledger.commit("all", spark.range(100_000).selectExpr("id AS doc_id", *cells, "2 AS n_tokens"))
+    revision = spark.range(1).selectExpr("77 AS doc_id", *cells, "5 AS n_tokens")
+    assert work_of(spark, lambda: ledger.commit("one", revision)).rows_read < 500
+    assert rows_of(ledger.totals()) == [("web", "en", "v1", 100_000, 200_003)]
+
+
+def test_the_job_equals_a_count_by_the_tokenizer_itself_also_when_run_again(spark, small_dir, root):
+    tokenizer, counts = Tokenizer.from_file(tokenizer_file(queries.WORD_VOCABULARY)), []
+    for doc_id, text, *group in sql_rows(small_dir, "SELECT doc_id, text, source, lang FROM documents"):
+        counts.append((doc_id, queries.BYTE_TOKENIZER, *group, len(text.encode())))
+        counts.append(
+            (doc_id, queries.WORD_TOKENIZER, *group, len(tokenizer.encode(text, add_special_tokens=False)))
+        )
+    for _ in range(2):
+        assert rows_of(queries.token_totals(spark, small_dir, root)) == recount(counts)
