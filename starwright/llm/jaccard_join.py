@@ -8,7 +8,8 @@
 3. A neighbourhood that one task can hold is a *cell*. In a larger one, the members that link to a
    pivot are settled at once; the others meet all members in cells of two blocks each.
 4. Each cell is joined by set-relation skipping and returns a spanning forest of its links, never
-   all pairs. Connected components join the forests.
+   all pairs. A pair that meets in several cells is left to one of them, in the neighbourhood of its
+   least common owner. Connected components join the forests.
 
 Shingles are compared by 64-bit fingerprints. A collision would change one overlap by one.
 """
@@ -73,7 +74,8 @@ def near_duplicate_groups(
 
     A null or blank text has an empty set and no links. Rows with null or equal ids are separate
     documents; a null id is least only among nulls, and a repeated row is returned as often as it
-    came. Other columns are ignored. ``documents`` is read three times; give a stored table.
+    came. Other columns are ignored, and an empty table gives no rows. ``documents`` is read three
+    times; give a stored table.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must lie in 1 to 100 percent")
@@ -212,7 +214,7 @@ def _prefix_owners(sets: DataFrame, percent: int) -> DataFrame:
         "set_id",
         "n_shingles",
         F.col("shared.token").alias("tokens"),
-        F.array_distinct(F.slice("shared.owner", 1, prefix_length)).alias("owners"),
+        F.sort_array(F.array_distinct(F.slice("shared.owner", 1, prefix_length))).alias("owners"),
     )
 
 
@@ -221,7 +223,7 @@ def _spanning_links(sets: SizedTable, percent: int, block_tokens: int) -> DataFr
     spark = sets.df.sparkSession
     prefixed = store(spark, partial(_prefix_owners, sets.df, percent)).df
     members = store(spark, partial(_neighbourhoods, prefixed, percent, block_tokens)).df
-    member = F.struct("set_id", "n_shingles", "tokens")
+    member = F.struct("set_id", "n_shingles", "tokens", "elsewhere")
     cells = (
         _deal_to_cells(members, block_tokens)
         .repartition(shuffle_partitions(spark), "owner", "cell")
@@ -239,8 +241,12 @@ def _weight() -> Column:
 
 
 def _neighbourhoods(prefixed: DataFrame, percent: int, block_tokens: int) -> DataFrame:
-    """A row per set and ``owner``. Where those overfill a cell, ``pivot`` is a set that it links to."""
-    members = prefixed.withColumn("owner", F.explode("owners")).drop("owners")
+    """A row per set and ``owner``. Where those overfill a cell, ``pivot`` is a set that it links to.
+
+    ``elsewhere`` lists the set's lesser owners. Two members that share one of those meet there.
+    """
+    exploded = prefixed.select("*", F.posexplode("owners").alias("place", "owner"))
+    members = exploded.withColumn("elsewhere", F.slice("owners", 1, F.col("place"))).drop("owners", "place")
     crowded = (
         members.groupBy("owner")
         .agg(F.sum(_weight()).alias("weight"), F.min_by("set_id", F.xxhash64("set_id")).alias("set_id"))
@@ -259,7 +265,8 @@ def _deal_to_cells(members: DataFrame, block_tokens: int) -> DataFrame:
     """Give each member every ``cell`` in which it meets a block that is not settled, or is in one.
 
     Open members take a neighbourhood's first blocks and settled ones the rest. Two settled members
-    are connected through their pivot, so they need not meet.
+    are connected through their pivot, so they need not meet. The pairs within an open block are left to
+    its cell with the next block; in all others, its members share a mark in ``elsewhere``.
     """
     is_open = F.col("pivot").isNull()
 
@@ -276,28 +283,37 @@ def _deal_to_cells(members: DataFrame, block_tokens: int) -> DataFrame:
     block = block.otherwise(open_blocks + F.pmod(spread, settled_blocks))
     all_blocks = open_blocks + settled_blocks
     others = F.sequence(F.lit(0), F.when(is_open, all_blocks).otherwise(open_blocks) - 1)
+    meets_itself = is_open & (F.col("other") == (F.col("block") + 1) % all_blocks)
+    marked = F.array_append("elsewhere", -1 - F.col("block"))
     return (
         counted.withColumn("block", block)
         .withColumn("other", F.explode(others))
         .where((F.col("other") != F.col("block")) | (all_blocks == 1))
         .withColumn("cell", F.least("block", "other") * all_blocks + F.greatest("block", "other"))
+        .withColumn("elsewhere", F.when(meets_itself, F.col("elsewhere")).otherwise(marked))
     )
 
 
 def _join_cells(percent: int, batches: Batches) -> Iterator[Sequence]:
     for batch in batches:
         cell_offsets = offsets_of(batch["members"].value_lengths().to_numpy())
-        set_ids, sizes, token_lists = batch["members"].flatten().flatten()
-        set_ids, sizes, (tokens, offsets) = set_ids.to_numpy(), sizes.to_numpy(), list_view(token_lists)
+        set_ids, sizes, *lists = batch["members"].flatten().flatten()
+        set_ids, sizes, (tokens, marks) = set_ids.to_numpy(), sizes.to_numpy(), map(list_view, lists)
         roots = np.arange(len(set_ids))
         for first, end in zip(cell_offsets, cell_offsets[1:]):
-            own = offsets[first : end + 1]
-            cell = SetCollection(sizes[first:end], tokens[own[0] : own[-1]], own - own[0])
-            roots[first:end] = first + component_roots(cell, percent)
+            own_marks, mark_offsets = _some_lists(*marks, first, end)
+            if np.diff(run_offsets(np.sort(own_marks))).max(initial=0) < end - first:
+                cell = SetCollection(sizes[first:end], *_some_lists(*tokens, first, end))
+                elsewhere = SetCollection(np.diff(mark_offsets), own_marks, mark_offsets)
+                roots[first:end] = first + component_roots(cell, percent, elsewhere)
         linked = roots != np.arange(len(roots))
         yield set_ids[linked], set_ids[roots[linked]]
 
 
+def _some_lists(values: np.ndarray, offsets: np.ndarray, first: int, end: int) -> tuple[np.ndarray, ...]:
+    return values[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
+
+
 def _first_rows(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each set's ``digest``, the ``first`` row of its whole component."""
     spark = sets.sparkSession

@@ -9,6 +9,7 @@ probes the index: its overlaps follow from that set's and from the few tokens in
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache, cached_property, partial
 
 import numpy as np
 
@@ -39,10 +40,12 @@ class SetCollection:
         return slice(self.offsets[member], self.offsets[member + 1])
 
     def overlaps(self, member: int, others: np.ndarray) -> np.ndarray:
-        """The sizes of a set's intersections with others, each of which has a shared token."""
+        """The sizes of a set's intersections with others."""
+        if self._bitmaps is not None:
+            return np.bitwise_count(self._bitmaps[others] & self._bitmaps[member]).sum(axis=1, dtype=np.int64)
         starts, ends = self.offsets[others], self.offsets[others + 1]
         hits = np.isin(self.tokens[ranges(starts, ends)], self.tokens[self.span(member)], kind="table")
-        return np.add.reduceat(hits, offsets_of(ends - starts)[:-1], dtype=np.int64)
+        return np.diff(offsets_of(hits)[offsets_of(ends - starts)])
 
     def overlap_changes(self, source: int, target: int) -> np.ndarray:
         """For every set, how much more it overlaps ``target`` than ``source``."""
@@ -54,6 +57,19 @@ class SetCollection:
         """Which of the others have a Jaccard similarity of at least ``percent`` with the set."""
         return 100 * overlaps >= percent * (self.sizes[member] + self.sizes[others] - overlaps)
 
+    @cached_property
+    def _bitmaps(self) -> np.ndarray | None:
+        """A bit per set and shared token, if the sets are so alike that this is smaller than their lists."""
+        bits = self.tokens - self.tokens.min(initial=len(self._token_offsets))
+        words = int(bits.max(initial=0)) // 64 + 1
+        if words > 1 and words * len(self.sizes) > len(bits):
+            return None
+        bitmaps = np.zeros((len(self.sizes), words), np.uint64)
+        np.add.at(
+            bitmaps.ravel(), self.holder * words + bits // 64, np.uint64(1) << (bits % 64).astype(np.uint64)
+        )
+        return bitmaps
+
     def _holdings(self, tokens: np.ndarray) -> np.ndarray:
         entries = ranges(self._token_offsets[tokens], self._token_offsets[tokens + 1])
         return np.bincount(self._holders_by_token[entries], minlength=len(self.sizes))
@@ -89,39 +105,48 @@ class SkippingIndex:
         possible = size - np.repeat(positions, ends - firsts) >= needed
         blocks, last_positions = blocks[possible], (block_sizes - needed)[possible]
         skip_from = np.searchsorted(self._entry_keys, blocks * stride + last_positions, "right")
-        found = np.unique(self._entry_sets[ranges(self._block_offsets[blocks], skip_from)])
-        return found[found != member]
+        is_found = np.zeros(len(sets.sizes), bool)
+        is_found[self._entry_sets[ranges(self._block_offsets[blocks], skip_from)]] = True
+        is_found[member] = False
+        return np.flatnonzero(is_found)
 
 
-def partners(sets: SetCollection, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each set that has any, with all others of a Jaccard similarity of at least ``percent``.
+def partners(
+    sets: SetCollection, percent: int, elsewhere: SetCollection | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Sets with others of a Jaccard similarity of at least ``percent``; each such pair comes once.
 
-    A set that probes does so with a lower threshold. By the triangle inequality of the Jaccard
-    distance, what it finds then includes all partners of the sets that are close to it.
+    A pair whose sets share a mark in ``elsewhere`` is someone else's to verify, and may be left out.
+    A set with several very close partners probes again with a lower threshold. By the triangle
+    inequality of the Jaccard distance, what it then finds includes all partners of those.
     """
-    slack = min(DERIVE_PERCENT, percent - 1)
-    index = SkippingIndex(sets, percent - slack)
-    answered = np.zeros(len(sets.sizes), bool)
-    for leader in range(len(sets.sizes)):
-        if answered[leader] or not len(found := index.candidates(leader)):
-            continue
-        found = np.append(found, leader)
+    slack, index = min(DERIVE_PERCENT, percent - 1), cache(partial(SkippingIndex, sets))
+    waiting = np.ones(len(sets.sizes), bool)
+    for leader in filter(waiting.item, range(len(sets.sizes) - 1)):
+        waiting[leader] = False
+        found = index(percent).candidates(leader)
+        found = found[waiting[found]]
+        if elsewhere is not None:
+            found = found[elsewhere.overlaps(leader, found) == 0]
         overlaps = sets.overlaps(leader, found)
-        near = sets.reaches(leader, found, overlaps, percent - slack) | (found == leader)
-        found, overlaps = found[near], overlaps[near]
-        is_close = sets.reaches(leader, found, overlaps, 100 - slack) | (found == leader)
-        for member in found[is_close & ~answered[found]]:
-            answered[member] = True
-            own = overlaps if member == leader else overlaps + sets.overlap_changes(leader, member)[found]
-            linked = found[sets.reaches(member, found, own, percent) & (found != member)]
-            if len(linked):
-                yield member, linked
-
-
-def component_roots(sets: SetCollection, percent: int) -> np.ndarray:
-    """For each set, the first set that it can reach by links."""
+        yield leader, found[sets.reaches(leader, found, overlaps, percent)]
+
+        followers = found[sets.reaches(leader, found, overlaps, 100 - slack)]
+        if len(followers) < 2:
+            continue
+        more = np.setdiff1d(index(percent - slack).candidates(leader), found, assume_unique=True)
+        more = more[waiting[more]]
+        found, overlaps = np.append(found, more), np.append(overlaps, sets.overlaps(leader, more))
+        for member in followers:
+            waiting[member] = False
+            own = overlaps + sets.overlap_changes(leader, member)[found]
+            yield member, found[sets.reaches(member, found, own, percent) & waiting[found]]
+
+
+def component_roots(sets: SetCollection, percent: int, elsewhere: SetCollection | None = None) -> np.ndarray:
+    """For each set, the first set that it can reach by the links that :func:`partners` finds."""
     roots = np.arange(len(sets.sizes))
-    for member, linked in partners(sets, percent):
+    for member, linked in partners(sets, percent, elsewhere):
         if (roots[linked] != roots[member]).any():
             joined = np.append(roots[linked], roots[member])
             roots[np.isin(roots, joined, kind="table")] = joined.min()

@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starwright.llm import queries, queries_sql
+from starwright.llm import jaccard_join, queries, queries_sql, set_skipping
 from starwright.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from starwright.llm.set_skipping import SetCollection, SkippingIndex, partners
 from starwright.llm.tasks import offsets_of
@@ -30,6 +31,10 @@ def linked_pairs(sets, percent):
     return {(i, j) for (i, a), (j, b) in numbered if a and b and 100 * len(a & b) >= percent * len(a | b)}
 
 
+def found_pairs(sets, percent):
+    return sorted((min(a, b), max(a, b)) for a, others in partners(collection(sets), percent) for b in others)
+
+
 def brute_force(rows, size=5, percent=75):
     texts = [words_of((text or "").translate(LOWER)) for _, text in rows]
     sets = [{tuple(w[n : n + size]) for n in range(max(len(w) - size + 1, 1)) if w} for w in texts]
@@ -55,17 +60,20 @@ def assert_equals_brute_force(spark, rows, size=5, percent=75, **options):
 )
 def test_skipping_loses_no_pair(differences, common, percent):
     sets = [frozenset(range(common)) ^ difference or frozenset([99]) for difference in differences]
-    found = {(a, b) for a, others in partners(collection(sets), percent) for b in others}
-    wanted = linked_pairs(sets, percent)
-    assert found == wanted | {(b, a) for a, b in wanted}
+    assert found_pairs(sets, percent) == sorted(linked_pairs(sets, percent))
+
+
+def test_sets_with_little_in_common_are_compared_by_their_lists():
+    sets = [set(range(n, n + 8)) for n in range(1000)] + [{-1}]
+    assert collection(sets)._bitmaps is None and found_pairs(sets, 75) == [(n, n + 1) for n in range(999)]
 
 
-def test_near_copies_take_their_answers_from_one_probe(monkeypatch):
+def test_near_copies_take_their_answers_from_one_set_that_probes(monkeypatch):
     probes, candidates = [], SkippingIndex.candidates
     monkeypatch.setattr(SkippingIndex, "candidates", lambda own, n: probes.append(n) or candidates(own, n))
     sets = [set(range(100)) - {n} | {100 + n} for n in range(50)]
-    assert [len(others) for _, others in partners(collection(sets), 75)] == [49] * 50
-    assert probes == [0]
+    assert found_pairs(sets, 75) == list(combinations(range(50), 2))
+    assert set(probes) == {0}
 
 
 def test_entries_too_late_in_their_set_are_skipped():
@@ -102,6 +110,36 @@ def test_crowded_neighbourhoods_equal_brute_force(spark, nothing_is_small, size,
     assert_equals_brute_force(spark, rows, size, percent, block_tokens=3000)
 
 
+def test_templated_pages_equal_brute_force_and_no_pair_is_verified_twice(spark, monkeypatch):
+    draw, template, cells, verified = random.Random(4), random_words(5, 200), [], Counter()
+    pages = [
+        [f"v{draw.randrange(5)}" if n % 16 == 8 else w for n, w in enumerate(template)] for _ in range(300)
+    ]
+    map_batches, overlaps = jaccard_join.map_batches, SetCollection.overlaps
+
+    def keeping_cells(df, step, schema):
+        if df.columns == ["members"]:
+            cells.extend(df.toArrow().to_batches(1))
+        return map_batches(df, step, schema)
+
+    def counting(sets, member, others):
+        if sets.sizes.min() > 100:
+            verified.update(frozenset([ids[member], ids[other]]) for other in others)
+        return overlaps(sets, member, others)
+
+    monkeypatch.setattr(jaccard_join, "map_batches", keeping_cells)
+    assert_equals_brute_force(
+        spark, [(n, " ".join(page)) for n, page in enumerate(pages)], block_tokens=15_000
+    )
+    # Deriving answers needs overlaps beyond a cell's own pairs, so the cells are joined again without it.
+    monkeypatch.setattr(set_skipping, "DERIVE_PERCENT", 0)
+    monkeypatch.setattr(SetCollection, "overlaps", counting)
+    for cell in cells:
+        ids = cell["members"].flatten().field("set_id").to_pylist()
+        list(jaccard_join._join_cells(75, [cell]))
+    assert len(cells) > 20 and len(verified) > 10_000 and max(verified.values()) == 1
+
+
 def test_one_whole_row_of_each_group_stays_and_texts_are_shuffled_once(spark, nothing_is_small):
     text = prose(1, 50)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text)]
