@@ -2,6 +2,10 @@
 
 All that a chunk sends to one bucket travels as one *parcel*. A parcel holds its records field by
 field, so that the shuffle's compression finds their repeats.
+
+Buckets grow in number with the data, and parcels would shrink to single records. So no task sends to
+more than 512 others. Beyond that, records travel in hops: first to a relay for a range of buckets,
+which gathers the parcels of many chunks, and from there to a narrower range or to their bucket.
 """
 
 from __future__ import annotations
@@ -12,16 +16,20 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.llm.tasks import Batches, byte_view, map_batches, run_offsets, runs
 from starwright.session import shuffle_partitions
 
 BUCKET_RECORDS = 1_000_000
+FAN_OUT = 512
 
 # The bucket of each record, and the records.
 Addressed = tuple[np.ndarray, np.ndarray]
 
+_DESTINATION = "_bucket"
 _SCHEMA = "bucket int, records binary"
 
 
@@ -43,6 +51,12 @@ class Parcels:
         cls, df: DataFrame, emit: Callable[[Batches], Iterable[Addressed]], record: np.dtype, buckets: int
     ) -> Parcels:
         """Send off the records that ``emit`` makes of each task's batches."""
+        labelled = np.dtype([*record.descr, (_DESTINATION, "i4")])
+        for span in _relay_spans(buckets):
+            sent = map_batches(
+                df, partial(_pack, partial(_to_relays, emit, labelled, span, buckets)), _SCHEMA
+            )
+            df, emit = sent.repartitionById(buckets, "bucket"), partial(_unpack, labelled, _from_relay)
         return cls(map_batches(df, partial(_pack, emit), _SCHEMA), record, buckets)
 
     def forward(self, step: Callable[[np.ndarray], Addressed], record: np.dtype) -> Parcels:
@@ -57,9 +71,35 @@ class Parcels:
         return self.df.repartitionById(self.buckets, "bucket")
 
 
+def _relay_spans(buckets: int) -> list[int]:
+    """For each hop before the last, how many neighbouring buckets still share their relays."""
+    hops = next(count for count in range(1, 33) if FAN_OUT**count >= buckets)
+    fan_out = math.ceil(buckets ** (1 / hops))
+    return [fan_out**left for left in range(hops - 1, 0, -1)]
+
+
+def _to_relays(
+    emit: Callable[
+        [Batches], Iterable[Addressed]
+    ], labelled: np.dtype, span: int, buckets: int, batches: Batches
+) -> Iterator[Addressed]:
+    """The tasks of a range's buckets take turns as its relay, so each gets about a bucket's worth."""
+    for turn, (bucket, records) in enumerate(emit(batches), TaskContext.get().partitionId()):
+        sent = np.empty(len(records), labelled)
+        sent[list(records.dtype.names)], sent[_DESTINATION] = records, bucket
+        firsts = np.arange(0, buckets, span)
+        yield (firsts + turn % np.minimum(span, buckets - firsts))[sent[_DESTINATION] // span], sent
+
+
+def _from_relay(labelled: np.ndarray) -> Addressed:
+    return labelled[_DESTINATION], labelled[list(labelled.dtype.names[:-1])]
+
+
 def _pack(emit: Callable[[Batches], Iterable[Addressed]], batches: Batches) -> Iterator[Sequence]:
     for bucket, records in emit(batches):
-        order = np.argsort(bucket, kind="stable")
+        # The few receivers are numbered in 16 bits, which NumPy sorts in linear time.
+        receiver = pa.array(bucket).dictionary_encode().indices.to_numpy()
+        order = np.argsort(receiver.astype(np.uint16), kind="stable")
         bucket, fields = bucket[order], [records[name][order] for name in records.dtype.names]
         parcels = [b"".join(field[first:end].tobytes() for field in fields) for first, end in runs(bucket)]
         yield bucket[run_offsets(bucket)[:-1]].astype(np.int32), parcels

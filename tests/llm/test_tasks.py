@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starwright.llm import queries
+from starwright.llm import parcels, queries
 from starwright.llm.packing import pack_documents
 from starwright.llm.parcels import Parcels
 from starwright.llm.substring_dedup import remove_repeats
@@ -47,15 +47,35 @@ def test_each_bucket_reaches_one_task_whole(spark):
     def total(records):
         return [len(records)], [records["number"].sum()], [records["pair"].sum()]
 
-    parcels = Parcels.of(spark.range(9000, numPartitions=4), emit, record, buckets=5)
+    sent = Parcels.of(spark.range(9000, numPartitions=4), emit, record, buckets=5)
     sums = [sum(range(bucket, 9000, 3)) for bucket in range(3)]
-    assert rows_of(parcels.deliver(total, "records long, numbers long, pairs long")) == [
+    assert rows_of(sent.deliver(total, "records long, numbers long, pairs long")) == [
         (3000, value, 2 * value) for value in sums
     ]
 
 
-def test_repeats_are_the_same_after_failed_tasks(sound, flaky):
-    assert rows_of(remove_repeats(flaky)) == rows_of(remove_repeats(sound))
+def test_many_buckets_are_reached_in_hops_of_few_parcels(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    record = np.dtype([("number", "i8")])
+
+    def emit(batches):
+        for batch in batches:
+            yield batch["id"].to_numpy() % 11, batch["id"].to_numpy().view(record)
+
+    def total(records):
+        return ([records["number"].sum()],)
+
+    sent = Parcels.of(spark.range(9000, numPartitions=9), emit, record, buckets=11)
+    assert max(count for _, count in sent.df.groupBy(F.spark_partition_id()).count().collect()) <= 3
+    totals = [(sum(range(bucket, 9000, 11)),) for bucket in range(11)]
+    assert sorted(rows_of(sent.deliver(total, "total long"))) == sorted(totals)
+
+
+def test_repeats_are_the_same_after_failed_tasks_and_by_way_of_relays(sound, flaky, monkeypatch):
+    wanted = rows_of(remove_repeats(sound))
+    assert rows_of(remove_repeats(flaky)) == wanted
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
+    assert rows_of(remove_repeats(flaky)) == wanted
 
 
 def test_pieces_are_the_same_after_failed_tasks(sound, flaky):
