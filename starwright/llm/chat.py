@@ -86,7 +86,8 @@ def format_conversations(
     placeholders, and the sum of ``attachment_tokens``. Places count code points from 0.
 
     Null roles, texts and lists are empty. Null is a conversation like any other, and null turns come
-    last. Rows that tie on ``turn`` all stay, ordered by role and parts. Other columns are ignored.
+    last. Rows that tie on ``turn`` all stay, ordered by role and parts. Other columns are ignored, and
+    an empty table gives no rows.
     """
     in_segment = Window.partitionBy("conv_id", "segment")
     role = F.coalesce(F.col("role"), F.lit(""))

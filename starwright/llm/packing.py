@@ -82,8 +82,8 @@ def pack_documents(
     ``ids`` as little-endian unsigned 32-bit numbers, its ``sequence_id``, and its ``offset`` there.
 
     Every row is a document, also one with a null or repeated id. A null or empty text is ``end_id``
-    alone. Other columns are ignored. The pieces are stored before the leftovers are merged, so a
-    lost executor cannot give a piece two places.
+    alone. Other columns are ignored, and an empty table gives no pieces. The pieces are stored before
+    the leftovers are merged, so a lost executor cannot give a piece two places.
     """
     if length < 1 or open_sequences < 1:
         raise ValueError("sequences need room for a token, and at least one must be open")

@@ -62,7 +62,8 @@ def remove_repeats(
     same text or another; no occurrence is spared. The white space after it goes too, and all else
     stays as it was. A null text stays null and has no words. Rows with null or equal ids are
     separate documents, so a repeated row of ``window`` words or more is emptied. Kept columns that
-    are named like a result give way to it. ``documents`` is read four times; give a stored table.
+    are named like a result give way to it, and an empty table gives no rows. ``documents`` is read four
+    times; give a stored table.
     """
     spans = repeated_spans(documents, window, id_column, text)
     bounds = F.flatten(F.sort_array(F.collect_set(F.array("start", "end"))))

@@ -125,3 +125,29 @@ def test_the_job_pads_less_than_two_percent(spark, sample_dir, ids_of):
     wanted = [(*piece[:3], zlib.crc32(piece[4]), piece[3]) for piece in expected_pieces(rows, ids_of, 2048)]
     assert in_order(piece[:5] for piece in pieces) == in_order(wanted)
     assert np.mean(filled_lengths(pieces, 2048)) > 0.98 * 2048
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(1, 10), max_size=40), st.integers(1, 4))
+def test_placement_equals_trying_every_open_sequence(lengths, limit):
+    sequences, held = OpenSequences(10, limit), []
+    for number, length in enumerate(lengths):
+        by_fullness = sorted(held, key=lambda numbers: -sum(lengths[n] for n in numbers))
+        chosen = next(
+            (numbers for numbers in by_fullness if sum(lengths[n] for n in numbers) + length <= 10), []
+        )
+        held = [*(numbers for numbers in held if numbers is not chosen), [*chosen, number]]
+        is_full = sum(lengths[n] for n in held[-1]) == 10
+        wanted = held[-1:] if is_full else by_fullness[:1] if len(held) > limit else []
+        held = [numbers for numbers in held if numbers not in wanted]
+        emitted = sequences.place(Piece(number, 0, length, length, b""))
+        assert [[piece.doc_id for piece in pieces] for pieces in emitted] == wanted
+
+
+def test_counts_replace_a_column_of_their_name_and_cover_very_long_texts(spark, ids_of):
+    text = prose(9, 100_000)
+    table = documents(spark, [(1, text)]).selectExpr("*", "'old' AS N_TOKENS")
+    assert rows_of(count_tokens(table, queries.word_encoder(), keep=["doc_id", "N_TOKENS"])) == [
+        (1, len(ids_of(text)) - 1)
+    ]
+    assert count_tokens(documents(spark, []), queries.word_encoder()).isEmpty()

@@ -8,7 +8,7 @@ import corpus_pipeline
 from starwright.llm.queries import read_corpus_table, word_encoder
 from starwright.llm.tokenizing import count_tokens
 from starwright.sources.tables import materialize
-from tests.llm.corpus import ODD_ROWS, words_of
+from tests.llm.corpus import ODD_ROWS, prose, words_of
 from tests.support import frame, rows_of, sql_rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -49,7 +49,7 @@ def test_planted_junk_copies_and_passages_go_and_the_rest_stays(spark, small_dir
     assert {row.doc_id for row in pieces.collect()} == {0, 1, 4, 5}
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (9, prose(9, 150_000))], []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_odd_rows_and_columns(spark, small_dir, name, rows):
     docs = frame(spark, [(*row, None, None, None) for row in rows], COLUMNS)
