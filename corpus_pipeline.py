@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, and pack.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
-again as the next stage's ``docs``; all but the last return the columns that they were given.
-``sf_dir`` holds the tables ``documents`` and ``labels``.
+again as the next stage's ``docs``; all but the last return the columns that they were given, extra
+ones included. Texts are processed whole, and an empty table stays empty. ``sf_dir`` holds the tables
+``documents`` and ``labels``.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -32,7 +33,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id, once."""
+    """Of each group of copies and near copies, keep the document with the least id, once.
+
+    Null and blank texts are copies of nothing and all stay, unless their id is repeated too.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -52,7 +56,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack the documents; return each piece with its ids and its place in a sequence."""
+    """Tokenize and pack the documents; return each piece with its ids and its place in a sequence.
+
+    A null or empty text is just the end-of-document id. Columns other than the id and text are dropped.
+    """
     return pack_documents(docs, word_encoder(), END_OF_DOCUMENT)
 
 
