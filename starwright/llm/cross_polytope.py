@@ -177,7 +177,7 @@ class Tuning:
                         [len(tables.candidates(probes, everything)) for probes in probed]
                     ) / len(sample)
                     if cost + share * shard_rows < least_cost:
-                        best, least_cost = cls(hasher, count, share), cost + share * shard_rows
+                        best, least_cost = cls(hasher, count, float(share)), cost + share * shard_rows
                     break
                 count += (count + 2) // 3
         return best
