@@ -51,10 +51,10 @@ def compact(
 ) -> Compaction:
     """Rewrite the table's small files as files of up to about ``file_rows``, each a range of versions.
 
-    A folder is rewritten if its files are less than half full on average, so full files are written
-    once and the cost follows what has been loaded lately. Few rows still get ``least_files`` files,
-    which lets reads of some versions skip the others. ``versions`` names the finished versions that are
-    final, by default all; no other one is merged.
+    A folder is rewritten if its files are less than half full on average, so the cost follows what has
+    been loaded lately. In a small table, a file is full at one part in ``least_files``, which lets reads
+    of some versions skip the others. ``versions`` names the finished versions that are final, by default
+    all; no other one is merged.
 
     The new files take over in one commit. The old ones stay for readers that have them open, and new
     readers neither list nor open them. A compaction that stops is never seen, and one that finds
@@ -66,11 +66,13 @@ def compact(
     loose = _files_and_rows(listing, final)
     noted = {folder: noted_files(spark, join_path(path, folder)) for folder in listing.folders}
     sizes = loose | {folder: _Size(len(files.files), files.row_count) for folder, files in noted.items()}
+    total_rows = sum(size.rows for size in sizes.values())
+    file_rows = min(file_rows, total_rows // least_files + 1)
     small = {place: size for place, size in sizes.items() if 2 * size.rows < max(size.files, 1) * file_rows}
     files_before = sum(size.files for size in sizes.values())
     small_files = sum(size.files for size in small.values())
     small_rows = sum(size.rows for size in small.values())
-    wanted = max(math.ceil(small_rows / file_rows), least_files)
+    wanted = max(math.ceil(small_rows / file_rows), 1)
     if max(small_files, len(small)) <= wanted:
         return _reported(name, Compaction(files_before, files_before, 0))
 

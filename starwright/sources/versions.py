@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,16 +47,19 @@ class VersionListing:
 
     spark: SparkSession
     manifest: Manifest
-    loose: Sequence[int]
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> VersionListing:
-        """The table at ``path`` as it is now. No folder that the manifest supersedes is looked into."""
-        manifest = read_manifest(spark, path)
-        begun = matching_paths(spark, join_path(path, f"{VERSION}=*"))
+        """The table at ``path``, as of its newest manifest."""
+        return cls(spark, read_manifest(spark, path))
+
+    @cached_property
+    def loose(self) -> Sequence[int]:
+        """The finished versions in folders of their own. No superseded folder is looked into."""
+        begun = matching_paths(self.spark, join_path(self.manifest.root, f"{VERSION}=*"))
         markers = {int(folder.rpartition("=")[2]): join_path(folder, "_SUCCESS") for folder in begun}
-        unlisted = markers.keys() - manifest.contents.get("versions", ())
-        return cls(spark, manifest, [version for version in unlisted if path_exists(spark, markers[version])])
+        unlisted = markers.keys() - self.final
+        return [version for version in unlisted if path_exists(self.spark, markers[version])]
 
     @property
     def folders(self) -> Sequence[str]:
@@ -65,7 +69,7 @@ class VersionListing:
     @property
     def final(self) -> Sequence[int]:
         """The versions in those folders."""
-        return self.manifest.contents.get("versions", ())
+        return [version for span in self.manifest.contents.get("spans", ()) for version in range(*span)]
 
     def read_loose(self, versions: Iterable[int], schema: StructType | None = None) -> DataFrame:
         """The rows in these versions' own folders."""
@@ -86,7 +90,10 @@ class VersionListing:
     def take_over(self, folder: str, versions: Iterable[int], superseded: Iterable[str] = ()) -> None:
         """Commit a noted folder that holds ``versions``, and all rows of the ``superseded`` folders."""
         folders = sorted({*self.folders, folder}.difference(superseded))
-        commit(self.spark, self.manifest, {"folders": folders, "versions": sorted({*self.final, *versions})})
+        final = {*self.final, *versions}
+        following = {version + 1 for version in final}
+        spans = zip(sorted(final - following), sorted(following - final))
+        commit(self.spark, self.manifest, {"folders": folders, "spans": list(spans)})
 
 
 def write_version(df: DataFrame, root: str, name: str, version: int) -> SizedTable:

@@ -50,18 +50,19 @@ def test_files_stay_few_after_a_hundred_loads_and_old_ones_are_left_alone(spark,
 
 
 def test_a_stopped_or_repeated_compaction_loses_and_doubles_nothing(spark, root, monkeypatch):
-    assert write_versions(loads(spark, 0, 12), root, "t") == list(range(12))
-    for step in (lambda: compact(spark, root, "t"), lambda: write_versions(loads(spark, 0, 14), root, "t")):
+    assert write_versions(loads(spark, 0, 22), root, "t") == list(range(22))
+    for step in (lambda: compact(spark, root, "t"), lambda: write_versions(loads(spark, 0, 24), root, "t")):
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
             patched.setattr(versions, "commit", stop)
             step()
-        assert stored(spark, root) == wanted(*range(12))
-    assert write_versions(loads(spark, 0, 14), root, "t") == [12, 13]
-    assert compact(spark, root, "t") == Compaction(14, 8, 140)
+        assert stored(spark, root) == wanted(*range(22))
+    assert write_versions(loads(spark, 0, 24), root, "t") == [22, 23]
+    assert compact(spark, root, "t") == Compaction(24, 8, 240)
     settled = files_under(root)
-    assert write_versions(loads(spark, 0, 14), root, "t") == []
+    assert write_versions(loads(spark, 0, 24), root, "t") == []
     assert compact(spark, root, "t") == Compaction(8, 8, 0) and files_under(root) == settled
-    assert stored(spark, root) == wanted(*range(14))
+    assert write_versions(loads(spark, 0, 27), root, "t") == [24, 25, 26]
+    assert compact(spark, root, "t") == Compaction(11, 9, 30) and stored(spark, root) == wanted(*range(27))
 
 
 def test_full_files_and_unfinished_loads_are_not_rewritten_and_a_large_load_is_split(spark, root):
