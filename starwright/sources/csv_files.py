@@ -54,16 +54,9 @@ class CsvTable:
         return self.rows
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    *,
-    multi_line: bool = False,
-    bad_cells: str | None = None,
-) -> DataFrame:
-    """The rows of :func:`scan_csv`. A malformed record raises :class:`MalformedCsvError`."""
-    return scan_csv(spark, path, types, multi_line=multi_line, bad_cells=bad_cells).all_rows()
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None, **options) -> DataFrame:
+    """The rows of :func:`scan_csv`, which takes the options. A malformed record is an error."""
+    return scan_csv(spark, path, types, **options).all_rows()
 
 
 def scan_csv(
@@ -74,6 +67,7 @@ def scan_csv(
     multi_line: bool = False,
     bad_cells: str | None = None,
     longest_bytes: int = LONGEST_RECORD_BYTES,
+    line_end: str = "\n",
 ) -> CsvTable:
     """UTF-8 files with the same header cells as a table, with malformed records set aside.
 
@@ -83,7 +77,7 @@ def scan_csv(
     :class:`MalformedCsvError`; with ``bad_cells``, it becomes null and is counted in a column of that
     name. ``multi_line`` allows line breaks in quoted cells, in records of up to ``longest_bytes``.
     """
-    records = read_records(spark, path, multi_line=multi_line, longest_bytes=longest_bytes)
+    records = read_records(spark, path, multi_line=multi_line, longest_bytes=longest_bytes, line_end=line_end)
     names = column_names(_shared_header(records))
     split = _split_data_records(records, F.lit(len(names)))
     written = [F.get("cells", place).alias(name) for place, name in enumerate(names)]
@@ -150,7 +144,7 @@ def _shared_header(records: DataFrame) -> list[str]:
     found = headers.agg(F.min("file_id").alias("file_id"), F.max(ends_line).alias("ends_line")).take(2)
     for header in found:
         if header.ends_line:
-            raise MalformedCsvError(f"lines of {header.file_id} end in carriage returns without line feeds")
+            raise MalformedCsvError(f"lines of {header.file_id} end in lone carriage returns; give line_end")
         if header.cells is None:
             raise MalformedCsvError(f"the header of {header.file_id} has broken quoting")
     if len(found) > 1:

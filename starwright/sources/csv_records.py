@@ -59,7 +59,12 @@ _PIECE = pa.schema(
 
 
 def read_records(
-    spark: SparkSession, path: str, *, multi_line: bool = True, longest_bytes: int = LONGEST_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    multi_line: bool = True,
+    longest_bytes: int = LONGEST_RECORD_BYTES,
+    line_end: str = "\n",
 ) -> DataFrame:
     """The records of the UTF-8 files under ``path``. Every line belongs to exactly one.
 
@@ -69,9 +74,10 @@ def read_records(
 
     A quote that is never closed would draw the rest of its file into one task. So a record of several
     lines and over ``longest_bytes`` is marked ``too_long`` and has only its first line as its text.
-    Without ``multi_line`` each line is a record, whatever its quotes.
+    Without ``multi_line`` each line is a record, whatever its quotes. Windows line ends need no
+    ``line_end``; any other that is given reads as a line feed within a cell.
     """
-    lines = _with_outcomes(scan_in_fixed_splits(spark, path), multi_line)
+    lines = _with_outcomes(scan_in_fixed_splits(spark, path, line_end), multi_line)
     splits = _placed_splits(lines)
     # At most one number per split, which is less than Spark's own list of the splits.
     open_splits = {row.split for row in splits.df.where("begins_inside").select("split").collect()}

@@ -15,9 +15,9 @@ from starwright.sources.files import listing_settings
 from starwright.sources.tables import materialize
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Each ``line`` up to its line feed, with its ``file_id`` and the ``split_start`` it was read at."""
-    text = reader.options(lineSep="\n", recursiveFileLookup="true").text(path)
+def scan_text(reader: DataFrameReader | DataStreamReader, path: str, line_end: str = "\n") -> DataFrame:
+    """Each ``line`` up to its ``line_end``, with its ``file_id`` and the ``split_start`` it was read at."""
+    text = reader.options(lineSep=line_end, recursiveFileLookup="true").text(path)
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -25,14 +25,14 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def scan_in_fixed_splits(spark: SparkSession, path: str) -> DataFrame:
+def scan_in_fixed_splits(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """:func:`scan_text`, cut into the same splits and tasks in every job that reads it.
 
     Spark cuts files anew for each job, by the settings of the session that opened them and the cores
     that it has at that moment. These files are opened by a session in which both are fixed.
     """
     least_tasks = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
-    scanned = scan_text(copy_of_session(spark, least_tasks | listing_settings(spark)).read, path)
+    scanned = scan_text(copy_of_session(spark, least_tasks | listing_settings(spark)).read, path, line_end)
     # A union belongs to the session of its first table.
     return literal_rows(spark, [], scanned.schema).limit(0).union(scanned)
 

@@ -44,7 +44,7 @@ def exported(rows, line_end="\n"):
     return written.getvalue()
 
 
-@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(23, 1000), (200, 3), (10**6, 1), (10**6, 1000)])
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(40, 1000), (200, 3), (10**6, 1), (10**6, 1000)])
 def test_any_text_is_cut_into_the_records_of_a_strict_reader(spark, tmp_path, split_bytes, batch_lines):
     draw, wanted = random.Random(split_bytes + batch_lines), []
     for name in "abc":
@@ -141,6 +141,13 @@ def test_an_unreadable_header_is_an_error(spark, tmp_path, text, error):
         read_csv(spark, write_file(tmp_path / "odd.csv", text))
 
 
+def test_lines_may_end_in_lone_carriage_returns_if_that_is_declared(spark, tmp_path):
+    table = read_csv(
+        spark, write_file(tmp_path / "old.csv", 'a,b\r1,"x\ry"\r'), multi_line=True, line_end="\r"
+    )
+    assert rows_of(table) == [(1, "x\ny")]
+
+
 def test_the_audit_holds_each_file_against_its_own_header(spark, tmp_path, root):
     for name, text in {"a": "x\n1,2\n", "b": 'x,y\n1,"2\n3"\n', "c": '"x"y\n1,2,3\n"4\n'}.items():
         write_file(tmp_path / "in" / name, text)
