@@ -24,6 +24,7 @@ from starwright.operators.star import (
 from starwright.session import concurrently
 from starwright.sources.compaction import compact, compaction_is_due
 from starwright.sources.files import join_path, read_text, write_text
+from starwright.sources.manifests import read_manifest
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize, measure
 from starwright.sources.versions import (
@@ -79,6 +80,8 @@ class GrowingStar:
         loads = self.finished_loads()
         if is_finished(load_no, loads):
             return
+        if not loads and read_manifest(self.spark, self.root).number:
+            raise FileExistsError(f"{self.root} holds a published star; load into another folder")
         stored = self._tables(loads)
         sizes = {name: (table.row_count, table.byte_count) for name, table in stored.items()}
 

@@ -37,7 +37,6 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{cores},2]")
         .appName("starwright")
         .config("spark.driver.memory", memory)
-        .config("spark.sql.warehouse.dir", f"{_temporary_folder().name}/catalog")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.files.openCostInBytes", "1m")
         .config("spark.buffer.pageSize", "2m")

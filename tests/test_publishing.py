@@ -8,6 +8,7 @@ import pytest
 
 from starwright import cli
 from starwright.operators import star as star_operators
+from starwright.operators.growing_star import GrowingStar
 from starwright.operators.publishing import PublishedStar, store_star
 from starwright.operators.quality import QualityCheckError
 from starwright.operators.star import build_star, open_star
@@ -100,6 +101,8 @@ def test_editions_and_plain_folders_are_never_mixed(spark, tmp_path):
         rebuild(spark, str(tmp_path / "plain"), publish=True)
     with pytest.raises(FileExistsError, match="new edition"):
         build_star(SALES, staged, members, str(tmp_path / "published"))
+    with pytest.raises(FileExistsError, match="another folder"):
+        GrowingStar(spark, SALES, str(tmp_path / "published")).append(1, staged, members)
 
 
 def test_the_command_line_goes_back_to_an_earlier_edition(spark, awkward_dir, empty_dir, root, capsys):
