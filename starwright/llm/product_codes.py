@@ -48,7 +48,7 @@ SALT_ROWS = 16_384
 
 _OWNER = ("position", "entry", "salt")
 _PARCELS = "position int, entry int, salt long, members binary"
-_VERDICT = np.dtype([("row", "<u2"), ("position", "<u2"), ("entry", "u1"), ("error", "<i8")])
+_CHOICE = np.dtype([("row", "<u2"), ("position", "<u2"), ("entry", "u1"), ("error", "<i8")])
 _SHORT = (EXACT_IN_DOUBLE / 16) ** 0.5
 _PARTS_AT_ONCE = 16_384
 
@@ -194,10 +194,10 @@ class _Residents:
         self._settle(moving, staying)
 
     def codes(self, codebooks: Codebooks) -> DataFrame:
-        """Each row's ``tag``, ``code`` and ``error``. Parts are judged in place; only verdicts travel."""
+        """Each row's ``tag``, ``code`` and ``error``. Parts are judged in place; only choices travel."""
         judge = partial(_judge, codebooks, self._member)
-        verdicts = map_batches(self._by_owner(), judge, "salt long, members binary")
-        by_salt = verdicts.groupBy("salt").agg(F.collect_list("members").alias("members"))
+        choices = map_batches(self._by_owner(), judge, "salt long, members binary")
+        by_salt = choices.groupBy("salt").agg(F.collect_list("members").alias("members"))
         assemble = partial(_assemble, len(codebooks.entries))
         return map_batches(by_salt, assemble, "tag long, code binary, error long")
 
@@ -287,19 +287,19 @@ def _reassign(codebooks: Codebooks, kind: np.dtype, moves: bool, batches: Batche
 def _judge(codebooks: Codebooks, kind: np.dtype, batches: Batches) -> Iterator[Sequence]:
     for batch in batches:
         members, offsets = _unpack(batch, kind)
-        positions, verdicts = _owners_of(batch, offsets)[0], np.empty(len(members), _VERDICT)
-        verdicts["row"], verdicts["position"] = members["row"], positions
-        verdicts["entry"] = codebooks.nearest(positions, members["part"])
-        verdicts["error"] = codebooks.errors(positions, verdicts["entry"], members["part"])
-        yield batch["salt"], binary_array(verdicts.view(np.uint8), offsets * _VERDICT.itemsize)
+        positions, choices = _owners_of(batch, offsets)[0], np.empty(len(members), _CHOICE)
+        choices["row"], choices["position"] = members["row"], positions
+        choices["entry"] = codebooks.nearest(positions, members["part"])
+        choices["error"] = codebooks.errors(positions, choices["entry"], members["part"])
+        yield batch["salt"], binary_array(choices.view(np.uint8), offsets * _CHOICE.itemsize)
 
 
 def _assemble(parts: int, batches: Batches) -> Iterator[Sequence]:
     for batch in batches:
-        verdicts, offsets = _unpack(batch, _VERDICT)
-        tags = batch["salt"].to_numpy()[owners(offsets)] * SALT_ROWS + verdicts["row"]
-        order = np.lexsort((verdicts["position"], tags)).reshape(-1, parts)
-        errors = verdicts["error"][order]
+        choices, offsets = _unpack(batch, _CHOICE)
+        tags = batch["salt"].to_numpy()[owners(offsets)] * SALT_ROWS + choices["row"]
+        order = np.lexsort((choices["position"], tags)).reshape(-1, parts)
+        errors = choices["error"][order]
         may_overflow = errors.max() >= 2**63 // parts
         totals = errors.sum(axis=1, dtype=object if may_overflow else None).astype(np.int64)
-        yield tags[order[:, 0]], _code_array(verdicts["entry"][order]), totals
+        yield tags[order[:, 0]], _code_array(choices["entry"][order]), totals
