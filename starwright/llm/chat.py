@@ -13,6 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.operators.lookup import lookup
+from starwright.operators.numbering import with_dense_key, with_row_tags, with_running_totals
+from starwright.sources.tables import materialize
+
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -28,6 +32,8 @@ TRAINED_ROLE = "assistant"
 _ESCAPES = {"&": "&amp;", "<": "&lt;"}
 _ROLE_ESCAPES = {**_ESCAPES, '"': "&quot;"}
 _TURN_END = "</turn>\n"
+_SEGMENT = ("conv_id", "segment")
+_TURN_ORDER = ("turn", "role", "parts")
 
 
 @dataclass(frozen=True)
@@ -81,35 +87,38 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, a list of :data:`PART_FIELDS`.
 
     A conversation comes in segments of ``turns_per_segment`` turn numbers, so that even an endless
-    one spreads over many tasks; their texts in the order of ``segment`` make the whole. Each has
-    ``text``, ``loss_spans`` over what the assistant wrote, ``attachments`` in the order of their
-    placeholders, and the sum of ``attachment_tokens``. Places count code points from 0.
+    one spreads over many tasks. A segment that tied or null turns give more rows than that is cut into
+    sections of so many rows; any other is one ``section``, number 0. Their texts in the order of
+    ``segment`` and ``section`` make the whole. Each has ``text``, ``loss_spans`` over what the assistant
+    wrote, ``attachments`` in the order of their placeholders, and the sum of ``attachment_tokens``.
+    Places count a section's code points from 0.
 
     Null roles, texts and lists are empty. Null is a conversation like any other, and null turns come
     last. Rows that tie on ``turn`` all stay, ordered by role and parts. Other columns are ignored, and
     an empty table gives no rows.
     """
-    in_segment = Window.partitionBy("conv_id", "segment")
-    role = F.coalesce(F.col("role"), F.lit(""))
+    in_section = Window.partitionBy(*_SEGMENT, "section")
+    role = F.coalesce(F.col("role"), F.lit("")).alias("role")
+    parts = F.coalesce(F.col("parts"), F.array()).alias("parts")
     segment = F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(2**63 - 1))
-    placed_turns = turns.select("conv_id", segment.alias("segment"), "turn", role.alias("role"), "parts")
-    in_order = in_segment.orderBy("turn", "role", "parts")
-    numbered = placed_turns.withColumn("number", F.row_number().over(in_order))
+    placed_turns = turns.select("conv_id", segment.alias("segment"), "turn", role, parts)
+    number = F.row_number().over(in_section.orderBy(*_TURN_ORDER))
+    numbered = _with_sections(placed_turns, turns_per_segment).withColumn("number", number)
     opening = F.concat(F.lit('<turn role="'), _escape(F.col("role"), _ROLE_ESCAPES), F.lit('">'))
     body = F.coalesce(F.transform("parts", lambda part: visitor.visit(part)), F.array())
     first, last = (F.array(_piece(marker, "marker")) for marker in (opening, F.lit(_TURN_END)))
     each_piece = F.posexplode(F.concat(first, body, last)).alias("order", "piece")
-    pieces = numbered.select("conv_id", "segment", "number", "role", each_piece).select(
+    pieces = numbered.select(*_SEGMENT, "section", "number", "role", each_piece).select(
         "*", "piece.*", F.length("piece.text").cast("long").alias("length")
     )
-    so_far = in_segment.orderBy("number", "order").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_section.orderBy("number", "order").rowsBetween(Window.unboundedPreceding, 0)
     placed = pieces.withColumn("start", F.sum("length").over(so_far) - F.col("length"))
 
     def listed(chosen: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(chosen, F.struct("start", *fields))))
 
     is_trained = (F.col("kind") == "text") & (F.col("role") == TRAINED_ROLE) & (F.col("length") > 0)
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy(*_SEGMENT, "section").agg(
         F.array_join(listed(F.lit(True), "text")["text"], "").alias("text"),
         listed(is_trained, "length").alias("loss_spans"),
         listed(F.col("tokens").isNotNull(), "kind", "uri", "tokens").alias("attachments"),
@@ -137,6 +146,21 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return _unescape(F.array_join(stretches, ""))
 
 
+def _with_sections(turns: DataFrame, most_rows: int) -> DataFrame:
+    """Add ``section``. The rows of crowded segments are ranked across tasks; a tag spreads even copies."""
+    only_section = F.lit(0).cast("long")
+    crowded = materialize(turns.groupBy(*_SEGMENT).count().where(F.col("count") > most_rows))
+    if not crowded.row_count:
+        return turns.withColumn("section", only_section)
+    totals = with_running_totals(crowded, _SEGMENT, {"so_far": F.col("count")})
+    firsts = totals.select(*_SEGMENT, (F.col("so_far") - F.col("count")).alias("first_rank"))
+    marked = lookup(turns, crowded.derive(firsts), _SEGMENT, "left", match_nulls=True)
+    tied = with_row_tags(marked.where(F.isnotnull("first_rank")), "tag")
+    ranked = with_dense_key(tied, "rank", [*_SEGMENT, *_TURN_ORDER, "tag"])
+    cut = ranked.select(*turns.columns, F.expr(f"(rank - first_rank) div {most_rows:d}").alias("section"))
+    return cut.union(marked.where(F.isnull("first_rank")).select(*turns.columns, only_section))
+
+
 def _piece(text: Column, kind: str, uri: Column | None = None, tokens: Column | None = None) -> Column:
     return F.struct(
         text.alias("text"),

@@ -161,12 +161,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     read_back = segments.select(
         "conv_id",
         "segment",
+        "section",
         read_turns(F.col("text")).alias("turns"),
         read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
         F.length("text").alias("chars"),
     )
     whole = read_back.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("segment", "turns", "loss"))).alias("parts"),
+        F.sort_array(F.collect_list(F.struct("segment", "section", "turns", "loss"))).alias("parts"),
         F.sum("chars").alias("formatted_chars"),
     )
     all_turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")

@@ -87,6 +87,35 @@ def test_a_long_conversation_is_formatted_in_segments_without_python(spark):
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
+def test_tied_and_null_turns_are_cut_into_sections_that_make_the_same_text(spark, nothing_is_small):
+    draw = random.Random(2)
+    sound = [{"type": "audio", "seconds": float("nan")}, None]
+    contents = [None, [], sound, *([{"text": f"<{number}"}] for number in range(40))]
+    rows = [(1, 7, "assistant", [{"text": "a copy"}])] * 300 + [(2, turn, "user", None) for turn in range(5)]
+    for conv_id, turn in [(1, 7), (1, 8), (1, None), (None, None)] * 80:
+        rows.append((conv_id, turn, draw.choice(["user", "assistant", None]), draw.choice(contents)))
+    turns = frame(spark, rows, TYPED)
+
+    def texts(formatted):
+        ordered = sorted(formatted, key=lambda row: (row.segment, row.section))
+        return {key: "".join(row.text for row in ordered if row.conv_id == key) for key in (None, 1, 2)}
+
+    sections = format_conversations(turns, turns_per_segment=20).withColumn("task", F.spark_partition_id())
+    found = sections.collect()
+    assert texts(found) == texts(format_conversations(turns, turns_per_segment=1000).collect())
+    assert max(row.text.count("</turn>") for row in found) == 20
+    hot = [row for row in found if (row.conv_id, row.segment) == (1, 0)]
+    assert sorted(row.section for row in hot) == list(range(23)) and len({row.task for row in hot}) > 2
+    assert "Python" not in executed_plan(sections)
+
+
+def test_digests_keep_the_order_of_sections(spark):
+    texts = sorted(str(number) for number in range(700))
+    turns = frame(spark, [(1, None, "assistant", text) for text in texts[::-1]], PLAIN)
+    (found,) = chat_digests(turns).collect()
+    assert (found.n_turns, found.loss_sha256) == (700, sha256("".join(texts)))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert chat_digests(frame(spark, [], PLAIN)).isEmpty()
 
