@@ -60,6 +60,11 @@ def search_in_blocks(
     )
     schema = f"query_id long, vec_id long, score {score_type}"
     found = map_batches(cells.sortWithinPartitions("is_query"), partial(_search_cell, search), schema)
+    return best_ranked(found, k, highest_first)
+
+
+def best_ranked(found: DataFrame, k: int, highest_first: bool) -> DataFrame:
+    """Merge the tasks' answers into each query's best ``k``, ties to smaller ids."""
     by_score = F.desc("score") if highest_first else F.asc("score")
     best_first = Window.partitionBy("query_id").orderBy(by_score, "vec_id")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")

@@ -4,6 +4,9 @@ It follows Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and Opt
 Distance" (2015). A hash rotates a vector by three sign flips and Hadamard transforms and names the
 signed axis that lies nearest. A query also probes the axes that came next, and all rows met in any
 table are reranked by their exact distances.
+
+Few queries visit every shard of rows, which moves each row once. Many queries on many shards are routed
+instead: a row goes to its bucket in each table, and a query only to the buckets that it probes.
 """
 
 from __future__ import annotations
@@ -20,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, is_finite
-from starwright.llm.block_search import SHARD_ROWS, Found, least, matrix_of, search_in_blocks
-from starwright.llm.tasks import Batches, list_array, map_batches, map_column, ranges
+from starwright.llm.block_search import SHARD_ROWS, Found, matrix_of, search_in_blocks
+from starwright.llm.bucket_search import nearest_in_buckets, rerank
+from starwright.llm.tasks import Batches, list_array, map_batches, map_column, offsets_of, ranges, store
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,7 @@ MOST_HASHES = 3
 
 _FLIPS = 3
 _ROTATED_VALUES = 2**20
+_PROBES_PER_BATCH = 2**20
 # Working out a probe and looking it up costs about as much as reranking so many rows.
 _PROBE_COST = 16
 
@@ -56,6 +61,11 @@ class CrossPolytopeHasher:
         """The number of keys in one table."""
         return (2 * self.width) ** self.hashes
 
+    @property
+    def table_starts(self) -> np.ndarray:
+        """What to add to each table's keys so that no two tables share a bucket."""
+        return np.arange(self.tables) * self.buckets
+
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's key in each table."""
         parts = []
@@ -111,9 +121,9 @@ class ShardTables:
     """The hash tables of one shard."""
 
     def __init__(self, hasher: CrossPolytopeHasher, vectors: np.ndarray, keys: np.ndarray) -> None:
-        self._vectors = vectors
+        self.vectors = vectors
         self._wider_spans = [(2 * hasher.width) ** count for count in range(1, hasher.hashes + 1)]
-        self._table_starts = np.arange(hasher.tables) * hasher.buckets
+        self._table_starts = hasher.table_starts
         entries = (keys + self._table_starts).ravel()
         order = np.argsort(entries)
         self._entries, self._rows = entries[order], order // hasher.tables
@@ -134,14 +144,6 @@ class ShardTables:
     def _rows_between(self, firsts: np.ndarray, span: int) -> np.ndarray:
         return self._rows[ranges(*np.searchsorted(self._entries, [firsts, firsts + span]))]
 
-    def rerank(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest of the rows, ties to earlier ones, and their Euclidean distances."""
-        differences = self._vectors[rows]
-        differences -= query
-        distances = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-        best = least(distances, k)
-        return rows[best], distances[best]
-
 
 @dataclass(frozen=True)
 class Tuning:
@@ -151,6 +153,10 @@ class Tuning:
     probes: int
     share: float
 
+    def favours_routing(self, queries: int, rows: int, shard_rows: int) -> bool:
+        """Whether going to the buckets shuffles fewer vectors than sending each query to each shard."""
+        return self.hasher.tables * (rows + queries * self.probes) < rows + queries * rows / shard_rows
+
     @classmethod
     def cheapest(
         cls,
@@ -193,6 +199,7 @@ def nearest_neighbours(
     hashes: int | None = None,
     target_recall: float = TARGET_RECALL,
     shard_rows: int = SHARD_ROWS,
+    routed: bool | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and the distance ``score``.
 
@@ -200,6 +207,8 @@ def nearest_neighbours(
     neighbours of up to 128 queries, and the ``hashes`` per key and the probes are the cheapest with which
     those reach ``target_recall``, as judged on up to 2,048 rows. Close neighbours thus get small buckets.
     A query that has met fewer than ``k`` rows of a shard probes wider. An empty table gives no rows.
+    ``routed`` says whether probes go to their buckets' tasks; by default, whichever shuffles less is done.
+    Either way a query meets every row of every bucket that it probes.
 
     Ties go to the smaller id, and rows with the query's own id are left out. A repeated row is a
     candidate twice; a repeated query is asked once. Shorter vectors count as filled with zeros. Null
@@ -212,16 +221,50 @@ def nearest_neighbours(
         has_direction = F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0)
         return typed.toDF("id", "vector").where(F.col("id").isNotNull() & has_direction)
 
+    if k < 1:
+        raise ValueError("k must be at least 1")
     queries, rows = usable(queries), usable(rows)
     both = rows.withColumn("is_row", F.lit(True)).unionByName(queries.withColumn("is_row", F.lit(False)))
-    row_count, dimension = both.agg(F.count_if("is_row"), F.max(F.size("vector"))).first()
+    sizes = both.agg(F.count_if(~F.col("is_row")), F.count_if("is_row"), F.max(F.size("vector")))
+    query_count, row_count, dimension = sizes.first()
     choices = range(1, MOST_HASHES + 1) if hashes is None else [hashes]
     hashers = [CrossPolytopeHasher(dimension or 1, tables, count) for count in choices]
     tuning = _tune(queries, rows, k, min(row_count, shard_rows), hashers, target_recall)
     log.info("%s", tuning)
     indexed = map_column(rows, "vector", partial(_hash_rows, tuning.hasher), "keys array<long>", rows.columns)
     search = partial(_search_shard, tuning, k)
-    return search_in_blocks(queries, indexed, row_count, search, k, "double", False, shard_rows)
+
+    def in_every_shard(asked: DataFrame) -> DataFrame:
+        return search_in_blocks(asked, indexed, row_count, search, k, "double", False, shard_rows)
+
+    if routed is None:
+        routed = tuning.favours_routing(query_count, row_count, shard_rows)
+    if not routed:
+        return in_every_shard(queries)
+    found = store(rows.sparkSession, lambda: _route(queries, indexed, tuning, k, shard_rows)).df
+    answered = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = store(rows.sparkSession, lambda: queries.join(answered.hint("merge"), "id", "left_anti"))
+    if not short.row_count:
+        return found
+    asked_again = short.df.select(F.col("id").alias("query_id")).distinct()
+    return found.join(asked_again.hint("merge"), "query_id", "left_anti").union(in_every_shard(short.df))
+
+
+def _route(queries: DataFrame, indexed: DataFrame, tuning: Tuning, k: int, cell_rows: int) -> DataFrame:
+    buckets = F.transform("keys", lambda key, table: key + table.cast("long") * tuning.hasher.buckets)
+    distinct = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    schema = "id long, vector array<double>, buckets array<long>"
+    asked = map_batches(distinct, partial(_probe, tuning), schema)
+    return nearest_in_buckets(asked, indexed.select("id", "vector", buckets.alias("buckets")), k, cell_rows)
+
+
+def _probe(tuning: Tuning, batches: Batches) -> Iterator[Sequence]:
+    hasher = tuning.hasher
+    step = max(1, _PROBES_PER_BATCH // (hasher.tables * tuning.probes))
+    for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+        probed = hasher.probes(matrix_of(part["vector"], hasher.dimension), tuning.probes)
+        buckets = [(keys + hasher.table_starts[:, None]).ravel() for keys in probed]
+        yield *part.columns, list_array(np.concatenate(buckets), offsets_of(list(map(len, buckets))))
 
 
 def _tune(
@@ -273,4 +316,4 @@ def _search_shard(
         for query_id, query, probes in zip(
             batch["id"].to_numpy(), vectors, hasher.probes(vectors, tuning.probes)
         ):
-            yield query_id, *tables.rerank(query, tables.candidates(probes, ids != query_id, k), k)
+            yield query_id, *rerank(tables.vectors, query, tables.candidates(probes, ids != query_id, k), k)

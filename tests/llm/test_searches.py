@@ -10,6 +10,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from starwright.llm import block_search, queries, queries_sql
+from starwright.llm.bucket_search import into_cells, nearest_in_buckets
 from starwright.llm.cross_polytope import (
     CrossPolytopeHasher,
     ShardTables,
@@ -128,20 +129,51 @@ def test_close_neighbours_are_found_among_few_candidates():
     assert np.mean([np.isin(wanted, rows) for wanted, rows in zip(nearest[100:], met)]) >= 0.9
 
 
-def test_recall_holds_for_vectors_of_any_length(spark):
+def test_routed_probes_meet_exactly_the_rows_of_their_buckets(spark, nothing_is_small):
+    draw = np.random.default_rng(4)
+
+    def with_buckets(ids):
+        return [(n, draw.integers(0, 3, 3).tolist(), [n % 2 * n % 7, 10 + n % 11, 30 + n]) for n in ids]
+
+    rows, asked = with_buckets(range(150)) * 2, [*with_buckets(range(0, 400, 3)), (999, [1], [-1])]
+    schema = "id long, vector array<double>, buckets array<long>"
+    found = nearest_in_buckets(frame(spark, asked, schema), frame(spark, rows, schema), 5, cell_rows=60)
+    wanted = []
+    for query_id, query, buckets in asked:
+        met = [row[:2] for row in rows if set(buckets) & set(row[2])]
+        wanted += brute_force([(query_id, query)], met, 5, lambda a, b: np.linalg.norm(np.subtract(a, b)))
+    assert_same_rows(rows_of(found), wanted)
+
+
+def test_only_a_crowded_bucket_is_cut_into_cells(spark):
+    entries = spark.range(9000).selectExpr("id AS tag", "id % 2 = 0 AS is_query")
+    cells = into_cells(entries.withColumn("bucket", F.expr("if(tag < 3000, 0, tag)")), 500)
+    assert cells.groupBy("cell", "is_query").count().agg(F.max("count")).first()[0] < 600
+    assert cells.count() == 6000 + 3 * 3000
+
+
+def test_routing_is_chosen_once_the_shards_outnumber_the_probes():
+    tuning = Tuning(CrossPolytopeHasher(64, 32, 2), probes=4, share=0.001)
+    assert not tuning.favours_routing(10**4, 10**6, 65_536) and not tuning.favours_routing(10, 10**10, 65_536)
+    assert tuning.favours_routing(10**8, 10**10, 65_536)
+
+
+@pytest.mark.parametrize("routed", [False, True])
+def test_recall_holds_for_vectors_of_any_length(spark, routed):
     draw = np.random.default_rng(3)
     rows = list(enumerate((draw.normal(0.3, 1, (3000, 20)) * draw.uniform(0.2, 3, (3000, 1))).tolist()))
     table = frame(spark, rows, "vec_id long, embedding array<double>")
-    found = rows_of(nearest_neighbours(table.where("vec_id < 60"), table))
+    found = rows_of(nearest_neighbours(table.where("vec_id < 60"), table, routed=routed))
     assert len(found) == 600 and recall(found, list(brute_force(rows[:60], rows, 10, math.dist))) >= 0.9
     assert all(math.isclose(score, math.dist(rows[a][1], rows[b][1])) for a, _, b, score in found)
 
 
-def test_few_rows_are_all_returned_with_ties_to_smaller_ids(spark):
+@pytest.mark.parametrize("routed", [False, True])
+def test_few_rows_are_all_returned_with_ties_to_smaller_ids(spark, routed):
     rows = [(0, [1.0, 0.0]), (3, [0.0, 1.0]), (2, [0.0, -1.0]), (2, [0.0, -1.0]), (1, [-1.0]), (4, [1.0])]
     unusable = [(None, [1.0]), *enumerate([None, [], [0.0, 0.0], [1.0, None], [NAN], [INFINITY]], 5)]
     table = frame(spark, rows + unusable, "vec_id long, embedding array<float>").selectExpr("*", "1 AS keys")
-    found = nearest_neighbours(table.where("vec_id = 0 OR vec_id > 4"), table, tables=1)
+    found = nearest_neighbours(table.where("vec_id = 0 OR vec_id > 4"), table, tables=1, routed=routed)
     wanted = [(4, 0.0), (2, 2**0.5), (2, 2**0.5), (3, 2**0.5), (1, 2.0)]
     assert_same_rows(rows_of(found), [(0, rank, *row) for rank, row in enumerate(wanted, 1)])
 
@@ -149,6 +181,7 @@ def test_few_rows_are_all_returned_with_ties_to_smaller_ids(spark):
 def test_empty_tables_give_no_results(spark):
     empty = frame(spark, [], "vec_id long, embedding array<float>, weights array<long>")
     assert nearest_neighbours(empty, empty).isEmpty() and top_inner_products(empty, empty).isEmpty()
+    assert nearest_neighbours(empty, empty, routed=True).isEmpty()
 
 
 def test_the_neighbour_job_finds_nine_in_ten(spark, sample_dir):
