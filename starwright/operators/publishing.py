@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.operators.quality import report_row_checks
+from starwright.operators.quality import QualityCheckError, report_row_checks
 from starwright.operators.schema import literal_rows
 from starwright.operators.star import Star, StarModel, build_star, open_star
+from starwright.operators.star_changes import Gate
 from starwright.session import concurrently
 from starwright.sources.files import join_path, matching_paths, path_exists
 from starwright.sources.manifests import Manifest, commit, fresh_name, read_manifest
@@ -41,10 +42,13 @@ class PublishedStar:
         """Whether any edition has been published."""
         return read_manifest(self.spark, self.root).number > 0
 
-    def publish(self, write: Callable[[str], Star], *, strict: bool = False) -> Star:
+    def publish(
+        self, write: Callable[[str], Star], *, strict: bool = False, gates: Sequence[Gate] = ()
+    ) -> Star:
         """Let ``write`` store a star in the folder that it is given, check it, and make it the current one.
 
         Each table's row count is logged. With ``strict``, an empty table raises and nothing changes.
+        So does an objection by any of the ``gates``, which see the current star and the new one.
         """
         if path_exists(self.spark, table_path(self.root, self.model.fact_table)):
             raise FileExistsError(f"{self.root} holds a star stored in place, which would go stale unseen")
@@ -52,6 +56,9 @@ class PublishedStar:
         folder = fresh_name(f"{_EDITION}-{base.number + 1}")
         star = write(join_path(self.root, folder))
         rows = report_row_checks(star.tables(), strict=strict)
+        current = self.open(base.number) if gates and base.number else None
+        if objections := [objection for gate in gates for objection in gate(current, star)]:
+            raise QualityCheckError(f"{folder} is not published: {'; '.join(objections)}")
         sizes = {name: [table.row_count, table.byte_count] for name, table in star.dimensions.items()}
         self._commit(base, {"folder": folder, "rows": rows, "sizes": sizes})
         return star
@@ -114,11 +121,17 @@ def store_star(
     *,
     publish: bool = False,
     strict: bool = False,
+    gates: Sequence[Gate] = (),
 ) -> Star:
     """:func:`build_star`, as a new edition if ``publish`` is set or ``root`` already has editions.
 
-    With ``strict``, an edition with an empty table is not published.
+    With ``strict``, an edition with an empty table is not published, nor is one that any of the ``gates``
+    objects to. Gates need editions: a build in place has replaced the earlier star before it can be judged.
     """
     published = PublishedStar(staged.df.sparkSession, model, root)
     build = partial(build_star, model, staged, listed)
-    return published.publish(build, strict=strict) if publish or published.exists() else build(root)
+    if publish or published.exists():
+        return published.publish(build, strict=strict, gates=gates)
+    if gates:
+        raise ValueError("gates can hold back only a star that is published")
+    return build(root)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +18,7 @@ from starwright.operators.quality import report_row_checks
 from starwright.operators.recode import rename_columns, translate_values
 from starwright.operators.schema import apply_schema
 from starwright.operators.star import Star
+from starwright.operators.star_changes import Gate
 from starwright.plans.inputs import (
     BATCH_CELLS,
     BATCH_COLUMNS,
@@ -78,6 +80,7 @@ def build_star_from_csv(
     strict: bool = False,
     multi_line: bool = False,
     publish: bool = False,
+    gates: Sequence[Gate] = (),
 ) -> CsvBuild:
     """Take raw batch and country CSV files to a cleaned, translated, stored and checked star.
 
@@ -85,7 +88,7 @@ def build_star_from_csv(
     lines are stored as ``batch_lines`` and ``country_lines``, with the malformed ones set apart.
     A second run replaces them all. With ``strict``, an empty star table raises an error. With
     ``multi_line``, a quoted cell of a batch file may hold line breaks. With ``publish``, readers keep
-    the earlier star until the new one is whole and has passed its check.
+    the earlier star until the new one is whole and has passed its check and the ``gates``.
     """
     with scratch_scope():
         (batches, batch_report), (countries, country_report) = concurrently(
@@ -94,7 +97,9 @@ def build_star_from_csv(
             lambda: _stage_country_file(spark, country_path, output_root),
         )
         members = {COUNTRIES.table: country_members(with_country_groups(countries.df))}
-        star = store_star(SCHOLARSHIP_STAR, batches, members, output_root, publish=publish, strict=strict)
+        star = store_star(
+            SCHOLARSHIP_STAR, batches, members, output_root, publish=publish, strict=strict, gates=gates
+        )
     row_counts = report_row_checks(star.tables(), strict=strict)
     return CsvBuild(star, row_counts, batch_report, country_report)
 
@@ -108,6 +113,7 @@ def build_star_from_export(
     *,
     set_aside: bool = False,
     publish: bool = False,
+    gates: Sequence[Gate] = (),
 ) -> DataFrame:
     """Store the star of a dataframe's CSV export, and return its facts with their records' remarks.
 
@@ -115,7 +121,8 @@ def build_star_from_export(
     ``remarks``. Quoted cells may span lines, and a size that is no number counts as missing. Each
     name in ``countries`` is one member. The remarks are returned as read, uncleaned. A malformed
     record stops the build before it writes; with ``set_aside``, it goes to ``malformed_records``.
-    With ``publish``, readers keep the earlier star until the new one is whole and has rows.
+    With ``publish``, readers keep the earlier star until the new one is whole, has rows and has passed
+    the ``gates``.
     """
     read = partial(_exported_records, spark, export_path, output_root if set_aside else None)
     records = materialize_step(spark, read, bad_cells=sum_or_zero("bad_cells"))
@@ -126,7 +133,9 @@ def build_star_from_export(
         cleaned = clean(records.df, BATCH_CELLS, "record_id")
         translated = translate_values(cleaned.df.select("record_id", *BATCH_COLUMNS), values)
         staged = materialize(apply_schema(translated, STAGED_BATCH_SCHEMA))
-        star = store_star(TRACEABLE_STAR, staged, members, output_root, publish=publish, strict=True)
+        star = store_star(
+            TRACEABLE_STAR, staged, members, output_root, publish=publish, strict=True, gates=gates
+        )
     report_row_checks(star.tables())
     remarked = drop_empty_rows(records.df, ["remarks", "spare"]).select("record_id", "remarks", "spare")
     return star.joined().join(remarked, "record_id", "left").select(

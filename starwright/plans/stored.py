@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from starwright.functions.cells import nan_to_null, sum_or_zero
+from starwright.functions.cells import is_finite, nan_to_null, sum_or_zero
 from starwright.operators.clustering import write_clustered
 from starwright.operators.lookup import lookup
 from starwright.operators.mart import Mart, Section, write_mart
@@ -19,6 +19,7 @@ from starwright.operators.recode import translate_values
 from starwright.operators.repair import old_name, repair_star
 from starwright.operators.schema import apply_schema
 from starwright.operators.star import Star, open_star
+from starwright.operators.star_changes import CHANGES, fact_changes
 from starwright.operators.yearly_star import YearlyStar
 from starwright.plans.inputs import (
     ACADEMIC_YEARS,
@@ -34,6 +35,7 @@ from starwright.plans.star import (
     SPECIALIZATIONS,
     TRACEABLE_STAR,
     batches_by_sex,
+    build_scholarship_star,
     country_report,
     finite_students,
     open_scholarship_star,
@@ -111,6 +113,21 @@ def star_repair(
     return repaired.joined().select(*keys, "country_name", "spec_desc", *_FACT_VALUES)
 
 
+def star_rebuild_changes(spark: SparkSession, data_dir: str, star_root: str | None = None) -> DataFrame:
+    """Show what a rebuild from the loaded tables would change in a stored star, by country and year.
+
+    Facts are the same if they agree in their members' names and their own values, whatever their ids.
+    Each country and year of either star has its facts that are kept, removed and added, and their finite
+    students. The new star is built in scratch, and the given one is only read.
+    """
+    changes = fact_changes(given_star(spark, data_dir, star_root), build_scholarship_star(spark, data_dir))
+    size = F.when(is_finite(F.col("student_count")), F.col("student_count").cast("double"))
+    return changes.groupBy("country_name", "academic_year").agg(
+        *(F.sum(change).alias(f"facts_{change}") for change in CHANGES),
+        *(sum_or_zero(size * F.col(change)).alias(f"students_{change}") for change in CHANGES),
+    )
+
+
 def fact_clustered_write(
     spark: SparkSession,
     data_dir: str,
@@ -189,4 +206,13 @@ def _apart_from(spark: SparkSession, star_root: str | None, output_root: str | N
     return root
 
 
-JOBS = (stored_star_report, star_year_reload, star_repair, fact_clustered_write, specialization_report_mart)
+JOBS = (
+    stored_star_report,
+    star_year_reload,
+    star_repair,
+    star_rebuild_changes,
+    fact_clustered_write,
+    specialization_report_mart,
+)
+# These read the loaded tables even when they are given a star.
+RELOADING_JOBS = (star_year_reload, star_rebuild_changes)

@@ -1,6 +1,7 @@
 """What the jobs on a stored star return, in plain DuckDB SQL."""
 
-from starwright.plans.staging_sql import GROUP_NAMES, RECORDS, SEVEN_COLUMNS, translated
+from starwright.plans.staging_sql import GROUP_NAMES, RECORDS, SEVEN_COLUMNS, each, translated
+from starwright.plans.star_sql import STAR
 
 _VALUES = "academic_year, educational_level, sex, student_count"
 _FACTS = """facts AS (
@@ -89,3 +90,26 @@ SPECIALIZATION_REPORT_MART = """
     FROM (SELECT DISTINCT * FROM stored_specializations)
     LEFT JOIN totals USING (spec_id) LEFT JOIN leaders USING (spec_id)
 """
+
+_CHANGES = ("kept", "removed", "added")
+_STUDENTS = "coalesce(sum(student_count) FILTER (fate = '{0}' AND isfinite(student_count)), 0)"
+
+STAR_REBUILD_CHANGES = f"""
+    WITH {_FACTS}, {STAR},
+    earlier AS (
+        SELECT country_name, spec_desc, {_VALUES}
+        FROM facts JOIN stored_countries USING (country_id) JOIN stored_specializations USING (spec_id)
+    ),
+    later AS (
+        SELECT country_name, spec_desc, {_VALUES}
+        FROM scholarships JOIN countries USING (country_id) JOIN specializations USING (spec_id)
+    ),
+    fates AS (
+        SELECT 'kept' AS fate, * FROM (FROM earlier INTERSECT ALL FROM later)
+        UNION ALL SELECT 'removed', * FROM (FROM earlier EXCEPT ALL FROM later)
+        UNION ALL SELECT 'added', * FROM (FROM later EXCEPT ALL FROM earlier)
+    )
+    SELECT country_name, academic_year, {each("count(*) FILTER (fate = '{0}') AS facts_{0}", _CHANGES)},
+           {each(_STUDENTS + " AS students_{0}", _CHANGES)}
+    FROM fates GROUP BY ALL
+"""
