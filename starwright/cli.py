@@ -9,16 +9,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starwright.operators.consensus import Consensus
 from starwright.operators.dependencies import discover_dependencies
 from starwright.operators.growing_star import GrowingStar
+from starwright.operators.inclusions import discover_inclusions
 from starwright.operators.integrity import check_integrity
 from starwright.operators.mart import open_mart
 from starwright.operators.profiling import profile
 from starwright.operators.publishing import PublishedStar
+from starwright.operators.star_changes import Gate, LosesAtMost, compare_stars, has_sound_keys
 from starwright.plans import (
     audits,
     cleaning,
     comparisons,
+    constraints,
     deliveries,
     estimates,
     figures,
@@ -44,10 +48,14 @@ from starwright.streaming.runner import Feed
 RESULTS = "results"
 SHOWN_ROWS = 50
 
+# A record's place in an export can shift while its batch stays the same.
+_POSITIONS = ("record_id",)
+
 _JOB_MODULES = (
     audits,
     cleaning,
     comparisons,
+    constraints,
     deliveries,
     estimates,
     figures,
@@ -110,6 +118,21 @@ def _dependencies(arguments: argparse.Namespace) -> None:
     _deliver(discover_dependencies(table, arguments.allow), "dependencies", arguments.output)
 
 
+def _exceptions(arguments: argparse.Namespace) -> None:
+    table = read_csv(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
+    consensus = Consensus.of(table, arguments.determinant, arguments.dependents)
+    if arguments.mend:
+        _deliver(consensus.mended(), "mended", arguments.output)
+    else:
+        _deliver(consensus.exceptions(arguments.keep), "exceptions", arguments.output)
+
+
+def _references(arguments: argparse.Namespace) -> None:
+    spark = cluster_session()
+    tables = {path: read_csv(spark, path, multi_line=arguments.multi_line) for path in arguments.csv}
+    _deliver(discover_inclusions(tables, arguments.allow), "references", arguments.output)
+
+
 def _audit(arguments: argparse.Namespace) -> None:
     found = malformed_records(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
     _deliver(found, deliveries.MALFORMED_RECORDS, arguments.output)
@@ -127,6 +150,7 @@ def _build(arguments: argparse.Namespace) -> None:
         strict=True,
         multi_line=arguments.multi_line,
         publish=not arguments.in_place,
+        gates=_gates(arguments),
     )
 
 
@@ -134,10 +158,23 @@ def _build_from_export(arguments: argparse.Namespace) -> None:
     spark = cluster_session()
     countries = read_input(spark, arguments.data, "country_stats")
     values = read_value_dictionary(spark, arguments.data)
-    options = {"set_aside": arguments.set_aside, "publish": not arguments.in_place}
+    options = {
+        "set_aside": arguments.set_aside,
+        "publish": not arguments.in_place,
+        "gates": _gates(arguments),
+    }
     deliveries.build_star_from_export(spark, arguments.export, countries, values, arguments.output, **options)
 
 
+def _gates(arguments: argparse.Namespace) -> list[Gate]:
+    gates: list[Gate] = [has_sound_keys] if arguments.sound_keys else []
+    if arguments.most_lost is not None:
+        gates.append(LosesAtMost(arguments.most_lost, per=["academic_year"], ignore=_POSITIONS))
+    if gates and arguments.in_place:
+        raise SystemExit("--most-lost and --sound-keys cannot hold back a build --in-place")
+    return gates
+
+
 def _report(arguments: argparse.Namespace) -> None:
     report = stored.report_on_star(star.open_scholarship_star(cluster_session(), arguments.star))
     _deliver(report, "report", arguments.output)
@@ -147,7 +184,10 @@ def _editions(arguments: argparse.Namespace) -> None:
     published = PublishedStar(cluster_session(), star.SCHOLARSHIP_STAR, arguments.star)
     if arguments.restore is not None:
         published.restore(arguments.restore)
-    if arguments.expired is None:
+    if arguments.compare:
+        for table in compare_stars(*map(published.open, arguments.compare), _POSITIONS).collect():
+            print(f"{table.table_name}: {table.kept} kept, {table.removed} removed, {table.added} added")
+    elif arguments.expired is None:
         for edition in published.editions().collect():
             print(f"{edition.edition} {edition.published_at} {edition.folder} {edition.rows}")
     else:
@@ -170,7 +210,7 @@ def _run(arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := sorted(options.keys() - accepted.keys()):
         raise SystemExit(f"{arguments.job} takes no {' or '.join(unknown)}")
-    if arguments.data is None and (arguments.star is None or "year" in accepted):
+    if arguments.data is None and (arguments.star is None or job in stored.RELOADING_JOBS):
         raise SystemExit(f"{arguments.job} needs --data")
     if "output_root" in accepted:
         options["output_root"] = arguments.output
@@ -224,6 +264,23 @@ def _parser() -> argparse.ArgumentParser:
     depend.add_argument("--output", help=result_help)
     depend.set_defaults(command=_dependencies)
 
+    differ = commands.add_parser("exceptions", help="list or mend the CSV cells that break a dependency")
+    differ.add_argument("csv", help="CSV file, or a folder of files with the same header")
+    differ.add_argument("--determinant", nargs="+", required=True, help="columns that form the groups")
+    differ.add_argument("--dependents", nargs="+", required=True, help="columns that a group should agree in")
+    differ.add_argument("--keep", nargs="+", default=[], help="further columns to list, such as an id")
+    differ.add_argument("--mend", action="store_true", help="return all rows with their majority's values")
+    differ.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
+    differ.add_argument("--output", help=result_help)
+    differ.set_defaults(command=_exceptions)
+
+    refer = commands.add_parser("references", help="find the columns on which any CSV tables can be joined")
+    refer.add_argument("csv", nargs="+", help="one CSV file or folder per table")
+    refer.add_argument("--allow", type=int, default=0, help="percentage of cells without a match")
+    refer.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
+    refer.add_argument("--output", help=result_help)
+    refer.set_defaults(command=_references)
+
     audit = commands.add_parser("audit", help="list the malformed records of any CSV files")
     audit.add_argument("csv", help="CSV file, or a folder of files with headers of their own")
     audit.add_argument("--multi-line", action="store_true", help="quoted cells may hold line breaks")
@@ -247,6 +304,11 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--in-place", action="store_true", help=in_place_help)
     export.set_defaults(command=_build_from_export)
 
+    lost_help = "do not publish if an academic year would lose over this percentage of its facts"
+    for gated in (build, export):
+        gated.add_argument("--most-lost", type=float, metavar="PERCENT", help=lost_help)
+        gated.add_argument("--sound-keys", action="store_true", help="do not publish if `check` would fail")
+
     report = commands.add_parser("report", help="check, count and list a stored star; it is only read")
     report.add_argument("--star", required=True, help="root folder of the star")
     report.add_argument("--output", help=result_help)
@@ -256,6 +318,7 @@ def _parser() -> argparse.ArgumentParser:
     editions.add_argument("--star", required=True, help="root folder of the star")
     editions.add_argument("--restore", type=int, metavar="N", help="make edition N the current one again")
     editions.add_argument("--expired", type=int, metavar="KEEP", help="list folders beyond the last KEEP")
+    editions.add_argument("--compare", type=int, nargs=2, metavar="N", help="count changes between editions")
     editions.set_defaults(command=_editions)
 
     compact = commands.add_parser("compact", help="merge the small files of a star that grows load by load")
