@@ -2,7 +2,8 @@
 
 The root fork deals the rows into branches, and a large branch is cut into shards. Each shard's subtree
 is built once and stored in the shared folder. An anchor is sent only to the branches that the root's
-ranges cannot rule out, where it meets the subtree together with a bounded block of other anchors.
+ranges cannot rule out, where it meets the subtree together with a bounded block of other anchors. A
+subtree travels once for each block of its own visitors, and not at all if it has none.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from starwright.llm.gnat import (
 )
 from starwright.llm.integer_vectors import SCORE_LIMIT, checked_score, is_complete
 from starwright.llm.tasks import Batches, list_array, map_batches, map_column, offsets_of, owners, store
-from starwright.sources.tables import SizedTable
+from starwright.operators.lookup import lookup
 
 POSITIVES, NEGATIVES = 5, 10
 LEAST_PERCENT, MOST_PERCENT = 30, 90
@@ -82,13 +83,13 @@ def mine_hard_negatives(
 
     def mine() -> DataFrame:
         least = F.min(F.struct("label", "vector")).alias("least")
-        asked = store(spark, lambda: usable(anchors).groupBy("id").agg(least).select("id", "least.*"))
+        asked = store(spark, lambda: usable(anchors).groupBy("id").agg(least).select("id", "least.*")).df
         tree = SpreadTree.build(usable(rows), shard_components)
         matches = store(spark, partial(_best_of_own_label, tree, asked, positives)).df
         share = F.col("score").cast("decimal(20, 0)") / 100
         window = _window(F.col("rank"), F.ceil(least_percent * share), F.floor(most_percent * share))
         bands = matches.where("score >= 0").groupBy("id").agg(F.collect_list(window).alias("windows"))
-        found = tree.best(asked.derive(asked.df.join(bands, "id")), negatives, same_label=False)
+        found = tree.best(asked.join(bands, "id"), negatives, same_label=False)
         positive = matches.selectExpr("id", "rank AS tag", "row_id AS positive_id", "score AS positive_score")
         return found.join(positive, ["id", "tag"]).select(
             F.col("id").alias("anchor_id"),
@@ -145,19 +146,27 @@ class SpreadTree:
         """Each anchor with every ``shard`` that its windows may reach, or as a ``scout``, with one."""
         route = partial(_route, self.root, self.radius, self.first_shards, scout)
         schema = asked.withColumns(dict.fromkeys(["first", "last"], F.lit(None).cast("array<long>"))).schema
-        routed = map_batches(asked, route, schema)
+        routed = store(asked.sparkSession, lambda: map_batches(asked, route, schema)).df
         branches = routed.select(*asked.columns, F.inline(F.arrays_zip("first", "last")))
         any_shard = F.col("first") + F.pmod(F.xxhash64("id"), F.col("last") - F.col("first") + 1)
         shard = any_shard if scout else F.explode(F.sequence("first", "last"))
         return branches.select(*asked.columns, shard.alias("shard"))
 
-    def best(self, asked: SizedTable, k: int, same_label: bool, scout: bool = False) -> DataFrame:
+    def meetings(self, visits: DataFrame, block_anchors: int) -> tuple[DataFrame, DataFrame]:
+        """The visits, each with a ``block`` within its shard, and a copy of the subtree for each block."""
+        needed = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_anchors).alias("blocks"))
+        blocks = store(visits.sparkSession, lambda: needed)
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        own_block = F.pmod(F.hash("id"), "blocks").alias("block")
+        return (
+            lookup(visits, blocks, "shard").select(*visits.columns, own_block),
+            lookup(self.subtrees, blocks, "shard").select("shard", "subtree", every_block),
+        )
+
+    def best(self, asked: DataFrame, k: int, same_label: bool, scout: bool = False) -> DataFrame:
         """``rank``, ``row_id`` and ``score`` of the ``k`` best rows in each window ``tag`` of each ``id``."""
         width = self.root.splits.shape[1] - 1
-        blocks = max(math.ceil(asked.row_count * width / SHARD_COMPONENTS), 1)
-        anchors = self.visits(asked.df, scout).withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        subtrees = self.subtrees.select("shard", "subtree", every_block.alias("block"))
+        anchors, subtrees = self.meetings(self.visits(asked, scout), math.ceil(SHARD_COMPONENTS / width))
 
         def search(block: pa.Table, subtree: pa.Table) -> pa.Table:
             return _search_subtree(width, k, same_label, block, subtree)
@@ -173,16 +182,16 @@ def _window(tag: Column, lowest: Column, highest: Column) -> Column:
     return F.struct(tag, lowest, highest).cast("struct<tag: long, lowest: long, highest: long>")
 
 
-def _best_of_own_label(tree: SpreadTree, asked: SizedTable, k: int) -> DataFrame:
+def _best_of_own_label(tree: SpreadTree, asked: DataFrame, k: int) -> DataFrame:
     """The best rows of one promising shard give the lower end of a window, which spares most others."""
 
-    def from_score(anchors: DataFrame, lowest: Column) -> SizedTable:
+    def from_score(anchors: DataFrame, lowest: Column) -> DataFrame:
         windows = F.array(_window(F.lit(0), F.coalesce(lowest, F.lit(-SCORE_LIMIT)), F.lit(SCORE_LIMIT)))
-        return asked.derive(anchors.select(*asked.df.columns, windows.alias("windows")))
+        return anchors.select(*asked.columns, windows.alias("windows"))
 
-    scouted = tree.best(from_score(asked.df, F.lit(None)), k, same_label=True, scout=True)
+    scouted = tree.best(from_score(asked, F.lit(None)), k, same_label=True, scout=True)
     floors = scouted.where(F.col("rank") == k).select("id", "score")
-    return tree.best(from_score(asked.df.join(floors, "id", "left"), F.col("score")), k, same_label=True)
+    return tree.best(from_score(asked.join(floors, "id", "left"), F.col("score")), k, same_label=True)
 
 
 def _root_ranges(subtrees: DataFrame, branches: int) -> tuple[np.ndarray, np.ndarray]:

@@ -129,3 +129,14 @@ def test_empty_tables_give_no_rows_and_a_used_score_beyond_64_bits_raises(spark)
 
 def test_the_job_equals_its_sql(spark, sample_dir):
     assert_matches_sql(queries.training_triples(spark, sample_dir), sample_dir, queries_sql.TRAINING_TRIPLES)
+
+
+def test_a_subtree_travels_once_for_each_block_of_its_own_visitors(spark):
+    subtrees = spark.range(50).selectExpr("id AS shard", "binary(string(id)) AS subtree")
+    visits = spark.range(1200).selectExpr("id", "if(id < 1000, 0, 1 + id % 10) AS shard")
+    anchors, sent = SpreadTree(None, 1.0, np.arange(51), subtrees).meetings(visits, 100)
+    cells = sorted([*((0, block) for block in range(10)), *((shard, 0) for shard in range(1, 11))])
+    met = sorted(rows_of(anchors.groupBy("shard", "block").count()))
+    assert sorted(rows_of(sent["shard", "block"])) == [cell[:2] for cell in met] == cells
+    assert max(cell[2] for cell in met) < 130
+    assert anchors["shard", "block"].dtypes == sent["shard", "block"].dtypes
