@@ -69,6 +69,47 @@ reached(doc_id, other) AS (
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
+_ASSIGNMENT = """chosen_{0} AS MATERIALIZED (
+    SELECT vec_id, part, entry, sum((weight - centre) * (weight - centre)) AS distance
+    FROM components JOIN books_{0} USING (place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)"""
+_LLOYD_ROUND = _ASSIGNMENT + """,
+books_{1} AS MATERIALIZED (
+    SELECT entry, place, coalesce(mean, centre) AS centre FROM books_{0} LEFT JOIN (
+        SELECT entry, place, floor(sum(weight) / count(*))::BIGINT AS mean
+        FROM components JOIN chosen_{0} USING (vec_id, part) GROUP BY ALL
+    ) USING (entry, place)
+)"""
+
+VECTOR_CODES = f"""
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS weights
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+components AS (
+    SELECT vec_id, 16 * place // width AS part, place, weight::BIGINT AS weight FROM (
+        SELECT vec_id, len(weights) AS width, unnest(range(len(weights))) AS place, unnest(weights) AS weight
+        FROM vectors
+    )
+),
+seeds AS (SELECT vec_id, row_number() OVER (ORDER BY vec_id) - 1 AS entry FROM vectors QUALIFY entry < 64),
+books_0 AS (SELECT entry, place, weight AS centre FROM components JOIN seeds USING (vec_id)),
+{_LLOYD_ROUND.format(0, 1)},
+{_LLOYD_ROUND.format(1, 2)},
+{_ASSIGNMENT.format(2)},
+coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM chosen_2 GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (
+        SELECT sha256(string_agg(centre::VARCHAR, ',' ORDER BY part, entry, place))
+        FROM books_2 JOIN (SELECT DISTINCT part, place FROM components) USING (place)
+    ) AS codebooks_sha256
+FROM coded JOIN vectors USING (vec_id)
+"""
+
 TRAINING_TRIPLES = """
 WITH vectors AS (
     SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS weights

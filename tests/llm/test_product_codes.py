@@ -6,9 +6,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starwright.llm import product_codes, queries
+from starwright.llm import product_codes, queries, queries_sql
 from starwright.llm.product_codes import compress_vectors, decode_vectors, encode_vectors
-from tests.support import frame, rows_of, sql_rows, work_of
+from tests.support import assert_matches_sql, frame, rows_of, sql_rows, work_of
 
 
 def plain_lloyd(vectors, parts, entries, rounds, kind=object):
@@ -88,7 +88,7 @@ def test_an_empty_table_has_no_codes_and_an_error_beyond_64_bits_raises(spark):
         compress_vectors(table_of(spark, [(1, [0]), (2, [2**40])]), 1, 1, 0)
 
 
-def test_the_job_equals_a_plain_loop(spark, sample_dir):
+def test_the_job_equals_a_plain_loop_and_its_sql(spark, sample_dir):
     weights = "[floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding]"
     ids, labels, vectors = zip(
         *sql_rows(sample_dir, f"SELECT vec_id, label, {weights} FROM embeddings ORDER BY 1")
@@ -100,4 +100,6 @@ def test_the_job_equals_a_plain_loop(spark, sample_dir):
     wanted = [(n, code.hex(), error, by_label[label], digest) for n, code, error, label in zip(
         ids, codes, errors, labels
     )]
-    assert sorted(rows_of(queries.vector_codes(spark, sample_dir))) == wanted
+    found = queries.vector_codes(spark, sample_dir)
+    assert sorted(rows_of(found)) == wanted
+    assert_matches_sql(found, sample_dir, queries_sql.VECTOR_CODES)
