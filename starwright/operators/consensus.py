@@ -71,8 +71,8 @@ class Consensus:
             for place, name in enumerate(self.dependents)
         ]
         judged = lookup(self.rows, self.disputed, self.determinant, match_nulls=True)
-        listed = judged.select(*columns([*keep, *self.determinant]), F.inline(F.array(*findings)))
-        return listed.where("_differs").drop("_differs")
+        identity = columns(dict.fromkeys([*keep, *self.determinant]))
+        return judged.select(*identity, F.inline(F.array(*findings))).where("_differs").drop("_differs")
 
     def mended(self, over_pct: int = 50, changes: str | None = None) -> DataFrame:
         """All rows, with an exception replaced where over ``over_pct`` percent of its group agree.
