@@ -7,12 +7,14 @@ Reading is strict. A record is *malformed*, and never repaired, if it has one of
 ``text_after_quote``  something other than a comma follows a closing quote
 ``too_many_cells``    it has more cells than its file's header
 ``too_long``          it spans lines and is larger than any real record, as after a stray quote
+``bad_encoding``      its bytes are no UTF-8, as when a spreadsheet saved it in a code page
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.functions.cells import column, columns
+from starwright.functions.code_pages import UTF_8
 from starwright.functions.csv_cells import cell_value, header_cells, leaves_quote_open, split_line
 from starwright.functions.numbers import fitting_type
 from starwright.operators.lookup import lookup
@@ -68,17 +71,28 @@ def scan_csv(
     bad_cells: str | None = None,
     longest_bytes: int = LONGEST_RECORD_BYTES,
     line_end: str = "\n",
+    encoding: str = UTF_8,
+    recover: bool = False,
 ) -> CsvTable:
-    """UTF-8 files with the same header cells as a table, with malformed records set aside.
+    """Files with the same header cells as a table, with malformed records set aside.
 
     Columns are named by :func:`column_names`. Nothing is trimmed. Markers such as ``NA`` and the
     cells that a short record lacks are null. A column has the type given in ``types``, or else the
     one that fits all of its cells. A cell that does not fit its given type raises
     :class:`MalformedCsvError`; with ``bad_cells``, it becomes null and is counted in a column of that
     name. ``multi_line`` allows line breaks in quoted cells, in records of up to ``longest_bytes``.
+    The ``encoding`` is UTF-8 or a single-byte code page.
+
+    A stray quote makes one malformed record of all lines up to the next quote. With ``recover``, only the
+    first line of such a record is set aside, and reading goes on with the second. That takes three more
+    passes, but only if there is such a record. A stray quote that a later one closes soundly goes unseen.
     """
-    records = read_records(spark, path, multi_line=multi_line, longest_bytes=longest_bytes, line_end=line_end)
+    layout = {"multi_line": multi_line, "line_end": line_end, "encoding": encoding}
+    read = partial(read_records, spark, path, longest_bytes=longest_bytes, **layout)
+    records = read()
     names = column_names(_shared_header(records))
+    if recover and _swallows_lines(records, len(names)):
+        records = read(most_cells=len(names))
     split = _split_data_records(records, F.lit(len(names)))
     written = [F.get("cells", place).alias(name) for place, name in enumerate(names)]
     cells = split.select(*written, _IS_SOUND).withColumns({name: cell_value(name) for name in names})
@@ -107,7 +121,7 @@ def malformed_records(spark: SparkSession, path: str, *, multi_line: bool = True
     headers = records.where("is_header").withColumn("cells", header_cells(F.col("text")))
     widths = materialize(headers.select("file_id", F.array_size("cells").alias("width")))
     data = _split_data_records(lookup(records, widths, "file_id"), F.col("width"))
-    return _with_faults(data).union(_with_faults(headers.withColumn(_IS_SOUND, F.isnotnull("cells"))))
+    return _with_faults(data).union(_with_faults(headers.withColumn(_IS_SOUND, _is_readable())))
 
 
 def column_names(header: Sequence[str | None]) -> list[str]:
@@ -141,8 +155,11 @@ def _shared_header(records: DataFrame) -> list[str]:
     """The header cells that all files have; none if the files are empty."""
     headers = records.where("is_header").groupBy(header_cells(F.col("text")).alias("cells"))
     ends_line = F.regexp_replace("text", '"[^"]*+"', "").contains("\r")
-    found = headers.agg(F.min("file_id").alias("file_id"), F.max(ends_line).alias("ends_line")).take(2)
+    marks = (F.max(ends_line).alias("ends_line"), F.max("bad_encoding").alias("bad_encoding"))
+    found = headers.agg(F.min("file_id").alias("file_id"), *marks).take(2)
     for header in found:
+        if header.bad_encoding:
+            raise MalformedCsvError(f"the header of {header.file_id} is no UTF-8; give its encoding")
         if header.ends_line:
             raise MalformedCsvError(f"lines of {header.file_id} end in lone carriage returns; give line_end")
         if header.cells is None:
@@ -153,18 +170,29 @@ def _shared_header(records: DataFrame) -> list[str]:
     return found[0].cells if found else []
 
 
+def _swallows_lines(records: DataFrame, width: int) -> bool:
+    """Whether any malformed record has several lines."""
+    spanning = _split_data_records(records.where(F.col("line_count") > 1), F.lit(width))
+    return not spanning.where(~F.col(_IS_SOUND)).isEmpty()
+
+
 def _split_data_records(records: DataFrame, width: Column) -> DataFrame:
     """Add the still quoted ``cells`` of each data record, and whether the record is sound."""
     data = records.where(~F.col("is_header") & (F.col("text") != ""))
     # No filter passes a generator, so each record is split once however many tests follow.
     split = data.withColumn("cells", F.explode(F.array(split_line(F.col("text")))))
     too_many = F.coalesce(F.array_size("cells") > width, F.lit(False))
-    return split.withColumn(_IS_SOUND, F.isnotnull("cells") & ~too_many)
+    return split.withColumn(_IS_SOUND, _is_readable() & ~too_many)
+
+
+def _is_readable() -> Column:
+    return F.isnotnull("cells") & ~F.col("bad_encoding")
 
 
 def _with_faults(split: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("too_long"), "too_long")
+        .when(F.col("bad_encoding"), "bad_encoding")
         .when(F.isnotnull("cells"), "too_many_cells")
         .when(leaves_quote_open(F.col("text")), "unclosed_quote")
         .otherwise("text_after_quote")

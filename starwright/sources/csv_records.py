@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Set
 from functools import partial
-from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starwright.functions.code_pages import UTF_8
 from starwright.functions.csv_cells import keeps_quote_open, leaves_quote_open, without_carriage_return
 from starwright.operators.lookup import lookup
 from starwright.operators.numbering import with_running_totals
 from starwright.session import travels_with_tasks
+from starwright.sources.stray_quotes import Extent, without_stray_quotes
 from starwright.sources.tables import SizedTable, materialize, materialize_step
-from starwright.sources.text_files import scan_in_fixed_splits
+from starwright.sources.text_files import by_split, scan_in_fixed_splits
 
 travels_with_tasks(__name__)
 
@@ -65,8 +66,10 @@ def read_records(
     multi_line: bool = True,
     longest_bytes: int = LONGEST_RECORD_BYTES,
     line_end: str = "\n",
+    encoding: str = UTF_8,
+    most_cells: int | None = None,
 ) -> DataFrame:
-    """The records of the UTF-8 files under ``path``. Every line belongs to exactly one.
+    """The records of the files under ``path``. Every line belongs to exactly one.
 
     A record has its ``file_id`` (the file's path), the ``line_no`` of its first line, from 1, its
     ``line_count``, and its ``text``, in which line ends within cells are kept as written. An empty
@@ -75,9 +78,15 @@ def read_records(
     A quote that is never closed would draw the rest of its file into one task. So a record of several
     lines and over ``longest_bytes`` is marked ``too_long`` and has only its first line as its text.
     Without ``multi_line`` each line is a record, whatever its quotes. Windows line ends need no
-    ``line_end``; any other that is given reads as a line feed within a cell.
+    ``line_end``; any other that is given reads as a line feed within a cell. A record whose bytes spell
+    no text in the ``encoding`` is marked ``bad_encoding``.
+
+    With ``most_cells``, lines are joined only into sound records of at most so many cells. A line that
+    would begin any other is a record by itself; see :mod:`starwright.sources.stray_quotes`.
     """
-    lines = _with_outcomes(scan_in_fixed_splits(spark, path, line_end), multi_line)
+    lines = _with_outcomes(scan_in_fixed_splits(spark, path, line_end, encoding), multi_line)
+    if most_cells is not None:
+        lines = without_stray_quotes(lines, Extent(longest_bytes, most_cells))
     splits = _placed_splits(lines)
     # At most one number per split, which is less than Spark's own list of the splits.
     open_splits = {row.split for row in splits.df.where("begins_inside").select("split").collect()}
@@ -93,8 +102,9 @@ def read_records(
         parts = _placed_pieces(pieces.df.where(~is_whole), splits)
         records = records.unionByName(materialize_step(spark, partial(_stitch, parts, longest_bytes)).df)
     too_long = (F.col("line_count") > 1) & (F.col("bytes") > longest_bytes)
-    text = F.when(too_long, _first_line()).otherwise(F.col("text"))
-    return records.withColumns({"too_long": too_long, "text": without_carriage_return(text)}).drop("bytes")
+    text = F.make_valid_utf8(F.when(too_long, _first_line()).otherwise(F.col("text")))
+    marks = {"too_long": too_long, "bad_encoding": ~F.is_valid_utf8("text")}
+    return records.withColumns({**marks, "text": without_carriage_return(text)}).drop("bytes")
 
 
 def _with_outcomes(scanned: DataFrame, multi_line: bool) -> DataFrame:
@@ -170,7 +180,7 @@ def _first_line() -> Column:
 
 def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     summaries = []
-    for _, stretches in _by_split(batches):
+    for _, stretches in by_split(batches):
         line_count, first_text, outcomes = 0, None, (False, True)
         for lines in stretches:
             outcomes = [bool(_ends_inside(lines, inside)[-1]) for inside in outcomes]
@@ -183,7 +193,7 @@ def _summarize_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _join_lines(open_splits: Set[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for split, stretches in _by_split(batches):
+    for split, stretches in by_split(batches):
         inside, place = split in open_splits, 0
         for lines in stretches:
             goes_on = _ends_inside(lines, inside)
@@ -196,18 +206,6 @@ def _join_lines(open_splits: Set[int], batches: Iterator[pa.RecordBatch]) -> Ite
             inside, place = bool(goes_on[-1]), place + len(lines)
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each split that a task reads, with the stretches of its lines in order."""
-
-    def stretches() -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            split = batch["split"].to_numpy()
-            for first, end in pairwise(np.flatnonzero(np.r_[True, split[1:] != split[:-1], True])):
-                yield batch.slice(first, end - first)
-
-    return groupby(stretches(), lambda lines: lines["split"][0].as_py())
-
-
 def _ends_inside(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
     """For each of consecutive lines, whether it ends inside a quoted cell."""
     opens, stays_open = (

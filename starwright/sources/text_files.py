@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from starwright.functions.code_pages import UTF_8, decoded
 from starwright.functions.csv_cells import without_carriage_return
 from starwright.operators.lookup import lookup
 from starwright.operators.schema import literal_rows
-from starwright.session import copy_of_session
+from starwright.session import copy_of_session, travels_with_tasks
 from starwright.sources.files import listing_settings
 from starwright.sources.tables import materialize
 
+travels_with_tasks(__name__)
+
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str, line_end: str = "\n") -> DataFrame:
     """Each ``line`` up to its ``line_end``, with its ``file_id`` and the ``split_start`` it was read at."""
@@ -25,14 +33,17 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, line_end: s
     )
 
 
-def scan_in_fixed_splits(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """:func:`scan_text`, cut into the same splits and tasks in every job that reads it.
+def scan_in_fixed_splits(
+    spark: SparkSession, path: str, line_end: str = "\n", encoding: str = UTF_8
+) -> DataFrame:
+    """:func:`scan_text`, decoded and cut into the same splits and tasks in every job that reads it.
 
     Spark cuts files anew for each job, by the settings of the session that opened them and the cores
     that it has at that moment. These files are opened by a session in which both are fixed.
     """
     least_tasks = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
     scanned = scan_text(copy_of_session(spark, least_tasks | listing_settings(spark)).read, path, line_end)
+    scanned = scanned.withColumn("line", decoded(F.col("line"), encoding))
     # A union belongs to the session of its first table.
     return literal_rows(spark, [], scanned.schema).limit(0).union(scanned)
 
@@ -56,3 +67,15 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         (F.col("tag") + F.col("shift")).alias("line_no"),
         without_carriage_return(F.col("line")).alias("line_text"),
     )
+
+
+def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each ``split`` that a task reads, with the stretches of its lines in order."""
+
+    def stretches() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            split = batch["split"].to_numpy()
+            for first, end in pairwise(np.flatnonzero(np.r_[True, split[1:] != split[:-1], True])):
+                yield batch.slice(first, end - first)
+
+    return groupby(stretches(), lambda lines: lines["split"][0].as_py())
