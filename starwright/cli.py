@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starwright.functions.code_pages import UTF_8
 from starwright.operators.consensus import Consensus
 from starwright.operators.dependencies import discover_dependencies
 from starwright.operators.growing_star import GrowingStar
@@ -108,18 +109,22 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _csv_table(arguments: argparse.Namespace, path: str) -> DataFrame:
+    return read_csv(cluster_session(), path, multi_line=arguments.multi_line, encoding=arguments.encoding)
+
+
 def _profile(arguments: argparse.Namespace) -> None:
-    table = read_csv(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
+    table = _csv_table(arguments, arguments.csv)
     _deliver(profile(table), "profile", arguments.output)
 
 
 def _dependencies(arguments: argparse.Namespace) -> None:
-    table = read_csv(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
+    table = _csv_table(arguments, arguments.csv)
     _deliver(discover_dependencies(table, arguments.allow), "dependencies", arguments.output)
 
 
 def _exceptions(arguments: argparse.Namespace) -> None:
-    table = read_csv(cluster_session(), arguments.csv, multi_line=arguments.multi_line)
+    table = _csv_table(arguments, arguments.csv)
     consensus = Consensus.of(table, arguments.determinant, arguments.dependents)
     if arguments.mend:
         _deliver(consensus.mended(), "mended", arguments.output)
@@ -128,8 +133,7 @@ def _exceptions(arguments: argparse.Namespace) -> None:
 
 
 def _references(arguments: argparse.Namespace) -> None:
-    spark = cluster_session()
-    tables = {path: read_csv(spark, path, multi_line=arguments.multi_line) for path in arguments.csv}
+    tables = {path: _csv_table(arguments, path) for path in arguments.csv}
     _deliver(discover_inclusions(tables, arguments.allow), "references", arguments.output)
 
 
@@ -159,7 +163,9 @@ def _build_from_export(arguments: argparse.Namespace) -> None:
     countries = read_input(spark, arguments.data, "country_stats")
     values = read_value_dictionary(spark, arguments.data)
     options = {
-        "set_aside": arguments.set_aside,
+        "set_aside": arguments.set_aside or arguments.recover,
+        "recover": arguments.recover,
+        "encoding": arguments.encoding,
         "publish": not arguments.in_place,
         "gates": _gates(arguments),
     }
@@ -301,9 +307,13 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--data", required=True, help="folder of the country list and value dictionary")
     export.add_argument("--output", required=True, help="root folder of the star")
     export.add_argument("--set-aside", action="store_true", help="store malformed records instead of failing")
+    export.add_argument("--recover", action="store_true", help="set aside only the line of a stray quote")
     export.add_argument("--in-place", action="store_true", help=in_place_help)
     export.set_defaults(command=_build_from_export)
 
+    for reading in (describe, depend, differ, refer, export):
+        reading.add_argument("--encoding", default=UTF_8, help="a single-byte code page, such as cp1256")
+
     lost_help = "do not publish if an academic year would lose over this percentage of its facts"
     for gated in (build, export):
         gated.add_argument("--most-lost", type=float, metavar="PERCENT", help=lost_help)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 UTF_8 = "utf-8"
 
 _LATIN_1 = "".join(map(chr, range(256)))
-_UNDEFINED = "�"
+_UNDEFINED = "\ufffd"
 
 
 def decoded(raw: Column, encoding: str) -> Column:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.functions.cells import fingerprint, sum_or_zero
+from starwright.functions.code_pages import UTF_8
 from starwright.operators import csv_tables
 from starwright.operators.cleaning import COPIES, CleaningReport, clean, drop_empty_rows
 from starwright.operators.csv_tables import ParsedLines
@@ -112,6 +113,8 @@ def build_star_from_export(
     output_root: str,
     *,
     set_aside: bool = False,
+    recover: bool = False,
+    encoding: str = UTF_8,
     publish: bool = False,
     gates: Sequence[Gate] = (),
 ) -> DataFrame:
@@ -122,9 +125,10 @@ def build_star_from_export(
     name in ``countries`` is one member. The remarks are returned as read, uncleaned. A malformed
     record stops the build before it writes; with ``set_aside``, it goes to ``malformed_records``.
     With ``publish``, readers keep the earlier star until the new one is whole, has rows and has passed
-    the ``gates``.
+    the ``gates``. ``recover`` and ``encoding`` are those of :func:`scan_csv`.
     """
-    read = partial(_exported_records, spark, export_path, output_root if set_aside else None)
+    set_aside_root = output_root if set_aside else None
+    read = partial(_exported_records, spark, export_path, set_aside_root, recover=recover, encoding=encoding)
     records = materialize_step(spark, read, bad_cells=sum_or_zero("bad_cells"))
     log.info("%d records, %d cells that are no numbers", records.row_count, records.metrics["bad_cells"])
 
@@ -190,10 +194,10 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_tables.infer_column_types(read_input(spark, data_dir, "batch_csv_lines"))
 
 
-def _exported_records(spark: SparkSession, path: str, set_aside_root: str | None) -> DataFrame:
+def _exported_records(spark: SparkSession, path: str, set_aside_root: str | None, **options) -> DataFrame:
     types = dict.fromkeys((*BATCH_TEXT_COLUMNS, "remarks", EXPORTED_SPARE), "string")
     types |= {EXPORTED_INDEX: "bigint", "student_count": "double"}
-    export = scan_csv(spark, path, types, multi_line=True, bad_cells="bad_cells")
+    export = scan_csv(spark, path, types, multi_line=True, bad_cells="bad_cells", **options)
     if set_aside_root is not None:
         write_table(export.malformed, set_aside_root, MALFORMED_RECORDS)
         log.info("%s: %d set aside", MALFORMED_RECORDS, export.malformed_count)

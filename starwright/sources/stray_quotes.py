@@ -97,7 +97,8 @@ def _measure_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 head[name] += lines[name][: last + 1 or None].sum().as_py()
             if last >= 0:
                 break
-        heads.append({name: lines[name][0].as_py() for name in _HEAD.names[:3]} | head | {"closes": last >= 0})
+        identity = {name: lines[name][0].as_py() for name in _HEAD.names[:3]}
+        heads.append({**identity, **head, "closes": last >= 0})
     yield pa.RecordBatch.from_pylist(heads, _HEAD)
 
 

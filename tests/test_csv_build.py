@@ -177,6 +177,8 @@ def test_the_command_line_builds_from_a_dataframe_export(spark, tmp_path, awkwar
     cli.main(["build-from-export", export, "--data", awkward_dir, "--output", root, "--set-aside"])
     assert facts() == [(0, 7, None)]
     assert rows_of(read_table(spark, root, MALFORMED_RECORDS)["line_no", "line_count"]) == [(3, 2)]
+    cli.main(["build-from-export", export, "--data", awkward_dir, "--output", root, "--recover"])
+    assert rows_of(read_table(spark, root, MALFORMED_RECORDS)["line_no", "line_count"]) == [(3, 1)]
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, root, capsys):
