@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.quality import QualityCheckError, report_row_checks
 from starwright.operators.schema import literal_rows
-from starwright.operators.star import Star, StarModel, build_star, open_star
+from starwright.operators.star import Star, StarModel, build_star, open_star, star_of_parts
 from starwright.operators.star_changes import Gate
 from starwright.session import concurrently
 from starwright.sources.files import join_path, matching_paths, path_exists
 from starwright.sources.manifests import Manifest, commit, fresh_name, read_manifest
+from starwright.sources.parts import PartedTable, parted_tables
 from starwright.sources.tables import SizedTable, table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ _EDITION = "edition"
 
 @dataclass(frozen=True)
 class PublishedStar:
-    """Editions of a star under ``root``, each a whole star in a folder of its own.
+    """Editions of a star under ``root``, each of which writes only to a folder of its own.
 
     One manifest makes all tables of an edition visible at once. :func:`open_star` needs only the root
     and is never locked out; whatever it has opened stays as it is. A write that stops, or whose tables
@@ -50,18 +51,27 @@ class PublishedStar:
         Each table's row count is logged. With ``strict``, an empty table raises and nothing changes.
         So does an objection by any of the ``gates``, which see the current star and the new one.
         """
-        if path_exists(self.spark, table_path(self.root, self.model.fact_table)):
-            raise FileExistsError(f"{self.root} holds a star stored in place, which would go stale unseen")
-        base = read_manifest(self.spark, self.root)
-        folder = fresh_name(f"{_EDITION}-{base.number + 1}")
+        base, folder = self._begin()
         star = write(join_path(self.root, folder))
-        rows = report_row_checks(star.tables(), strict=strict)
-        current = self.open(base.number) if gates and base.number else None
-        if objections := [objection for gate in gates for objection in gate(current, star)]:
-            raise QualityCheckError(f"{folder} is not published: {'; '.join(objections)}")
-        sizes = {name: [table.row_count, table.byte_count] for name, table in star.dimensions.items()}
-        self._commit(base, {"folder": folder, "rows": rows, "sizes": sizes})
-        return star
+        return self._release(base, star, {"folder": folder}, strict, gates)
+
+    def publish_parts(
+        self,
+        write: Callable[[Manifest, str], Mapping[str, PartedTable]],
+        *,
+        strict: bool = False,
+        gates: Sequence[Gate] = (),
+    ) -> Star:
+        """:meth:`publish` an edition that may share parts with earlier ones.
+
+        ``write`` is given the current manifest and the name of a new folder under the root. It stores what
+        is new there, and returns all parts of each table.
+        """
+        base, folder = self._begin()
+        tables = write(base, folder)
+        star = star_of_parts(self.spark, self.model, self.root, tables)
+        listed = {name: table.to_json() for name, table in tables.items()}
+        return self._release(base, star, {"folder": folder, "tables": listed}, strict, gates)
 
     def publish_copy(self, star: Star) -> Star:
         """Publish another star's rows as they are, broken keys included."""
@@ -92,16 +102,44 @@ class PublishedStar:
     def expired_folders(self, keep: int = 2) -> list[str]:
         """The folders of stopped writes and of all but the last ``keep`` editions.
 
-        A write that may still be running is never among them.
+        A write that may still be running is never among them, nor a part that a kept edition shares.
         """
         if keep < 1:
             raise ValueError("the current edition must be kept")
         manifests = self._manifests()
-        needed = {manifest.contents["folder"] for manifest in manifests[-keep:]}
+        needed = {folder for manifest in manifests[-keep:] for folder in _folders_of(manifest)}
         paths = matching_paths(self.spark, join_path(self.root, f"{_EDITION}-*-*"))
         names = {path: path.rpartition("/")[2] for path in paths}
         settled = {path: name for path, name in names.items() if int(name.split("-")[1]) <= len(manifests)}
-        return [path for path, name in settled.items() if name not in needed]
+        return [folder for path, name in settled.items() for folder in self._unneeded(path, name, needed)]
+
+    def _unneeded(self, path: str, relative: str, needed: Set[str]) -> Iterator[str]:
+        """The largest folders at or below ``path`` that neither are nor hold a needed one."""
+        if relative in needed:
+            return
+        if any(folder.startswith(f"{relative}/") for folder in needed):
+            for child in matching_paths(self.spark, join_path(path, "[^_.]*")):
+                yield from self._unneeded(child, join_path(relative, child.rpartition("/")[2]), needed)
+        else:
+            yield path
+
+    def _begin(self) -> tuple[Manifest, str]:
+        """The manifest that a new edition builds on, and the name of that edition's folder."""
+        if path_exists(self.spark, table_path(self.root, self.model.fact_table)):
+            raise FileExistsError(f"{self.root} holds a star stored in place, which would go stale unseen")
+        base = read_manifest(self.spark, self.root)
+        return base, fresh_name(f"{_EDITION}-{base.number + 1}")
+
+    def _release(
+        self, base: Manifest, star: Star, place: Mapping, strict: bool, gates: Sequence[Gate]
+    ) -> Star:
+        rows = report_row_checks(star.tables(), strict=strict)
+        current = self.open(base.number) if gates and base.number else None
+        if objections := [objection for gate in gates for objection in gate(current, star)]:
+            raise QualityCheckError(f"{place['folder']} is not published: {'; '.join(objections)}")
+        sizes = {name: [table.row_count, table.byte_count] for name, table in star.dimensions.items()}
+        self._commit(base, {**place, "rows": rows, "sizes": sizes})
+        return star
 
     def _manifests(self) -> list[Manifest]:
         newest = read_manifest(self.spark, self.root).number
@@ -135,3 +173,10 @@ def store_star(
     if gates:
         raise ValueError("gates can hold back only a star that is published")
     return build(root)
+
+
+def _folders_of(manifest: Manifest) -> list[str]:
+    """The folders below the root that an edition's readers open."""
+    if tables := parted_tables(manifest.contents):
+        return [part.path for table in tables.values() for part in table.parts]
+    return [manifest.contents["folder"]]

@@ -15,6 +15,7 @@ from starwright.operators.numbering import with_dense_key
 from starwright.session import concurrently
 from starwright.sources.files import join_path, read_text, write_text
 from starwright.sources.manifests import read_manifest
+from starwright.sources.parts import PartedTable, parted_tables
 from starwright.sources.scratch import scratch_scope
 from starwright.sources.tables import SizedTable, materialize, measure, read_table, write_table
 from starwright.sources.versions import finished_versions
@@ -187,6 +188,8 @@ def open_star(
     a table's name into that of its folder, for stars that others stored.
     """
     published = read_manifest(spark, root, edition).contents
+    if tables := parted_tables(published):
+        return star_of_parts(spark, model, root, tables)
     if published:
         root = join_path(root, published["folder"])
     elif read_text(spark, join_path(root, _STATUS_FILE)) not in (None, _COMPLETE):
@@ -201,6 +204,14 @@ def open_star(
     return Star(model, table(model.fact_table), {d.table: members(d.table) for d in model.dimensions})
 
 
+def star_of_parts(
+    spark: SparkSession, model: StarModel, root: str, tables: Mapping[str, PartedTable]
+) -> Star:
+    """The star whose tables consist of the listed folders under ``root``."""
+    opened = {name: table.open(spark, root) for name, table in tables.items()}
+    return Star(model, opened.pop(model.fact_table).df, opened)
+
+
 def _begin_writing(spark: SparkSession, model: StarModel, root: str) -> None:
     """Mark the star as unfinished. One that grows is refused: its loads would never be replayed."""
     if finished_versions(spark, root, model.fact_table):

@@ -6,7 +6,7 @@ import re
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column
@@ -60,7 +60,7 @@ class YearlyStar:
         if is_complete(self.spark, self.root):
             raise FileExistsError(f"{self.root} already holds a star")
         year = column(self.year_column)
-        is_year = F.coalesce(year.rlike(rf"\A{_YEAR}\z"), F.lit(False))
+        is_year = folder_of_year(year) != _OTHER_YEARS
         by_year = star.facts.where(is_year).withColumn(YEAR_FOLDER, year)
         with replacing_star(self.spark, self.model, self.root):
             write_text(self.spark, join_path(self.root, _SOURCE_FILE), source)
@@ -78,8 +78,7 @@ class YearlyStar:
         has none. New members of derived dimensions, and the new facts, are numbered on from the
         highest keys that remain. Doing it again changes nothing, and finishes an attempt that stopped.
         """
-        if not re.fullmatch(_YEAR, year):
-            raise ValueError(f"not a year of four digits: {year!r}")
+        check_year(year)
         model = self.model
         with replacing_star(self.spark, self.model, self.root), scratch_scope():
             listed = {d.table: self._lowest_keys(d) for d in model.dimensions if not d.derived}
@@ -96,21 +95,43 @@ class YearlyStar:
         return table_path(self.root, self.model.fact_table)
 
     def _lowest_keys(self, dimension: Dimension) -> SizedTable:
-        members = read_table(self.spark, self.root, dimension.table)
-        lowest = F.min(column(dimension.key)).alias(dimension.key)
-        return materialize(members.groupBy(column(dimension.natural_key)).agg(lowest))
+        return lowest_keys(read_table(self.spark, self.root, dimension.table), dimension)
 
     def _grow(self, dimension: Dimension, matched: DataFrame) -> SizedTable:
         """Append the members that the rows name for the first time; return each name's lowest key."""
-        known, named = self._lowest_keys(dimension), derived_members(matched, dimension)
-        unknown = lookup(named, known, dimension.natural_key, "left_anti", match_nulls=True)
+        known = self._lowest_keys(dimension)
         start = _next_key(read_table(self.spark, self.root, dimension.table), dimension.key)
-        added = materialize(key_members(unknown, dimension, start))
+        added = new_members(matched, known, dimension, start)
         if added.row_count:
             added.df.write.mode("append").parquet(table_path(self.root, dimension.table))
         return known.plus(added)
 
 
+def check_year(year: str) -> None:
+    """Refuse a year that has no folder of its own."""
+    if not re.fullmatch(_YEAR, year):
+        raise ValueError(f"not a year of four digits: {year!r}")
+
+
+def folder_of_year(year: Column) -> Column:
+    """The year if it is four digits, and one name for all others, null included."""
+    written = year.cast("string")
+    return F.when(written.rlike(rf"\A{_YEAR}\z"), written).otherwise(_OTHER_YEARS)
+
+
+def lowest_keys(members: DataFrame, dimension: Dimension) -> SizedTable:
+    """Each name among the members, with the lowest key that has it."""
+    lowest = F.min(column(dimension.key)).alias(dimension.key)
+    return materialize(members.groupBy(column(dimension.natural_key)).agg(lowest))
+
+
+def new_members(matched: DataFrame, known: SizedTable, dimension: Dimension, start: int) -> SizedTable:
+    """The members of a derived dimension that the rows name and ``known`` lacks, keyed from ``start``."""
+    named = derived_members(matched, dimension)
+    unknown = lookup(named, known, dimension.natural_key, "left_anti", match_nulls=True)
+    return materialize(key_members(unknown, dimension, start))
+
+
 def _next_key(table: DataFrame, key: str) -> int:
     highest = table.agg(F.max(column(key))).first()[0]
     return 0 if highest is None else highest + 1

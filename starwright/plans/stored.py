@@ -14,12 +14,14 @@ from starwright.functions.cells import is_finite, nan_to_null, sum_or_zero
 from starwright.operators.clustering import write_clustered
 from starwright.operators.lookup import lookup
 from starwright.operators.mart import Mart, Section, write_mart
+from starwright.operators.publishing import PublishedStar
 from starwright.operators.quality import report_row_checks
 from starwright.operators.recode import translate_values
 from starwright.operators.repair import old_name, repair_star
 from starwright.operators.schema import apply_schema
 from starwright.operators.star import Star, open_star
 from starwright.operators.star_changes import CHANGES, fact_changes
+from starwright.operators.yearly_editions import YearlyEditions
 from starwright.operators.yearly_star import YearlyStar
 from starwright.plans.inputs import (
     ACADEMIC_YEARS,
@@ -88,15 +90,35 @@ def star_year_reload(
     if yearly.exists():
         yearly.check_source(source)
     else:
-        given = given_star(spark, data_dir, star_root)
-        traceable = apply_schema(given.facts, StructType().add("record_id", LongType()))
-        yearly.copy_from(replace(given, facts=traceable), source)
-    records = read_input(spark, data_dir, "scholarship_batches").where(F.col("academic_year") == year)
-    reissue = translate_values(distinct_records(records), read_value_dictionary(spark, data_dir))
+        yearly.copy_from(_traceable(given_star(spark, data_dir, star_root)), source)
     with scratch_scope():
-        star = yearly.replace_year(year, materialize(apply_schema(reissue, STAGED_BATCH_SCHEMA)))
-    keys = ("scholarships_id", "spec_id", "country_id", "record_id")
-    return nan_to_null(star.facts).select(*keys, *_FACT_VALUES)
+        return _traced_facts(yearly.replace_year(year, _reissued_batches(spark, data_dir, year)))
+
+
+def star_year_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    star_root: str | None = None,
+    year: str = ACADEMIC_YEARS[-1],
+) -> DataFrame:
+    """Publish one reissued academic year while people read the star, and return both editions' facts.
+
+    The star is the one published under ``output_root``; if there is none, the given one is published there
+    first. The new edition shares all other years' files with the one before. Facts with ``is_current``
+    false are what a reader gets who opened the star before the reissue and reads it afterwards.
+    """
+    published = PublishedStar(spark, TRACEABLE_STAR, output_folder(spark, output_root))
+    yearly = YearlyEditions(published, "academic_year")
+    if not published.exists():
+        yearly.publish_copy(given_star(spark, data_dir, star_root))
+    elif star_root is not None and not same_path(spark, star_root, published.root):
+        raise FileExistsError(f"{published.root} already has editions; give no other star to reissue a year")
+    earlier = _traceable(published.open())
+    with scratch_scope():
+        yearly.replace_year(year, _reissued_batches(spark, data_dir, year))
+    before = _traced_facts(earlier).withColumn("is_current", F.lit(False))
+    return before.union(_traced_facts(published.open()).withColumn("is_current", F.lit(True)))
 
 
 def star_repair(
@@ -174,6 +196,21 @@ def given_star(spark: SparkSession, data_dir: str, star_root: str | None) -> Sta
     return open_star(spark, SCHOLARSHIP_STAR, data_dir, folder_pattern="stored_{}.parquet")
 
 
+def _traceable(star: Star) -> Star:
+    return replace(star, facts=apply_schema(star.facts, StructType().add("record_id", LongType())))
+
+
+def _traced_facts(star: Star) -> DataFrame:
+    keys = ("scholarships_id", "spec_id", "country_id", "record_id")
+    return nan_to_null(star.facts).select(*keys, *_FACT_VALUES)
+
+
+def _reissued_batches(spark: SparkSession, data_dir: str, year: str) -> SizedTable:
+    records = read_input(spark, data_dir, "scholarship_batches").where(F.col("academic_year") == year)
+    reissue = translate_values(distinct_records(records), read_value_dictionary(spark, data_dir))
+    return materialize(apply_schema(reissue, STAGED_BATCH_SCHEMA))
+
+
 def _summarize_section(destinations: SizedTable, section: Section) -> DataFrame:
     totals = [sum_or_zero(name).alias(name) for name in ("facts", "students")]
     by_country = section.facts.groupBy(*section.on, "country_id").agg(
@@ -209,10 +246,11 @@ def _apart_from(spark: SparkSession, star_root: str | None, output_root: str | N
 JOBS = (
     stored_star_report,
     star_year_reload,
+    star_year_publish,
     star_repair,
     star_rebuild_changes,
     fact_clustered_write,
     specialization_report_mart,
 )
 # These read the loaded tables even when they are given a star.
-RELOADING_JOBS = (star_year_reload, star_rebuild_changes)
+RELOADING_JOBS = (star_year_reload, star_year_publish, star_rebuild_changes)

@@ -43,6 +43,14 @@ STAR_YEAR_RELOAD = f"""
     FROM matched JOIN members ON specialization IS NOT DISTINCT FROM spec_desc
 """
 
+STAR_YEAR_PUBLISH = f"""
+    WITH {_FACTS}
+    SELECT scholarships_id, spec_id, country_id, NULL::BIGINT AS record_id, {_VALUES}, false AS is_current
+    FROM facts
+    UNION ALL
+    SELECT *, true FROM ({STAR_YEAR_RELOAD})
+"""
+
 
 def _new_keys(rows: str, key: str, name: str) -> str:
     return f"""

@@ -51,7 +51,7 @@ class SizedTable:
 
 def measure(df: DataFrame) -> SizedTable:
     """Count a DataFrame's rows and bytes with one aggregate."""
-    return _sized(df, df.agg(*_size_metrics(df)).first().asDict())
+    return _sized(df, df.agg(*size_metrics(df)).first().asDict())
 
 
 def table_path(root: str, name: str) -> str:
@@ -87,7 +87,7 @@ def write_table(
     observation = Observation()
     extra_metrics = [metric.alias(alias) for alias, metric in (metrics or {}).items()]
     writer = (
-        rows.observe(observation, *_size_metrics(df), *extra_metrics)
+        rows.observe(observation, *size_metrics(df), *extra_metrics)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -138,7 +138,8 @@ def file_row_counts(stored: DataFrame, files: int) -> DataFrame:
     )
 
 
-def _size_metrics(df: DataFrame) -> list[Column]:
+def size_metrics(df: DataFrame) -> list[Column]:
+    """The aggregates that count a table's rows and its uncompressed bytes."""
     row_bytes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)}L"]
     for stored in df.schema:
         if isinstance(stored.dataType, (T.StringType, T.BinaryType)):
