@@ -76,19 +76,23 @@ class CompressionBands:
         known, least, most = np.array(self.bands).T
         return tuple(np.interp(np.log(np.maximum(sizes, 1)), np.log(known), limit) for limit in (least, most))
 
+    def chunks(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cut the texts between the offsets: the number of each chunk's text, and the chunks' offsets."""
+        first_chunks = offsets_of(-(-np.diff(offsets) // self.chunk_bytes))
+        text = owners(first_chunks)
+        starts = offsets[text] + (np.arange(len(text)) - first_chunks[text]) * self.chunk_bytes
+        return text, np.append(starts, offsets[-1])
+
     def measure(self, texts: pa.Array) -> Sequence:
         """Each text's ratio and limits, and the shares of its bytes in chunks below and above their own."""
         data, offsets = byte_view(texts)
         sizes = np.diff(offsets)
-        first_chunks = offsets_of(-(-sizes // self.chunk_bytes))
-        text = owners(first_chunks)
-        starts = offsets[text] + (np.arange(len(text)) - first_chunks[text]) * self.chunk_bytes
-        chunk_offsets = np.append(starts, offsets[-1])
-        chunk_ratios, chunk_sizes = _ratios(data, chunk_offsets), np.diff(chunk_offsets)
+        text, chunk_offsets = self.chunks(offsets)
+        chunk_ratios, chunk_sizes = compression_ratios(data, chunk_offsets), np.diff(chunk_offsets)
         least, most = self.limits(chunk_sizes)
         outside = (chunk_ratios < least, chunk_ratios > most)
         bad_bytes = (np.bincount(text, chunk_sizes * is_bad, len(sizes)) for is_bad in outside)
-        whole = pa.array(_ratios(data, offsets), mask=sizes == 0)
+        whole = pa.array(compression_ratios(data, offsets), mask=sizes == 0)
         return whole, *self.limits(sizes), *(count / np.maximum(sizes, 1) for count in bad_bytes)
 
 
@@ -140,7 +144,7 @@ def keep_passing_documents(
     return apply_quality_rules(rows, bands, keep=["row"]).where("kept").select("row.*")
 
 
-def _ratios(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def compression_ratios(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The compressed size of each stretch of bytes, as a share of its size."""
     compress, view = zstandard.ZstdCompressor(_LEVEL, write_content_size=False).compress, memoryview(data)
     compressed = np.array([len(compress(view[first:end])) for first, end in pairwise(offsets.tolist())])
