@@ -12,6 +12,7 @@ copies, and a stretch has at most one parcel for each entry, however many rows t
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, columns
@@ -38,6 +39,7 @@ from starwright.llm.tasks import (
     without,
 )
 from starwright.sources.buckets import Buckets
+from starwright.sources.files import read_text, write_text
 from starwright.sources.scratch import free_folder, new_folder
 from starwright.sources.tables import SizedTable, table_path
 
@@ -59,10 +61,27 @@ class Codebooks:
 
     entries: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """The codebooks that :meth:`save` has written."""
+        text = read_text(spark, path)
+        if text is None:
+            raise FileNotFoundError(f"there are no codebooks at {path}")
+        saved = json.loads(text)
+        return cls(np.array(saved["components"], np.int64).reshape(saved["shape"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks, without which stored codes mean nothing, as one JSON file."""
+        saved = {"shape": self.entries.shape, "components": self.entries.ravel().tolist()}
+        write_text(spark, path, json.dumps(saved))
+
     def cut(self, vectors: pa.Array) -> np.ndarray:
         """The vectors' parts by position, row and place; short vectors are filled up with zeros."""
         positions, _, width = self.entries.shape
-        return matrix_of(vectors, positions * width).reshape(len(vectors), positions, width).swapaxes(0, 1)
+        filled = matrix_of(vectors, positions * width)
+        if filled.shape[1] > positions * width:
+            raise ValueError(f"a vector is longer than the {positions * width} components of the codebooks")
+        return filled.reshape(len(vectors), positions, width).swapaxes(0, 1)
 
     def nearest(self, positions: np.ndarray, parts: np.ndarray) -> np.ndarray:
         """For each part, the nearest entry of its position's codebook; ties go to the lower index."""
@@ -99,6 +118,7 @@ def compress_vectors(
     id_column: str = "vec_id",
     vector: str = "weights",
     keep: Sequence[str] = ("vec_id",),
+    start: Codebooks | None = None,
 ) -> CompressedVectors:
     """Train codebooks on all integer vectors, and give each row ``keep``, its ``code`` and its ``error``.
 
@@ -107,6 +127,9 @@ def compress_vectors(
     entry and replaces each entry that has parts by their mean, rounded down. A code has one byte per
     part, the index of its nearest final entry, and the error sums the squared distances to those.
 
+    Training goes on from the codebooks ``start``, if they have entries; they then decide the numbers of
+    parts and entries. It ends early once a round changes no entry, since no later one would.
+
     Arithmetic is exact, and an error beyond 64 bits raises. Null vectors and those that hold a null are
     dropped. Shorter ones, empty ones too, are filled up with zeros to the longest, and that to a multiple
     of ``parts``. Repeated rows count each time. An empty table gives no codes and no entries. Kept
@@ -125,12 +148,14 @@ def compress_vectors(
     def train_and_encode() -> DataFrame:
         extremes = {"lowest": F.min(F.array_min("vector")), "highest": F.max(F.array_max("vector"))}
         rows = store(spark, lambda: tagged, longest=F.max(F.size("vector")), **extremes)
-        codebooks = _first_codebooks(rows, parts, entries)
+        codebooks = start if start and start.entries.size else _first_codebooks(rows, parts, entries)
         residents = _Residents(rows, codebooks)
         for number in range(rounds):
             if number:
                 residents.migrate(codebooks)
-            codebooks = residents.means(codebooks)
+            earlier, codebooks = codebooks, residents.means(codebooks)
+            if np.array_equal(earlier.entries, codebooks.entries):
+                break
         outcome.extend([codebooks, residents.moved_parts])
         coded = rows.df.select("tag", "row").join(residents.codes(codebooks), "tag")
         return coded.select(*(F.col("row")[name].alias(name) for name in kept), "code", "error")

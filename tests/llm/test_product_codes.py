@@ -4,10 +4,11 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starwright.llm import product_codes, queries, queries_sql
-from starwright.llm.product_codes import compress_vectors, decode_vectors, encode_vectors
+from starwright.llm.product_codes import Codebooks, compress_vectors, decode_vectors, encode_vectors
 from tests.support import assert_matches_sql, frame, rows_of, sql_rows, work_of
 
 
@@ -81,6 +82,19 @@ def test_codes_decode_to_vectors_at_their_error_and_encode_again(spark):
     assert rows_of(encode_vectors(table, compressed.codebooks)) == rows_of(compressed.codes.drop("error"))
 
 
+def test_training_goes_on_from_saved_codebooks_and_ends_once_nothing_changes(spark, tmp_path):
+    vectors, path = [[0, 5], [1, 6], [2, -90], [100, 7], [103, -95], [-4, 8]], str(tmp_path / "books.json")
+    Codebooks(plain_lloyd(vectors, 2, 2, 1, int)[2]).save(spark, path)
+    saved = Codebooks.load(spark, path)
+    compressed = compress_vectors(table_of(spark, list(enumerate(vectors))), rounds=49, start=saved)
+    codes, errors, books, _ = plain_lloyd(vectors, 2, 2, 50)
+    assert compressed.codebooks.entries.tolist() == books.tolist() != saved.entries.tolist()
+    assert rows_of(compressed.codes) == list(zip(range(6), codes, errors))
+    assert len(compressed.moved_parts) == 2
+    with pytest.raises(ValueError, match="longer than the 2 components"):
+        saved.cut(pa.array([[1, 2, 3]]))
+
+
 def test_an_empty_table_has_no_codes_and_an_error_beyond_64_bits_raises(spark):
     compressed = compress_vectors(table_of(spark, []))
     assert compressed.codes.isEmpty() and compressed.codebooks.entries.size == 0
