@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import byte_bpe, cross_polytope, jaccard_join, maxscore, packing, quality, sharding
-from starwright.llm.chat import format_conversations, read_loss_text, read_turns, text_parts
+from starwright.llm.chat import TURNS_PER_SEGMENT, format_conversations, read_loss_text, read_turns, text_parts
 from starwright.llm.compression_bands import apply_quality_rules
 from starwright.llm.hard_negatives import mine_hard_negatives
 from starwright.llm.integer_vectors import quantized
@@ -155,8 +155,19 @@ def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format plain-text turns, read the result back, and digest each conversation's turns and loss text.
 
-    A digest needs a conversation in one piece, so this last step, unlike the formatting, gathers it.
+    A digest needs a conversation in one piece. One with no more turns than a segment goes to one task for
+    all steps, so its text is shuffled once. A longer one is formatted by many tasks and then gathered.
     """
+    long_ones = materialize(turns.groupBy("conv_id").count().where(F.col("count") > TURNS_PER_SEGMENT))
+    short_turns, long_turns = (
+        lookup(turns.select("conv_id", "turn", "role", "text"), long_ones, "conv_id", how, match_nulls=True)
+        for how in ("left_anti", "left_semi")
+    )
+    digests = _format_and_digest(short_turns.repartition("conv_id"))
+    return digests.union(_format_and_digest(long_turns)) if long_ones.row_count else digests
+
+
+def _format_and_digest(turns: DataFrame) -> DataFrame:
     segments = format_conversations(turns.withColumn("parts", text_parts(F.col("text"))))
     read_back = segments.select(
         "conv_id",
