@@ -344,7 +344,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(jobs()), metavar="JOB")
     run.add_argument("--data", help=data_help)
     run.add_argument("--star", help="for jobs on a star: read this stored one instead of building one")
-    run.add_argument("--year", help="for star_year_reload: the academic year to replace")
+    run.add_argument("--year", help="for the jobs that reissue a year: the academic year to replace")
     run.add_argument("--output", help=f"keep the job's tables here, and {result_help}")
     run.set_defaults(command=_run)
 
