@@ -3,13 +3,14 @@
 import math
 import re
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache, partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -133,9 +134,8 @@ def jobs_of(spark, action):
 
 def work_of(spark, action):
     """What ``action`` reads from files, writes to them and shuffles, and its widest stage."""
-    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
-    stage_ids = {stage for job in _job_ids(spark, action) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [store.lastStageAttempt(stage) for stage in stage_ids]
+    completed = (stage for job in _job_ids(spark, action) for stage in _completed_stages(spark, job))
+    stages = {stage.stageId(): stage for stage in completed}.values()
     return SimpleNamespace(
         rows_read=sum(stage.inputRecords() for stage in stages),
         bytes_read=sum(stage.inputBytes() for stage in stages),
@@ -172,6 +172,17 @@ def _job_ids(spark, action):
     return context.statusTracker().getJobIdsForGroup(group)
 
 
+def _completed_stages(spark, job):
+    """All stages that the job ran. In a long session, Spark soon forgets those that it skipped."""
+    store, stages = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage_id in spark.sparkContext.statusTracker().getJobInfo(job).stageIds:
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(stage_id))
+    completed = [stage for stage in stages if stage.status().name() == "COMPLETE"]
+    assert len(completed) >= store.job(job).numCompletedStages()
+    return completed
+
+
 def _same_cell(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
