@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm import byte_bpe, cross_polytope, jaccard_join, maxscore, packing, quality, sharding
-from starwright.llm.chat import TURNS_PER_SEGMENT, format_conversations, read_loss_text, read_turns, text_parts
+from starwright.llm.chat import (
+    TURNS_PER_SEGMENT,
+    format_conversations,
+    read_loss_text,
+    read_turns,
+    text_parts,
+)
 from starwright.llm.compression_bands import apply_quality_rules
 from starwright.llm.hard_negatives import mine_hard_negatives
 from starwright.llm.integer_vectors import quantized
