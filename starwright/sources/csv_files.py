@@ -23,7 +23,13 @@ from pyspark.sql import types as T
 
 from starwright.functions.cells import column, columns
 from starwright.functions.code_pages import UTF_8
-from starwright.functions.csv_cells import cell_value, header_cells, leaves_quote_open, split_line
+from starwright.functions.csv_cells import (
+    cell_value,
+    header_cells,
+    leaves_quote_open,
+    split_line,
+    without_carriage_return,
+)
 from starwright.functions.numbers import fitting_type
 from starwright.operators.lookup import lookup
 from starwright.operators.schema import apply_schema
@@ -84,14 +90,16 @@ def scan_csv(
     The ``encoding`` is UTF-8 or a single-byte code page.
 
     A stray quote makes one malformed record of all lines up to the next quote. With ``recover``, only the
-    first line of such a record is set aside, and reading goes on with the second. That takes three more
-    passes, but only if there is such a record. A stray quote that a later one closes soundly goes unseen.
+    first line of such a record is set aside, and reading goes on with the second. That takes one more
+    pass, which stores nothing. A stray quote that a later one closes soundly goes unseen.
     """
     layout = {"multi_line": multi_line, "line_end": line_end, "encoding": encoding}
     read = partial(read_records, spark, path, longest_bytes=longest_bytes, **layout)
-    records = read()
+    width = _header_width(spark, path, line_end, encoding) if recover and multi_line else None
+    records = read(most_cells=width)
     names = column_names(_shared_header(records))
-    if recover and _swallows_lines(records, len(names)):
+    # Only a strict read can tell the width of a header that spans lines.
+    if recover and width is None and _swallows_lines(records, len(names)):
         records = read(most_cells=len(names))
     split = _split_data_records(records, F.lit(len(names)))
     written = [F.get("cells", place).alias(name) for place, name in enumerate(names)]
@@ -170,6 +178,14 @@ def _shared_header(records: DataFrame) -> list[str]:
     return found[0].cells if found else []
 
 
+def _header_width(spark: SparkSession, path: str, line_end: str, encoding: str) -> int | None:
+    """The number of cells in the first line of any one file, if that line is a whole header."""
+    lines = scan_in_fixed_splits(spark, path, line_end, encoding).where(F.col("split_start") == 0)
+    text = without_carriage_return(F.col("line"))
+    first = lines.where(text != "").select(F.array_size(header_cells(text))).first()
+    return first[0] if first else None
+
+
 def _swallows_lines(records: DataFrame, width: int) -> bool:
     """Whether any malformed record has several lines."""
     spanning = _split_data_records(records.where(F.col("line_count") > 1), F.lit(width))

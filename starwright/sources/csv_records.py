@@ -27,14 +27,17 @@ from starwright.functions.csv_cells import keeps_quote_open, leaves_quote_open,
 from starwright.operators.lookup import lookup
 from starwright.operators.numbering import with_running_totals
 from starwright.session import travels_with_tasks
-from starwright.sources.stray_quotes import Extent, without_stray_quotes
-from starwright.sources.tables import SizedTable, materialize, materialize_step
+from starwright.sources.scratch import new_folder
+from starwright.sources.stray_quotes import Extent, Judge, judge_quotes
+from starwright.sources.tables import SizedTable, materialize, materialize_step, write_table
 from starwright.sources.text_files import by_split, scan_in_fixed_splits
 
 travels_with_tasks(__name__)
 
 LONGEST_RECORD_BYTES = 16 * 1024 * 1024
 
+# Whole records seldom repeat, so they shrink only under a codec that also codes their letters.
+_TEXT_LAYOUT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _SUMMARY = pa.schema(
     {
         "file_id": pa.string(),
@@ -85,16 +88,18 @@ def read_records(
     would begin any other is a record by itself; see :mod:`starwright.sources.stray_quotes`.
     """
     lines = _with_outcomes(scan_in_fixed_splits(spark, path, line_end, encoding), multi_line)
+    judge: Judge = iter
     if most_cells is not None:
-        lines = without_stray_quotes(lines, Extent(longest_bytes, most_cells))
-    splits = _placed_splits(lines)
+        lines, judge = judge_quotes(lines, Extent(longest_bytes, most_cells))
+    splits = _placed_splits(lines, judge)
     # At most one number per split, which is less than Spark's own list of the splits.
     open_splits = {row.split for row in splits.df.where("begins_inside").select("split").collect()}
-    joined = lines.select("split", "opens", "stays_open", "line").mapInArrow(
-        partial(_join_lines, open_splits), from_arrow_schema(_PIECE)
+    joined = lines.drop("file_id", "split_start", "has_text").mapInArrow(
+        lambda batches: _join_lines(open_splits, judge(batches)), from_arrow_schema(_PIECE)
     )
     is_whole = F.col("begins") & F.col("ends")
-    pieces = materialize(joined, broken_off=F.count_if(~is_whole))
+    counts = {"broken_off": F.count_if(~is_whole)}
+    pieces = write_table(joined, new_folder(spark), "pieces", metrics=counts, options=_TEXT_LAYOUT)
 
     whole = _placed_pieces(pieces.df.where(is_whole), splits).drop("begins")
     records = whole.withColumn("bytes", F.octet_length("text").cast("bigint"))
@@ -120,9 +125,11 @@ def _with_outcomes(scanned: DataFrame, multi_line: bool) -> DataFrame:
     )
 
 
-def _placed_splits(lines: DataFrame) -> SizedTable:
+def _placed_splits(lines: DataFrame, judge: Judge) -> SizedTable:
     """Each split's file, the ``lines_before`` it, whether it ``begins_inside``, and its header's place."""
-    summaries = lines.drop("line").mapInArrow(_summarize_splits, from_arrow_schema(_SUMMARY))
+    summaries = lines.drop("line").mapInArrow(
+        lambda batches: _summarize_splits(judge(batches)), from_arrow_schema(_SUMMARY)
+    )
     before = Window.partitionBy("file_id").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     # A split with equal outcomes sets the state. Any other flips it or passes it on.
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")

@@ -12,7 +12,7 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -28,6 +28,8 @@ from starwright.sources.text_files import by_split
 
 travels_with_tasks(__name__)
 
+Judge = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 _MEASURES = ["bytes", "cells", "first_cells"]
 _HEAD = pa.schema(
     {
@@ -48,8 +50,10 @@ class Extent(NamedTuple):
     cells: int
 
 
-def without_stray_quotes(lines: DataFrame, most: Extent) -> DataFrame:
-    """The lines in their order, with ``opens`` left true only where a sound record would begin.
+def judge_quotes(lines: DataFrame, most: Extent) -> tuple[DataFrame, Judge]:
+    """The lines with their measures, and a step that leaves ``opens`` true only where a sound record begins.
+
+    The step takes a task's batches in order, inside the Python worker that goes on to use them.
 
     ``lines`` is a scan in fixed splits, with each line's ``split``, ``opens`` and ``stays_open``. A record
     is sound if its last quote is closed, no text follows a closing quote, and it is within ``most``.
@@ -66,7 +70,7 @@ def without_stray_quotes(lines: DataFrame, most: Extent) -> DataFrame:
             "first_cells": F.when(F.col("opens"), _cell_count(closed)).otherwise(0),
         }
     )
-    return measured.mapInArrow(partial(_judge_lines, _beyond_splits(measured, most), most), lines.schema)
+    return measured, partial(_judge_lines, _beyond_splits(measured, most), most)
 
 
 def _cell_count(line: Column) -> Column:

@@ -88,6 +88,17 @@ def test_a_task_holds_back_no_more_than_a_few_of_the_longest_records():
     assert next(filter(len, judged))["opens"].true_count == 0 and len(list(stretches)) > 970
 
 
+def test_a_damaged_file_is_stored_only_once(spark, tmp_path):
+    path = write_file(tmp_path / "cut.csv", "id,a\n" + "1,x\n" * 1000 + '2,"cut\n3,y\n')
+    assert work_of(spark, lambda: scan_csv(spark, path, multi_line=True, recover=True)).rows_written < 1100
+
+
+def test_records_are_recovered_under_a_header_that_spans_lines(spark, tmp_path):
+    path = write_file(tmp_path / "tall.csv", '\nid,"a\nb"\n1,"cut\n2,y\n')
+    table = scan_csv(spark, path, multi_line=True, recover=True)
+    assert table.rows.columns == ["id", "a\nb"] and rows_of(table.rows) == [(2, "y")]
+
+
 def test_sound_files_are_not_read_again(spark, tmp_path):
     path = write_file(tmp_path / "sound.csv", 'id,a\n1,"x\ny"\n2,b,c\n')
     strict = jobs_of(spark, lambda: scan_csv(spark, path, multi_line=True))
