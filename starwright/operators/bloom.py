@@ -23,6 +23,11 @@ def possible_matches(rows: DataFrame, keys: DataFrame, fingerprint: Column) -> D
     It is broadcast, and its bits never exceed the broadcast limit. By default that is room for 30
     million keys; with more, it lets more rows through.
     """
+    return split_by_matches(rows, keys, fingerprint)[0]
+
+
+def split_by_matches(rows: DataFrame, keys: DataFrame, fingerprint: Column) -> tuple[DataFrame, DataFrame]:
+    """The :func:`possible_matches`, and all other rows. Each of the two reads ``rows``."""
     filter_bytes = min(keys.count() * _BYTES_PER_KEY, broadcast_limit(rows.sparkSession))
     blocks = max(1, filter_bytes // (8 * _BLOCK_WORDS))
     hashed = F.col("_fingerprint")
@@ -44,4 +49,5 @@ def possible_matches(rows: DataFrame, keys: DataFrame, fingerprint: Column) -> D
     )
     may_match = [block == F.col("_block"), F.get("_words", word).bitwiseAND(mask) == mask]
     hashed_rows = rows.withColumn("_fingerprint", fingerprint)
-    return hashed_rows.join(F.broadcast(bloom_filter), may_match, "left_semi").drop("_fingerprint")
+    possible, others = (hashed_rows.join(F.broadcast(bloom_filter), may_match, s) for s in ("semi", "anti"))
+    return possible.drop("_fingerprint"), others.drop("_fingerprint")

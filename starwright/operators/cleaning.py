@@ -8,21 +8,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starwright.functions.cells import (
     any_present,
+    canonical_numbers,
     column,
     columns,
+    fingerprint,
     is_missing,
     nan_to_null,
     sum_or_zero,
 )
-from starwright.sources.tables import SizedTable, write_table
+from starwright.operators.bloom import split_by_matches
+from starwright.operators.lookup import scanned_bytes
+from starwright.sources.tables import SizedTable, materialize, write_table
 
 log = logging.getLogger(__name__)
 
 SPARSE_PERCENT = 90
 COPIES = "source_rows"
+# Smaller files are shuffled sooner than their rows are sifted for repeats.
+LEAST_SIFTED_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -127,13 +134,23 @@ def collapse_repeats(
 
     Missing equals missing. The column named in ``lowest`` keeps its least value; other columns
     go. Repeats are combined within each task before the shuffle, so a huge group is harmless.
+
+    Of a large stored table with flat cells, a job first counts the rows' fingerprints. A row whose
+    fingerprint comes once stays where it is read; only the others are shuffled and compared.
     """
-    kept = [F.min(column(lowest)).alias(lowest)] if lowest else []
-    return (
-        nan_to_null(df)
-        .groupBy(*columns(df.columns if cells is None else cells))
-        .agg(*kept, F.count("*").alias(COPIES))
-    )
+    cells = df.columns if cells is None else cells
+    kept = [lowest] if lowest else []
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        least = (F.min(column(name)).alias(name) for name in kept)
+        return rows.groupBy(*columns(cells)).agg(*least, F.count("*").alias(COPIES))
+
+    if not _is_worth_sifting(df):
+        return grouped(nan_to_null(df))
+    rows, mark = canonical_numbers(df).withColumn("_mark", fingerprint(cells)), F.col("_mark")
+    repeated = materialize(rows.groupBy(mark).count().where(F.col("count") > 1).select(mark))
+    doubtful, single = split_by_matches(rows, repeated.df, mark)
+    return grouped(doubtful).union(single.select(*columns([*cells, *kept]), F.lit(1)))
 
 
 def clean(
@@ -173,3 +190,8 @@ def first_per_key(
         *(column(name) if name in keys else F.col("_row")[name].alias(name) for name in df.columns),
         COPIES,
     )
+
+
+def _is_worth_sifting(df: DataFrame) -> bool:
+    is_flat = all(isinstance(field.dataType, T.AtomicType) for field in df.schema)
+    return is_flat and not df.isStreaming and scanned_bytes(df) >= LEAST_SIFTED_BYTES

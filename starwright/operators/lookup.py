@@ -93,6 +93,15 @@ def cheap_to_read(df: DataFrame) -> DataFrame:
     return df if _merely_scans(df._jdf.queryExecution().optimizedPlan()) else materialize(df).df
 
 
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of the files that the DataFrame merely scans, alike each time; 0 if it does anything else."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    if leaves.size() == 1 and plan.deterministic() and _merely_scans(plan) and df.inputFiles():
+        return int(str(leaves.head().stats().sizeInBytes()))
+    return 0
+
+
 def with_draws(df: DataFrame, name: str) -> DataFrame:
     """Give each row a random 64-bit number of its own, so that even copies of a row can be spread.
 

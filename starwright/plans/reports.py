@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ DASHBOARD = "daily_dashboard"
 REFRESH_HOUR = 7
 TOP_SPECIALIZATIONS = 5
 CUBE_COLUMNS = ("academic_year", "scholarship_type", "educational_level", "sex")
+CUBE_SUMS_PER_TASK = 50_000
 
 
 def daily_dashboard_refresh(
@@ -94,7 +96,8 @@ def students_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The batches are summed at the finest grain first. Each specialization's sums, no more than the
     cube has cells, then go to one task and are copied into the 16 subsets there. Spark's ``cube``
-    with a distinct count would shuffle all the copies.
+    with a distinct count would shuffle all the copies. Spark sizes tasks by what they read and knows
+    nothing of the copies, so the sums are counted to choose the number of tasks.
     """
     grain = [*CUBE_COLUMNS, "specialization"]
     cell = ["totalled_mask", *CUBE_COLUMNS]
@@ -103,9 +106,10 @@ def students_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         name: F.when(F.getbit(mask, F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(CUBE_COLUMNS))
     }
+    sums = materialize(_totals(distinct_batches(spark, data_dir, grain), grain))
+    tasks = max(math.ceil(sums.row_count / CUBE_SUMS_PER_TASK), spark.sparkContext.defaultParallelism)
     return (
-        _totals(distinct_batches(spark, data_dir, grain), grain)
-        .repartition("specialization")
+        sums.df.repartition(tasks, "specialization")
         .withColumn("totalled_mask", F.explode(F.lit(list(range(2 ** len(CUBE_COLUMNS))))))
         .withColumns(kept_or_totalled)
         .groupBy(*cell, "specialization")

@@ -9,7 +9,7 @@ from starwright.operators.cleaning import first_per_key
 from starwright.operators.recode import translate_values
 from starwright.plans import cleaning, profiles, reports, star, storage
 from starwright.plans.inputs import BATCH_CELLS, BATCH_TEXT_COLUMNS, read_input, read_value_dictionary
-from tests.support import executed_plan, shuffles
+from tests.support import executed_plan, shuffles, work_of
 
 
 @pytest.fixture
@@ -41,6 +41,11 @@ def test_the_cube_shuffles_its_copies_only_as_finished_cells(spark, small_dir):
     assert shuffles(above_the_copies) == 1
 
 
+def test_the_cube_takes_more_tasks_for_more_sums(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(reports, "CUBE_SUMS_PER_TASK", 50)
+    assert work_of(spark, reports.students_cube(spark, small_dir).collect).most_tasks > 15
+
+
 def test_the_report_filters_countries_in_the_scan_and_joins_without_a_shuffle(spark, small_dir):
     plan = executed_plan(star.star_report(spark, small_dir))
     assert "PushedFilters: [Not(In(country_name" in plan
