@@ -20,7 +20,7 @@ from starwright.functions.cells import (
     nan_to_null,
     sum_or_zero,
 )
-from starwright.operators.bloom import split_by_matches
+from starwright.operators.bloom import possible_matches, split_by_matches
 from starwright.operators.lookup import scanned_bytes
 from starwright.sources.tables import SizedTable, materialize, write_table
 
@@ -31,6 +31,8 @@ COPIES = "source_rows"
 # Smaller files are shuffled sooner than their rows are sifted for repeats.
 LEAST_SIFTED_BYTES = 16 * 1024 * 1024
 
+_FIXED_WIDTH = (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 @dataclass(frozen=True)
 class MissingCensus:
@@ -178,14 +180,25 @@ def first_per_key(
 ) -> DataFrame:
     """Keep each key's first (or last) whole row, with the key's row count in ``source_rows``.
 
-    This is an aggregate, not a window, so each task sends on a single row per key.
+    This is an aggregate, not a window, so each task sends on a single row per key. To choose among
+    whole rows, Spark sorts all that a task reads. Of a large stored table that is ordered by a number
+    or a time, a job therefore first finds each key's best one, and only rows that may have it are sorted.
     """
     others = [name for name in df.columns if name not in keys]
     pick = F.max_by if last else F.min_by
-    chosen = df.groupBy(*columns(keys)).agg(
-        pick(F.struct(*columns(others)), F.struct(*columns(order_by))).alias("_row"),
-        F.count("*").alias(COPIES),
-    )
+    row, order = F.struct(*columns(others)).alias("_row"), F.struct(*columns(order_by)).alias("_order")
+    if _is_worth_sifting(df) and isinstance(df.select(column(order_by[0])).schema[0].dataType, _FIXED_WIDTH):
+        value = column(order_by[0])
+        best = F.max(value) if last else F.when(F.count(value) == F.count("*"), F.min(value))
+        by_key = df.groupBy(*columns(keys))
+        tallies = materialize(by_key.agg(best.alias("_best"), F.count("*").alias("_rows")))
+        likely = possible_matches(df.withColumn("_best", value), tallies.df, fingerprint([*keys, "_best"]))
+        # A tally has no order, so it is never picked and only brings the key's row count.
+        offered = likely.select(*columns(keys), row, order).unionByName(tallies.df.drop("_best"), True)
+        copies = sum_or_zero("_rows")
+    else:
+        offered, copies = df.select(*columns(keys), row, order), F.count("*")
+    chosen = offered.groupBy(*columns(keys)).agg(pick("_row", "_order").alias("_row"), copies.alias(COPIES))
     return chosen.select(
         *(column(name) if name in keys else F.col("_row")[name].alias(name) for name in df.columns),
         COPIES,

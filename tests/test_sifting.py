@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from starwright.operators import cleaning
 from starwright.sources.tables import materialize
-from tests.support import frame, rows_of, work_of
+from tests.support import executed_plan, frame, rows_of, work_of
 
 
 @pytest.fixture(scope="module")
 def titles(spark):
-    return materialize(spark.range(20_000).selectExpr("id", "sha2(string(id % 19_900), 512) AS title")).df
+    return materialize(spark.range(20_000).selectExpr("id", "sha2(string(id % 19900), 512) AS title")).df
 
 
 def test_rows_that_come_once_are_collapsed_without_a_shuffle(spark, titles, monkeypatch):
@@ -32,3 +32,14 @@ def test_sifting_changes_no_collapsed_row(spark, monkeypatch, collide):
         monkeypatch.setattr(cleaning, "fingerprint", lambda names: F.xxhash64(F.isnull(names[0])))
     sifted = cleaning.collapse_repeats(table, ["name", "count"], "id")
     assert sifted.dtypes == plain.dtypes and repr(rows_of(sifted)) == repr(rows_of(plain))
+
+
+@pytest.mark.parametrize("last", [False, True])
+def test_only_rows_that_may_come_first_are_sorted(spark, monkeypatch, last):
+    rows = [("a", 2, 1), ("a", None, 2), ("a", 2, 3), (None, 5, 4), (None, 4, 5), *[("b", None, 6)] * 2]
+    table = materialize(frame(spark, rows, "key string, time long, id long")).df
+    plain = cleaning.first_per_key(table, ["key"], ["time", "id"], last=last)
+    monkeypatch.setattr(cleaning, "LEAST_SIFTED_BYTES", 1)
+    sifted = cleaning.first_per_key(table, ["key"], ["time", "id"], last=last)
+    assert sifted.dtypes == plain.dtypes and rows_of(sifted) == rows_of(plain)
+    assert "LeftSemi" in executed_plan(sifted)
