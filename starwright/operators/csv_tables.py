@@ -49,6 +49,7 @@ class ParsedLines:
             root,
             name,
             partition_by=["status"],
+            open_files=3,
             metrics={MALFORMED: F.count_if(F.col("status") == MALFORMED)},
         )
         set_aside = stored.metrics[MALFORMED]

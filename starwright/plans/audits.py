@@ -137,7 +137,7 @@ def batch_rule_violations(
         .withColumn("verdict", F.when(F.size("broken_rules") == 0, "passed").otherwise("failed"))
     )
     root = output_folder(spark, output_root)
-    stored = write_table(checked, root, CHECKED_BATCHES, partition_by=["verdict"]).df
+    stored = write_table(checked, root, CHECKED_BATCHES, partition_by=["verdict"], open_files=3).df
     return stored.where(F.col("verdict") == "failed").select(
         "record_id",
         F.explode("broken_rules").alias("rule_name"),

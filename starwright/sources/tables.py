@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.functions.cells import columns, quoted, sum_or_zero
+from starwright.session import default_settings
 from starwright.sources.files import join_path
 from starwright.sources.scratch import free_folder, new_folder, scratch_scope
 
@@ -19,6 +20,7 @@ ONE_FILE_PER_TASK = {"maxRecordsPerFile": "0"}
 # What a row and each of its fields cost in a join's hash table, before variable-length contents.
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,7 @@ def write_table(
     *,
     files: int | None = None,
     partition_by: Sequence[str] = (),
+    open_files: int = 0,
     metrics: Mapping[str, Column] | None = None,
     options: Mapping[str, str] | None = None,
 ) -> SizedTable:
@@ -80,7 +83,8 @@ def write_table(
 
     ``files`` deals the rows evenly over that many files, whatever their values; without it
     nothing is shuffled. The size and the aggregate ``metrics`` are observed during the write.
-    ``options`` go to the Parquet writer.
+    ``options`` go to the Parquet writer. To split rows by ``partition_by``, a task sorts all of
+    them, unless there are fewer folders than the ``open_files`` that it may write at once.
     """
     path = table_path(root, name)
     rows = df if files is None else df.repartition(files)
@@ -96,7 +100,8 @@ def write_table(
     )
     if files is not None:
         writer = writer.options(**ONE_FILE_PER_TASK)
-    writer.parquet(path)
+    with default_settings(df.sparkSession, {_OPEN_FILES_SETTING: str(open_files)} if open_files else {}):
+        writer.parquet(path)
     return _sized(df.sparkSession.read.schema(df.schema).parquet(path), observation.get)
 
 

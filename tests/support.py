@@ -141,6 +141,7 @@ def work_of(spark, action):
         bytes_read=sum(stage.inputBytes() for stage in stages),
         rows_written=sum(stage.outputRecords() for stage in stages),
         shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+        working_memory=sum(stage.peakExecutionMemory() for stage in stages),
         most_tasks=max((stage.numCompleteTasks() for stage in stages), default=0),
     )
 

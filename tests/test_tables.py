@@ -18,7 +18,7 @@ from starwright.sources.versions import (
     write_snapshot,
     write_version,
 )
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, rows_of, settings, work_of
 
 
 def test_a_second_write_replaces_the_first(spark, root):
@@ -100,3 +100,10 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
     assert shared_folder(named) == "hdfs:///scratch"
+
+
+def test_few_folders_are_written_side_by_side_without_a_sort(spark, root):
+    rows = spark.range(4, numPartitions=1).selectExpr("id", "id % 2 AS part")
+    work = work_of(spark, lambda: write_table(rows, root, "t", partition_by=["part"], open_files=3))
+    assert rows_of(read_table(spark, root, "t")) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    assert work.working_memory == 0
