@@ -17,7 +17,9 @@ from starwright.plans.increments import BatchLoader
 from starwright.plans.inputs import BATCH_COLUMNS, BATCH_FILE_SCHEMA, STAGED_BATCH_SCHEMA
 from starwright.plans.staging import STAGED_BATCHES
 from starwright.plans.star import SCHOLARSHIP_STAR
+from starwright.session import copy_of_session
 from starwright.sources.compaction import compact, compaction_is_due
+from starwright.sources.files import listing_settings
 from starwright.sources.scratch import new_folder
 from starwright.sources.tables import SizedTable, materialize
 from starwright.sources.text_files import number_lines, scan_text
@@ -33,7 +35,11 @@ _MALFORMED_SCHEMA = T.StructType([*_PLACE, T.StructField("line_text", T.StringTy
 
 
 def ingest_csv(spark: SparkSession, feed: Feed, headers: SizedTable) -> StreamingQuery:
-    """Load each CSV file that arrives into ``loaded_rows``, and ``malformed_lines`` for the rest."""
+    """Load each CSV file that arrives into ``loaded_rows``, and ``malformed_lines`` for the rest.
+
+    A stream lists its files by the current settings of the session that opened it, by default with a
+    task for each file. It is therefore opened in a copy of the session, which keeps a few per core.
+    """
 
     def store(scanned: DataFrame, number: int) -> None:
         parsed = parse_by_header(number_lines(scanned), headers, BATCH_COLUMNS)
@@ -43,7 +49,8 @@ def ingest_csv(spark: SparkSession, feed: Feed, headers: SizedTable) -> Streamin
         write_version(rows, feed.output_root, LOADED_ROWS, number)
         _compact_if_due(spark, feed, number, MALFORMED_LINES, LOADED_ROWS)
 
-    return feed.start(scan_text(feed.reader(spark), feed.inbox), LOADED_ROWS, store)
+    session = copy_of_session(spark, listing_settings(spark))
+    return feed.start(scan_text(feed.reader(session), feed.inbox), LOADED_ROWS, store)
 
 
 def ingest_summary(spark: SparkSession, output_root: str) -> DataFrame:

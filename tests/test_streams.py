@@ -120,3 +120,15 @@ def test_state_settings_do_not_leak_into_the_session(spark, inbox, root):
     before = spark.conf.getAll
     monitors.track_country_latest(spark, Feed(str(inbox), root)).awaitTermination()
     assert spark.conf.getAll == before
+
+
+def test_many_csv_files_are_listed_by_a_few_tasks(spark, awkward_dir, inbox, root):
+    for number in range(60):
+        (inbox / f"{number}.csv").write_text("header\ncell\n")
+    query = batches.ingest_csv(spark, Feed(str(inbox), root), read_header_dictionary(spark, awkward_dir))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < 30
+    assert batches.ingest_summary(spark, root).count() == 60
