@@ -11,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starwright import cli
+from starwright.operators import violations
 from starwright.operators.dependencies import Border, discover_dependencies
 from starwright.plans import profiles
 from starwright.plans.inputs import SCHEMAS
 from starwright.sources.tables import read_table
-from tests.support import frame, on_each, rows_of, sql_rows, write_file
+from tests.support import frame, on_each, rows_of, sql_rows, work_of, write_file
 
 
 def every_set_tried(rows, names, percents):
@@ -97,3 +98,14 @@ def test_the_command_line_finds_the_key_of_a_csv_table(spark, tmp_path, root):
     cli.main(["dependencies", path, "--output", root])
     found = read_table(spark, f"{root}/{cli.RESULTS}", "dependencies")
     assert rows_of(found) == [(0, "town", "*", 1, 0), (0, "town", "land", 1, 0)]
+
+
+def test_counting_scans_the_stored_blocks_and_stops_at_the_allowance(spark, monkeypatch):
+    monkeypatch.setattr(violations, "BLOCK_ROWS", 2_000)
+    table = spark.range(40_000).selectExpr("id", "id % 20000 AS pair", "id % 3 AS third")
+    counter, found = violations.ViolationCounter.of(table, 2_000), {}
+    asked = {(0b001, 1): 0, (0b010, 0): 40_000, (0b010, 2): 40_000, (0b100, 1): 400}
+    work = work_of(spark, lambda: found.update(counter.count_up_to(asked)))
+    assert 400 < found.pop((0b100, 1)) <= 39_997
+    assert found == {(0b001, 1): 0, (0b010, 0): 20_000, (0b010, 2): 20_000}
+    assert work.shuffled_bytes < 10_000
