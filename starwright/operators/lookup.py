@@ -38,6 +38,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table``, adding the table's columns other than its keys.
 
@@ -49,6 +50,9 @@ def lookup(
     overload a task are salted. They are found in a sample of ``keys_from``, a table with the same
     key columns from which ``rows`` stem, or else of ``rows``. Rows that take a join or a shuffle to
     compute are stored before they are sampled, so no step of a chain of lookups runs twice.
+
+    ``unique`` tells that the table has each key once, so that it spreads evenly over the tasks. If each
+    task's share is small enough to broadcast, it is then hashed there and the rows are not sorted.
     """
     if isinstance(on, str):
         on = [on]
@@ -76,7 +80,9 @@ def lookup(
     if salts:
         rows, keyed = _add_salts(rows, row_hash, keyed, table_hash, salts)
         conditions.append(F.col("_salt") == F.col("_table_salt"))
-    return rows.join(keyed.hint("merge"), conditions, how).drop(*table_keys, "_salt", "_table_salt")
+    room = broadcast_limit(rows.sparkSession) * shuffle_partitions(rows.sparkSession)
+    method = "shuffle_hash" if unique and table.byte_count <= room else "merge"
+    return rows.join(keyed.hint(method), conditions, how).drop(*table_keys, "_salt", "_table_salt")
 
 
 def flag_matches(

@@ -77,7 +77,8 @@ class Star:
         """Each fact with the columns of its members in the given dimensions, or in all."""
         rows = self.facts
         for dimension in dimensions or self.model.dimensions:
-            rows = lookup(rows, self.dimensions[dimension.table], dimension.key, keys_from=self.facts)
+            members = self.dimensions[dimension.table]
+            rows = lookup(rows, members, dimension.key, keys_from=self.facts, unique=True)
         return rows
 
     def create_views(self) -> None:
@@ -229,5 +230,6 @@ def _attach_keys(
         table = members[dimension.table]
         keys = table.derive(table.df.select(*columns([dimension.natural_key, dimension.key])))
         on = {dimension.source_column: dimension.natural_key}
-        rows = lookup(rows, keys, on, match_nulls=dimension.derived, keys_from=staged)
+        derived = dimension.derived
+        rows = lookup(rows, keys, on, match_nulls=derived, keys_from=staged, unique=derived)
     return rows
