@@ -32,6 +32,9 @@ Ordering = Sequence[str | Column]
 LEAST_RANGE_SETTING = "spark.starwright.leastRangeBytes"
 DEFAULT_LEAST_RANGE = 2 * 1024 * 1024
 
+# A range is sorted in one task's memory, so a large table gets more ranges than the session has tasks.
+MOST_RANGE_BYTES = 256 * 1024 * 1024
+
 _SAMPLE_ROWS_PER_RANGE = 100
 _MOST_SAMPLE_ROWS = 1_000_000
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
@@ -152,6 +155,7 @@ def _cut(table: SizedTable, order_by: Ordering) -> Ranges:
     order, spark = _as_columns(order_by), table.df.sparkSession
     least_bytes = int(spark.conf.get(LEAST_RANGE_SETTING, str(DEFAULT_LEAST_RANGE)))
     wanted = min(math.ceil(table.byte_count / least_bytes), shuffle_partitions(spark))
+    wanted = max(wanted, math.ceil(table.byte_count / MOST_RANGE_BYTES))
     if wanted < 2:
         return Ranges(order)
     share = min(_SAMPLE_ROWS_PER_RANGE * wanted, _MOST_SAMPLE_ROWS, table.row_count) / table.row_count

@@ -1,5 +1,6 @@
 """Tables that outgrow a broadcast cost no needless sort, shuffle or copy of the rows."""
 
+from starwright.operators import numbering
 from starwright.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from starwright.sources.tables import materialize
 from tests.support import executed_plan, rows_of, settings
@@ -11,3 +12,11 @@ def test_a_table_of_unique_keys_is_joined_without_a_sort(spark):
         joined = lookup(spark.range(200).selectExpr("id % 50 AS key"), members, "key", unique=True)
         assert sorted(rows_of(joined)) == sorted((n % 50, -(n % 50)) for n in range(200))
         assert "SortMergeJoin" not in executed_plan(joined)
+
+
+def test_a_large_table_is_numbered_in_more_ranges_than_the_session_has_tasks(spark, monkeypatch):
+    table = materialize(spark.range(2_000))
+    monkeypatch.setattr(numbering, "MOST_RANGE_BYTES", table.byte_count // 10)
+    keyed = numbering.with_dense_key(table, "key", ["id"])
+    assert sorted(rows_of(keyed)) == [(n, n) for n in range(2_000)]
+    assert keyed.rdd.getNumPartitions() >= 10
