@@ -67,12 +67,12 @@ def _fit(
     """Add ``_score``: the overall level plus each term's fitted effect."""
     score = F.col("_score")
     scored = rows.withColumn("_score", F.lit(level))
-    for term in terms:
+    for number, term in enumerate(terms, 1):
         known = scored.where(F.col("_label").isNotNull())
         effects = materialize(known.groupBy(*columns(term)).agg(effect(score).alias("_effect")))
-        scored = lookup(scored, effects, term, "left", match_nulls=True)
+        scored = lookup(scored, effects, term, "left", match_nulls=True, keys_from=rows, unique=True)
         scored = scored.withColumn("_score", score + F.coalesce("_effect", F.lit(0))).drop("_effect")
-        if not fits_broadcast(effects):
+        if number < len(terms) and not fits_broadcast(effects):
             # Each later term would otherwise repeat this shuffle.
             scored = materialize(scored).df
     return scored

@@ -1,9 +1,12 @@
 """Tables that outgrow a broadcast cost no needless sort, shuffle or copy of the rows."""
 
+from pyspark.sql import functions as F
+
 from starwright.operators import numbering
+from starwright.operators.additive_models import with_regression
 from starwright.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from starwright.sources.tables import materialize
-from tests.support import executed_plan, rows_of, settings
+from tests.support import executed_plan, rows_of, settings, work_of
 
 
 def test_a_table_of_unique_keys_is_joined_without_a_sort(spark):
@@ -20,3 +23,10 @@ def test_a_large_table_is_numbered_in_more_ranges_than_the_session_has_tasks(spa
     keyed = numbering.with_dense_key(table, "key", ["id"])
     assert sorted(rows_of(keyed)) == [(n, n) for n in range(2_000)]
     assert keyed.rdd.getNumPartitions() >= 10
+
+
+def test_a_model_with_a_large_last_term_stores_its_rows_once(spark):
+    rows = spark.range(5_000).selectExpr("id % 2 AS broad", "id % 100 AS narrow", "id % 7 AS size")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        work = work_of(spark, lambda: with_regression(rows, [["broad"], ["narrow"]], F.col("size"), "guess"))
+    assert work.rows_written == 5_000 + 2 + 100
