@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.lookup import broadcast_limit
+from starwright.functions import cells
+from starwright.operators.lookup import broadcast_limit, fits_broadcast, lookup
+from starwright.sources.tables import SizedTable
 
 _BYTES_PER_KEY = 2
 _BITS_SET = 4
@@ -51,3 +54,18 @@ def split_by_matches(rows: DataFrame, keys: DataFrame, fingerprint: Column) -> t
     hashed_rows = rows.withColumn("_fingerprint", fingerprint)
     possible, others = (hashed_rows.join(F.broadcast(bloom_filter), may_match, s) for s in ("semi", "anti"))
     return possible.drop("_fingerprint"), others.drop("_fingerprint")
+
+
+def sparse_lookup(rows: DataFrame, table: SizedTable, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` in which null keys match, for a table that few of the rows have a partner in.
+
+    If the table is too large to broadcast, only the rows that may have one are shuffled. ``rows`` is
+    then read twice and should be a stored table.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, "left", match_nulls=True)
+    # A fingerprint depends on the types as well as the values.
+    known = table.df.select(*(cells.column(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys))
+    possible, others = split_by_matches(rows, known, cells.fingerprint(keys))
+    joined = lookup(possible, table, keys, "left", match_nulls=True)
+    return joined.unionByName(others, allowMissingColumns=True)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.cells import column, columns, nan_to_null
+from starwright.operators.bloom import sparse_lookup
 from starwright.operators.cleaning import COPIES, collapse_repeats
 from starwright.operators.key_index import KeyIndex, Reading
-from starwright.operators.lookup import lookup
 from starwright.operators.schema import literal_rows
 from starwright.session import concurrently
 from starwright.sources.compaction import compact, compaction_is_due
@@ -47,7 +47,7 @@ def match_history(
     log.info("%s: %s", index.table, reading)
     origin = column(id_column).alias(EARLIER_ID), F.col(VERSION).alias(EARLIER_LOAD)
     earlier = found.df.select(*columns(index.keys), *origin)
-    return lookup(arrived.df, found.derive(earlier), index.keys, "left", match_nulls=True), reading
+    return sparse_lookup(arrived.df, found.derive(earlier), index.keys), reading
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class RepeatLog:
             )
             first_id = F.coalesce("_first_id", own_id)
             outcome = F.when(~is_new, "earlier_load").when(first_id != own_id, "same_load").otherwise("new")
-            judged = lookup(rows, repeats, self.keys, "left", match_nulls=True).select(
+            judged = sparse_lookup(rows, repeats, self.keys).select(
                 own_id,
                 outcome.alias("outcome"),
                 first_id.alias(f"first_{self.id_column}"),

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators import numbering
 from starwright.operators.additive_models import with_regression
+from starwright.operators.bloom import sparse_lookup
 from starwright.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from starwright.sources.tables import materialize
 from tests.support import executed_plan, rows_of, settings, work_of
@@ -30,3 +31,13 @@ def test_a_model_with_a_large_last_term_stores_its_rows_once(spark):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         work = work_of(spark, lambda: with_regression(rows, [["broad"], ["narrow"]], F.col("size"), "guess"))
     assert work.rows_written == 5_000 + 2 + 100
+
+
+def test_rows_without_a_partner_are_not_shuffled(spark):
+    rows = materialize(spark.range(20_000).selectExpr("id", "sha2(string(nullif(id, 0)), 512) AS title")).df
+    few, found = materialize(rows.where("id < 100").selectExpr("title", "id AS partner")), []
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "4096", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = work_of(spark, lambda: found.extend(sparse_lookup(rows, few, ["title"]).collect()))
+    expected = [(n, n if n < 100 else None) for n in range(20_000)]
+    assert sorted((row.id, row.partner) for row in found) == expected
+    assert work.shuffled_bytes < 20_000 * 10
