@@ -100,8 +100,11 @@ class GrowingStar:
             return known.derive(known.df.drop(VERSION)).plus(added)
 
         def offer_derived(matched: DataFrame, dimension: Dimension) -> SizedTable:
-            known = _named_by(matched, dimension, stored[dimension.table]) if stored else None
-            return grow(dimension, derived_members(matched, dimension), known)
+            names, known = derived_members(matched, dimension), stored.get(dimension.table)
+            if known is not None and not fits_broadcast(known):
+                distinct = materialize(names)
+                names, known = distinct.df, _members_among(distinct, dimension, known)
+            return grow(dimension, names, known)
 
         with scratch_scope():
             known = {d: stored.get(d.table) for d in self.model.dimensions if not d.derived}
@@ -219,5 +222,8 @@ def _named_by(staged: DataFrame, dimension: Dimension, members: SizedTable) -> S
     """At least the members that the staged rows name. A large dimension is cut down to just those."""
     if fits_broadcast(members):
         return members
-    names = materialize(derived_members(staged, dimension))
+    return _members_among(materialize(derived_members(staged, dimension)), dimension, members)
+
+
+def _members_among(names: SizedTable, dimension: Dimension, members: SizedTable) -> SizedTable:
     return materialize(lookup(members.df, names, dimension.natural_key, "left_semi", match_nulls=True))
