@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starwright.functions.cells import column, columns
-from starwright.operators.lookup import lookup
+from starwright.functions.cells import column, columns, fingerprint
+from starwright.operators.lookup import fits_broadcast, lookup
 from starwright.operators.numbering import with_dense_key
 from starwright.session import concurrently
 from starwright.sources.files import join_path, read_text, write_text
@@ -231,5 +233,24 @@ def _attach_keys(
         keys = table.derive(table.df.select(*columns([dimension.natural_key, dimension.key])))
         on = {dimension.source_column: dimension.natural_key}
         derived = dimension.derived
-        rows = lookup(rows, keys, on, match_nulls=derived, keys_from=staged, unique=derived)
+        if marked := _keys_by_fingerprint(staged, dimension, keys):
+            mark = fingerprint([dimension.source_column]).alias("_mark")
+            rows = lookup(rows.select("*", mark), marked, "_mark", keys_from=staged.select(mark), unique=True)
+            rows = rows.drop("_mark")
+        else:
+            rows = lookup(rows, keys, on, match_nulls=derived, keys_from=staged, unique=derived)
     return rows
+
+
+def _keys_by_fingerprint(staged: DataFrame, dimension: Dimension, keys: SizedTable) -> SizedTable | None:
+    """The keys of a large derived dimension of texts, each with its text's fingerprint as ``_mark``.
+
+    Every staged row has a member. If no two members share a fingerprint, it therefore finds exactly
+    that member, and no text has to be broadcast or shuffled. If two do, there is no such table.
+    """
+    kinds = {staged.schema[dimension.source_column].dataType, keys.df.schema[dimension.natural_key].dataType}
+    if not dimension.derived or kinds != {T.StringType()} or fits_broadcast(keys):
+        return None
+    mark = fingerprint([dimension.natural_key]).alias("_mark")
+    marked = materialize(keys.df.select(mark, column(dimension.key)))
+    return marked if marked.df.groupBy("_mark").count().where(F.col("count") > 1).isEmpty() else None
