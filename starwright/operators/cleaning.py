@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from starwright.functions.cells import (
     column,
     columns,
     fingerprint,
+    is_among,
     is_missing,
     nan_to_null,
     sum_or_zero,
@@ -30,7 +32,11 @@ SPARSE_PERCENT = 90
 COPIES = "source_rows"
 # Smaller files are shuffled sooner than their rows are sifted for repeats.
 LEAST_SIFTED_BYTES = 16 * 1024 * 1024
+# A task counts or compares about so many rows in memory, however large the table and its splits are.
+SIFTED_ROWS_PER_TASK = 500_000
 
+_SAMPLE_ROWS_PER_TASK = 200
+_HOT_SAMPLE_ROWS = 40
 _FIXED_WIDTH = (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -138,21 +144,29 @@ def collapse_repeats(
     go. Repeats are combined within each task before the shuffle, so a huge group is harmless.
 
     Of a large stored table with flat cells, a job first counts the rows' fingerprints. A row whose
-    fingerprint comes once stays where it is read; only the others are shuffled and compared.
+    fingerprint comes once stays where it is read; only the others are shuffled and compared. Both
+    steps run in more tasks as the table grows, and only huge groups are combined where they are read.
     """
     cells = df.columns if cells is None else cells
     kept = [lowest] if lowest else []
 
-    def grouped(rows: DataFrame) -> DataFrame:
+    def grouped(rows: DataFrame, *dealt_by: str) -> DataFrame:
         least = (F.min(column(name)).alias(name) for name in kept)
-        return rows.groupBy(*columns(cells)).agg(*least, F.count("*").alias(COPIES))
+        return rows.groupBy(*dealt_by, *columns(cells)).agg(*least, F.count("*").alias(COPIES))
 
     if not _is_worth_sifting(df):
         return grouped(nan_to_null(df))
     rows, mark = canonical_numbers(df).withColumn("_mark", fingerprint(cells)), F.col("_mark")
-    repeated = materialize(rows.groupBy(mark).count().where(F.col("count") > 1).select(mark))
-    doubtful, single = split_by_matches(rows, repeated.df, mark)
-    return grouped(doubtful).union(single.select(*columns([*cells, *kept]), F.lit(1)))
+    tasks, hot_marks = _tasks_and_hot_marks(canonical_numbers(df), cells)
+    is_hot = is_among("_mark", hot_marks)
+    counts = rows.where(~is_hot).select(mark).repartition(tasks, mark).groupBy(mark).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select(mark))
+    doubtful, single = split_by_matches(rows.where(~is_hot), repeated.df, mark)
+    # The fingerprint does not compress, so it is computed again instead of being shuffled.
+    dealt = doubtful.drop("_mark").repartition(tasks, fingerprint(cells))
+    compared = grouped(dealt.withColumn("_mark", fingerprint(cells)), "_mark").drop("_mark")
+    collapsed = compared.union(single.select(*columns([*cells, *kept]), F.lit(1)))
+    return collapsed.union(grouped(rows.where(is_hot))) if hot_marks else collapsed
 
 
 def clean(
@@ -205,6 +219,16 @@ def first_per_key(
     )
 
 
+def _tasks_and_hot_marks(rows: DataFrame, cells: Sequence[str]) -> tuple[int, list[int]]:
+    """The tasks that the rows need, and the fingerprints with a fifth of a task's rows, from one sample."""
+    sample = rows.sample(min(_SAMPLE_ROWS_PER_TASK / SIFTED_ROWS_PER_TASK, 1.0), seed=0)
+    counts = sample.groupBy(fingerprint(cells).alias("_mark")).count()
+    hot = F.collect_list(F.when(F.col("count") >= _HOT_SAMPLE_ROWS, F.col("_mark")))
+    sampled_rows, hot_marks = counts.agg(sum_or_zero("count"), hot).first()
+    tasks = math.ceil(sampled_rows / _SAMPLE_ROWS_PER_TASK)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism), hot_marks
+
+
 def _is_worth_sifting(df: DataFrame) -> bool:
     is_flat = all(isinstance(field.dataType, T.AtomicType) for field in df.schema)
     return is_flat and not df.isStreaming and scanned_bytes(df) >= LEAST_SIFTED_BYTES

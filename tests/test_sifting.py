@@ -43,3 +43,23 @@ def test_only_rows_that_may_come_first_are_sorted(spark, monkeypatch, last):
     sifted = cleaning.first_per_key(table, ["key"], ["time", "id"], last=last)
     assert sifted.dtypes == plain.dtypes and rows_of(sifted) == rows_of(plain)
     assert "LeftSemi" in executed_plan(sifted)
+
+
+def test_a_larger_table_is_compared_in_more_tasks_after_one_shuffle(spark, monkeypatch):
+    table = materialize(spark.range(20_000).selectExpr("id", "double(id % 10000) AS size")).df
+    monkeypatch.setattr(cleaning, "LEAST_SIFTED_BYTES", 1)
+    monkeypatch.setattr(cleaning, "SIFTED_ROWS_PER_TASK", 1_000, raising=False)
+    collapsed = cleaning.collapse_repeats(table, ["size"], "id")
+    assert sorted(rows_of(collapsed)) == [(n, n, 2) for n in range(10_000)]
+    assert work_of(spark, collapsed.collect).most_tasks >= 15
+    assert "Exchange hashpartitioning(_mark" not in executed_plan(collapsed)
+
+
+def test_a_huge_group_is_combined_where_it_is_read(spark, monkeypatch):
+    title = "sha2(string(if(id < 100, id % 50, -1)), 512) AS title"
+    table, found = materialize(spark.range(50_000).selectExpr("id", title)).df, []
+    monkeypatch.setattr(cleaning, "LEAST_SIFTED_BYTES", 1)
+    monkeypatch.setattr(cleaning, "SIFTED_ROWS_PER_TASK", 10_000, raising=False)
+    work = work_of(spark, lambda: found.extend(rows_of(cleaning.collapse_repeats(table, ["title"], "id"))))
+    assert sorted(row[1:] for row in found) == [*((n, 2) for n in range(50)), (100, 49_900)]
+    assert work.shuffled_bytes < 50_000
