@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.cells import column, columns
+from starwright.functions.cells import column, columns, sum_or_zero
 from starwright.session import shuffle_partitions
 from starwright.sources.tables import SizedTable, materialize
 
@@ -16,6 +16,10 @@ BROADCAST_LIMIT_SETTING = "spark.starwright.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _SAMPLE_ROWS_PER_SLICE = 100
+_FREQUENCY_SAMPLE_ROWS = 200_000
+# A key that comes so often in that sample is frequent. Such keys must have this share of the rows.
+_LEAST_SIGHTINGS = 4
+_LEAST_FREQUENT_SHARE = 0.25
 # Steps that pass rows on in the task that reads them. Any other step counts as costly.
 _NARROW_STEPS = {"Project", "Filter", "Union", "Generate"}
 
@@ -53,6 +57,8 @@ def lookup(
 
     ``unique`` tells that the table has each key once, so that it spreads evenly over the tasks. If each
     task's share is small enough to broadcast, it is then hashed there and the rows are not sorted.
+    An inner join to such a table also broadcasts the entries of frequent keys, if those have many of
+    the rows, and shuffles only the other rows. It does so only for rows that can be read twice cheaply.
     """
     if isinstance(on, str):
         on = [on]
@@ -76,12 +82,21 @@ def lookup(
     )
     if keys_from is None:
         rows = keys_from = cheap_to_read(rows)
+    room = broadcast_limit(rows.sparkSession) * shuffle_partitions(rows.sparkSession)
+    method = "shuffle_hash" if unique and table.byte_count <= room else "merge"
+    if method == "shuffle_hash" and how == "inner" and _needs_no_shuffle(rows):
+        if (frequent := _frequent_hashes(keys_from, row_hash)) is not None:
+            hashes = F.broadcast(frequent)
+            entries = materialize(keyed.join(hashes, table_hash == F.col("_hot_hash"), "left_semi"))
+            if fits_broadcast(entries):
+                rare = rows.join(hashes, row_hash == F.col("_hot_hash"), "left_anti")
+                common = rows.join(hashes, row_hash == F.col("_hot_hash"), "left_semi")
+                in_place = common.join(F.broadcast(entries.df), conditions)
+                return in_place.union(rare.join(keyed.hint(method), conditions)).drop(*table_keys)
     salts = _salts_of_hot_keys(keys_from, row_hash)
     if salts:
         rows, keyed = _add_salts(rows, row_hash, keyed, table_hash, salts)
         conditions.append(F.col("_salt") == F.col("_table_salt"))
-    room = broadcast_limit(rows.sparkSession) * shuffle_partitions(rows.sparkSession)
-    method = "shuffle_hash" if unique and table.byte_count <= room else "merge"
     return rows.join(keyed.hint(method), conditions, how).drop(*table_keys, "_salt", "_table_salt")
 
 
@@ -121,6 +136,32 @@ def _merely_scans(plan) -> bool:
     return not children or (plan.nodeName() in _NARROW_STEPS and all(map(_merely_scans, children)))
 
 
+def _needs_no_shuffle(df: DataFrame) -> bool:
+    """Whether the DataFrame at most joins broadcast tables to what it scans."""
+
+    def stays(plan) -> bool:
+        children = [plan.children().apply(place) for place in range(plan.children().size())]
+        if plan.nodeName() == "Join":
+            return "broadcast" in plan.hint().rightHint().toString() and stays(children[0])
+        return not children or (plan.nodeName() in _NARROW_STEPS and all(map(stays, children)))
+
+    return stays(df._jdf.queryExecution().optimizedPlan())
+
+
+def _frequent_hashes(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The ``_hot_hash`` of each key that is frequent in a bounded sample, if such keys have many rows."""
+    row_count = rows.count()
+    sampled_rows = min(row_count, _FREQUENCY_SAMPLE_ROWS)
+    if not sampled_rows:
+        return None
+    sample = rows.sample(sampled_rows / row_count, seed=0).select(key_hash.alias("_hot_hash"))
+    counts = sample.groupBy("_hot_hash").count().where(F.col("count") >= _LEAST_SIGHTINGS)
+    frequent = materialize(counts, sightings=sum_or_zero("count"))
+    if fits_broadcast(frequent) and frequent.metrics["sightings"] >= _LEAST_FREQUENT_SHARE * sampled_rows:
+        return frequent.df.select("_hot_hash")
+    return None
+
+
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Map the hash of each key with over half a task's share of a sample to its number of salts.
 
