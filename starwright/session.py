@@ -6,6 +6,8 @@ import contextvars
 import re
 import sys
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +19,9 @@ from pyspark.sql import SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def cluster_session(app_name: str = "starwright") -> SparkSession:
     """Return the session that ``spark-submit`` configured; master and sizing are left to it."""
@@ -72,15 +77,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the session leaves open."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of the block, those of the settings that the session leaves open.
+
+    Blocks that overlap in several threads share a setting, which stays until the last of them ends.
+    """
+    with _settings_lock:
+        for key in (unset := [key for key in settings if spark.conf.get(key, None) is None]):
+            spark.conf.set(key, settings[key])
+        applied = [key for key in settings if key in unset or _setting_users[spark, key]]
+        _setting_users.update((spark, key) for key in applied)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in applied:
+                _setting_users[spark, key] -= 1
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def copy_of_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
