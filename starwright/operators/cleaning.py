@@ -24,6 +24,7 @@ from starwright.functions.cells import (
 )
 from starwright.operators.bloom import possible_matches, split_by_matches
 from starwright.operators.lookup import scanned_bytes
+from starwright.operators.tallies import repeated_numbers
 from starwright.sources.tables import SizedTable, materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -32,11 +33,10 @@ SPARSE_PERCENT = 90
 COPIES = "source_rows"
 # Smaller files are shuffled sooner than their rows are sifted for repeats.
 LEAST_SIFTED_BYTES = 16 * 1024 * 1024
-# A task counts or compares about so many rows in memory, however large the table and its splits are.
+# A task compares about so many rows in memory, however large the table and its splits are.
 SIFTED_ROWS_PER_TASK = 500_000
 
-_SAMPLE_ROWS_PER_TASK = 200
-_HOT_SAMPLE_ROWS = 40
+_HOT_SHARE_OF_TASK = 0.2
 _FIXED_WIDTH = (T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -136,7 +136,10 @@ def drop_missing(
 
 
 def collapse_repeats(
-    df: DataFrame, cells: Sequence[str] | None = None, lowest: str | None = None
+    df: DataFrame,
+    cells: Sequence[str] | None = None,
+    lowest: str | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Keep one of the rows that are equal in ``cells``, counting them in ``source_rows``.
 
@@ -146,6 +149,7 @@ def collapse_repeats(
     Of a large stored table with flat cells, a job first counts the rows' fingerprints. A row whose
     fingerprint comes once stays where it is read; only the others are shuffled and compared. Both
     steps run in more tasks as the table grows, and only huge groups are combined where they are read.
+    ``most_rows``, a known bound on the table's rows, saves counting them to choose the number of tasks.
     """
     cells = df.columns if cells is None else cells
     kept = [lowest] if lowest else []
@@ -157,15 +161,16 @@ def collapse_repeats(
     if not _is_worth_sifting(df):
         return grouped(nan_to_null(df))
     rows, mark = canonical_numbers(df).withColumn("_mark", fingerprint(cells)), F.col("_mark")
-    tasks, hot_marks = _tasks_and_hot_marks(canonical_numbers(df), cells)
+    most_rows = df.count() if most_rows is None else most_rows
+    repeated = materialize(repeated_numbers(rows.select(mark), most_rows)).df
+    tasks, hot_marks = _tasks_and_hot_marks(repeated)
     is_hot = is_among("_mark", hot_marks)
-    counts = rows.where(~is_hot).select(mark).repartition(tasks, mark).groupBy(mark).count()
-    repeated = materialize(counts.where(F.col("count") > 1).select(mark))
-    doubtful, single = split_by_matches(rows.where(~is_hot), repeated.df, mark)
+    doubtful, single = split_by_matches(rows.where(~is_hot), repeated.select(mark), mark)
     # The fingerprint does not compress, so it is computed again instead of being shuffled.
     dealt = doubtful.drop("_mark").repartition(tasks, fingerprint(cells))
     compared = grouped(dealt.withColumn("_mark", fingerprint(cells)), "_mark").drop("_mark")
-    collapsed = compared.union(single.select(*columns([*cells, *kept]), F.lit(1)))
+    # The long tasks that scan come first, so that the short ones that compare fill the idle cores.
+    collapsed = single.select(*columns([*cells, *kept]), F.lit(1).alias(COPIES)).union(compared)
     return collapsed.union(grouped(rows.where(is_hot))) if hot_marks else collapsed
 
 
@@ -183,7 +188,7 @@ def clean(
         cells = [name for name in df.columns if name != id_column]
     filled, census = drop_missing(df, cells, percent)
     return CleanedTable(
-        collapse_repeats(filled, cells, lowest=id_column),
+        collapse_repeats(filled, cells, lowest=id_column, most_rows=census.row_count),
         census.row_count,
         tuple(census.sparse_columns(percent)),
     )
@@ -219,14 +224,14 @@ def first_per_key(
     )
 
 
-def _tasks_and_hot_marks(rows: DataFrame, cells: Sequence[str]) -> tuple[int, list[int]]:
-    """The tasks that the rows need, and the fingerprints with a fifth of a task's rows, from one sample."""
-    sample = rows.sample(min(_SAMPLE_ROWS_PER_TASK / SIFTED_ROWS_PER_TASK, 1.0), seed=0)
-    counts = sample.groupBy(fingerprint(cells).alias("_mark")).count()
-    hot = F.collect_list(F.when(F.col("count") >= _HOT_SAMPLE_ROWS, F.col("_mark")))
-    sampled_rows, hot_marks = counts.agg(sum_or_zero("count"), hot).first()
-    tasks = math.ceil(sampled_rows / _SAMPLE_ROWS_PER_TASK)
-    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism), hot_marks
+def _tasks_and_hot_marks(repeated: DataFrame) -> tuple[int, list[int]]:
+    """The tasks that comparing the repeats needs, and the fingerprints with a fifth of a task's rows."""
+    is_hot = F.col("count") >= _HOT_SHARE_OF_TASK * SIFTED_ROWS_PER_TASK
+    compared_rows, hot_marks = repeated.agg(
+        sum_or_zero(F.when(~is_hot, F.col("count"))), F.collect_list(F.when(is_hot, F.col("_mark")))
+    ).first()
+    tasks = math.ceil(compared_rows / SIFTED_ROWS_PER_TASK)
+    return max(tasks, repeated.sparkSession.sparkContext.defaultParallelism), hot_marks
 
 
 def _is_worth_sifting(df: DataFrame) -> bool:

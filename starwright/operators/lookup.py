@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starwright.functions.cells import column, columns, sum_or_zero
 from starwright.session import shuffle_partitions
@@ -73,6 +74,10 @@ def lookup(
         for name, key in zip(key_map, table_keys)
     ]
     if fits_broadcast(table):
+        if len(key_map) == 1:
+            (name,), (key,) = key_map, table_keys
+            if _is_plain_text(rows, name) and _is_plain_text(keyed, key):
+                conditions = _same_text(column(name), F.col(key), match_nulls)
         return rows.join(F.broadcast(keyed), conditions, how).drop(*table_keys)
 
     # Both sides must hash alike, so the table's keys are hashed in the types of the rows' keys.
@@ -131,6 +136,22 @@ def with_draws(df: DataFrame, name: str) -> DataFrame:
     return cheap_to_read(df).withColumn(name, F.xxhash64(F.monotonically_increasing_id()))
 
 
+def _is_plain_text(df: DataFrame, name: str) -> bool:
+    return any(field.name == name and field.dataType == T.StringType() for field in df.schema)
+
+
+def _same_text(cell: Column, key: Column, match_nulls: bool) -> list[Column]:
+    """Join conditions that find a text by its hash and then compare the text itself.
+
+    Tasks that share a broadcast look up numbers several times as fast as texts. The texts are compared
+    with ``between``, because an equality would make them part of the join's key again.
+    """
+    same = cell.between(key, key)
+    if match_nulls:
+        same |= cell.isNull() & key.isNull()
+    return [F.xxhash64(cell) == F.xxhash64(key), same]
+
+
 def _merely_scans(plan) -> bool:
     children = [plan.children().apply(place) for place in range(plan.children().size())]
     return not children or (plan.nodeName() in _NARROW_STEPS and all(map(_merely_scans, children)))
